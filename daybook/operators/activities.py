@@ -134,15 +134,24 @@ def plan_outcomes(details: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def shared_details(study: Study) -> DataFrame:
+    """The details whose activity is in the shared catalogue."""
+    return study.details.join(study.activities, "activityId", "left_semi")
+
+
+def with_participant(details: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each detail once for every participant who has a response with its ``surveyId``."""
+    return attach_survey(details, responses.select("surveyId", "pId").dropna().distinct())
+
+
 def activity_scores(details: DataFrame, responses: DataFrame) -> DataFrame:
     """Each participant's ``n_ratings`` and ``mean_score`` per activity in the given responses.
 
     A repeated detail counts again; a repeated response doesn't multiply its details.
     """
-    owners = responses.select("surveyId", "pId").dropna().distinct()
     rated = details.where(F.col("activityId").isNotNull() & is_on_scale("score"))
     return (
-        attach_survey(rated, owners)
+        with_participant(rated, responses)
         .groupBy("pId", "activityId")
         .agg(F.count("*").alias("n_ratings"), F.avg("score").alias("mean_score"))
     )

@@ -37,11 +37,15 @@ def split_copies(rows: DataFrame, block_size: int = COPIES_PER_BLOCK) -> DataFra
     )
 
 
+def expand_copies(blocks: DataFrame) -> DataFrame:
+    """Write out the copies of each block from :func:`split_copies`."""
+    repeated = blocks.withColumn("copy", F.expr(f"explode(array_repeat(0, {COPIES}))"))
+    return repeated.drop(COPIES, "block", "copy")
+
+
 def repeat_rows(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Undo :func:`tally`. A row's copies are dealt out in blocks, so no task makes all of them."""
-    blocks = split_copies(rows).repartition(*spread_by, "block")
-    repeated = blocks.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col(COPIES))))
-    return repeated.drop(COPIES, "block", "copy")
+    return expand_copies(split_copies(rows).repartition(*spread_by, "block"))
 
 
 def splittable_join(

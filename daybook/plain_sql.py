@@ -12,14 +12,15 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def statement(name: str) -> str:
-    """The self-contained statement that computes ``name``."""
-    return resolve(_text(name))
+def statement(name: str, **inputs: str) -> str:
+    """The self-contained statement that computes ``name``; ``inputs`` stand in for tables."""
+    return resolve(_text(name), **inputs)
 
 
-def resolve(text: str) -> str:
+def resolve(text: str, **inputs: str) -> str:
     """Put everything that ``text`` uses in front of it, as common table expressions."""
-    tables = ",\n".join(f"{name} AS (\n{_text(name)})" for name in _dependencies(text))
+    parts = {**inputs, **{name: _text(name) for name in _dependencies(text)}}
+    tables = ",\n".join(f"{name} AS (\n{part})" for name, part in parts.items())
     return f"WITH {tables}\nSELECT * FROM (\n{text})" if tables else text
 
 

@@ -22,6 +22,7 @@ EVENING_KINDS = (DAILY, EVENING)
 
 MIN_RATING = 0
 MAX_RATING = 10
+MID_RATING = 5
 UNANSWERED = -1
 
 HEART_RATE = "heartrate"

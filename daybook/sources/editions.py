@@ -7,7 +7,6 @@ was and can simply be run again. An output folder has one writer at a time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,17 +15,18 @@ from pyspark.sql import SparkSession
 _MARKER = "_COMPLETE"
 
 
-def escape_glob(path: str) -> str:
-    """Keep Hadoop from reading any character of ``path`` as a wildcard."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, on any Hadoop file system."""
-    file_system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, with the scheme that Spark would give it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -43,18 +43,15 @@ class Editions:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def complete(self) -> list[str]:
-        """The folders of all complete editions, oldest first."""
-        markers = list_paths(self.spark, self.folder, f"edition=*/{_MARKER}*")
+    def complete(self, label: str | None = None) -> list[str]:
+        """The folders of the complete editions, oldest first; with a label, only those with it."""
+        pattern = f"edition=*/{_MARKER}-{label}" if label else f"edition=*/{_MARKER}*"
+        markers = list_paths(self.spark, self.folder, pattern)
         return sorted((marker.rpartition("/")[0] for marker in markers), key=_number)
 
-    def latest(self) -> str | None:
+    def latest(self, label: str | None = None) -> str | None:
         """The folder of the newest complete edition, if there is one."""
-        return next(reversed(self.complete()), None)
-
-    def has(self, label: str) -> bool:
-        """Whether an edition was completed under ``label``."""
-        return bool(list_paths(self.spark, self.folder, f"edition=*/{_MARKER}-{label}"))
+        return next(reversed(self.complete(label)), None)
 
     @contextmanager
     def create(self, label: str | None = None) -> Iterator[str]:

@@ -47,12 +47,17 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_study(spark: SparkSession, source: Source) -> Study:
-    """Open a folder of ``<table>.parquet`` tables, or the newest snapshot written into it."""
+    """Open a folder of ``<table>.parquet`` tables.
+
+    If snapshots were written into the folder, the study tables come from the newest one. The
+    hand-kept roster and corrections always lie in the folder itself.
+    """
     if isinstance(source, Study):
         return source
-    folder = Editions(spark, str(source)).latest() or str(source)
+    snapshot = Editions(spark, str(source)).latest()
 
     def open_table(name: str) -> DataFrame:
+        folder = snapshot if snapshot and name in STUDY_TABLES else source
         try:
             return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
         except AnalysisException as error:
@@ -61,13 +66,15 @@ def read_study(spark: SparkSession, source: Source) -> Study:
     return Study(open_table)
 
 
-def write_study(
-    spark: SparkSession, study: Study, folder: str, tables: Iterable[str] = tuple(STUDY_TABLES)
-) -> Study:
+def write_tables(spark: SparkSession, study: Study, folder: str, tables: Iterable[str]) -> None:
+    """Write some of the study's tables, side by side, into a folder that doesn't hold them yet."""
+    run_concurrently(
+        spark, lambda name: study.table(name).write.parquet(table_path(folder, name)), tables
+    )
+
+
+def write_study(spark: SparkSession, study: Study, folder: str) -> Study:
     """Write a snapshot that replaces the folder's previous one all at once, and open it."""
-    opened = {name: study.table(name) for name in tables}
-    with Editions(spark, folder).create() as edition:
-        run_concurrently(
-            spark, lambda name: opened[name].write.parquet(table_path(edition, name)), opened
-        )
-    return read_study(spark, edition)
+    with Editions(spark, folder).create() as snapshot:
+        write_tables(spark, study, snapshot, STUDY_TABLES)
+    return read_study(spark, snapshot)

@@ -1,25 +1,35 @@
-"""Stored Parquet tables: replaced whole, appended to, or merged into by key."""
+"""Stored Parquet tables: replaced whole, appended to, or upserted by key."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from daybook.session import materialize
-from daybook.sources.editions import Editions, list_paths
+from daybook.sources.editions import Editions
 
-PART = "part"
+_COMPACTED = "compacted"
+_FOLDER_COLUMNS = [StructField("edition", IntegerType()), StructField("part", IntegerType())]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table with ``schema`` and no rows."""
+    """A table with ``schema`` and no rows, which the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(columns).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows, such as a model's estimates, as a table that needs no Python task to read."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def replace_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Store ``rows`` as the newest edition of ``folder`` and return them as read back."""
     spark = rows.sparkSession
@@ -46,7 +56,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless a batch with the same ``label`` was added before."""
-        if label and self.editions.has(label):
+        if label and self.editions.latest(label):
             return
         with self.editions.create(label) as edition:
             rows.select(self.schema.names).write.parquet(edition)
@@ -59,61 +69,88 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*editions)
 
 
-class MergeTable:
-    """A table split by an integer ``part`` column, of which a merge rewrites only some parts.
+class KeyedTable:
+    """A table in which a key's rows are those of the newest edition that holds the key.
 
-    The current copy of a part is the one in the newest complete edition that holds it.
+    An upsert writes only its own rows, so its cost follows the batch and not the table. Rows may
+    be filed under an integer ``part``, such as their month, which lets lookups skip the others.
+    Keys are never null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]
+    ) -> None:
         self.spark = spark
-        self.schema = StructType([*schema.fields, StructField(PART, IntegerType())])
+        self.schema = schema
+        self.keys = list(keys)
         self.editions = Editions(spark, folder)
 
+    def upsert(self, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        """Replace the stored rows of the keys in ``rows``, and return the new ones as read back."""
+        return self._scan([self._write(rows, part)]).select(self.schema.names)
+
     def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        part: Column | None = None,
     ) -> None:
-        """Replace the parts that ``batch`` touches with ``combine(stored rows, batch)``.
+        """Upsert what ``combine`` makes of a batch and the stored rows of its keys.
 
-        ``batch`` has the table's columns, ``part`` included, and one row per key. A key must
-        always be given the same part.
+        ``combine`` reduces rows to one per key and must ignore their order and repeats. Batches
+        can then come in any order, and a batch that was cut short can be applied again.
         """
-        rows = batch
-        if self.editions.latest():
-            batch = materialize(batch)
-            touched = {row[PART] for row in batch.select(PART).distinct().collect()}
-            if not touched:
-                return
-            rows = combine(self.read_parts(touched), batch)
-        with self.editions.create() as edition:
-            rows.select(self.schema.names).hint("rebalance", PART).write.parquet(
-                edition, partitionBy=PART
-            )
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.read_parts().drop(PART)
-
-    def read_parts(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows of some or all parts, with their ``part`` column."""
-        folders = [
-            copies[-1] for part, copies in self._copies().items() if parts is None or part in parts
-        ]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.editions.folder)
-        return reader.parquet(*folders).select(self.schema.names)
+        rows, editions = combine(batch), self._live_editions()
+        if editions:
+            rows, stored = materialize(rows), self._scan(editions)
+            if part is not None:
+                touched = [row[0] for row in rows.select(part).distinct().collect()]
+                stored = stored.where(F.col("part").isin(touched))
+            earlier = stored.join(rows, self.keys, "left_semi").select(self.schema.names)
+            rows = combine(earlier.unionByName(rows))
+        self._write(rows, part)
+
+    def read(self, parts: Sequence[Column | int] | None = None) -> DataFrame:
+        """The current rows, of all parts or of some."""
+        return self._current(parts).select(self.schema.names)
+
+    def compact(self, beyond_editions: int = 1) -> None:
+        """Gather the current rows in one edition, so that reads can skip all earlier ones."""
+        if len(self._live_editions()) > beyond_editions:
+            self._write(self._current(None), F.col("part"), _COMPACTED)
 
     def superseded(self) -> list[str]:
-        """Folders that later merges have replaced, for the operator's retention policy."""
-        return [folder for copies in self._copies().values() for folder in copies[:-1]]
-
-    def _copies(self) -> dict[int, list[str]]:
-        """Each part's folders in complete editions, oldest first."""
-        age = {edition: index for index, edition in enumerate(self.editions.complete())}
-        found = list_paths(self.spark, self.editions.folder, f"edition=*/{PART}=*")
-        located = [(*folder.rsplit(f"/{PART}=", 1), folder) for folder in found]
-        copies: dict[int, list[str]] = {}
-        for _, part, folder in sorted((age[e], p, f) for e, p, f in located if e in age):
-            copies.setdefault(int(part), []).append(folder)
-        return copies
+        """The editions that compaction has replaced, for the operator's retention policy."""
+        live = self._live_editions()
+        return [edition for edition in self.editions.complete() if edition not in live]
+
+    def _live_editions(self) -> list[str]:
+        editions, base = self.editions.complete(), self.editions.latest(_COMPACTED)
+        return editions[editions.index(base) :] if base else editions
+
+    def _write(self, rows: DataFrame, part: Column | None, label: str | None = None) -> str:
+        filed = rows.select(*self.schema.names, (F.lit(0) if part is None else part).alias("part"))
+        if part is not None:
+            filed = filed.hint("rebalance", "part")
+        with self.editions.create(label) as edition:
+            filed.sortWithinPartitions("part", *self.keys).write.parquet(
+                edition, partitionBy="part"
+            )
+        return edition
+
+    def _scan(self, editions: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, *_FOLDER_COLUMNS])
+        if not editions:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.editions.folder)
+        return reader.parquet(*editions)
+
+    def _current(self, parts: Sequence[Column | int] | None) -> DataFrame:
+        editions = self._live_editions()
+        wanted = F.lit(True) if parts is None else F.col("part").isin(*parts)
+        rows = self._scan(editions).where(wanted)
+        if len(editions) < 2:
+            return rows
+        later = self._scan(editions[1:]).where(wanted)
+        newest = later.groupBy(self.keys).agg(F.max("edition").alias("newest"))
+        return rows.join(newest, self.keys, "left").where("newest IS NULL OR newest = edition")
