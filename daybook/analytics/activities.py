@@ -15,7 +15,7 @@ from daybook.operators.activities import (
     stacked_catalog,
     ticked_activities,
 )
-from daybook.operators.phases import in_phase, is_phase_1, phase_windows
+from daybook.operators.phases import IS_PHASE_1, in_phase, phase_windows
 from daybook.operators.ranking import histogram
 from daybook.operators.skew import splittable_join
 from daybook.operators.surveys import (
@@ -63,7 +63,7 @@ def focus_activity_uptake(spark: SparkSession, source: Source) -> DataFrame:
     done = attach_survey(ticked_activities(study.details), surveys)
 
     def count_days(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        first = is_phase_1()
+        first = F.expr(IS_PHASE_1)
         return rows.groupBy(keys).agg(
             F.count_if(first).alias(f"{name}1"), F.count_if(~first).alias(f"{name}2")
         )

@@ -13,7 +13,7 @@ from daybook.functions.dates import month_label
 from daybook.functions.ratings import on_scale
 from daybook.functions.text import has_text
 from daybook.operators.activities import phase_preferences
-from daybook.operators.phases import in_phase, is_phase_1, phase_day, phase_length, phase_windows
+from daybook.operators.phases import IS_PHASE_1, in_phase, phase_day, phase_length, phase_windows
 from daybook.operators.runs import collapse_runs, mark_runs
 from daybook.operators.surveys import (
     answered_days,
@@ -46,8 +46,8 @@ def _phase_progress(study: Study) -> DataFrame:
 
 def completion_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Every run of consecutive complete survey days, ranked within its participant and phase."""
-    days = answered_days(read_study(spark, source))
-    runs = collapse_runs(mark_runs(days, PARTICIPANT_PHASE, F.col("complete")), PARTICIPANT_PHASE)
+    days = answered_days(read_study(spark, source)).where("complete")
+    runs = collapse_runs(mark_runs(days, PARTICIPANT_PHASE, "complete"), PARTICIPANT_PHASE)
     longest_first = Window.partitionBy(PARTICIPANT_PHASE).orderBy(F.desc("n_days"), "start_date")
     return runs.withColumn("streak_rank", F.row_number().over(longest_first))
 
@@ -111,7 +111,7 @@ def retention_curve(spark: SparkSession, source: Source, silent_days: int = 7) -
 def study_funnel(spark: SparkSession, source: Source, final_days: int = 7) -> DataFrame:
     """Each month's intake, from enrolment through choosing activities to the end of phase 2."""
     study = read_study(spark, source)
-    first, answered = is_phase_1(), F.col("last_answered").isNotNull()
+    first, answered = F.expr(IS_PHASE_1), F.col("last_answered").isNotNull()
     stayed = F.col("last_answered") >= F.date_sub("endDate", final_days)
     choices = phase_preferences(study.preferences).groupBy("pId").agg(F.lit(True).alias("chose"))
     participants = (

@@ -83,10 +83,10 @@ def low_goodness_spells(
     spark: SparkSession, source: Source, low_rating: int = 3, min_days: int = 3
 ) -> DataFrame:
     """Sustained runs of badly rated days, and the date of the participant's next better day."""
-    is_low = F.col("rating") <= low_rating
+    is_low = f"rating <= {low_rating:d}"
     from_here_on = Window.partitionBy("pId").orderBy(F.desc("date"))
     days = day_ratings(read_study(spark, source).responses).withColumn(
-        "next_better", F.min(F.when(~is_low, F.col("date"))).over(from_here_on)
+        "next_better", F.min(F.when(~F.expr(is_low), F.col("date"))).over(from_here_on)
     )
     spells = collapse_runs(
         mark_runs(days, ["pId"], is_low),

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+from daybook.functions.formulas import literals
+
+DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 # The short weekday names that reports show.
-DAY_ABBREVIATIONS = ["Mon", "Tues", "Weds", "Thurs", "Fri", "Sat", "Sun"]
+DAY_ABBREVIATIONS = ("Mon", "Tues", "Weds", "Thurs", "Fri", "Sat", "Sun")
 
 
 def day_name(date: Column | str) -> Column:
     """The full English name of the date's weekday."""
-    return F.get(F.lit(DAY_NAMES), F.weekday(date))
+    return F.get(F.expr(f"array({literals(DAY_NAMES)})"), F.weekday(date))
 
 
 def day_abbrev(date: Column | str) -> Column:
     """The short name of the date's weekday."""
-    return F.get(F.lit(DAY_ABBREVIATIONS), F.weekday(date))
+    return F.get(F.expr(f"array({literals(DAY_ABBREVIATIONS)})"), F.weekday(date))
 
 
 def is_weekend(date: Column | str) -> Column:
@@ -35,6 +37,6 @@ def month_number(date: Column | str) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
-def days_late(received: Column | str = "receivedAt", date: Column | str = "date") -> Column:
+def days_late() -> Column:
     """Calendar days from the day that a row describes to the day on which it arrived."""
-    return F.datediff(F.to_date(received), date)
+    return F.datediff(F.to_date("receivedAt"), "date")

@@ -10,41 +10,33 @@ BULLET = "-&nbsp;"
 LINE_BREAK = "<br>"
 
 
-def _by_lower_case(names: Column) -> Column:
-    return F.sort_array(
-        F.transform(names, lambda name: F.struct(F.lower(name).alias("key"), name.alias("name")))
-    )
-
-
-def sorted_names(names: Column) -> Column:
+def sorted_names(names: str) -> Column:
     """Names in order of their lower case and then their spelling, repeats kept."""
-    return _by_lower_case(names)["name"]
+    return F.expr(f"sort_array(transform({names}, n -> struct(lower(n) AS key, n AS name))).name")
 
 
-def one_spelling_each(names: Column) -> Column:
+def one_spelling_each(names: str) -> Column:
     """Of neighbours in :func:`sorted_names` that differ only in case, keep the first."""
-    return F.filter(
-        names, lambda name, index: ~F.lower(name).eqNullSafe(F.lower(F.get(names, index - 1)))
-    )
+    return F.expr(f"filter({names}, (n, i) -> i = 0 OR lower(n) != lower(get({names}, i - 1)))")
 
 
-def null_if_empty(items: Column | str) -> Column:
+def null_if_empty(items: str) -> Column:
     """The list itself, or null if it has no items."""
-    items = F.col(items) if isinstance(items, str) else items
-    return F.when(F.size(items) > 0, items)
+    return F.expr(f"if(size({items}) > 0, {items}, NULL)")
 
 
-def split_into_columns(items: Column, n: int = 3) -> list[Column]:
+def split_into_columns(items: str, n: int = 3) -> list[Column]:
     """Cut a list into ``n`` contiguous chunks of nearly equal size, the larger ones first."""
     if n < 1:
         raise ValueError(f"a list needs at least one column, got {n}")
-    size = F.array_size(items)
-    even_share, spare = F.floor(size / n), size % n
-    borders = [(even_share * i + F.least(F.lit(i), spare)).cast("int") for i in range(n + 1)]
-    return [F.slice(items, start + 1, end - start) for start, end in zip(borders, borders[1:])]
+    share, spare = f"int(array_size({items}) div {n})", f"array_size({items}) % {n}"
+    return [
+        F.expr(f"slice({items}, {share} * {i} + least({i}, {spare}) + 1, {share} + int({i} < {spare}))")
+        for i in range(n)
+    ]
 
 
-def bullet_list(items: Column) -> Column:
+def bullet_list(items: str) -> Column:
     """One bullet per line. An empty list gives the empty string and a null list gives null."""
-    bullets = F.concat(F.lit(BULLET), F.array_join(items, LINE_BREAK + BULLET))
-    return F.when(F.array_size(items) == 0, "").otherwise(bullets)
+    bullets = f"'{BULLET}' || array_join({items}, '{LINE_BREAK}{BULLET}')"
+    return F.expr(f"if(array_size({items}) = 0, '', {bullets})")

@@ -11,20 +11,20 @@ MISSING_METRIC = "N/A"
 
 
 def rounded_mean(
-    total: Column, count: Column, decimals: int, halves: Literal["to_even", "away_from_zero"]
+    total: str, count: str, decimals: int, halves: Literal["to_even", "away_from_zero"]
 ) -> Column:
     """Round ``total / count`` from the remainder, so that an exact half is always seen as one.
 
     ``total`` is an integer or a decimal. A count of 0 gives null.
     """
-    scale = 10**decimals
-    magnitude = F.abs(total) * scale
-    remainder = F.try_mod(magnitude, count)
-    whole = F.call_function("div", magnitude, F.nullif(count, F.lit(0)))
-    half_goes_up = whole % 2 == 1 if halves == "to_even" else F.lit(True)
-    goes_up = (remainder * 2 > count) | ((remainder * 2 == count) & half_goes_up)
-    units = (whole + goes_up.cast("int")) * F.signum(total).cast("int")
-    return units / scale if decimals else units
+    magnitude = f"abs({total}) * {10**decimals}"
+    whole = f"({magnitude} div nullif({count}, 0))"
+    half_goes_up = f"{whole} % 2" if halves == "to_even" else "1"
+    units = (
+        f"int(sign({total})) * ({whole} + CASE sign(2 * try_mod({magnitude}, {count}) - {count})"
+        f" WHEN 1 THEN 1 WHEN 0 THEN {half_goes_up} ELSE 0 END)"
+    )
+    return F.expr(f"{units} / {10**decimals}" if decimals else units)
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
@@ -32,16 +32,11 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _without_negative_zero(value: Column) -> Column:
-    return value.cast("double") + 0.0
-
-
-def format_metric(value: Column) -> Column:
+def format_metric(value: str) -> Column:
     """Thousands separators and at most one decimal, as in ``12,345``, ``6.2`` and ``N/A``."""
-    text = F.call_function("format_number", _without_negative_zero(value), F.lit("#,##0.#"))
-    return F.coalesce(text, F.lit(MISSING_METRIC))
+    return F.expr(f"nvl(format_number(double({value}) + 0, '#,##0.#'), '{MISSING_METRIC}')")
 
 
-def format_whole(value: Column | str) -> Column:
-    """A whole number with thousands separators, halves to even; null stays null."""
-    return F.format_number(_without_negative_zero(F.rint(value)), 0)
+def format_whole(value: str) -> Column:
+    """A whole number with thousands separators, halves to even and never ``-0``."""
+    return F.expr(f"format_number(rint({value}) + 0, 0)")

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from daybook.protocol import MAX_RATING, MIN_RATING, UNANSWERED
 
 
-def null_sentinel(score: Column | str, sentinel: int = UNANSWERED) -> Column:
+def null_sentinel(score: str, sentinel: int = UNANSWERED) -> Column:
     """Turn the code for an unanswered question into null, and leave every other score as it is."""
     return F.nullif(score, F.lit(sentinel))
 
 
 def is_on_scale(score: str) -> Column:
     """Whether the score is a real rating."""
-    return F.col(score).between(MIN_RATING, MAX_RATING)
+    return F.expr(f"{score} >= {MIN_RATING} AND {score} <= {MAX_RATING}")
 
 
 def is_impossible(score: str) -> Column:
     """Whether the score is neither a rating nor the code for an unanswered question."""
-    return ~F.col(score).between(UNANSWERED, MAX_RATING)
+    return F.expr(f"{score} < {UNANSWERED} OR {score} > {MAX_RATING}")
 
 
 def on_scale(score: str) -> Column:

@@ -36,10 +36,10 @@ def apply_replacements(text: Column, rules: Replacements) -> Column:
     return text
 
 
-def holds_inside(text: Column | str, part: Column | str) -> Column:
+def holds_inside(text: str, part: Column | str) -> Column:
     """Whether ``text`` holds ``part`` with a character on each side; false if either is null."""
-    inner = F.substr(text, F.lit(2), F.length(text) - 2)
-    return F.coalesce(inner.contains(part), F.lit(False))
+    inner = F.expr(f"substr({text}, 2, length({text}) - 2)")
+    return F.coalesce(F.contains(inner, F.lit(part)), F.lit(False))
 
 
 def has_text(text: Column | str) -> Column:

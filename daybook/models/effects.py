@@ -14,7 +14,7 @@ from daybook.analytics.outcomes import phase_change
 from daybook.functions.dates import is_weekend
 from daybook.functions.numbers import clamp
 from daybook.models.moments import co_moments, is_singular, moment_names, scatter_matrix
-from daybook.operators.phases import in_phase, phase_number, phase_windows
+from daybook.operators.phases import PHASE_NUMBER, in_phase, phase_windows
 from daybook.operators.surveys import day_ratings
 from daybook.operators.wearables import day_readings
 from daybook.protocol import DAILY_MEASURES, DAY
@@ -121,7 +121,7 @@ def phase_mixed_model(spark: SparkSession, source: Source) -> DataFrame:
     days = (
         in_phase(day_ratings(study.responses), phase_windows(study.phases))
         .groupBy(*DAY, "rating")
-        .agg(F.count("*").alias("one"), F.max(phase_number() - 1).alias("phase2"))
+        .agg(F.count("*").alias("one"), F.expr(f"max({PHASE_NUMBER} - 1) AS phase2"))
         .where("one = 1")
     )
     participants = days.groupBy("pId").agg(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.formulas import named
 from daybook.functions.lists import one_spelling_each, sorted_names
 from daybook.functions.ratings import is_on_scale
 from daybook.functions.text import Replacements, apply_replacements, sentence_case
-from daybook.operators.phases import is_phase_1
-from daybook.operators.skew import COPIES, combinations, fits_broadcast, tally
+from daybook.operators.phases import IS_PHASE_1, in_phase, phase_windows
+from daybook.operators.skew import COPIES, fits_broadcast, splittable_join, tally
 from daybook.operators.surveys import (
     attach_survey,
     filter_detail_kind,
@@ -18,10 +21,11 @@ from daybook.operators.surveys import (
     is_planned,
     survey_keys,
 )
-from daybook.protocol import DAY, EVENING_KINDS, PHASE_2, PHASE_DAY
+from daybook.protocol import DAY, EVENING_KINDS, PHASE_1, PHASE_2, PHASE_DAY
 from daybook.session import materialize
 from daybook.sources.study import Study
 
+LISTS = ("logged", "planned", "completed")
 MAX_REPLACEMENT_RULES = 10_000
 MAX_BROADCAST_NAMES = 50_000
 
@@ -52,49 +56,67 @@ def corrected_names(names: Column | str, rules: Replacements) -> Column:
 
 
 def resolve_activity_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each ``name`` that the catalogues give a row's activity, with its ``name_copies``.
+    """Repeat rows for each distinct ``name`` of their activity; unknown activities get a null.
+
+    ``name_copies`` counts a name's catalogue rows, and ``name_no`` numbers an activity's names.
 
-    Unknown activities get nulls. A small catalogue is broadcast whole. A large one is mostly
-    user-defined activities, while most rows, and all hot ids, are shared ones. These are then
-    named from a broadcast of their few entries, and only the other rows are shuffled.
+    A small catalogue is broadcast whole. A large one is mostly user-defined activities, while most
+    rows, and the hot ids, are shared ones. These are then named from a broadcast of their few
+    entries, and only the other rows are shuffled.
     """
-    names = tally(catalog.select("activityId", "name"), "name_copies")
+    names = tally(catalog.select("activityId", "name").dropna(), "name_copies").selectExpr(
+        "*", "row_number() OVER (PARTITION BY activityId ORDER BY name) AS name_no"
+    )
     if fits_broadcast(catalog):
         return rows.join(F.broadcast(names), "activityId", "left")
 
-    shared_ids = catalog.where(F.col("source") == "shared").select("activityId")
+    shared_ids = catalog.where("source = 'shared'").select("activityId")
     shared = materialize(names.join(shared_ids, "activityId", "left_semi"))
     if shared.count() > MAX_BROADCAST_NAMES:
-        return rows.join(names, "activityId", "left")
+        return splittable_join(rows, names, ["activityId"], "left")
     others = rows.join(F.broadcast(shared), "activityId", "left_anti")
     return rows.join(F.broadcast(shared), "activityId").unionByName(
-        others.join(names, "activityId", "left")
+        splittable_join(others, names, ["activityId"], "left")
+    )
+
+
+def phase_details(study: Study, phase_ids: Sequence[str]) -> DataFrame:
+    """The details that diaries list, with their phase day, role and survey's ``copies``.
+
+    A detail belongs to a day through any survey of that date, whatever its kind. Phase 1 lists
+    them all as ``logged``; phase 2 lists those that are ``planned`` or ``completed``.
+    """
+    details = study.details if PHASE_1 in phase_ids else filter_detail_kind(study.details)
+    logged = F.expr(IS_PHASE_1)
+    roles = logged, ~logged & is_planned(), ~logged & is_completed()
+    surveys = in_phase(survey_keys(study.responses), phase_windows(study.phases, phase_ids))
+    return attach_survey(
+        details, surveys.withColumns(dict(zip(LISTS, roles))).where(" OR ".join(LISTS))
     )
 
 
-def daily_activity_lists(named: DataFrame) -> DataFrame:
-    """Fold named activity rows into each diary day's sorted lists, the cells of the diary.
+def daily_activity_lists(rows: DataFrame, *facts: Column) -> DataFrame:
+    """Fold named :func:`phase_details` into each day's sorted lists, the cells of the diary.
 
-    ``logged`` (phase 1) names an activity as often as it occurs. ``planned`` and ``completed``
-    (phase 2) name it once whatever its case, and are null, not empty, without such rows.
+    ``logged`` names an activity as often as it occurs. ``planned`` and ``completed`` name it once
+    whatever its case; they and their counts are null on a day without such details. Further
+    ``facts`` see each detail's ``copies`` once, however many names it has.
     """
-    repeats = F.when(is_phase_1(), combinations(COPIES, "name_copies")).otherwise(1).cast("int")
-    name = F.col("name")
     roles = ("planned", "completed")
-    lists = (
-        named.withColumn("name", F.explode(F.array_repeat(name, repeats)))
+    repeats = f"if(logged, int({COPIES} * nvl(name_copies, 1)), 1)"
+    lists = named(
+        logged="collect_list(name) FILTER (WHERE logged)",
+        **{r: f"if(bool_or({r}), collect_set(name) FILTER (WHERE {r}), NULL)" for r in roles},
+    )
+    return (
+        rows.selectExpr("*", f"explode(sequence(1, {repeats})) AS repeat_no")
+        .withColumn(COPIES, F.expr(f"if(repeat_no > 1 OR name_no > 1, 0, {COPIES})"))
         .groupBy(PHASE_DAY)
-        .agg(
-            sorted_names(F.collect_list(F.when(is_phase_1(), name))).alias("logged"),
-            *(
-                F.when(
-                    F.bool_or(role), sorted_names(F.collect_set(F.when(F.col(role), name)))
-                ).alias(role)
-                for role in roles
-            ),
-        )
+        .agg(*lists, *facts)
+        .withColumns({name: sorted_names(name) for name in LISTS})
+        .withColumns({role: one_spelling_each(role) for role in roles})
+        .withColumns({f"n_{role}": F.array_size(role) for role in roles})
     )
-    return lists.withColumns({role: one_spelling_each(F.col(role)) for role in roles})
 
 
 def phase_preferences(preferences: DataFrame, phase_id: str = PHASE_2) -> DataFrame:

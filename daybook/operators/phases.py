@@ -7,40 +7,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.formulas import literals, named
 from daybook.protocol import PARTICIPANT_PHASE, PHASE_1, PHASES
 
+IS_PHASE_1 = f"(phaseId = '{PHASE_1}')"
+PHASE_NUMBER = f"if({IS_PHASE_1}, 1, 2)"
+# ``endDate`` is the first day after a phase.
+IS_PHASE_DAY = "(startDate <= date AND date < endDate)"
+
+
+def phase_column(formula: str, phase_ids: Sequence[str]) -> str:
+    """``phaseId`` by a formula, or for a single phase as a constant, which drops out of keys."""
+    return f"{literals(phase_ids) if len(phase_ids) == 1 else formula} AS phaseId"
+
 
 def phase_schedule(phases: DataFrame, phase_ids: Sequence[str] = PHASES) -> DataFrame:
     """One row per participant and phase, with its dates and its number of source rows."""
     return (
-        phases.where(F.col("pId").isNotNull() & F.col("phaseId").isin(*phase_ids))
+        phases.where(f"pId IS NOT NULL AND phaseId IN ({literals(phase_ids)})")
         .groupBy(PARTICIPANT_PHASE)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("startDate").alias("startDate"),
-            F.min("endDate").alias("endDate"),
-        )
+        .agg(*named(n_rows="count(*)", startDate="min(startDate)", endDate="min(endDate)"))
     )
 
 
 def phase_windows(phases: DataFrame, phase_ids: Sequence[str] = PHASES) -> DataFrame:
     """The phases that have days: listed once, with both dates, and ending after they start."""
-    schedule = phase_schedule(phases, phase_ids)
-    return schedule.where("n_rows = 1 AND startDate < endDate").drop("n_rows")
+    usable = phase_schedule(phases, phase_ids).where("n_rows = 1 AND startDate < endDate")
+    return usable.selectExpr("pId", phase_column("phaseId", phase_ids), "startDate", "endDate")
 
 
 def repeated_phases(phases: DataFrame, phase_ids: Sequence[str] = PHASES) -> DataFrame:
     """The phases listed more than once. Their dates are ambiguous, so they can't be reported."""
-    schedule = phase_schedule(phases, phase_ids)
-    return schedule.where("n_rows > 1").select(*PARTICIPANT_PHASE, "n_rows")
-
-
-def is_phase_day() -> Column:
-    """Whether ``date`` lies in the phase. ``endDate`` is the first day after it."""
-    return F.expr("startDate <= date AND date < endDate")
+    return phase_schedule(phases, phase_ids).where("n_rows > 1").drop("startDate", "endDate")
 
 
-def phase_day(date: Column | str = "date") -> Column:
+def phase_day(date: str = "date") -> Column:
     """The date's number within the phase, 1 on ``startDate``."""
     return F.datediff(date, "startDate") + 1
 
@@ -50,26 +51,16 @@ def phase_length() -> Column:
     return F.datediff("endDate", "startDate")
 
 
-def is_phase_1() -> Column:
-    """Whether the row belongs to phase 1."""
-    return F.col("phaseId") == PHASE_1
-
-
-def phase_number() -> Column:
-    """The row's phase as 1 or 2."""
-    return F.when(is_phase_1(), 1).otherwise(2)
-
-
-def in_phase(days: DataFrame, windows: DataFrame) -> DataFrame:
+def in_phase(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Keep the rows dated inside a phase of their participant, adding that phase and its dates.
 
     Rows that name a ``phaseId`` are held against that phase only; the others appear once for each
-    phase that covers them. Reduce rows to days first: the calendar then bounds every join key.
+    phase that covers them.
     """
-    keys = PARTICIPANT_PHASE if "phaseId" in days.columns else ["pId"]
-    return days.join(windows, keys).where(is_phase_day())
+    keys = PARTICIPANT_PHASE if "phaseId" in rows.columns else ["pId"]
+    return rows.join(windows, keys).where(IS_PHASE_DAY)
 
 
 def phase_calendar(windows: DataFrame) -> DataFrame:
     """One row for every day of every phase."""
-    return windows.withColumn("date", F.explode(F.sequence("startDate", F.date_sub("endDate", 1))))
+    return windows.selectExpr("*", "explode(sequence(startDate, date_sub(endDate, 1))) AS date")

@@ -8,30 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+from daybook.functions.formulas import named
 
-def mark_runs(days: DataFrame, keys: Sequence[str], qualifies: Column) -> DataFrame:
-    """Add ``run_start``, the first day of the unbroken run that a qualifying day belongs to."""
-    in_order = Window.partitionBy(*keys).orderBy("date")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    qualifying_date = F.when(qualifies, F.col("date"))
-    continues = F.lag(qualifying_date).over(in_order).eqNullSafe(F.date_sub("date", 1))
-    return days.withColumn("run_start", F.when(~continues, qualifying_date)).withColumn(
-        "run_start", F.when(qualifies, F.max("run_start").over(so_far))
-    )
 
+def by_date(keys: Sequence[str], frame: str = "UNBOUNDED PRECEDING") -> str:
+    """An ``OVER`` clause for each key's days in order. Those with equal keys share one pass."""
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date ROWS {frame})"
 
-def longest_streak() -> Column:
-    """Aggregate over marked days: the length of the longest run; null if no day qualifies."""
-    return F.max(F.datediff("date", "run_start") + 1).cast("long")
+
+def mark_runs(days: DataFrame, keys: Sequence[str], qualifies: str) -> DataFrame:
+    """Add ``run``, which consecutive qualifying days share; it is null on the other days."""
+    run = f"if({qualifies}, unix_date(date) - count_if({qualifies}) {by_date(keys)}, NULL)"
+    return days.selectExpr("*", f"{run} AS run")
 
 
 def collapse_runs(marked: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame:
-    """One row per marked run, with its ``start_date``, ``end_date``, ``n_days`` and ``facts``."""
-    return (
-        marked.where(F.col("run_start").isNotNull())
-        .groupBy(*keys, F.col("run_start").alias("start_date"))
-        .agg(F.max("date").alias("end_date"), F.count("*").cast("int").alias("n_days"), *facts)
-    )
+    """One row per marked run, with its ``start_date``, ``end_date``, ``n_days`` and ``facts``.
+
+    A key's days outside any run make one more row, whose ``n_days`` is null.
+    """
+    span = named(start_date="min(date)", end_date="max(date)", n_days="int(nullif(count(run), 0))")
+    return marked.groupBy(*keys, "run").agg(*span, *facts).drop("run")

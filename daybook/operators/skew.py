@@ -18,15 +18,12 @@ COPIES_PER_BLOCK = 1_000
 
 def tally(rows: DataFrame, name: str = COPIES) -> DataFrame:
     """Each distinct row once, with its number of copies. Copies collapse before the shuffle."""
-    return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
+    return rows.groupBy(rows.columns).agg(F.expr(f"count(*) AS {name}"))
 
 
-def combinations(*counts: Column | str) -> Column:
+def combinations(*counts: str) -> Column:
     """How many rows outer joins make of sides with these counts; an absent side counts once."""
-    product = F.lit(1)
-    for count in counts:
-        product = product * F.greatest(count, F.lit(1))
-    return product
+    return F.expr(" * ".join(f"greatest({count}, 1)" for count in counts))
 
 
 def split_copies(rows: DataFrame, block_size: int = COPIES_PER_BLOCK) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from daybook.functions.ratings import is_on_scale, last_rating, null_sentinel
+from daybook.functions.formulas import named
+from daybook.functions.ratings import is_on_scale, last_rating
 from daybook.functions.text import holds_inside
-from daybook.operators.phases import in_phase, is_phase_1, phase_windows
+from daybook.operators.phases import IS_PHASE_1, in_phase, phase_column, phase_windows
 from daybook.operators.skew import tally
 from daybook.protocol import (
     DAILY,
@@ -26,6 +28,10 @@ from daybook.protocol import (
 )
 from daybook.sources.study import Study
 
+IS_MORNING = f"(sId = '{MORNING}')"
+# The phase that asks for a response's kind of survey.
+DUE_PHASE = f"if(sId = '{DAILY}', '{PHASE_1}', '{PHASE_2}')"
+
 
 def with_day(rows: DataFrame) -> DataFrame:
     """The rows that name both a participant and a date."""
@@ -34,12 +40,7 @@ def with_day(rows: DataFrame) -> DataFrame:
 
 def filter_survey_kind(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The responses of some kinds. Kinds compare exactly, so ``daily`` is not ``DAILY``."""
-    return responses.where(F.col("sId").isin(*kinds))
-
-
-def due_phase() -> Column:
-    """The phase that asks for a response's kind of survey."""
-    return F.when(F.col("sId") == DAILY, PHASE_1).otherwise(PHASE_2)
+    return responses.where(responses["sId"].isin(*kinds))
 
 
 def due_surveys(responses: DataFrame, phase_ids: Sequence[str] = PHASES) -> DataFrame:
@@ -49,12 +50,9 @@ def due_surveys(responses: DataFrame, phase_ids: Sequence[str] = PHASES) -> Data
     rating and even averages it; phase 2 leaves it blank. Morning surveys don't rate the day.
     """
     kinds = [kind for phase_id in phase_ids for kind in DUE_KINDS[phase_id]]
-    kind, score = F.col("sId"), F.col("goodnessScore")
-    return filter_survey_kind(with_day(responses), kinds).withColumns(
-        {
-            "phaseId": F.lit(phase_ids[0]) if len(phase_ids) == 1 else due_phase(),
-            "goodness": F.when(kind == DAILY, score).when(kind == EVENING, null_sentinel(score)),
-        }
+    is_shown = f"sId = '{DAILY}' OR (sId = '{EVENING}' AND goodnessScore != {UNANSWERED})"
+    return filter_survey_kind(with_day(responses), kinds).selectExpr(
+        "*", phase_column(DUE_PHASE, phase_ids), f"if({is_shown}, goodnessScore, NULL) AS goodness"
     )
 
 
@@ -64,20 +62,15 @@ def survey_days(responses: DataFrame, phase_ids: Sequence[str] = PHASES) -> Data
     The one survey of a phase 1 day counts as its evening. A day is ``complete`` when it has every
     survey that its phase asks for.
     """
-    is_morning = F.col("sId") == MORNING
-    days = (
-        due_surveys(responses, phase_ids)
-        .groupBy(PHASE_DAY)
-        .agg(
-            F.count_if(is_morning).alias("n_mornings"),
-            F.count_if(~is_morning).alias("n_evenings"),
-            F.count_if(F.col("goodness") == UNANSWERED).alias("n_unanswered"),
-            F.count("goodness").alias("goodness_count"),
-            F.sum("goodness").alias("goodness_total"),
-        )
+    facts = named(
+        n_mornings=f"count_if({IS_MORNING})",
+        n_evenings=f"count_if(NOT {IS_MORNING})",
+        n_unanswered=f"count_if(goodness = {UNANSWERED})",
+        goodness_count="count(goodness)",
+        goodness_total="sum(goodness)",
     )
-    complete = (F.col("n_evenings") > 0) & (is_phase_1() | (F.col("n_mornings") > 0))
-    return days.withColumn("complete", complete)
+    days = due_surveys(responses, phase_ids).groupBy(PHASE_DAY).agg(*facts)
+    return days.selectExpr("*", f"n_evenings > 0 AND ({IS_PHASE_1} OR n_mornings > 0) AS complete")
 
 
 def answered_days(study: Study, phase_ids: Sequence[str] = PHASES) -> DataFrame:
@@ -104,16 +97,12 @@ def is_completed() -> Column:
 
 def filter_detail_kind(rows: DataFrame, kinds: Sequence[str] = (MORNING, EVENING)) -> DataFrame:
     """The rows whose ``surveyId`` marks them as planned (morning) or completed (evening)."""
-    wanted = F.lit(False)
-    for kind in kinds:
-        wanted = wanted | holds_inside("surveyId", kind)
-    return rows.where(wanted)
+    return rows.where(reduce(or_, (holds_inside("surveyId", kind) for kind in kinds)))
 
 
 def survey_keys(responses: DataFrame) -> DataFrame:
     """The participant and date behind each ``surveyId``, with the ``copies`` that say so."""
-    identified = with_day(responses).where(F.col("surveyId").isNotNull())
-    return tally(identified.select("surveyId", *DAY))
+    return tally(responses.select("surveyId", *DAY).where("surveyId IS NOT NULL").transform(with_day))
 
 
 def attach_survey(details: DataFrame, surveys: DataFrame, how: str = "inner") -> DataFrame:

@@ -2,33 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.formulas import literals, named
 from daybook.operators.skew import combinations, tally
-from daybook.operators.surveys import day_ratings, join_on_day, with_day
+from daybook.operators.surveys import day_ratings, with_day
 from daybook.protocol import DAILY_MEASURES, DAY, HEART_RATE, WEARABLE_MEASURES
 from daybook.sources.study import Study
 
-
-def is_type(kind: str) -> Column:
-    """Whether a reading is of one type. Types compare exactly."""
-    return F.col("fitbitDataType") == kind
-
-
-def value_of(kind: str) -> Column:
-    """A reading's value if it is of one type, else null."""
-    return F.when(is_type(kind), F.col("value"))
-
-
-def shows_wear() -> Column:
-    """Whether a reading is a heart rate above 0."""
-    return is_type(HEART_RATE) & (F.col("value") > 0)
+SHOWS_WEAR = f"(fitbitDataType = '{HEART_RATE}' AND value > 0)"
 
 
 def tracked_readings(readings: DataFrame) -> DataFrame:
-    """The heart rate, step and sleep readings that name a participant and a date."""
-    return with_day(readings).where(F.col("fitbitDataType").isin(HEART_RATE, *WEARABLE_MEASURES))
+    """The heart rate, step and sleep readings of a known day, each value in its type's column."""
+    tracked = with_day(readings).where(
+        f"fitbitDataType IN ({literals([HEART_RATE, *WEARABLE_MEASURES])})"
+    )
+    values = (f"if(fitbitDataType = '{name}', value, NULL) AS {name}" for name in WEARABLE_MEASURES)
+    return tracked.selectExpr("*", f"{SHOWS_WEAR} AS worn", *values)
 
 
 def reading_days(readings: DataFrame) -> DataFrame:
@@ -37,46 +31,44 @@ def reading_days(readings: DataFrame) -> DataFrame:
     ``n_worn`` counts the readings that show wear. Steps and sleep each get their ``rows``, and the
     ``count``, ``total``, ``min`` and ``max`` of their values. Spark computes only those in use.
     """
-    facts = [F.count_if(shows_wear()).alias("n_worn")]
-    for measure in WEARABLE_MEASURES:
-        value = value_of(measure)
-        facts += [
-            F.count_if(is_type(measure)).alias(f"{measure}_rows"),
-            F.count(value).alias(f"{measure}_count"),
-            F.sum(value).alias(f"{measure}_total"),
-            F.min(value).alias(f"{measure}_min"),
-            F.max(value).alias(f"{measure}_max"),
-        ]
-    return tracked_readings(readings).groupBy(DAY).agg(*facts)
+    facts = {"n_worn": "count_if(worn)"}
+    for name in WEARABLE_MEASURES:
+        facts |= {
+            f"{name}_rows": f"count_if(fitbitDataType = '{name}')",
+            f"{name}_count": f"count({name})",
+            f"{name}_total": f"sum({name})",
+            f"{name}_min": f"min({name})",
+            f"{name}_max": f"max({name})",
+        }
+    return tracked_readings(readings).groupBy(DAY).agg(*named(**facts))
 
 
 def valid_wear_days(readings: DataFrame) -> DataFrame:
     """The days on which the device was worn, with the number of readings that show it."""
-    return tally(with_day(readings).where(shows_wear()).select(DAY), "n_worn")
+    return tally(with_day(readings).where(SHOWS_WEAR).select(DAY), "n_worn")
 
 
-def wearable_values(readings: DataFrame) -> DataFrame:
-    """Each distinct pairing of a worn day's ``steps`` and ``sleep``; either may be null.
+def with_wearable_values(days: DataFrame, readings: DataFrame) -> DataFrame:
+    """Repeat each day that has ``n_worn`` for every distinct pairing of its ``steps`` and ``sleep``.
 
-    ``wear_copies`` is the number of combinations of heart rate, step and sleep rows behind it.
+    ``wear_copies`` is the number of combinations of heart rate, step and sleep rows behind a
+    pairing. Either value may be null, and on a day without wear both are.
     """
-    values = [
-        tally(
-            readings.where(is_type(measure)).select(*DAY, F.col("value").alias(measure)),
-            f"{measure}_copies",
+    for name in WEARABLE_MEASURES:
+        values = readings.where(f"fitbitDataType = '{name}'").selectExpr(
+            "pId AS wearer", "date AS worn_on", f"value AS {name}"
         )
-        for measure in WEARABLE_MEASURES
-    ]
-    copies = combinations("n_worn", "steps_copies", "sleep_copies")
-    return join_on_day(valid_wear_days(readings), *values).select(
-        *DAY, *WEARABLE_MEASURES, copies.alias("wear_copies")
-    )
+        is_match = F.expr("pId = wearer AND date = worn_on AND n_worn > 0")
+        days = days.join(tally(values, f"{name}_copies").hint("merge"), is_match, "left").drop(
+            "wearer", "worn_on"
+        )
+    return days.withColumn("wear_copies", combinations("n_worn", "steps_copies", "sleep_copies"))
 
 
 def day_readings(readings: DataFrame) -> DataFrame:
     """One ``steps`` and one ``sleep`` per worn day: the largest, as totals rise through a day."""
-    largest = [F.col(f"{measure}_max").alias(measure) for measure in WEARABLE_MEASURES]
-    return reading_days(readings).where("n_worn > 0").select(*DAY, *largest)
+    largest = (f"{name}_max AS {name}" for name in WEARABLE_MEASURES)
+    return reading_days(readings).where("n_worn > 0").selectExpr(*DAY, *largest)
 
 
 def daily_measures(study: Study) -> DataFrame:
@@ -85,6 +77,8 @@ def daily_measures(study: Study) -> DataFrame:
     return days.dropna(how="all", subset=list(DAILY_MEASURES))
 
 
-def measure_rows(days: DataFrame, keys: list[str], measures=DAILY_MEASURES) -> DataFrame:
+def measure_rows(
+    days: DataFrame, keys: list[str], measures: Sequence[str] = DAILY_MEASURES
+) -> DataFrame:
     """Turn measure columns into one ``measure`` and ``value`` row per non-null cell."""
     return days.unpivot(keys, list(measures), "measure", "value").where("value IS NOT NULL")

@@ -2,8 +2,8 @@
 
 A diary has one row for every combination of a day's surveys and device readings, so repeated
 input rows multiply. It is built in two layers: *days* hold what is known once per day, and
-*entries* hold each distinct row of a day with its number of copies. Raw rows are only ever
-shuffled by day, never by participant.
+*entries* hold each distinct row of a day with its number of copies. Notes and readings are
+shuffled by day, so a participant with a large share of them is spread over their calendar.
 """
 
 from __future__ import annotations
@@ -18,25 +18,22 @@ from daybook.functions.lists import null_if_empty
 from daybook.functions.text import sentence_case
 from daybook.operators.activities import (
     daily_activity_lists,
+    phase_details,
     resolve_activity_names,
     tidy_catalog,
 )
-from daybook.operators.phases import in_phase, is_phase_1, phase_windows
-from daybook.operators.skew import COPIES, combinations, repeat_rows, splittable_join, tally
+from daybook.operators.phases import in_phase, phase_windows
+from daybook.operators.skew import COPIES, combinations, repeat_rows, tally
 from daybook.operators.surveys import (
+    IS_MORNING,
     answered_days,
-    attach_survey,
     due_surveys,
-    filter_detail_kind,
-    is_completed,
-    is_planned,
     join_on_day,
     survey_days,
-    survey_keys,
 )
-from daybook.operators.wearables import reading_days, wearable_values
+from daybook.operators.wearables import reading_days, valid_wear_days, with_wearable_values
 from daybook.plans.failures import list_failures
-from daybook.protocol import DAY, MORNING, PHASE_1, PHASE_2, PHASE_DAY
+from daybook.protocol import DAY, PHASE_1, PHASE_2
 from daybook.sources.study import Source, Study, read_study
 
 # What separates the names in a diary's activity list.
@@ -53,57 +50,50 @@ def diary_days(study: Study, phase_ids: Sequence[str]) -> DataFrame:
             "wearable_factor": combinations("n_worn", "steps_rows", "sleep_rows"),
         }
     )
-    return in_phase(days, phase_windows(study.phases, phase_ids)).withColumn(
-        "n_rows", F.col("survey_factor") * F.col("wearable_factor")
+    return in_phase(days, phase_windows(study.phases, phase_ids)).selectExpr(
+        "*", "survey_factor * wearable_factor AS n_rows"
     )
 
 
-def activity_lists(study: Study, phase_ids: Sequence[str]) -> DataFrame:
-    """The ``logged``, ``planned`` and ``completed`` activity names of each survey day.
-
-    Activities belong to a day through any survey of that date, whatever its kind.
-    """
-    details = study.details if PHASE_1 in phase_ids else filter_detail_kind(study.details)
-    days = survey_days(study.responses, phase_ids).select(PHASE_DAY)
-    in_phase_2 = ~is_phase_1()
-    surveys = (
-        splittable_join(survey_keys(study.responses), days, DAY)
-        .withColumns(
-            {"planned": in_phase_2 & is_planned(), "completed": in_phase_2 & is_completed()}
-        )
-        .where(is_phase_1() | F.col("planned") | F.col("completed"))
+def activity_lists(study: Study, phase_ids: Sequence[str], *facts: Column) -> DataFrame:
+    """Each phase day's ``logged``, ``planned`` and ``completed`` names, and any further facts."""
+    named = resolve_activity_names(phase_details(study, phase_ids), tidy_catalog(study))
+    return daily_activity_lists(named, *facts)
+
+
+def _with_surveys(days: DataFrame, surveys: DataFrame, copies: str, *cells: Column) -> DataFrame:
+    keys = (F.expr(f"{key} AS survey_{key}") for key in ("pId", "date", "phaseId"))
+    # The phase is no equality, so it stays out of the shuffle key and all sides of a day meet.
+    is_match = F.expr(
+        "pId = survey_pId AND date = survey_date AND startswith(phaseId, survey_phaseId)"
     )
-    named = resolve_activity_names(attach_survey(details, surveys), tidy_catalog(study))
-    return daily_activity_lists(named)
+    distinct = tally(surveys.select(*keys, *cells), copies)
+    return days.join(distinct.hint("merge"), is_match, "left").drop(*distinct.columns[:3])
 
 
 def diary_entries(study: Study, days: DataFrame, phase_ids: Sequence[str]) -> DataFrame:
     """Each distinct diary row of ``days``, with its notes, rating, readings and ``copies``."""
-    surveys = due_surveys(study.responses, phase_ids)
-    is_morning, note = F.col("sId") == MORNING, sentence_case("note")
-    mornings = surveys.where(is_morning).select(*PHASE_DAY, note.alias("morning_plan"))
-    evenings = surveys.where(~is_morning).select(*PHASE_DAY, "goodness", note.alias("evening_note"))
-    entries = join_on_day(
-        days,
-        wearable_values(study.readings),
-        tally(evenings, "evening_copies"),
-        tally(mornings, "morning_copies"),
+    surveys, note = due_surveys(study.responses, phase_ids), sentence_case("note")
+    mornings, evenings = surveys.where(IS_MORNING), surveys.where(f"NOT {IS_MORNING}")
+    entries = with_wearable_values(days, study.readings)
+    entries = _with_surveys(entries, mornings, "morning_copies", note.alias("morning_plan"))
+    entries = _with_surveys(
+        entries, evenings, "evening_copies", F.col("goodness"), note.alias("evening_note")
     )
     return entries.withColumn(
         COPIES, combinations("morning_copies", "evening_copies", "wear_copies")
     )
 
 
-def presence_flag(copies: str) -> Column:
+def presence_flag(count: str) -> Column:
     """1 where a part of the day exists, and null, never 0, where it doesn't."""
-    return F.when(F.col(copies).isNotNull(), 1)
+    return F.expr(f"if({count} > 0, 1, NULL)")
 
 
 def _phase_entries(study: Study, phase_id: str, output: str | None) -> DataFrame:
-    phase_ids = [phase_id]
-    list_failures(study.phases, phase_ids, output)
-    days = join_on_day(answered_days(study, phase_ids), activity_lists(study, phase_ids))
-    return diary_entries(study, days, phase_ids)
+    list_failures(study.phases, [phase_id], output)
+    days = join_on_day(answered_days(study, [phase_id]), valid_wear_days(study.readings))
+    return join_on_day(diary_entries(study, days, [phase_id]), activity_lists(study, [phase_id]))
 
 
 def phase1_diary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -117,7 +107,7 @@ def phase1_diary(spark: SparkSession, source: Source, output: str | None = None)
         F.col("evening_note").alias("note"),
         "steps",
         "sleep",
-        presence_flag("wear_copies").alias("has_fitbit"),
+        presence_flag("n_worn").alias("has_fitbit"),
         COPIES,
     )
     return repeat_rows(entries, DAY)
@@ -138,9 +128,9 @@ def phase2_diary(spark: SparkSession, source: Source, output: str | None = None)
         "sleep",
         presence_flag("morning_copies").alias("has_morning"),
         presence_flag("evening_copies").alias("has_evening"),
-        F.array_size("planned").cast("long").alias("n_planned_activities"),
-        F.array_size("completed").cast("long").alias("n_completed_activities"),
-        presence_flag("wear_copies").alias("has_fitbit"),
+        F.expr("bigint(n_planned) AS n_planned_activities"),
+        F.expr("bigint(n_completed) AS n_completed_activities"),
+        presence_flag("n_worn").alias("has_fitbit"),
         COPIES,
     )
     return repeat_rows(entries, DAY)

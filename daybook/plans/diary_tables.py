@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.colors import heat_color, palette_channels, scale_position
@@ -12,16 +12,17 @@ from daybook.functions.dates import day_abbrev
 from daybook.functions.lists import bullet_list, null_if_empty, split_into_columns
 from daybook.functions.numbers import format_whole
 from daybook.functions.text import Replacements
-from daybook.operators.activities import corrected_names, replacement_rules
-from daybook.operators.phases import phase_number
+from daybook.operators.activities import LISTS, corrected_names, replacement_rules
+from daybook.operators.phases import PHASE_NUMBER
+from daybook.operators.runs import by_date
 from daybook.operators.skew import COPIES, repeat_rows
-from daybook.operators.surveys import answered_days, due_surveys, join_on_day
+from daybook.operators.surveys import IS_MORNING, answered_days, due_surveys, join_on_day
+from daybook.operators.wearables import valid_wear_days
 from daybook.plans.diaries import activity_lists, diary_days, diary_entries
 from daybook.protocol import (
     DAY,
     MAX_RATING,
     MIN_RATING,
-    MORNING,
     PARTICIPANT_PHASE,
     PHASE_1,
     PHASE_2,
@@ -68,18 +69,18 @@ class HeatPalettes:
     wearable: str = "indigo"
 
     def __post_init__(self) -> None:
+        """Reject an unknown palette before any job starts."""
         palette_channels(self.rating)
         palette_channels(self.wearable)
 
     def of(self, measure: str) -> str:
         """The palette of one measure."""
-        return self.rating if measure == "goodness" else self.wearable
+        return self.wearable if measure in WEARABLE_MEASURES else self.rating
 
 
 def number_days(days: DataFrame) -> DataFrame:
     """Add ``day_no``, the date's rank among the participant's diary days of the phase."""
-    in_order = Window.partitionBy(PARTICIPANT_PHASE).orderBy("date")
-    return days.withColumn("day_no", F.row_number().over(in_order))
+    return days.selectExpr("*", f"row_number() {by_date(PARTICIPANT_PHASE)} AS day_no")
 
 
 def with_heat_ranges(days: DataFrame) -> DataFrame:
@@ -87,63 +88,53 @@ def with_heat_ranges(days: DataFrame) -> DataFrame:
 
     Ratings use the whole scale; steps and sleep use the participant's own range in that phase.
     """
-    diary = Window.partitionBy(PARTICIPANT_PHASE)
-    ends = {"goodness_low": F.lit(MIN_RATING), "goodness_high": F.lit(MAX_RATING)}
-    for measure in WEARABLE_MEASURES:
-        ends[f"{measure}_low"] = F.min(f"{measure}_min").over(diary)
-        ends[f"{measure}_high"] = F.max(f"{measure}_max").over(diary)
-    return days.withColumns(ends)
+    diary = by_date(PARTICIPANT_PHASE, "BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    ends = [f"{MIN_RATING} AS goodness_low", f"{MAX_RATING} AS goodness_high"]
+    for name in WEARABLE_MEASURES:
+        ends += [f"min({name}_min) {diary} AS {name}_low", f"max({name}_max) {diary} AS {name}_high"]
+    return days.selectExpr("*", *ends)
 
 
 def with_heat_colors(entries: DataFrame, palettes: HeatPalettes) -> DataFrame:
     """Add each measure's ``_color`` to diary entries that carry their heat ranges."""
-    positions = {
-        f"{name}_position": scale_position(F.col(name), F.col(f"{name}_low"), F.col(f"{name}_high"))
-        for name in COLORED_MEASURES
-    }
-    colors = {
-        f"{name}_color": heat_color(F.col(f"{name}_position"), palettes.of(name))
-        for name in COLORED_MEASURES
-    }
+    positions, colors = {}, {}
+    for name in COLORED_MEASURES:
+        positions[f"{name}_position"] = scale_position(name, f"{name}_low", f"{name}_high")
+        colors[f"{name}_color"] = heat_color(f"{name}_position", palettes.of(name))
     return entries.withColumns(positions).withColumns(colors)
 
 
 def with_activity_cells(lists: DataFrame, rules: Replacements) -> DataFrame:
-    """Add the bullet cells of both tables to each day's activity lists."""
-    corrected = {
-        role: corrected_names(role, rules) for role in ("logged", "planned", "completed")
-    }
-    chunks = split_into_columns(null_if_empty("logged"), len(ACTIVITY_COLUMNS))
+    """Turn each day's activity lists into the bullet cells of both tables."""
     cells = {
-        **dict(zip(ACTIVITY_COLUMNS, chunks)),
-        "planned_activities": null_if_empty("planned"),
-        "completed_activities": null_if_empty("completed"),
+        **dict(zip(ACTIVITY_COLUMNS, split_into_columns("logged", len(ACTIVITY_COLUMNS)))),
+        "planned_activities": F.col("planned"),
+        "completed_activities": F.col("completed"),
     }
-    bullets = {name: bullet_list(F.col(name)) for name in cells}
-    return lists.withColumns(corrected).withColumns(cells).withColumns(bullets)
+    return (
+        lists.withColumns({name: corrected_names(null_if_empty(name), rules) for name in LISTS})
+        .withColumns(cells)
+        .withColumns({name: bullet_list(name) for name in cells})
+        .drop(*LISTS)
+    )
+
+
+def with_shown_values(entries: DataFrame) -> DataFrame:
+    """Give diary entries the weekday, note and whole numbers that the tables show."""
+    numbers = {name: format_whole(name) for name in WEARABLE_MEASURES}
+    return entries.withColumns({"day": day_abbrev("date"), "note": F.col("evening_note"), **numbers})
 
 
 def display_columns(phase_id: str) -> list[Column]:
-    """A table's formatted columns in order, each with its heading as ``label`` metadata."""
-    formatted = {
-        "day": day_abbrev("date"),
-        "note": F.col("evening_note"),
-        "steps": format_whole("steps"),
-        "sleep": format_whole("sleep"),
-    }
-    return [
-        (formatted[name] if name in formatted else F.col(name)).alias(
-            name, metadata={"label": label}
-        )
-        for name, label in DISPLAY_LABELS[phase_id].items()
-    ]
+    """A table's columns in order, each with its heading as ``label`` metadata."""
+    labels = DISPLAY_LABELS[phase_id]
+    return [F.col(name).alias(name, metadata={"label": label}) for name, label in labels.items()]
 
 
 def _diary_table(study: Study, phase_id: str) -> DataFrame:
-    phase_ids = [phase_id]
-    cells = with_activity_cells(activity_lists(study, phase_ids), replacement_rules(study))
-    days = join_on_day(number_days(answered_days(study, phase_ids)), cells)
-    entries = diary_entries(study, days, phase_ids)
+    days = join_on_day(number_days(answered_days(study, [phase_id])), valid_wear_days(study.readings))
+    cells = with_activity_cells(activity_lists(study, [phase_id]), replacement_rules(study))
+    entries = with_shown_values(join_on_day(diary_entries(study, days, [phase_id]), cells))
     return repeat_rows(entries.select("pId", "day_no", *display_columns(phase_id), COPIES), DAY)
 
 
@@ -165,32 +156,27 @@ def diary_heat_colors(
     Each measure looks up its own values, so a day's readings are never paired with each other.
     """
     study = read_study(spark, source)
-    evenings = due_surveys(study.responses).where(F.col("sId") != MORNING)
+    evenings = due_surveys(study.responses).where(f"NOT {IS_MORNING}")
     readings = study.readings.where(F.col("fitbitDataType").isin(*WEARABLE_MEASURES))
     values = (
-        readings.select(*DAY, F.col("fitbitDataType").alias("series"), "value")
+        readings.selectExpr(*DAY, "fitbitDataType AS series", "value")
         .union(evenings.select(*DAY, "phaseId", "goodness"))
         .distinct()
     )
 
-    def cell(measure: str) -> Column:
-        series = F.col("phaseId") if measure == "goodness" else F.when(F.col("n_worn") > 0, measure)
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            series.alias("series"),
-            F.col(f"{measure}_low").alias("low"),
-            F.col(f"{measure}_high").alias("high"),
+    def cell(name: str) -> str:
+        series = f"if(n_worn > 0, '{name}', NULL)" if name in WEARABLE_MEASURES else "phaseId"
+        return (
+            f"struct('{name}' AS measure, {series} AS series, {name}_low AS low, {name}_high AS high)"
         )
 
-    cells = with_heat_ranges(diary_days(study, PHASES)).select(
-        *DAY, phase_number().alias("phase"), F.inline(F.array(*map(cell, COLORED_MEASURES)))
-    )
-    position = F.col("position")
-    color = F.when(F.col("measure") == "goodness", heat_color(position, palettes.rating)).otherwise(
-        heat_color(position, palettes.wearable)
+    cells = with_heat_ranges(diary_days(study, PHASES)).selectExpr(
+        *DAY, f"{PHASE_NUMBER} AS phase", f"inline(array({', '.join(map(cell, COLORED_MEASURES))}))"
     )
+    color = F.when(F.col("measure") == "goodness", heat_color("position", palettes.rating))
     return (
         cells.join(values.hint("merge"), [*DAY, "series"], "left")
-        .withColumn("position", scale_position(F.col("value"), F.col("low"), F.col("high")))
-        .select("pId", "phase", "date", "measure", "value", position, color.alias("color"))
+        .withColumn("position", scale_position("value", "low", "high"))
+        .withColumn("color", color.otherwise(heat_color("position", palettes.wearable)))
+        .select("pId", "phase", "date", "measure", "value", "position", "color")
     )

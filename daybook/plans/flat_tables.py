@@ -15,24 +15,24 @@ from daybook.operators.activities import (
     tidy_catalog,
 )
 from daybook.operators.phases import (
+    IS_PHASE_DAY,
     in_phase,
-    is_phase_day,
     phase_calendar,
     phase_day,
     phase_windows,
 )
 from daybook.operators.skew import COPIES, combinations, repeat_rows, splittable_join, tally
 from daybook.operators.surveys import (
+    DUE_PHASE,
     attach_survey,
     day_ratings,
-    due_phase,
     filter_survey_kind,
     is_completed,
     is_planned,
     join_on_day,
     survey_keys,
 )
-from daybook.operators.wearables import day_readings, wearable_values
+from daybook.operators.wearables import day_readings, valid_wear_days, with_wearable_values
 from daybook.protocol import DAY, PARTICIPANT_PHASE, PHASE_DAY, SURVEY_KINDS
 from daybook.session import output_folder
 from daybook.sources.study import Source, read_study
@@ -42,14 +42,14 @@ from daybook.sources.tables import replace_table
 def survey_phase_assignment(spark: SparkSession, source: Source) -> DataFrame:
     """Every survey with its phase and phase day; no day means that the reports leave it out."""
     study = read_study(spark, source)
-    surveys = filter_survey_kind(study.responses, SURVEY_KINDS).withColumn("phaseId", due_phase())
+    surveys = filter_survey_kind(study.responses, SURVEY_KINDS).selectExpr("*", f"{DUE_PHASE} AS phaseId")
     return splittable_join(surveys, phase_windows(study.phases), PARTICIPANT_PHASE, "left").select(
         "surveyId",
         "pId",
         "sId",
         "date",
         "phaseId",
-        F.when(is_phase_day(), phase_day()).alias("phase_day"),
+        F.when(F.expr(IS_PHASE_DAY), phase_day()).alias("phase_day"),
         day_name("date").alias("day_of_week"),
         null_sentinel("goodnessScore").alias("goodness"),
         sentence_case("note").alias("note"),
@@ -90,7 +90,8 @@ def wearable_daily(spark: SparkSession, source: Source) -> DataFrame:
     Repeated readings multiply, as they do in the diaries.
     """
     study = read_study(spark, source)
-    days = in_phase(wearable_values(study.readings), phase_windows(study.phases))
+    values = with_wearable_values(valid_wear_days(study.readings), study.readings)
+    days = in_phase(values, phase_windows(study.phases))
     rows = days.select(*PHASE_DAY, "steps", "sleep", F.col("wear_copies").alias(COPIES))
     return repeat_rows(rows, DAY)
 

@@ -8,28 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.formulas import literals, named
 from daybook.functions.lists import null_if_empty, one_spelling_each, sorted_names
 from daybook.functions.numbers import format_metric, rounded_mean
-from daybook.functions.ratings import null_sentinel
 from daybook.operators.activities import phase_preferences, resolve_activity_names, tidy_catalog
-from daybook.operators.phases import phase_number, repeated_phases
-from daybook.operators.runs import longest_streak, mark_runs
+from daybook.operators.phases import PHASE_NUMBER, repeated_phases
+from daybook.operators.runs import collapse_runs, mark_runs
 from daybook.operators.skew import COPIES, combinations
 from daybook.operators.surveys import answered_days, attach_survey, join_on_day, survey_keys
 from daybook.plans.diaries import PHASE_2_SEPARATOR, activity_lists, diary_days
 from daybook.plans.failures import list_failures
-from daybook.protocol import DAY, PARTICIPANT_PHASE, PHASE_1, PHASE_2, phase_ids_of
+from daybook.protocol import DAY, PARTICIPANT_PHASE, PHASE_1, PHASE_2, UNANSWERED, phase_ids_of
 from daybook.sources.study import Source, Study, read_study
 
 # Each phase's metrics in report order, with the captions of their boxes.
-_WEAR_METRICS = {
-    "days_with_fitbit": "Days with valid Fitbit data",
-    "average_steps": "Average step count",
-    "average_sleep": "Average hours of sleep",
-}
 METRICS = {
     PHASE_1: {
         "n_surveys": "Surveys completed",
@@ -38,7 +33,9 @@ METRICS = {
         "n_activities": "Total activities logged",
         "n_distinct_activities": "Unique activities logged",
         "avg_activity_score": "Average activity rating",
-        **_WEAR_METRICS,
+        "days_with_fitbit": "Days with valid Fitbit data",
+        "average_steps": "Average step count",
+        "average_sleep": "Average hours of sleep",
     },
     PHASE_2: {
         "n_morning_surveys": "Morning surveys completed",
@@ -47,7 +44,9 @@ METRICS = {
         "avg_goodness": "Average goodness rating",
         "n_planned_activities": "Total activities planned",
         "n_completed_activities": "Total activities completed",
-        **_WEAR_METRICS,
+        "days_with_fitbit": "Days with valid Fitbit data",
+        "average_steps": "Average step count",
+        "average_sleep": "Average hours of sleep",
     },
 }
 
@@ -63,27 +62,32 @@ _COUNTS = (
     "days_with_fitbit",
 )
 
+# Sums over details that carry their survey's ``copies``, from which the activity metrics follow.
+TICK_TOTALS = {
+    "n_ticks": f"sum({COPIES}) FILTER (WHERE activityId IS NOT NULL)",
+    "score_count": f"sum({COPIES}) FILTER (WHERE score != {UNANSWERED})",
+    "score_total": f"sum({COPIES} * score) FILTER (WHERE score != {UNANSWERED})",
+}
+
 _SOURCE_ROWS = {"goodness": "n_evenings", "steps": "steps_rows", "sleep": "sleep_rows"}
 
 
-def diary_total_and_count(measure: str) -> tuple[Column, Column]:
-    """Aggregates over diary days: the sum and the number of a measure's values in the diary.
+def diary_totals(measure: str) -> dict[str, str]:
+    """Sums over diary days: the ``total`` and the ``count`` of a measure's values in the diary.
 
-    Each of a day's k source rows shows in ``n_rows / k`` diary rows. The sum is a decimal, so the
-    order in which days are added can't tip a mean over a rounding border.
+    Each of a day's k source rows shows in ``n_rows / k`` diary rows. The total is a decimal, so
+    the order in which days are added can't tip a mean over a rounding border.
     """
-    appearances = F.call_function("div", F.col("n_rows"), combinations(_SOURCE_ROWS[measure]))
-    total = F.sum(F.col(f"{measure}_total").cast("decimal(30,9)") * appearances)
-    return total, F.sum(F.col(f"{measure}_count") * appearances)
-
-
-def _diary_rows_with(count: str) -> Column:
-    return F.sum(F.when(F.col(count) > 0, F.col("n_rows")))
+    appearances = f"(n_rows div greatest({_SOURCE_ROWS[measure]}, 1))"
+    return {
+        f"{measure}_total": f"sum(CAST({measure}_total AS DECIMAL(30, 9)) * {appearances})",
+        f"{measure}_count": f"sum({measure}_count * {appearances})",
+    }
 
 
 def with_streaks(days: DataFrame) -> DataFrame:
     """Mark each participant's runs of complete days within a phase."""
-    return mark_runs(days, PARTICIPANT_PHASE, F.col("complete"))
+    return mark_runs(days, PARTICIPANT_PHASE, "complete")
 
 
 def diary_metrics(days: DataFrame) -> DataFrame:
@@ -91,119 +95,123 @@ def diary_metrics(days: DataFrame) -> DataFrame:
 
     Planned and completed activities are counted if the days carry their lists.
     """
-    facts = {
-        "n_surveys": F.sum("n_rows"),
-        "n_morning_surveys": _diary_rows_with("n_mornings"),
-        "n_evening_surveys": _diary_rows_with("n_evenings"),
-        "days_with_fitbit": _diary_rows_with("n_worn"),
-        "longest_streak_days": longest_streak(),
+    sums = {
+        "n_surveys": "sum(n_rows)",
+        "n_morning_surveys": "sum(if(n_mornings > 0, n_rows, 0))",
+        "n_evening_surveys": "sum(if(n_evenings > 0, n_rows, 0))",
+        "days_with_fitbit": "sum(if(n_worn > 0, n_rows, 0))",
     }
-    if "planned" in days.columns:
-        for role in ("planned", "completed"):
-            facts[f"n_{role}_activities"] = F.sum(F.array_size(role) * F.col("n_rows"))
+    if "n_planned" in days.columns:
+        sums["n_planned_activities"] = "sum(n_planned * n_rows)"
+        sums["n_completed_activities"] = "sum(n_completed * n_rows)"
     for measure in _SOURCE_ROWS:
-        facts[f"{measure}_total"], facts[f"{measure}_count"] = diary_total_and_count(measure)
-
-    def mean(measure: str, decimals: int) -> Column:
-        total, count = F.col(f"{measure}_total"), F.col(f"{measure}_count")
-        return rounded_mean(total, count, decimals, halves="to_even")
-
+        sums |= diary_totals(measure)
+    over_runs = {name: f"sum({name})" for name in sums}
     return (
-        days.groupBy(PARTICIPANT_PHASE)
-        .agg(*(fact.alias(name) for name, fact in facts.items()))
+        collapse_runs(days, PARTICIPANT_PHASE, *named(**sums))
+        .groupBy(PARTICIPANT_PHASE)
+        .agg(*named(longest_streak_days="bigint(max(n_days))", **over_runs))
         .withColumns(
             {
-                "avg_goodness": mean("goodness", 1),
-                "average_steps": mean("steps", 0),
-                "average_sleep": mean("sleep", 0),
+                "avg_goodness": rounded_mean("goodness_total", "goodness_count", 1, "to_even"),
+                "average_steps": rounded_mean("steps_total", "steps_count", 0, "to_even"),
+                "average_sleep": rounded_mean("sleep_total", "sleep_count", 0, "to_even"),
             }
         )
     )
 
 
-def activity_metrics(study: Study) -> DataFrame:
-    """Counts and mean rating of the activities dated on each participant's phase 1 survey days.
+def activity_metrics(per_activity: DataFrame) -> DataFrame:
+    """The activity metrics from ``TICK_TOTALS`` per participant, phase and ``activityId``."""
+    totals = named(
+        n_activities="sum(n_ticks)",
+        n_distinct_activities="count(activityId)",
+        score_count="sum(score_count)",
+        score_total="sum(score_total)",
+    )
+    mean = rounded_mean("score_total", "score_count", 1, "away_from_zero")
+    return (
+        per_activity.groupBy(PARTICIPANT_PHASE)
+        .agg(*totals)
+        .withColumn("avg_activity_score", mean)
+        .drop("score_count", "score_total")
+    )
+
+
+def phase1_ticks(study: Study) -> DataFrame:
+    """``TICK_TOTALS`` of each participant's activities that are dated on a phase 1 survey day.
 
     A detail counts once for each pairing of a response that holds it with a daily survey of that
     date. The catalogues play no part.
     """
-    days = answered_days(study, [PHASE_1])
+    days = answered_days(study, [PHASE_1]).hint("merge")
     surveys = survey_keys(study.responses).join(days, DAY)
-    weight, score = F.col(COPIES) * F.col("n_evenings"), null_sentinel("score")
-    per_activity = (
-        attach_survey(study.details, surveys)
+    return (
+        attach_survey(study.details, surveys.withColumn(COPIES, combinations(COPIES, "n_evenings")))
         .groupBy(*PARTICIPANT_PHASE, "activityId")
-        .agg(
-            F.sum(weight).alias("n_ticks"),
-            F.sum(score * weight).alias("score_total"),
-            F.sum(F.when(score.isNotNull(), weight)).alias("score_count"),
-        )
+        .agg(*named(**TICK_TOTALS))
     )
-    mean = rounded_mean(F.sum("score_total"), F.sum("score_count"), 1, halves="away_from_zero")
-    return per_activity.groupBy(PARTICIPANT_PHASE).agg(
-        F.sum(F.when(F.col("activityId").isNotNull(), F.col("n_ticks"))).alias("n_activities"),
-        F.count("activityId").alias("n_distinct_activities"),
-        mean.alias("avg_activity_score"),
-    )
-
 
-def for_roster(study: Study, phase_ids: Sequence[str], *metrics: DataFrame) -> DataFrame:
-    """One row of metrics per roster participant and phase, also without data.
 
-    Phases that are listed more than once are left out.
-    """
-    rows = (
-        study.roster.select("pId", F.explode(F.lit(list(phase_ids))).alias("phaseId"))
-        .distinct()
-        .join(repeated_phases(study.phases, phase_ids), PARTICIPANT_PHASE, "left_anti")
-    )
+def with_metrics(rows: DataFrame, *metrics: DataFrame) -> DataFrame:
+    """Add metrics to rows of participants and phases. Without data, counts are 0."""
     for part in metrics:
         rows = rows.join(part, PARTICIPANT_PHASE, "left")
     return rows.fillna(0, [name for name in rows.columns if name in _COUNTS])
 
 
+def each_phase(participants: DataFrame, phase_ids: Sequence[str]) -> DataFrame:
+    """One row per participant and phase."""
+    return participants.selectExpr("pId", f"explode(array({literals(phase_ids)})) AS phaseId")
+
+
+def roster_phases(study: Study, phase_ids: Sequence[str]) -> DataFrame:
+    """Each roster participant's phases, less those that are listed more than once."""
+    repeated = repeated_phases(study.phases, phase_ids)
+    listed = each_phase(study.roster, phase_ids).distinct()
+    return listed.join(repeated, PARTICIPANT_PHASE, "left_anti")
+
+
 def summaries(study: Study, phase_ids: Sequence[str]) -> DataFrame:
-    """The headline metrics of some phases for every roster participant."""
+    """The headline metrics of some phases for every roster participant, also without data."""
     days = with_streaks(diary_days(study, phase_ids))
     if PHASE_2 in phase_ids:
         days = join_on_day(days, activity_lists(study, [PHASE_2]))
     metrics = [diary_metrics(days)]
     if PHASE_1 in phase_ids:
-        metrics.append(activity_metrics(study))
-    return for_roster(study, phase_ids, *metrics)
-
-
-def metric_list(phase_id: str) -> Column:
-    """A summary row's nine metrics as (position, variable, value, description), in order."""
-    return F.array(
-        *(
-            F.expr(
-                f"named_struct('position', {position}, 'variable', '{name}',"
-                f" 'value', double({name}), 'description', '{caption}')"
-            )
-            for position, (name, caption) in enumerate(METRICS[phase_id].items(), start=1)
-        )
-    )
+        metrics.append(activity_metrics(phase1_ticks(study)))
+    return with_metrics(roster_phases(study, phase_ids), *metrics)
 
 
 def unpivot_metrics(summary: DataFrame, phase_ids: Sequence[str]) -> DataFrame:
-    """Turn each summary row into nine numbered and labelled rows."""
-    own = [F.when(F.col("phaseId") == phase_id, metric_list(phase_id)) for phase_id in phase_ids]
-    return summary.select("pId", phase_number().alias("phase"), F.inline(F.coalesce(*own)))
+    """Turn each summary row into nine numbered and captioned rows."""
+
+    def rows_of(phase_id: str) -> str:
+        metrics = (
+            f"struct({position} AS position, '{name}' AS variable,"
+            f" double({name}) AS value, '{caption}' AS description)"
+            for position, (name, caption) in enumerate(METRICS[phase_id].items(), start=1)
+        )
+        return f"WHEN '{phase_id}' THEN array({', '.join(metrics)})"
+
+    own_rows = f"inline(CASE phaseId {' '.join(map(rows_of, phase_ids))} END)"
+    return summary.selectExpr("pId", f"{PHASE_NUMBER} AS phase", own_rows)
 
 
 def formatted_metrics(summary: DataFrame, phase_ids: Sequence[str]) -> DataFrame:
     """:func:`unpivot_metrics` with the values as a report shows them."""
-    return unpivot_metrics(summary, phase_ids).withColumn("value", format_metric(F.col("value")))
+    return unpivot_metrics(summary, phase_ids).withColumn("value", format_metric("value"))
 
 
 def chosen_names(study: Study) -> DataFrame:
     """The sorted ``names`` of each participant's phase 2 activities; null if none has a name."""
-    named = resolve_activity_names(phase_preferences(study.preferences), tidy_catalog(study))
     return (
-        named.groupBy("pId")
-        .agg(sorted_names(F.collect_set("name")).alias("names"))
-        .withColumn("names", one_spelling_each(null_if_empty("names")))
+        resolve_activity_names(phase_preferences(study.preferences), tidy_catalog(study))
+        .groupBy("pId")
+        .agg(F.collect_set("name").alias("names"))
+        .withColumn("names", null_if_empty("names"))
+        .withColumn("names", sorted_names("names"))
+        .withColumn("names", one_spelling_each("names"))
     )
 
 
@@ -228,7 +236,8 @@ def phase1_activity_stats(
     """How many activities each roster participant logged in phase 1, and how they rated them."""
     study = read_study(spark, source)
     list_failures(study.phases, [PHASE_1], output)
-    return for_roster(study, [PHASE_1], activity_metrics(study)).drop("phaseId")
+    metrics = activity_metrics(phase1_ticks(study))
+    return with_metrics(roster_phases(study, [PHASE_1]), metrics).drop("phaseId")
 
 
 def selected_activities(spark: SparkSession, source: Source) -> DataFrame:

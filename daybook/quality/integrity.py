@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.ratings import is_impossible
 from daybook.operators.activities import stacked_catalog
-from daybook.operators.wearables import is_type
 from daybook.protocol import SLEEP
 from daybook.sources.study import Source, read_study
 
@@ -61,7 +60,7 @@ def study_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
         "CASE WHEN pId IS NOT NULL AND date IS NOT NULL AND fitbitDataType IS NOT NULL"
         " THEN struct(pId, date, fitbitDataType) END"
     )
-    value, one = F.col("value"), F.lit(1)
+    impossible = F.expr(f"value < 0 OR (fitbitDataType = '{SLEEP}' AND value > {HOURS_PER_DAY})")
     results = [
         _totals(
             _rows_per_key(
@@ -98,10 +97,7 @@ def study_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
             _rows_per_key(readings=study.readings.select(reading_key)),
             reading_repeated=_repeated("readings"),
         ),
-        _totals(study.details, detail_bad_score=(one, is_impossible("score"))),
-        _totals(
-            study.readings,
-            reading_impossible=(one, (value < 0) | (is_type(SLEEP) & (value > HOURS_PER_DAY))),
-        ),
+        _totals(study.details, detail_bad_score=(F.lit(1), is_impossible("score"))),
+        _totals(study.readings, reading_impossible=(F.lit(1), impossible)),
     ]
     return reduce(DataFrame.union, results)

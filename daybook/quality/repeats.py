@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from daybook.functions.formulas import named
 from daybook.operators.surveys import day_ratings, join_on_day
 from daybook.plans.diaries import diary_days
-from daybook.plans.summaries import diary_total_and_count
+from daybook.plans.summaries import diary_totals
 from daybook.protocol import DAILY, PHASE_1, PHASE_DAY, PHASES
 from daybook.sources.study import Source, read_study
 
@@ -25,15 +25,12 @@ def phase1_rating_bias(spark: SparkSession, source: Source) -> DataFrame:
     """Each participant's reported phase 1 mean rating beside the mean of one real rating a day."""
     study = read_study(spark, source)
     days = join_on_day(diary_days(study, [PHASE_1]), day_ratings(study.responses, [DAILY]))
-    total, count = diary_total_and_count("goodness")
-    return (
-        days.groupBy("pId")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_days"),
-            F.sum(F.col("n_unanswered") * F.col("wearable_factor")).alias("n_unanswered"),
-            F.try_divide(total.cast("double"), count).alias("reported_mean"),
-            F.avg("rating").alias("clean_mean"),
-        )
-        .withColumn("bias", F.col("reported_mean") - F.col("clean_mean"))
+    total, count = diary_totals("goodness").values()
+    means = named(
+        n_rows="sum(n_rows)",
+        n_days="count(*)",
+        n_unanswered="sum(n_unanswered * wearable_factor)",
+        reported_mean=f"try_divide(double({total}), {count})",
+        clean_mean="avg(rating)",
     )
+    return days.groupBy("pId").agg(*means).selectExpr("*", "reported_mean - clean_mean AS bias")

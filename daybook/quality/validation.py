@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.ratings import is_impossible
 from daybook.functions.text import holds_inside
-from daybook.operators.phases import is_phase_day, phase_length, phase_schedule
+from daybook.operators.phases import IS_PHASE_DAY, phase_length, phase_schedule
 from daybook.operators.skew import splittable_join
-from daybook.operators.surveys import due_phase
+from daybook.operators.surveys import DUE_PHASE
 from daybook.protocol import PARTICIPANT_PHASE, PHASES, SURVEY_KINDS
 from daybook.session import output_folder
 from daybook.sources.study import Source, Study, read_study
@@ -22,14 +22,14 @@ QUARANTINED = "quarantined"
 def with_rejection_reason(study: Study) -> DataFrame:
     """Every response with the first ``reason`` to reject it, or null if there is none."""
     dated_phases = phase_schedule(study.phases).where("n_rows = 1").dropna()
-    responses = study.responses.withColumn("phaseId", due_phase())
+    responses = study.responses.withColumn("phaseId", F.expr(DUE_PHASE))
     reason = (
         F.when(lacks_key(), "missing_key")
         .when(~F.col("sId").isin(*SURVEY_KINDS), "unknown_kind")
         .when(is_impossible("goodnessScore"), "bad_rating")
         .when(~holds_inside("surveyId", F.col("sId")), "id_mismatch")
         .when(F.col("startDate").isNull(), "no_phase")
-        .when(~is_phase_day(), "outside_phase")
+        .when(~F.expr(IS_PHASE_DAY), "outside_phase")
     )
     return splittable_join(responses, dated_phases, PARTICIPANT_PHASE, "left").select(
         *study.responses.columns, reason.alias("reason")

@@ -85,9 +85,12 @@ class KeyedTable:
         self.keys = list(keys)
         self.editions = Editions(spark, folder)
 
-    def upsert(self, rows: DataFrame, part: Column | None = None) -> DataFrame:
-        """Replace the stored rows of the keys in ``rows``, and return the new ones as read back."""
-        return self._scan([self._write(rows, part)]).select(self.schema.names)
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Replace the stored rows of the keys in ``rows``, and return the new ones as read back.
+
+        Each task writes a file per ``part`` that it holds, so rows with one should come grouped.
+        """
+        return self._scan([self._write(rows)]).select(self.schema.names)
 
     def merge(
         self,
@@ -108,7 +111,9 @@ class KeyedTable:
                 stored = stored.where(F.col("part").isin(touched))
             earlier = stored.join(rows, self.keys, "left_semi").select(self.schema.names)
             rows = combine(earlier.unionByName(rows))
-        self._write(rows, part)
+        if part is not None:
+            rows = rows.withColumn("part", part).hint("rebalance", "part")
+        self._write(rows)
 
     def read(self, parts: Sequence[Column | int] | None = None) -> DataFrame:
         """The current rows, of all parts or of some."""
@@ -117,7 +122,7 @@ class KeyedTable:
     def compact(self, beyond_editions: int = 1) -> None:
         """Gather the current rows in one edition, so that reads can skip all earlier ones."""
         if len(self._live_editions()) > beyond_editions:
-            self._write(self._current(None), F.col("part"), _COMPACTED)
+            self._write(self._current(None).hint("rebalance", "part"), _COMPACTED)
 
     def superseded(self) -> list[str]:
         """The editions that compaction has replaced, for the operator's retention policy."""
@@ -128,14 +133,10 @@ class KeyedTable:
         editions, base = self.editions.complete(), self.editions.latest(_COMPACTED)
         return editions[editions.index(base) :] if base else editions
 
-    def _write(self, rows: DataFrame, part: Column | None, label: str | None = None) -> str:
-        filed = rows.select(*self.schema.names, (F.lit(0) if part is None else part).alias("part"))
-        if part is not None:
-            filed = filed.hint("rebalance", "part")
+    def _write(self, rows: DataFrame, label: str | None = None) -> str:
+        filed = rows.selectExpr(*self.schema.names, "part" if "part" in rows.columns else "0 AS part")
         with self.editions.create(label) as edition:
-            filed.sortWithinPartitions("part", *self.keys).write.parquet(
-                edition, partitionBy="part"
-            )
+            filed.sortWithinPartitions("part", *self.keys).write.partitionBy("part").parquet(edition)
         return edition
 
     def _scan(self, editions: Sequence[str]) -> DataFrame:

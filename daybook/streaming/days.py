@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.ratings import stamped_rating
 from daybook.operators.surveys import filter_survey_kind, with_day
-from daybook.operators.wearables import shows_wear, tracked_readings, value_of
+from daybook.operators.wearables import tracked_readings
 from daybook.protocol import DAY, EVENING, MORNING, WEARABLE_MEASURES
 from daybook.session import output_folder
 from daybook.streaming.runner import Pace, keep_days, read_stream
@@ -54,11 +54,8 @@ def stream_wearable_days(
 
     Days not yet known to be worn are stored too, so their values count once a heart rate comes.
     """
-    facts = tracked_readings(read_stream(spark, source, "fitbit_data", pace)).select(
-        *DAY,
-        *(value_of(measure).alias(measure) for measure in WEARABLE_MEASURES),
-        F.col("receivedAt").alias("last_received"),
-        shows_wear().alias("worn"),
+    facts = tracked_readings(read_stream(spark, source, "fitbit_data", pace)).selectExpr(
+        *DAY, *WEARABLE_MEASURES, "receivedAt AS last_received", "worn"
     )
 
     def combine(rows: DataFrame) -> DataFrame:

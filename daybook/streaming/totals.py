@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import days_late
+from daybook.functions.formulas import named
 from daybook.functions.ratings import on_scale
 from daybook.operators.activities import tidy_catalog
-from daybook.operators.phases import in_phase, is_phase_1, phase_windows
-from daybook.operators.runs import longest_streak, mark_runs
-from daybook.operators.surveys import due_surveys, filter_survey_kind, is_completed, is_planned
-from daybook.protocol import MORNING, PARTICIPANT_PHASE, SURVEY_KINDS, UNANSWERED
+from daybook.operators.phases import IS_PHASE_1, in_phase, phase_windows
+from daybook.operators.runs import collapse_runs, mark_runs
+from daybook.operators.surveys import (
+    IS_MORNING,
+    due_surveys,
+    filter_survey_kind,
+    is_completed,
+    is_planned,
+)
+from daybook.protocol import PARTICIPANT_PHASE, SURVEY_KINDS, UNANSWERED
 from daybook.session import output_folder
 from daybook.sources.study import read_study
 from daybook.streaming.runner import Pace, keep_totals, read_stream
@@ -71,31 +78,24 @@ def stream_streak_tracker(
     The state is the set of answered dates, which the calendar bounds. Runs are worked out from it
     anew, so a late survey that fills a gap joins the runs around it.
     """
-    is_morning, date = F.col("sId") == MORNING, F.col("date")
-    answered = (
-        due_surveys(read_stream(spark, source, "survey_responses", pace))
-        .groupBy(PARTICIPANT_PHASE)
-        .agg(
-            F.collect_set(F.when(is_morning, date)).alias("mornings"),
-            F.collect_set(F.when(~is_morning, date)).alias("evenings"),
-        )
+    dates = named(
+        mornings=f"collect_set(date) FILTER (WHERE {IS_MORNING})",
+        evenings=f"collect_set(date) FILTER (WHERE NOT {IS_MORNING})",
     )
+    surveys = due_surveys(read_stream(spark, source, "survey_responses", pace))
+    answered = surveys.groupBy(PARTICIPANT_PHASE).agg(*dates)
     windows = phase_windows(read_study(spark, source).phases)
-    complete = F.when(is_phase_1(), F.col("evenings")).otherwise(
-        F.array_intersect("mornings", "evenings")
-    )
 
     def streaks(changed: DataFrame) -> DataFrame:
-        dates = changed.select(*PARTICIPANT_PHASE, F.explode(complete).alias("date"))
-        return (
-            mark_runs(in_phase(dates, windows), PARTICIPANT_PHASE, F.lit(True))
-            .groupBy(PARTICIPANT_PHASE)
-            .agg(
-                F.count("*").cast("int").alias("n_complete_days"),
-                F.max("date").alias("last_date"),
-                (F.datediff(F.max("date"), F.max("run_start")) + 1).alias("latest_streak_days"),
-                longest_streak().cast("int").alias("longest_streak_days"),
-            )
+        complete = f"if({IS_PHASE_1}, evenings, array_intersect(mornings, evenings))"
+        days = changed.selectExpr(*PARTICIPANT_PHASE, f"explode({complete}) AS date")
+        marked = mark_runs(in_phase(days, windows), PARTICIPANT_PHASE, "true")
+        over_runs = named(
+            n_complete_days="int(sum(n_days))",
+            last_date="max(end_date)",
+            latest_streak_days="max_by(n_days, end_date)",
+            longest_streak_days="max(n_days)",
         )
+        return collapse_runs(marked, PARTICIPANT_PHASE).groupBy(PARTICIPANT_PHASE).agg(*over_runs)
 
     return keep_totals(answered, PARTICIPANT_PHASE, output_folder(spark, output), pace, streaks)
