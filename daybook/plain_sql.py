@@ -12,6 +12,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> set[str]:
+    """The results that have a statement."""
+    return set(_FILES)
+
+
 def statement(name: str, **inputs: str) -> str:
     """The self-contained statement that computes ``name``; ``inputs`` stand in for tables."""
     return resolve(_text(name), **inputs)

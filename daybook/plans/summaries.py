@@ -64,9 +64,9 @@ _COUNTS = (
 
 # Sums over details that carry their survey's ``copies``, from which the activity metrics follow.
 TICK_TOTALS = {
-    "n_ticks": f"sum({COPIES}) FILTER (WHERE activityId IS NOT NULL)",
-    "score_count": f"sum({COPIES}) FILTER (WHERE score != {UNANSWERED})",
-    "score_total": f"sum({COPIES} * score) FILTER (WHERE score != {UNANSWERED})",
+    "n_ticks": f"sum(if(activityId IS NOT NULL, {COPIES}, 0))",
+    "score_count": f"sum(if(score != {UNANSWERED}, {COPIES}, 0))",
+    "score_total": f"sum(nullif(score, {UNANSWERED}) * {COPIES})",
 }
 
 _SOURCE_ROWS = {"goodness": "n_evenings", "steps": "steps_rows", "sleep": "sleep_rows"}
@@ -130,12 +130,8 @@ def activity_metrics(per_activity: DataFrame) -> DataFrame:
         score_total="sum(score_total)",
     )
     mean = rounded_mean("score_total", "score_count", 1, "away_from_zero")
-    return (
-        per_activity.groupBy(PARTICIPANT_PHASE)
-        .agg(*totals)
-        .withColumn("avg_activity_score", mean)
-        .drop("score_count", "score_total")
-    )
+    metrics = per_activity.groupBy(PARTICIPANT_PHASE).agg(*totals)
+    return metrics.withColumn("avg_activity_score", mean)
 
 
 def phase1_ticks(study: Study) -> DataFrame:
