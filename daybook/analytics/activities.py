@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.formulas import named
 from daybook.functions.text import normalized_name
 from daybook.operators.activities import (
     activity_scores,
@@ -16,14 +17,15 @@ from daybook.operators.activities import (
     ticked_activities,
 )
 from daybook.operators.phases import IS_PHASE_1, in_phase, phase_windows
-from daybook.operators.ranking import histogram
-from daybook.operators.skew import splittable_join
+from daybook.operators.ranking import with_rank
+from daybook.operators.skew import splittable_join, tally
 from daybook.operators.surveys import (
     answered_days,
     attach_survey,
     day_ratings,
     due_surveys,
     filter_survey_kind,
+    on_days,
     survey_keys,
 )
 from daybook.protocol import DAILY, DAY, EVENING_KINDS, PHASE_1, PHASE_2, PHASE_DAY
@@ -40,9 +42,8 @@ def plan_follow_through(spark: SparkSession, source: Source) -> DataFrame:
     """
     study = read_study(spark, source)
     days = answered_days(study, [PHASE_2]).where("complete").select(DAY)
-    responses = study.responses.join(days.hint("merge"), DAY, "left_semi")
     return (
-        plan_outcomes(study.details, responses)
+        plan_outcomes(study, days)
         .groupBy(PARTICIPANT_ACTIVITY)
         .agg(
             F.expr("count_if(planned) AS n_planned"),
@@ -59,7 +60,7 @@ def focus_activity_uptake(spark: SparkSession, source: Source) -> DataFrame:
     chosen = phase_preferences(study.preferences)
     days = answered_days(study).where("n_evenings > 0").select(PHASE_DAY)
     evenings = due_surveys(filter_survey_kind(study.responses, EVENING_KINDS))
-    surveys = splittable_join(evenings.select("surveyId", *PHASE_DAY).distinct(), days, PHASE_DAY)
+    surveys = in_phase(tally(evenings.select("surveyId", *PHASE_DAY)), phase_windows(study.phases))
     done = attach_survey(ticked_activities(study.details), surveys)
 
     def count_days(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -93,7 +94,7 @@ def activity_goodness_lift(spark: SparkSession, source: Source, min_days: int =
     """
     study = read_study(spark, source)
     rated = in_phase(day_ratings(study.responses), phase_windows(study.phases, [PHASE_1]))
-    surveys = survey_keys(filter_survey_kind(study.responses, EVENING_KINDS)).join(rated, DAY)
+    surveys = on_days(survey_keys(filter_survey_kind(study.responses, EVENING_KINDS)), rated)
     with_activity = (
         attach_survey(ticked_activities(study.details), surveys)
         .select(*DAY, "activityId", "rating")
@@ -120,8 +121,9 @@ def activity_goodness_lift(spark: SparkSession, source: Source, min_days: int =
 def top_enjoyed_activities(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """Each participant's best-rated phase 1 activities, and whether they chose them for phase 2."""
     study = read_study(spark, source)
-    days = answered_days(study, [PHASE_1]).select(DAY)
-    dailies = filter_survey_kind(study.responses, [DAILY]).join(days, DAY, "left_semi")
+    dailies = in_phase(
+        filter_survey_kind(study.responses, [DAILY]), phase_windows(study.phases, [PHASE_1])
+    )
     best_first = Window.partitionBy("pId").orderBy(
         F.desc("mean_score"), F.desc("n_ratings"), "activityId"
     )
@@ -144,16 +146,18 @@ def activity_popularity(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("activityId")
         .agg(F.min("source").alias("source"), F.min(normalized_name("name")).alias("name"))
     )
-    done = resolve_activity_names(done_activities(study), catalog).where("name IS NOT NULL")
-    counts = materialize(
-        done.groupBy("name").agg(
-            F.count_distinct("activityId").alias("n_ids"),
-            F.count_distinct("pId").alias("n_participants"),
-            F.count_distinct("pId", "date").alias("n_days"),
-        )
+    # Dates become bits, 64 to a row, which shrinks the ticks before they are named and counted.
+    spans = (
+        done_activities(study)
+        .groupBy(*PARTICIPANT_ACTIVITY, F.expr("shiftright(unix_date(date), 6) AS span"))
+        .agg(F.expr("bit_or(shiftleft(1L, unix_date(date) & 63)) AS days"))
     )
-    # Counts that add up to n take fewer than sqrt(2n) distinct values, so this histogram is small.
-    ranks = histogram(counts, [], "n_participants").selectExpr(
-        "n_participants", "n_total - n_below - n_equal + 1 AS rank"
+    named_spans = materialize(resolve_activity_names(spans, catalog).where("name IS NOT NULL"))
+    reach = (
+        named_spans.groupBy("name", "pId", "span")
+        .agg(F.expr("bit_count(bit_or(days)) AS n_days"))
+        .groupBy("name")
+        .agg(*named(n_participants="count(DISTINCT pId)", n_days="sum(n_days)"))
     )
-    return counts.join(ranks, "n_participants").select(*counts.columns, "rank")
+    ids = named_spans.groupBy("name").agg(F.count_distinct("activityId").alias("n_ids"))
+    return with_rank(materialize(ids.join(reach, "name")), "n_participants", "name")

@@ -15,13 +15,11 @@ from daybook.sources.study import Source, read_study
 def note_word_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """For every word, the rated notes and participants that use it and their mean day rating."""
     evenings = filter_survey_kind(read_study(spark, source).responses, EVENING_KINDS)
+    rated = evenings.where("pId IS NOT NULL AND note IS NOT NULL").where(is_on_scale("goodnessScore"))
     per_participant = (
-        evenings.where(F.expr("pId IS NOT NULL AND note IS NOT NULL") & is_on_scale("goodnessScore"))
-        .groupBy("pId", "note")
-        .agg(F.count("*").alias("n_notes"), F.sum("goodnessScore").alias("total"))
-        .withColumn("word", F.explode(F.array_distinct(words("note"))))
+        rated.withColumn("word", F.explode(F.array_distinct(words("note"))))
         .groupBy("word", "pId")
-        .agg(F.sum("n_notes").alias("n_notes"), F.sum("total").alias("total"))
+        .agg(F.count("*").alias("n_notes"), F.sum("goodnessScore").alias("total"))
     )
     return per_participant.groupBy("word").agg(
         F.sum("n_notes").alias("n_notes"),

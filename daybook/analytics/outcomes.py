@@ -126,6 +126,4 @@ def cohort_metric_standing(spark: SparkSession, source: Source) -> DataFrame:
         ((lower + upper) / 2).alias("cohort_median"),
         F.expr("(n_below + n_equal / 2) / n_total AS standing"),
     )
-    return splittable_join(values, standings, ["variable", "phase", "value"]).select(
-        "pId", *standings.columns
-    )
+    return splittable_join(values, standings, [*peers, "value"]).select("pId", *standings.columns)

@@ -5,18 +5,16 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook.operators.activities import done_activities
+from daybook.operators.itemsets import frequent_itemsets
 from daybook.operators.skew import splittable_join, tally
 from daybook.operators.surveys import day_ratings, join_on_day
 from daybook.protocol import DAY
 from daybook.session import materialize
 from daybook.sources.study import Source, Study, read_study
-from daybook.sources.tables import empty_table
 
 PAIR = ["activity_a", "activity_b"]
 _CROWDED_DAY_SPLITS = 64
@@ -122,17 +120,11 @@ def activity_pairs(
 def activity_routines(
     spark: SparkSession, source: Source, min_days: int = 20, min_share: float = 0.01
 ) -> DataFrame:
-    """Every set of two or more activities that is often done within one day, by FP-growth."""
-    baskets = materialize(_baskets(read_study(spark, source)).select("activities"))
+    """Every set of two or more activities that is often done within one day."""
+    baskets = materialize(_baskets(read_study(spark, source)).selectExpr("activities AS items"))
     n_days = baskets.count()
     needed = max(min_days, math.ceil(Fraction(str(min_share)) * n_days))
-    if needed > n_days:
-        found = empty_table(spark, StructType.fromDDL("items array<string>, freq bigint"))
-    else:
-        # Half a day less keeps floating-point error from raising the miner's count by one.
-        miner = FPGrowth(itemsCol="activities", minSupport=(needed - 0.5) / n_days)
-        found = miner.fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).select(
+    return frequent_itemsets(baskets, needed).select(
         F.array_join(F.sort_array("items"), "|").alias("activity_ids"),
         F.size("items").alias("n_activities"),
         F.col("freq").alias("n_days"),

@@ -81,8 +81,7 @@ def plan_completion_model(
     """
     study = read_study(spark, source)
     reported_days = filter_survey_kind(study.responses, [EVENING]).select(DAY).distinct()
-    responses = study.responses.join(reported_days.hint("merge"), DAY, "left_semi")
-    plans = materialize(plan_outcomes(study.details, responses).where("planned").drop("planned"))
+    plans = materialize(plan_outcomes(study, reported_days).where("planned").drop("planned"))
 
     def daily_record(key: str, name: str) -> DataFrame:
         days = plans.groupBy(key, "date").agg(

@@ -19,6 +19,7 @@ from daybook.operators.surveys import (
     filter_survey_kind,
     is_completed,
     is_planned,
+    on_days,
     survey_keys,
 )
 from daybook.protocol import DAY, EVENING_KINDS, PHASE_1, PHASE_2, PHASE_DAY
@@ -64,7 +65,7 @@ def resolve_activity_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     rows, and the hot ids, are shared ones. These are then named from a broadcast of their few
     entries, and only the other rows are shuffled.
     """
-    names = tally(catalog.select("activityId", "name").dropna(), "name_copies").selectExpr(
+    names = tally(catalog.select("activityId", "name"), "name_copies").selectExpr(
         "*", "row_number() OVER (PARTITION BY activityId ORDER BY name) AS name_no"
     )
     if fits_broadcast(catalog):
@@ -144,13 +145,13 @@ def done_activities(study: Study) -> DataFrame:
     return attach_survey(ticked_activities(study.details), surveys).select(*DAY, "activityId")
 
 
-def plan_outcomes(details: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per participant, date and activity, whether it was ``planned`` and whether ``completed``."""
-    surveys = survey_keys(filter_detail_kind(responses)).withColumns(
+def plan_outcomes(study: Study, days: DataFrame) -> DataFrame:
+    """Per activity on the given days, whether it was ``planned`` and whether ``completed``."""
+    surveys = on_days(survey_keys(filter_detail_kind(study.responses)), days).withColumns(
         {"planned": is_planned(), "completed": is_completed()}
     )
     return (
-        attach_survey(filter_detail_kind(ticked_activities(details)), surveys)
+        attach_survey(filter_detail_kind(ticked_activities(study.details)), surveys)
         .groupBy(*DAY, "activityId")
         .agg(F.bool_or("planned").alias("planned"), F.bool_or("completed").alias("completed"))
     )

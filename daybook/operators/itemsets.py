@@ -1,0 +1,101 @@
+"""Frequent itemsets by count distribution (Agrawal and Shafer, 1996).
+
+Baskets never move. For each itemset size, every task counts the candidates in its own baskets by
+intersecting bitmaps, and only those counts are shuffled. With a minimum share of baskets the number
+of candidates doesn't grow with the data; if it still passes a limit, FP-growth takes over.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import combinations, groupby, islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybook.operators.skew import tally
+from daybook.session import ship_with_tasks
+from daybook.sources.tables import small_table
+
+ship_with_tasks(__name__)
+
+MAX_CANDIDATES = 500_000
+_CANDIDATES_AT_ONCE = 2_000
+
+Itemset = tuple[int, ...]
+
+
+def _candidates(frequent: list[Itemset]) -> Iterator[Itemset]:
+    """The sets one item larger than the sorted ``frequent`` ones whose subsets are all frequent."""
+    known = set(frequent)
+    for stem, siblings in groupby(frequent, key=lambda itemset: itemset[:-1]):
+        for first, second in combinations(siblings, 2):
+            candidate = (*stem, first[-1], second[-1])
+            if known.issuperset(combinations(candidate, len(first))):
+                yield candidate
+
+
+def _bitmaps(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
+    """For each item, one bit per basket that says whether the basket holds it."""
+    codes = pc.index_in(baskets.flatten(), items)
+    basket = pc.list_parent_indices(baskets).filter(codes.is_valid()).to_numpy().astype(np.uint64)
+    bitmaps = np.zeros((len(items), len(baskets) // 64 + 1), dtype=np.uint64)
+    np.bitwise_or.at(bitmaps, (codes.drop_null().to_numpy(), basket // 64), 1 << basket % 64)
+    return bitmaps
+
+
+def _count_in_task(
+    items: pa.Array, candidates: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(len(candidates), dtype=np.int64)
+    for batch in batches:
+        bitmaps = _bitmaps(batch["items"], items)
+        for start in range(0, len(candidates), _CANDIDATES_AT_ONCE):
+            some = slice(start, start + _CANDIDATES_AT_ONCE)
+            together = np.bitwise_and.reduce(bitmaps[candidates[some]], axis=1)
+            counts[some] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
+    seen = np.flatnonzero(counts)
+    yield pa.record_batch({"candidate": seen, "freq": counts[seen]})
+
+
+def _frequent(
+    baskets: DataFrame, items: list[str], candidates: list[Itemset], min_count: int
+) -> dict[Itemset, int]:
+    count = partial(_count_in_task, pa.array(items), np.array(candidates, dtype=np.int32))
+    totals = (
+        baskets.mapInArrow(count, "candidate bigint, freq bigint")
+        .groupBy("candidate")
+        .agg(F.sum("freq").alias("freq"))
+        .where(F.col("freq") >= min_count)
+    )
+    return {candidates[index]: freq for index, freq in totals.collect()}
+
+
+def _by_fp_growth(baskets: DataFrame, min_count: int) -> DataFrame:
+    # Half a basket less keeps floating-point error from raising the miner's count by one.
+    miner = FPGrowth(minSupport=(min_count - 0.5) / baskets.count())
+    return miner.fit(baskets).freqItemsets.where("size(items) > 1")
+
+
+def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Each set of two or more ``items`` that at least ``min_count`` baskets hold, with its ``freq``.
+
+    ``baskets`` has an ``items`` column of distinct strings, and is read once per itemset size.
+    """
+    counts = tally(baskets.select(F.explode("items")), "freq").where(F.col("freq") >= min_count)
+    # This many items already make too many pairs, so no more need be fetched.
+    items = [row[0] for row in counts.take(math.isqrt(2 * MAX_CANDIDATES) + 2)]
+    level, found = [(index,) for index in range(len(items))], []
+    while candidates := list(islice(_candidates(level), MAX_CANDIDATES + 1)):
+        if len(candidates) > MAX_CANDIDATES:
+            return _by_fp_growth(baskets, min_count)
+        frequent = _frequent(baskets, items, candidates, min_count)
+        found += [([items[i] for i in itemset], freq) for itemset, freq in frequent.items()]
+        level = sorted(frequent)
+    return small_table(baskets.sparkSession, found, "items array<string>, freq bigint")

@@ -51,10 +51,10 @@ def splittable_join(
     """Join rows that may have a hot key to a table that was just aggregated by the same keys.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
-    Spark would reuse the aggregate's partitioning instead. Deriving the first key, which must be
-    text, anew gives the smaller side its own shuffle.
+    Spark would reuse the aggregate's partitioning instead. Passing a key through a function that
+    leaves it unchanged gives the smaller side its own shuffle.
     """
-    rekeyed = table.withColumn(keys[0], F.concat(keys[0], F.lit("")))
+    rekeyed = table.withColumn(keys[0], F.greatest(keys[0], keys[0]))
     return rows.join(rekeyed, list(keys), how)
 
 

@@ -12,7 +12,7 @@ from daybook.functions.formulas import named
 from daybook.functions.ratings import is_on_scale, last_rating
 from daybook.functions.text import holds_inside
 from daybook.operators.phases import IS_PHASE_1, in_phase, phase_column, phase_windows
-from daybook.operators.skew import tally
+from daybook.operators.skew import splittable_join, tally
 from daybook.protocol import (
     DAILY,
     DAY,
@@ -102,7 +102,12 @@ def filter_detail_kind(rows: DataFrame, kinds: Sequence[str] = (MORNING, EVENING
 
 def survey_keys(responses: DataFrame) -> DataFrame:
     """The participant and date behind each ``surveyId``, with the ``copies`` that say so."""
-    return tally(responses.select("surveyId", *DAY).where("surveyId IS NOT NULL").transform(with_day))
+    return tally(with_day(responses).where("surveyId IS NOT NULL").select("surveyId", *DAY))
+
+
+def on_days(surveys: DataFrame, days: DataFrame) -> DataFrame:
+    """The surveys that fall on some distinct days, with those days' columns."""
+    return splittable_join(surveys, days.hint("merge"), DAY)
 
 
 def attach_survey(details: DataFrame, surveys: DataFrame, how: str = "inner") -> DataFrame:

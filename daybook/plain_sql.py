@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs return, for checking their results on small data.
 
 Each package keeps one ``sql/NAME.sql`` file per result. A first line of the form
-``-- uses: a, b`` names other statements that the file reads as tables.
+``-- uses: a, b AS c`` names other statements that the file reads as tables.
 """
 
 from __future__ import annotations
@@ -17,15 +17,14 @@ def statement_names() -> set[str]:
     return set(_FILES)
 
 
-def statement(name: str, **inputs: str) -> str:
-    """The self-contained statement that computes ``name``; ``inputs`` stand in for tables."""
-    return resolve(_text(name), **inputs)
+def statement(name: str) -> str:
+    """The self-contained statement that computes ``name``."""
+    return resolve(_text(name))
 
 
-def resolve(text: str, **inputs: str) -> str:
+def resolve(text: str) -> str:
     """Put everything that ``text`` uses in front of it, as common table expressions."""
-    parts = {**inputs, **{name: _text(name) for name in _dependencies(text)}}
-    tables = ",\n".join(f"{name} AS (\n{part})" for name, part in parts.items())
+    tables = ",\n".join(f"{table} AS (\n{body})" for table, body in _used_tables(text).items())
     return f"WITH {tables}\nSELECT * FROM (\n{text})" if tables else text
 
 
@@ -33,9 +32,9 @@ def _text(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")
 
 
-def _dependencies(text: str) -> list[str]:
-    header = re.match(r"-- uses: (.+)", text)
-    ordered = []
-    for name in header.group(1).split(", ") if header else ():
-        ordered += [*_dependencies(_text(name)), name]
-    return list(dict.fromkeys(ordered))
+def _used_tables(text: str) -> dict[str, str]:
+    header, tables = re.match(r"-- uses: (.+)", text), {}
+    for use in header.group(1).split(", ") if header else ():
+        name, _, alias = use.partition(" AS ")
+        tables |= _used_tables(_text(name)) | {alias or name: _text(name)}
+    return tables

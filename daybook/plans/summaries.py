@@ -18,10 +18,16 @@ from daybook.operators.activities import phase_preferences, resolve_activity_nam
 from daybook.operators.phases import PHASE_NUMBER, repeated_phases
 from daybook.operators.runs import collapse_runs, mark_runs
 from daybook.operators.skew import COPIES, combinations
-from daybook.operators.surveys import answered_days, attach_survey, join_on_day, survey_keys
+from daybook.operators.surveys import (
+    answered_days,
+    attach_survey,
+    join_on_day,
+    on_days,
+    survey_keys,
+)
 from daybook.plans.diaries import PHASE_2_SEPARATOR, activity_lists, diary_days
 from daybook.plans.failures import list_failures
-from daybook.protocol import DAY, PARTICIPANT_PHASE, PHASE_1, PHASE_2, UNANSWERED, phase_ids_of
+from daybook.protocol import PARTICIPANT_PHASE, PHASE_1, PHASE_2, UNANSWERED, phase_ids_of
 from daybook.sources.study import Source, Study, read_study
 
 # Each phase's metrics in report order, with the captions of their boxes.
@@ -140,8 +146,7 @@ def phase1_ticks(study: Study) -> DataFrame:
     A detail counts once for each pairing of a response that holds it with a daily survey of that
     date. The catalogues play no part.
     """
-    days = answered_days(study, [PHASE_1]).hint("merge")
-    surveys = survey_keys(study.responses).join(days, DAY)
+    surveys = on_days(survey_keys(study.responses), answered_days(study, [PHASE_1]))
     return (
         attach_survey(study.details, surveys.withColumn(COPIES, combinations(COPIES, "n_evenings")))
         .groupBy(*PARTICIPANT_PHASE, "activityId")
@@ -232,7 +237,7 @@ def phase1_activity_stats(
     """How many activities each roster participant logged in phase 1, and how they rated them."""
     study = read_study(spark, source)
     list_failures(study.phases, [PHASE_1], output)
-    metrics = activity_metrics(phase1_ticks(study))
+    metrics = activity_metrics(phase1_ticks(study)).drop("score_count", "score_total")
     return with_metrics(roster_phases(study, [PHASE_1]), metrics).drop("phaseId")
 
 

@@ -12,12 +12,13 @@ from daybook.streaming.runner import Pace, read_stream, run_batches
 
 
 def _not_yet_landed(arrivals: DataFrame, landed: AppendTable) -> DataFrame:
+    """The distinct rows among ``arrivals`` that the table doesn't hold."""
     if not landed.editions.latest():
-        return arrivals
+        return arrivals.distinct()
     # A copy has its original's arrival time, so Parquet statistics rule out most stored files.
-    first, last = arrivals.agg(F.min("receivedAt"), F.max("receivedAt")).first()
-    span = (F.lit(time and time.isoformat()).cast("timestamp_ntz") for time in (first, last))
-    return arrivals.subtract(landed.read().where(F.col("receivedAt").between(*span)))
+    span = arrivals.selectExpr("string(min(receivedAt))", "string(max(receivedAt))").first()
+    is_near = F.col("receivedAt").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+    return arrivals.distinct().exceptAll(landed.read().where(is_near))
 
 
 def stream_survey_landing(
@@ -35,7 +36,7 @@ def stream_survey_landing(
     def land(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         quarantine.append(batch.where(lacks_key()), label)
-        landed.append(_not_yet_landed(batch.where(~lacks_key()), landed).distinct(), label)
+        landed.append(_not_yet_landed(batch.where(~lacks_key()), landed), label)
 
     run_batches(responses, folder, pace, land)
     return landed.read()

@@ -22,7 +22,7 @@ from daybook.plans.flat_tables import activity_log, survey_phase_assignment
 from daybook.plans.summaries import phase1_summary, value_boxes
 from daybook.quality.arrivals import arrival_lag_profile
 from daybook.reports.jobs import cohort_reports
-from daybook.session import shared_folder
+from daybook.session import materialize, shared_folder
 from daybook.sources.study import read_study
 from daybook.tracing.selection import roster_surveys
 from tests.helpers import assert_matches_sql, final_plan
@@ -73,7 +73,8 @@ def test_a_hot_participant_is_split_across_tasks(spark, small_cohort, configure,
     configure(NO_BROADCAST | SMALL_PARTITIONS)
     study = read_study(spark, small_cohort)
     flood = copies_of(study.responses.where("sId = 'DAILY'"), 20_000)
-    responses = study.responses.union(flood.withColumn("note", F.rand(0).cast("string")))
+    flood = flood.withColumn("note", F.rand(0).cast("string"))
+    responses = materialize(study.responses.union(flood))
     assert "skew=true" in final_plan(job(spark, study.replace(survey_responses=responses)))
 
 
