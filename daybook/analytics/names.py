@@ -18,7 +18,9 @@ def _name_counts(catalog: DataFrame) -> DataFrame:
     return tally(catalog.select(normalized_name("name").alias("name")).dropna(), "n_rows")
 
 
-def custom_activity_matches(spark: SparkSession, source: Source, max_distance: int = 2) -> DataFrame:
+def custom_activity_matches(
+    spark: SparkSession, source: Source, max_distance: int = 2
+) -> DataFrame:
     """The nearest shared activity to each user-defined name that is a few edits away from one."""
     study = read_study(spark, source)
     shared = _name_counts(study.activities).select(F.col("name").alias("target"))
@@ -37,7 +39,8 @@ def activity_name_clusters(spark: SparkSession, source: Source, min_length: int
 
     Names shorter than ``min_length`` stay alone, since one edit can make them a different word.
     """
-    names = _name_counts(stacked_catalog(read_study(spark, source))).withColumn("node", F.md5("name"))
+    catalog = stacked_catalog(read_study(spark, source))
+    names = _name_counts(catalog).withColumn("node", F.md5("name"))
     components = connected_components(one_edit_links(names.where(F.length("name") >= min_length)))
     members = materialize(
         names.join(components, "node", "left").select(

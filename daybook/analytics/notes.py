@@ -15,7 +15,7 @@ from daybook.sources.study import Source, read_study
 def note_word_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """For every word, the rated notes and participants that use it and their mean day rating."""
     evenings = filter_survey_kind(read_study(spark, source).responses, EVENING_KINDS)
-    rated = evenings.where("pId IS NOT NULL AND note IS NOT NULL").where(is_on_scale("goodnessScore"))
+    rated = evenings.dropna(subset=["pId", "note"]).where(is_on_scale("goodnessScore"))
     per_participant = (
         rated.withColumn("word", F.explode(F.array_distinct(words("note"))))
         .groupBy("word", "pId")

@@ -44,7 +44,7 @@ def approx_wearable_quantiles(
         "month", F.explode(F.array(month_label("date"), F.lit(ALL)))
     )
     shares = [percent / 100 for percent in percents]
-    groups = (
+    return (
         measure_rows(days, ["month"], WEARABLE_MEASURES)
         .groupBy("measure", "month")
         .agg(
@@ -52,6 +52,6 @@ def approx_wearable_quantiles(
             F.lit(list(percents)).alias("percent"),
             F.percentile_approx("value", shares, _RANK_ACCURACY).alias("value"),
         )
+        .select("measure", "month", "n_days", F.inline(F.arrays_zip("percent", "value")))
+        .select("measure", "month", "percent", "n_days", "value")
     )
-    quantiles = groups.select("measure", "month", "n_days", F.inline(F.arrays_zip("percent", "value")))
-    return quantiles.select("measure", "month", "percent", "n_days", "value")

@@ -1,6 +1,7 @@
 -- uses: phase_surveys
 WITH categories AS (
-    SELECT unnest(['PHASE_1', 'PHASE_2']) AS phaseId, score::INT AS score FROM range(-1, 11) t(score)
+    SELECT unnest(['PHASE_1', 'PHASE_2']) AS phaseId, score::INT AS score
+    FROM range(-1, 11) t(score)
 )
 SELECT
     c.phaseId, score,

@@ -17,5 +17,6 @@ steps AS (
     GROUP BY phaseId, duration
 )
 SELECT
-    *, product(1 - n_dropouts / n_at_risk) OVER (PARTITION BY phaseId ORDER BY duration) AS retention
+    *,
+    product(1 - n_dropouts / n_at_risk) OVER (PARTITION BY phaseId ORDER BY duration) AS retention
 FROM steps

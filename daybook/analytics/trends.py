@@ -66,13 +66,13 @@ def wearable_goodness_correlation(
 ) -> DataFrame:
     """How each participant's steps and sleep go with their rating of the same day and the next."""
     later = {f"rating_{lag}": F.max("rating").over(calendar_window(lag, lag)) for lag in lags}
-    results = F.array(*(_correlation(measure, lag) for measure in WEARABLE_MEASURES for lag in lags))
+    results = [_correlation(measure, lag) for measure in WEARABLE_MEASURES for lag in lags]
     r = F.col("correlation")
     return (
         daily_measures(read_study(spark, source))
         .withColumns(later)
         .groupBy("pId")
-        .agg(results.alias("results"))
+        .agg(F.array(*results).alias("results"))
         .select("pId", F.inline("results"))
         .where(F.col("n_pairs") >= min_pairs)
         .withColumn("correlation", F.when(F.abs(r) < _NO_CORRELATION, 0.0).otherwise(r))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,10 +32,8 @@ def split_into_columns(items: str, n: int = 3) -> list[Column]:
     if n < 1:
         raise ValueError(f"a list needs at least one column, got {n}")
     share, spare = f"int(array_size({items}) div {n})", f"array_size({items}) % {n}"
-    return [
-        F.expr(f"slice({items}, {share} * {i} + least({i}, {spare}) + 1, {share} + int({i} < {spare}))")
-        for i in range(n)
-    ]
+    borders = [f"({share} * {i} + least({i}, {spare}))" for i in range(n + 1)]
+    return [F.expr(f"slice({items}, {low} + 1, {high} - {low})") for low, high in pairwise(borders)]
 
 
 def bullet_list(items: str) -> Column:

@@ -15,6 +15,7 @@ from daybook.functions.dates import is_weekend
 from daybook.functions.numbers import clamp
 from daybook.models.moments import co_moments, is_singular, moment_names, scatter_matrix
 from daybook.operators.phases import PHASE_NUMBER, in_phase, phase_windows
+from daybook.operators.skew import spread
 from daybook.operators.surveys import day_ratings
 from daybook.operators.wearables import day_readings
 from daybook.protocol import DAILY_MEASURES, DAY
@@ -95,8 +96,8 @@ class _RandomInterceptModel:
         ratios = np.concatenate([[0], np.logspace(-8, 12, 201)])
         for _ in range(8):
             best = int(np.argmin([self._profile(ratio)[0] for ratio in ratios]))
-            ratio = ratios[best]
-            ratios = np.linspace(ratios[max(best - 1, 0)], ratios[min(best + 1, len(ratios) - 1)], 21)
+            ratio, around = ratios[best], ratios[max(best - 1, 0) : best + 2]
+            ratios = np.linspace(around[0], around[-1], 21)
         return self._profile(ratio)[1]
 
     def _moments(self, ratio: float) -> np.ndarray:
@@ -171,7 +172,8 @@ def phase_effect_bootstrap(
     changes = materialize(phase_change(spark, source).select("pId", "measure", "change"))
     on_grid = F.rint(F.col("change") / _GRID) * _GRID
     resampled = (
-        changes.groupBy("pId")
+        spread(changes, "pId")
+        .groupBy("pId")
         .agg(*(F.max(F.when(F.col("measure") == m, on_grid)).alias(m) for m in DAILY_MEASURES))
         .withColumn("participant", F.xxhash64("pId", F.lit(seed)))
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))

@@ -80,7 +80,8 @@ def _fit(patterns: list[_Pattern]) -> _Normal | None:
     """Expectation-maximisation on the patterns' sums, which hold all that the likelihood needs."""
     if not _has_single_maximum(patterns):
         return None
-    alone = [_Normal.pooled([p for p in patterns if p.known[i]]) for i in range(len(DAILY_MEASURES))]
+    measures = range(len(DAILY_MEASURES))
+    alone = [_Normal.pooled([p for p in patterns if p.known[i]]) for i in measures]
     model = _Normal(
         np.array([normal.mean[i] for i, normal in enumerate(alone)]),
         np.diag([normal.covariance[i, i] for i, normal in enumerate(alone)]),

@@ -18,7 +18,7 @@ from daybook.functions.ratings import on_scale
 from daybook.functions.text import has_text, normalized_name, words
 from daybook.models.linear import constant_prediction
 from daybook.operators.phases import IS_PHASE_DAY, phase_windows
-from daybook.operators.skew import COPIES, splittable_join, tally
+from daybook.operators.skew import COPIES, splittable_join, spread, tally
 from daybook.operators.surveys import due_surveys, filter_survey_kind
 from daybook.protocol import EVENING_KINDS, MAX_RATING, MID_RATING, MIN_RATING, PARTICIPANT_PHASE
 from daybook.session import materialize
@@ -29,6 +29,8 @@ _TOPIC_COLUMNS = (
     "pId string, phaseId string, topic int, top_words string, n_notes bigint, share double"
 )
 _WORDS_PER_TOPIC = 8
+# The penalty is fixed in total, not per note, so it matters less the more notes there are.
+_TERM_PENALTY = 1.5
 _NOTES_PER_MINI_BATCH = 2_000
 
 
@@ -66,10 +68,13 @@ def note_rating_model(
     scored = notes.where(F.col("date") >= cutoff)
     constant = constant_prediction(examples, F.col("label"), prior=MID_RATING)
     if constant is None:
+        penalty = _TERM_PENALTY / examples.agg(F.sum("weight")).first()[0]
         stages = [
             HashingTF(inputCol="terms", outputCol="counts", numFeatures=1 << 16),
             Normalizer(inputCol="counts", outputCol="features"),
-            LinearRegression(weightCol="weight", regParam=0.3, maxIter=25, tol=1e-4),
+            LinearRegression(
+                weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+            ),
         ]
         scored = Pipeline(stages=stages).fit(examples).transform(_with_terms(scored))
     else:
@@ -102,7 +107,7 @@ def note_topics(
     texts = tally(in_phases.where(IS_PHASE_DAY).select(*PARTICIPANT_PHASE, "note"))
     notes = materialize(
         StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-        .transform(texts.withColumn("all_words", words("note")))
+        .transform(spread(texts, "pId", "note").withColumn("all_words", words("note")))
         .select(*PARTICIPANT_PHASE, "words", COPIES)
     ).where(F.size("words") > 0)
     vocabulary = _vocabulary(notes, vocabulary_size)

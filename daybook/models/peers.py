@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.activities import shared_details, with_participant
 from daybook.operators.ranking import number_rows
+from daybook.operators.skew import spread
 from daybook.operators.surveys import filter_survey_kind
 from daybook.operators.wearables import daily_measures
 from daybook.protocol import DAILY_MEASURES, EVENING_KINDS
@@ -22,6 +23,8 @@ from daybook.sources.study import Source, read_study
 ship_with_tasks(__name__)
 
 _MAX_CLUSTERING_ATTEMPTS = 10
+# A measure that varies by less than this share of its mean is constant but for rounding error.
+_CONSTANT = 1e-12
 
 
 def _best_in_block(block: pd.DataFrame, top: int) -> pd.DataFrame:
@@ -55,7 +58,8 @@ def similar_participants(
     participants have the same set, and the work grows as n log n.
     """
     study = read_study(spark, source)
-    done = with_participant(shared_details(study), filter_survey_kind(study.responses, EVENING_KINDS))
+    evenings = filter_survey_kind(study.responses, EVENING_KINDS)
+    done = with_participant(shared_details(study), evenings)
     sets = materialize(done.groupBy("pId").agg(F.collect_set("activityId").alias("activities")))
     n = max(sets.count(), 1)
     n_blocks = max(n // max(block_size, top + 1), 1)
@@ -64,12 +68,12 @@ def similar_participants(
         "signature", F.expr("sort_array(transform(activities, id -> hash(ordering, id)))")
     )
     placed, _ = number_rows(signed, ["ordering", "signature", "pId"])
+    blocks = placed.selectExpr("pId", "activities", f"position * {n_blocks}BD div {n} AS block")
+    columns = "pId string, peer_id string, similarity double"
     candidates = (
-        placed.selectExpr("pId", "activities", f"position * {n_blocks}BD div {n} AS block")
+        spread(blocks, "block")
         .groupBy("block")
-        .applyInPandas(
-            lambda block: _best_in_block(block, top), "pId string, peer_id string, similarity double"
-        )
+        .applyInPandas(lambda block: _best_in_block(block, top), columns)
     )
     ranked = F.sort_array(F.collect_set(F.struct(-F.col("similarity"), "peer_id", "similarity")))
     return (
@@ -95,8 +99,8 @@ def participant_segments(spark: SparkSession, source: Source, n_segments: int =
 
     scales = means.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
     standardised = [
-        (F.col(name) - center) / spread if spread else F.lit(0.0)
-        for name, (center, spread) in zip(columns, scales)
+        (F.col(name) - center) / deviation if deviation > abs(center) * _CONSTANT else F.lit(0.0)
+        for name, (center, deviation) in zip(columns, scales)
     ]
     points = means.withColumn("features", array_to_vector(F.array(*standardised)))
     # A start can leave a segment empty when there are few points; a longer search for it helps.

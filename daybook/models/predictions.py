@@ -68,7 +68,8 @@ def dropout_risk(
 
 def _log_odds_so_far(done: Column | str, planned: Column | str, *keys: str) -> Column:
     """The log odds that plans were kept on earlier days, drawn towards 0 while these are few."""
-    kept, made = (F.coalesce(F.sum(n).over(_earlier_days(*keys)), F.lit(0)) for n in (done, planned))
+    earlier = _earlier_days(*keys)
+    kept, made = (F.coalesce(F.sum(n).over(earlier), F.lit(0)) for n in (done, planned))
     return F.log((kept + 2) / (made - kept + 2))
 
 

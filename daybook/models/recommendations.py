@@ -106,8 +106,9 @@ def _with_one_hidden(study: Study, min_ratings: int) -> DataFrame:
 
 def _fit(people: DataFrame, activities: pd.Index, top: int) -> _Recommender:
     ratings = people.select(F.inline(F.arrays_zip("activities", "scores")))
+    sums = ratings.groupBy("activities").agg(F.count("*"), F.sum("scores"))
     counts, totals = np.zeros((2, len(activities)))
-    for name, n, total in ratings.groupBy("activities").agg(F.count("*"), F.sum("scores")).collect():
+    for name, n, total in sums.collect():
         counts[activities.get_loc(name)], totals[activities.get_loc(name)] = n, total
     mean = totals.sum() / counts.sum() if counts.any() else MID_RATING
     levels = (totals + _ACTIVITY_PENALTY * mean) / (counts + _ACTIVITY_PENALTY)

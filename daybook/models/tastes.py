@@ -2,49 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.formulas import named
 from daybook.operators.activities import activity_scores
 from daybook.operators.skew import splittable_join
-from daybook.session import materialize
+from daybook.session import materialize_as_table
 from daybook.sources.study import Source, read_study
 
 MAX_SWEEPS = 500
 
 
-def _offsets(residuals: DataFrame, key: str, penalty: float, *extra: Column) -> DataFrame:
-    """Per key, its number ``n`` of residuals and the penalised ``offset`` that fits them best."""
-    offset = F.sum("residual") / (F.count("*") + penalty)
-    return residuals.groupBy(key).agg(F.count("*").alias("n"), offset.alias("offset"), *extra)
-
-
-def _sweep(scores: DataFrame, activities: DataFrame, mean: float, penalty: float) -> DataFrame:
+def _sweep(scores: DataFrame, activities: DataFrame, penalty: float) -> DataFrame:
     """Refit the participants' offsets to the activities', and then the activities' to those."""
     given = scores.join(activities.selectExpr("activityId", "offset AS before"), "activityId")
-    participants = _offsets(
-        given.withColumn("residual", F.col("mean_score") - mean - F.col("before")), "pId", penalty
-    ).toDF("pId", "n_rated", "generosity")
-    rows = splittable_join(given, participants, ["pId"]).withColumn(
-        "residual", F.col("mean_score") - mean - F.col("generosity")
+    shrunk_count = f"(count(*) + {penalty:e})"
+    participants = given.groupBy("pId").agg(
+        *named(n_rated="count(*)", generosity=f"sum(above_mean - before) / {shrunk_count}")
     )
-    n_rated = F.col("n_rated")
-    return _offsets(
-        rows,
-        "activityId",
-        penalty,
-        F.avg("mean_score").alias("raw_rating"),
-        F.max("before").alias("before"),
+    refitted = named(
+        n_participants="count(*)",
+        raw_rating="avg(mean_score)",
+        before="max(before)",
+        offset=f"sum(above_mean - generosity) / {shrunk_count}",
         # The share of an error in the offsets that survives one sweep.
-        (F.sum(n_rated / (n_rated + penalty)) / (F.count("*") + penalty)).alias("carry_over"),
+        carry_over=f"sum(n_rated / (n_rated + {penalty:e})) / {shrunk_count}",
         # Each participant is shared out over their activities, so these add up to cohort totals.
-        F.sum(1 / n_rated).alias("participants"),
-        F.sum(F.col("generosity") / n_rated).alias("generosity"),
+        participant_share="sum(1 / n_rated)",
+        generosity_share="sum(generosity / n_rated)",
     )
+    return splittable_join(given, participants, ["pId"]).groupBy("activityId").agg(*refitted)
 
 
 def adjusted_activity_ratings(
-    spark: SparkSession, source: Source, penalty: float = 5.0, tolerance: float = 5e-4
+    spark: SparkSession, source: Source, penalty: float = 5.0, tolerance: float = 9e-4
 ) -> DataFrame:
     """Each activity's cohort rating, corrected for participants who score everything high or low.
 
@@ -52,26 +44,23 @@ def adjusted_activity_ratings(
     provably within the relative ``tolerance`` of the optimum.
     """
     study = read_study(spark, source)
-    scores = materialize(activity_scores(study.details, study.responses).drop("n_ratings"))
+    scores = materialize_as_table(activity_scores(study.details, study.responses))
     mean = scores.agg(F.avg("mean_score")).first()[0] or 0.0
-    residuals = scores.withColumn("residual", F.col("mean_score") - mean)
-    activities = _offsets(residuals, "activityId", penalty)
-    offset = F.col("offset")
+    scores = scores.withColumn("above_mean", F.col("mean_score") - mean)
+    first_guess = F.sum("above_mean") / (F.count("*") + penalty)
+    activities = materialize_as_table(scores.groupBy("activityId").agg(first_guess.alias("offset")))
+
+    rating = F.col("offset") + mean
+    error_bound = F.expr("max(abs(offset - before)) * max(carry_over) / (1 - max(carry_over))")
+    is_unsettled = error_bound > F.min(F.abs(rating)) * tolerance + 1e-9
+    # At the optimum both kinds of offset have the same sum. Sweeps alone get there slowly.
+    surplus = F.expr("(sum(offset) - sum(generosity_share)) / (count(*) + sum(participant_share))")
     for _ in range(MAX_SWEEPS):
-        activities = materialize(_sweep(scores, activities, mean, penalty))
-        carry_over = F.max("carry_over")
-        error_bound = F.max(F.abs(offset - F.col("before"))) * carry_over / (1 - carry_over)
-        unsettled, shift = activities.agg(
-            error_bound > F.min(F.abs(offset + mean)) * tolerance + 1e-9,
-            (F.sum(offset) - F.sum("generosity")) / (F.count("*") + F.sum("participants")),
-        ).first()
+        activities = materialize_as_table(_sweep(scores, activities, penalty))
+        unsettled, shift = activities.agg(is_unsettled, surplus).first()
         if not unsettled:
             return activities.select(
-                "activityId",
-                F.col("n").alias("n_participants"),
-                "raw_rating",
-                (offset + mean).alias("adjusted_rating"),
+                "activityId", "n_participants", "raw_rating", rating.alias("adjusted_rating")
             )
-        # At the optimum both kinds of offset have the same sum. Sweeps alone get there slowly.
-        activities = activities.withColumn("offset", offset - shift)
+        activities = activities.withColumn("offset", F.col("offset") - shift)
     raise RuntimeError(f"the ratings did not settle within {MAX_SWEEPS} sweeps")

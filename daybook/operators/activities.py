@@ -47,7 +47,7 @@ def replacement_rules(study: Study) -> Replacements:
     """The hand-kept spelling corrections in the order in which they apply."""
     rules = study.replacements.orderBy("ruleId").limit(MAX_REPLACEMENT_RULES + 1).collect()
     if len(rules) > MAX_REPLACEMENT_RULES:
-        raise ValueError(f"more than {MAX_REPLACEMENT_RULES} corrections; fix the catalogue instead")
+        raise ValueError(f"there are more than {MAX_REPLACEMENT_RULES} spelling corrections")
     return [(rule.oldText, rule.newText) for rule in rules]
 
 

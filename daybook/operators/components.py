@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.session import materialize
-from daybook.sources.tables import empty_table
+from daybook.functions.formulas import named
+from daybook.operators.skew import splittable_join
+from daybook.session import materialize_as_table
+
+_JOINS_PER_PLAN = 6
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -20,13 +23,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("a", "left"), "a")
-        .join(leaders.toDF("b", "right"), "b")
-        .where(F.col("left") != F.col("right"))
-        .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
-        .distinct()
-    )
+    """The distinct edges between different leaders."""
+    for end in ("a", "b"):
+        edges = splittable_join(edges, leaders.toDF(end, f"leader_{end}"), [end])
+    ends = named(a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)")
+    return edges.where("leader_a != leader_b").select(ends).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,16 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into a neighbour and shrinks the graph by a constant factor on average, so even a long chain
     takes few passes, and no task ever holds a whole component or neighbourhood.
     """
-    edges, passes = materialize(edges.toDF("a", "b")), []
+    edges, passes = materialize_as_table(edges.toDF("a", "b")), []
     while not edges.isEmpty():
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
-        edges = materialize(_contract(edges, passes[-1]))
-    if not passes:
-        return empty_table(edges.sparkSession, edges.schema).toDF("node", "component")
+        passes.append(_leaders(edges, seed=len(passes)))
+        edges = materialize_as_table(_contract(edges, passes[-1]))
 
-    labels = passes.pop()
-    for leaders in reversed(passes):
+    labels = edges.toDF("node", "component")
+    for depth, leaders in enumerate(reversed(passes), start=1):
         labels = leaders.join(labels.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
+        if depth % _JOINS_PER_PLAN == 0:
+            labels = materialize_as_table(labels)
     return labels

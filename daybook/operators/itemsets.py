@@ -84,7 +84,7 @@ def _by_fp_growth(baskets: DataFrame, min_count: int) -> DataFrame:
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
-    """Each set of two or more ``items`` that at least ``min_count`` baskets hold, with its ``freq``.
+    """Each set of two or more ``items`` in at least ``min_count`` baskets, with its ``freq``.
 
     ``baskets`` has an ``items`` column of distinct strings, and is read once per itemset size.
     """

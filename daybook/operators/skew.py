@@ -42,7 +42,12 @@ def expand_copies(blocks: DataFrame) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Undo :func:`tally`. A row's copies are dealt out in blocks, so no task makes all of them."""
-    return expand_copies(split_copies(rows).repartition(*spread_by, "block"))
+    return expand_copies(split_copies(rows).hint("rebalance", *spread_by, "block"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores. Spark sizes tasks by bytes, too few for rows that are costly."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def splittable_join(

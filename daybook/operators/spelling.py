@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.skew import spread
+
 
 def near_matches(names: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
     """Pair each row's ``name`` with every ``target`` within an edit ``distance``; pairs may repeat.
@@ -17,7 +19,9 @@ def near_matches(names: DataFrame, targets: DataFrame, max_distance: int) -> Dat
     start = f"int(target_length * piece div {n_pieces})"
     length = f"int(target_length * (piece + 1) div {n_pieces}) - {start}"
     pieces = targets.selectExpr(
-        "target", "length(target) AS target_length", f"explode(sequence(0, {max_distance})) AS piece"
+        "target",
+        "length(target) AS target_length",
+        f"explode(sequence(0, {max_distance})) AS piece",
     ).withColumn("text", F.expr(f"substr(target, {start} + 1, {length})"))
 
     placements = ", ".join(
@@ -44,12 +48,13 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     are all within one edit of each other, so linking each to the first of them connects the
     group. Only 128-bit hashes of the two sides are shuffled, however long a name is.
     """
-    holes = names.selectExpr("node", "name", "explode(sequence(0, 2 * length(name))) AS hole")
-    sides = holes.selectExpr(
-        "node",
-        "left(name, int(hole div 2)) AS head",
-        "substr(name, int((hole + 1) div 2) + 1) AS tail",
+    holes = F.expr("explode(sequence(0, 2 * length(name)))")
+    keyed = (
+        spread(names, "node")
+        .withColumn("hole", holes)
+        .withColumn("head", F.expr("left(name, int(hole div 2))"))
+        .withColumn("tail", F.expr("substr(name, int((hole + 1) div 2) + 1)"))
+        .selectExpr("node", "xxhash64(head, tail) AS high", "xxhash64(1, tail, head) AS low")
     )
-    keyed = sides.selectExpr("node", "xxhash64(head, tail) AS high", "xxhash64(1, tail, head) AS low")
     first = F.min("node").over(Window.partitionBy("high", "low"))
     return keyed.select("node", first.alias("first")).where("node != first").distinct()

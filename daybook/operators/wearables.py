@@ -49,7 +49,7 @@ def valid_wear_days(readings: DataFrame) -> DataFrame:
 
 
 def with_wearable_values(days: DataFrame, readings: DataFrame) -> DataFrame:
-    """Repeat each day that has ``n_worn`` for every distinct pairing of its ``steps`` and ``sleep``.
+    """Repeat days, given with ``n_worn``, for each distinct pairing of ``steps`` and ``sleep``.
 
     ``wear_copies`` is the number of combinations of heart rate, step and sleep rows behind a
     pairing. Either value may be null, and on a day without wear both are.

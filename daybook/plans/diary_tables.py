@@ -91,7 +91,8 @@ def with_heat_ranges(days: DataFrame) -> DataFrame:
     diary = by_date(PARTICIPANT_PHASE, "BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     ends = [f"{MIN_RATING} AS goodness_low", f"{MAX_RATING} AS goodness_high"]
     for name in WEARABLE_MEASURES:
-        ends += [f"min({name}_min) {diary} AS {name}_low", f"max({name}_max) {diary} AS {name}_high"]
+        ends.append(f"min({name}_min) {diary} AS {name}_low")
+        ends.append(f"max({name}_max) {diary} AS {name}_high")
     return days.selectExpr("*", *ends)
 
 
@@ -121,8 +122,8 @@ def with_activity_cells(lists: DataFrame, rules: Replacements) -> DataFrame:
 
 def with_shown_values(entries: DataFrame) -> DataFrame:
     """Give diary entries the weekday, note and whole numbers that the tables show."""
-    numbers = {name: format_whole(name) for name in WEARABLE_MEASURES}
-    return entries.withColumns({"day": day_abbrev("date"), "note": F.col("evening_note"), **numbers})
+    texts = {"day": day_abbrev("date"), "note": F.col("evening_note")}
+    return entries.withColumns(texts | {name: format_whole(name) for name in WEARABLE_MEASURES})
 
 
 def display_columns(phase_id: str) -> list[Column]:
@@ -132,7 +133,8 @@ def display_columns(phase_id: str) -> list[Column]:
 
 
 def _diary_table(study: Study, phase_id: str) -> DataFrame:
-    days = join_on_day(number_days(answered_days(study, [phase_id])), valid_wear_days(study.readings))
+    numbered = number_days(answered_days(study, [phase_id]))
+    days = join_on_day(numbered, valid_wear_days(study.readings))
     cells = with_activity_cells(activity_lists(study, [phase_id]), replacement_rules(study))
     entries = with_shown_values(join_on_day(diary_entries(study, days, [phase_id]), cells))
     return repeat_rows(entries.select("pId", "day_no", *display_columns(phase_id), COPIES), DAY)
@@ -166,9 +168,8 @@ def diary_heat_colors(
 
     def cell(name: str) -> str:
         series = f"if(n_worn > 0, '{name}', NULL)" if name in WEARABLE_MEASURES else "phaseId"
-        return (
-            f"struct('{name}' AS measure, {series} AS series, {name}_low AS low, {name}_high AS high)"
-        )
+        ends = f"{name}_low AS low, {name}_high AS high"
+        return f"struct('{name}' AS measure, {series} AS series, {ends})"
 
     cells = with_heat_ranges(diary_days(study, PHASES)).selectExpr(
         *DAY, f"{PHASE_NUMBER} AS phase", f"inline(array({', '.join(map(cell, COLORED_MEASURES))}))"

@@ -42,7 +42,9 @@ from daybook.sources.tables import replace_table
 def survey_phase_assignment(spark: SparkSession, source: Source) -> DataFrame:
     """Every survey with its phase and phase day; no day means that the reports leave it out."""
     study = read_study(spark, source)
-    surveys = filter_survey_kind(study.responses, SURVEY_KINDS).selectExpr("*", f"{DUE_PHASE} AS phaseId")
+    surveys = filter_survey_kind(study.responses, SURVEY_KINDS).withColumn(
+        "phaseId", F.expr(DUE_PHASE)
+    )
     return splittable_join(surveys, phase_windows(study.phases), PARTICIPANT_PHASE, "left").select(
         "surveyId",
         "pId",

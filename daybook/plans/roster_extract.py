@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.participants import study_of
+from daybook.operators.phases import each_phase
 from daybook.operators.skew import splittable_join
 from daybook.protocol import PHASES
 from daybook.session import output_folder
@@ -41,12 +42,12 @@ def roster_study_extract(
     """Write the roster participants' rows and all that they refer to, and count what was kept."""
     study = read_study(spark, source)
     own = study_of(study, study.roster)
-    phase_keys = F.array(*(F.concat("pId", F.lit(f"_{phase_id}")) for phase_id in PHASES))
+    phase_keys = each_phase(study.roster, PHASES).selectExpr(
+        "pId || '_' || phaseId AS participantPhaseId"
+    )
     own = own.replace(
         survey_response_details=_referred_to(study.details, own.responses.select("surveyId")),
-        user_activity_preferences=_referred_to(
-            study.preferences, study.roster.select(F.explode(phase_keys).alias("participantPhaseId"))
-        ),
+        user_activity_preferences=_referred_to(study.preferences, phase_keys),
     )
     with Editions(spark, output_folder(spark, output)).create() as snapshot:
         write_tables(spark, own, snapshot, STUDY_TABLES.keys() - {"user_activities"})

@@ -36,7 +36,8 @@ channels AS (
     SELECT
         placed.*, weight,
         least(floor(position * 10), 9)::INT AS i,
-        round_even(levels[i + 1] + (levels[i + 2] - levels[i + 1]) * (position * 10 - i), 0) AS level
+        round_even(levels[i + 1] + (levels[i + 2] - levels[i + 1]) * (position * 10 - i), 0)
+            AS level
     FROM placed
     JOIN palettes ON for_rating = (measure = 'goodness')
 )

@@ -10,6 +10,8 @@ SELECT
     count(activityId) AS n_activities,
     count(DISTINCT activityId) AS n_distinct_activities,
     round(sum(score) * 10 / count(score)) / 10 AS avg_activity_score
-FROM (SELECT pId FROM report_roster EXCEPT SELECT pId FROM repeated_phases WHERE phaseId = 'PHASE_1')
+FROM (
+    SELECT pId FROM report_roster EXCEPT SELECT pId FROM repeated_phases WHERE phaseId = 'PHASE_1'
+)
 LEFT JOIN ticks USING (pId)
 GROUP BY pId

@@ -10,7 +10,9 @@ SELECT
     count(has_fitbit) AS days_with_fitbit,
     round_even(avg(steps), 0)::BIGINT AS average_steps,
     round_even(avg(sleep), 0)::BIGINT AS average_sleep
-FROM (SELECT pId FROM report_roster EXCEPT SELECT pId FROM repeated_phases WHERE phaseId = 'PHASE_2')
+FROM (
+    SELECT pId FROM report_roster EXCEPT SELECT pId FROM repeated_phases WHERE phaseId = 'PHASE_2'
+)
 LEFT JOIN phase2_diary USING (pId)
 LEFT JOIN (FROM longest_streaks WHERE phaseId = 'PHASE_2') USING (pId)
 GROUP BY pId, longest_streak_days

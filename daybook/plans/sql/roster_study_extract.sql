@@ -6,7 +6,9 @@ preferences AS (
 ),
 used AS (SELECT activityId FROM details UNION SELECT activityId FROM preferences)
 SELECT
-    'survey_responses' AS table_name, count(*) AS n_input, (SELECT count(*) FROM responses) AS n_kept
+    'survey_responses' AS table_name,
+    count(*) AS n_input,
+    (SELECT count(*) FROM responses) AS n_kept
 FROM survey_responses
 UNION ALL
 SELECT 'survey_response_details', count(*), (SELECT count(*) FROM details)

@@ -22,7 +22,8 @@ WITH captions (phase, position, variable, description) AS (
 )
 SELECT
     pId, phase, position, variable,
-    coalesce(regexp_replace(format('{:,.1f}', if(value = 0, 0, value)), '\.0$', ''), 'N/A') AS value,
+    coalesce(regexp_replace(format('{:,.1f}', if(value = 0, 0, value)), '\.0$', ''), 'N/A')
+        AS value,
     description
 FROM metric_values
 JOIN captions USING (phase, variable)

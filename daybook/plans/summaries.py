@@ -11,11 +11,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.formulas import literals, named
+from daybook.functions.formulas import named
 from daybook.functions.lists import null_if_empty, one_spelling_each, sorted_names
 from daybook.functions.numbers import format_metric, rounded_mean
 from daybook.operators.activities import phase_preferences, resolve_activity_names, tidy_catalog
-from daybook.operators.phases import PHASE_NUMBER, repeated_phases
+from daybook.operators.phases import PHASE_NUMBER, each_phase, repeated_phases
 from daybook.operators.runs import collapse_runs, mark_runs
 from daybook.operators.skew import COPIES, combinations
 from daybook.operators.surveys import (
@@ -161,11 +161,6 @@ def with_metrics(rows: DataFrame, *metrics: DataFrame) -> DataFrame:
     return rows.fillna(0, [name for name in rows.columns if name in _COUNTS])
 
 
-def each_phase(participants: DataFrame, phase_ids: Sequence[str]) -> DataFrame:
-    """One row per participant and phase."""
-    return participants.selectExpr("pId", f"explode(array({literals(phase_ids)})) AS phaseId")
-
-
 def roster_phases(study: Study, phase_ids: Sequence[str]) -> DataFrame:
     """Each roster participant's phases, less those that are listed more than once."""
     repeated = repeated_phases(study.phases, phase_ids)

@@ -35,6 +35,8 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark's default format would cut times to milliseconds. Many files can be loaded in parallel.
+_WRITING = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": 200_000}
 
 
 def export_path(folder: str, table: str) -> str:
@@ -46,7 +48,8 @@ def export_study(spark: SparkSession, study: Study, folder: str, delimiter: str
     """Export the study tables into a folder that holds no exports yet."""
 
     def export(table: str) -> None:
-        study.table(table).write.options(**_FORMAT).csv(export_path(folder, table), sep=delimiter)
+        writer = study.table(table).write.options(**_FORMAT, **_WRITING)
+        writer.csv(export_path(folder, table), sep=delimiter)
 
     run_concurrently(spark, export, STUDY_TABLES)
 

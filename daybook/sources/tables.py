@@ -134,9 +134,10 @@ class KeyedTable:
         return editions[editions.index(base) :] if base else editions
 
     def _write(self, rows: DataFrame, label: str | None = None) -> str:
-        filed = rows.selectExpr(*self.schema.names, "part" if "part" in rows.columns else "0 AS part")
+        part = "part" if "part" in rows.columns else "0 AS part"
+        filed = rows.selectExpr(*self.schema.names, part).sortWithinPartitions("part", *self.keys)
         with self.editions.create(label) as edition:
-            filed.sortWithinPartitions("part", *self.keys).write.partitionBy("part").parquet(edition)
+            filed.write.partitionBy("part").parquet(edition)
         return edition
 
     def _scan(self, editions: Sequence[str]) -> DataFrame:

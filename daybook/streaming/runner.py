@@ -57,7 +57,11 @@ def run_batches(
 
 
 def keep_totals(
-    totals: DataFrame, keys: Sequence[str], folder: str, pace: Pace, finish: Step = lambda rows: rows
+    totals: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    pace: Pace,
+    finish: Step = lambda changed: changed,
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate, and return the stored table.
 

@@ -4,6 +4,5 @@ FROM user_activity_preferences
 LEFT JOIN (
     SELECT activityId, name, count(*) AS name_copies
     FROM tidy_catalog
-    WHERE name IS NOT NULL
     GROUP BY ALL
 ) USING (activityId)

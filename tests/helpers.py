@@ -25,7 +25,7 @@ def day(number: int) -> date:
 
 def at(number: int, hour: int = 20) -> datetime:
     """A time on :func:`day` ``number``."""
-    return datetime(2023, 12, 31, hour) + timedelta(days=number)
+    return datetime(2023, 12, 31, hour, microsecond=123_456) + timedelta(days=number)
 
 
 def survey(participant, kind, number, score=None, note=None, received=None, survey_id=None):

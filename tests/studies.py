@@ -87,7 +87,8 @@ ODD_TEXTS = [
     "élan 今日は 🙂",
     "long " * 5_000,
 ]
-ODD_NAMES = ["walk", "Walk", " WALK ", "walks", "talks", "tea, toast", "étude", "<b>big</b>", "", None]
+ODD_NAMES = ["walk", "Walk", " WALK ", "walks", "talks", "tea, jam", "élan", "<b>big</b>", "", None]
+ODD_RULES = [(3, "$1k", "[a+]"), (1, "al", "$1"), (7, "Tea,", ""), (9, ".", "?")]
 
 
 def _schedules(rng: random.Random, participants: list[str]) -> list[tuple]:
@@ -158,6 +159,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         for participant in participants
         for activity in rng.choices(activity_ids, k=8)
     ]
+    roster = [*participants, "101", "open", "nobody"]
     return {
         "survey_responses": _spoil(rng, responses, 6),
         "survey_response_details": _spoil(rng, [*details, ("lost", "a1", 5)], 3),
@@ -166,6 +168,6 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "activities": _spoil(rng, list(zip(activity_ids[:7], ODD_NAMES)), 2),
         "user_activities": _spoil(rng, list(zip(activity_ids[4:11], ODD_NAMES[3:])), 2),
         "user_activity_preferences": _spoil(rng, preferences, 2),
-        "report_roster": [(p,) for p in [*participants, "101", "open", "nobody"] if p != "x_PHASE_2"],
-        "activity_replacements": [(3, "$1k", "[a+]"), (1, "al", "$1"), (7, "Tea,", ""), (9, ".", "?")],
+        "report_roster": [(participant,) for participant in roster if participant != "x_PHASE_2"],
+        "activity_replacements": ODD_RULES,
     }

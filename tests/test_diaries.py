@@ -19,7 +19,7 @@ PHASE_DATES = [("p", "PHASE_1", day(1), day(8)), ("p", "PHASE_2", day(8), day(15
 
 
 def one_participant(folder, **tables) -> str:
-    return make_study(folder, **{"user_study_phases": PHASE_DATES, "report_roster": [("p",)]} | tables)
+    return make_study(folder, user_study_phases=PHASE_DATES, report_roster=[("p",)], **tables)
 
 
 def test_phase1_diary_ends_before_the_end_date_and_needs_a_heart_rate(spark, hand_worked):

@@ -27,7 +27,8 @@ def evaluate(spark, column, values, data_type) -> list:
 
 
 def test_sentence_case_changes_only_outer_spaces_and_the_first_character(spark):
-    cases = {"  felt OK ": "Felt OK", "élan": "Élan", "\tx ": "\tx", "🙂 a": "🙂 a", " ": "", None: None}
+    cases = {"  felt OK ": "Felt OK", "élan": "Élan", "\tx ": "\tx", "🙂 a": "🙂 a"}
+    cases |= {" ": "", None: None}
     assert evaluate(spark, sentence_case("x"), cases, "string") == list(cases.values())
 
 

@@ -155,9 +155,9 @@ def test_adjusted_ratings_solve_the_ridge_problem(spark, request, study):
     normal = design.T @ design + 5 * np.eye(design.shape[1])
     offsets = np.linalg.solve(normal, design.T @ (scores.mean_score - mean))
 
-    result = adjusted_activity_ratings(spark, source).toPandas().set_index("activityId").sort_index()
+    result = adjusted_activity_ratings(spark, source).orderBy("activityId").toPandas()
     raw = scores.groupby("activityId").mean_score
-    assert list(result.index) == list(activities.columns)
+    assert list(result.activityId) == list(activities.columns)
     assert list(result.n_participants) == list(raw.size())
     assert list(result.raw_rating) == pytest.approx(list(raw.mean()))
     assert list(result.adjusted_rating) == pytest.approx(mean + offsets[: len(result)], rel=1e-3)
@@ -301,7 +301,8 @@ def test_forecast_beats_repeating_the_previous_rating(spark, cohort):
     later = days[days["date"] >= CUTOFF].astype({"previous_rating": int})
     assert in_order(result.drop(columns="forecast").values) == in_order(later.values)
     assert result.forecast.between(0, 10).all()
-    assert rmse(result.rating, result.forecast) <= 0.92 * rmse(result.rating, result.previous_rating)
+    baseline = rmse(result.rating, result.previous_rating)
+    assert rmse(result.rating, result.forecast) <= 0.92 * baseline
 
 
 def test_predictions_do_not_look_ahead(spark, awkward):

@@ -50,9 +50,9 @@ def test_clusters_equal_the_transitive_closure(spark, tmp_path):
 
 
 def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 1_000)]
+    edges = [(n, n + 1) for n in range(20_000)] + [(-1, -n) for n in range(2, 1_000)]
     labels = dict(connected_components(small_table(spark, edges, "a int, b int")).collect())
-    assert len(labels) == 1_300
+    assert len(labels) == 21_000
     assert len({(node >= 0, label) for node, label in labels.items()}) == 2
     assert labels[0] != labels[-1]
 

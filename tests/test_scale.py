@@ -1,7 +1,6 @@
 """Plans that hold at scale: hot keys are split, copies collapse, and filters reach the scan."""
 
 import re
-from functools import reduce
 from types import SimpleNamespace
 
 import pytest
@@ -50,10 +49,9 @@ def largest_task_share(rows: DataFrame) -> float:
 
 def test_a_flood_of_copies_is_summarised_without_writing_it_out(spark, hand_worked):
     study, n = read_study(spark, hand_worked), 20_000
-    first_day = study.readings.where("date = '2024-01-01'")
-    readings = [copies_of(first_day.where(f"fitbitDataType = '{t}'"), n) for t in ("heartrate", "steps")]
+    worn, steps = (copies_of(study.readings.where(f"value = {v}"), n) for v in (70, 10_000))
     flooded = study.replace(
-        survey_responses=copies_of(study.responses, n), fitbit_data=reduce(DataFrame.union, readings)
+        survey_responses=copies_of(study.responses, n), fitbit_data=worn.union(steps)
     )
     summary = phase1_summary(spark, flooded).where("pId = '101'").first()
     assert summary[1:] == (n**3, 1, 8.0, 2 * n**2, 2, 6.5, n**3, 10_000, None)
@@ -91,12 +89,14 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_result(
 def test_one_participant_is_filtered_in_the_scans(spark, small_cohort, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     study = study_of(read_study(spark, small_cohort), ["101"])
-    scans = re.findall(r"FileScan.*(?:survey_responses|fitbit_data).*", final_plan(value_boxes(spark, study)))
+    plan = final_plan(value_boxes(spark, study))
+    scans = re.findall(r"FileScan.*(?:survey_responses|fitbit_data).*", plan)
     assert scans and all("EqualTo(pId,101)" in scan and "note" not in scan for scan in scans)
 
 
 @pytest.mark.parametrize(
-    "job", [phase2_diary_table, diary_heat_colors, value_boxes, custom_activity_matches, activity_pairs]
+    "job",
+    [phase2_diary_table, diary_heat_colors, value_boxes, custom_activity_matches, activity_pairs],
 )
 def test_plan_has_no_product_python_or_single_partition(spark, small_cohort, configure, job):
     configure(NO_BROADCAST)

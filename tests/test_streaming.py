@@ -45,7 +45,7 @@ def crash_after_writing(monkeypatch) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stream_survives_a_crash_between_write_and_commit(spark, awkward, tmp_path, monkeypatch, job):
+def test_stream_survives_a_crash_after_a_write(spark, awkward, tmp_path, monkeypatch, job):
     table, tables = STREAMS[job], awkward_tables()
     source, output = tmp_path / "source", str(tmp_path / "output")
     for name in tables.keys() - {table}:

@@ -62,7 +62,7 @@ def test_survey_merges_keep_each_winner_whole(spark, awkward, tmp_path):
     merge_in_odd_order(current, read_study(spark, awkward).responses)
 
     rows = awkward_tables()["survey_responses"]
-    ranked = sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in (6, 4, 5, 1, 2, 3)])
+    ranked = sorted(rows, key=lambda r: [(r[i] is not None, r[i]) for i in (6, 4, 5, 1, 2, 3)])
     winners = {row[0]: row for row in ranked if row[0] is not None}
     assert rows_of(current.table.read()) == in_order(winners.values())
     assert rows_of(current.set_aside.read()) == in_order(row for row in rows if row[0] is None)
@@ -86,6 +86,6 @@ def test_a_sync_writes_only_the_months_that_it_touches(spark, tmp_path):
     current = CurrentReadings(spark, str(tmp_path))
     current.merge(readings.where("value = 900"), "first")
     current.merge(readings.where("value = 5"), "second")
-    months = sorted(f"{path.parent.name}/{path.name}" for path in tmp_path.glob("readings/*/part=*"))
+    months = sorted("/".join(path.parts[-2:]) for path in tmp_path.glob("readings/*/part=*"))
     assert months == ["edition=1/part=202401", "edition=1/part=202402", "edition=2/part=202402"]
     assert [row[3] for row in rows_of(current.table.read())] == [900, 5]
