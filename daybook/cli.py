@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from daybook.catalog import jobs
 from daybook.operators.participants import Participants
+from daybook.registry import jobs
 from daybook.reports.delivery import write_pages
 from daybook.reports.jobs import publish_reports, refresh_reports
 from daybook.reports.ledger import DEFAULT_BATCH_SIZE, open_ledger, run_roster

@@ -70,7 +70,7 @@ def note_rating_model(
     if constant is None:
         penalty = _TERM_PENALTY / examples.agg(F.sum("weight")).first()[0]
         stages = [
-            HashingTF(inputCol="terms", outputCol="counts", numFeatures=1 << 16),
+            HashingTF(inputCol="terms", outputCol="counts", numFeatures=1 << 16, binary=True),
             Normalizer(inputCol="counts", outputCol="features"),
             LinearRegression(
                 weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,13 @@ from daybook.operators.skew import spread
 from daybook.operators.surveys import filter_survey_kind
 from daybook.operators.wearables import daily_measures
 from daybook.protocol import DAILY_MEASURES, EVENING_KINDS
-from daybook.session import materialize, ship_with_tasks
+from daybook.session import materialize, run_concurrently, ship_with_tasks
 from daybook.sources.study import Source, read_study
 
 ship_with_tasks(__name__)
 
-_MAX_CLUSTERING_ATTEMPTS = 10
+# K-means can settle badly, so it is started several times, after ever longer searches for seeds.
+_SEEDING_STEPS = (2, 3, 6)
 # A measure that varies by less than this share of its mean is constant but for rounding error.
 _CONSTANT = 1e-12
 
@@ -103,11 +104,9 @@ def participant_segments(spark: SparkSession, source: Source, n_segments: int =
         for name, (center, deviation) in zip(columns, scales)
     ]
     points = means.withColumn("features", array_to_vector(F.array(*standardised)))
-    # A start can leave a segment empty when there are few points; a longer search for it helps.
-    for attempt in range(_MAX_CLUSTERING_ATTEMPTS):
-        model = KMeans(
-            k=k, predictionCol="segment", seed=attempt, initSteps=2 + attempt, maxIter=100, tol=2e-3
-        ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model.transform(points).drop("features")
+
+    def fit(steps: int) -> KMeansModel:
+        return KMeans(k=k, seed=steps, initSteps=steps, maxIter=100, tol=2e-3).fit(points)
+
+    best = min(run_concurrently(spark, fit, _SEEDING_STEPS), key=lambda m: m.summary.trainingCost)
+    return best.transform(points).select(*means.columns, F.col("prediction").alias("segment"))

@@ -32,8 +32,8 @@ from daybook.operators.surveys import (
     survey_days,
 )
 from daybook.operators.wearables import reading_days, valid_wear_days, with_wearable_values
-from daybook.plans.failures import list_failures
-from daybook.protocol import DAY, PHASE_1, PHASE_2
+from daybook.plans.failures import listing_failures
+from daybook.protocol import DAY, PHASE_1, PHASE_2, PHASE_DAY
 from daybook.sources.study import Source, Study, read_study
 
 # What separates the names in a diary's activity list.
@@ -57,13 +57,14 @@ def diary_days(study: Study, phase_ids: Sequence[str]) -> DataFrame:
 
 def activity_lists(study: Study, phase_ids: Sequence[str], *facts: Column) -> DataFrame:
     """Each phase day's ``logged``, ``planned`` and ``completed`` names, and any further facts."""
-    named = resolve_activity_names(phase_details(study, phase_ids), tidy_catalog(study))
-    return daily_activity_lists(named, *facts)
+    details = resolve_activity_names(phase_details(study, phase_ids), tidy_catalog(study))
+    return daily_activity_lists(details, *facts)
 
 
 def _with_surveys(days: DataFrame, surveys: DataFrame, copies: str, *cells: Column) -> DataFrame:
-    keys = (F.expr(f"{key} AS survey_{key}") for key in ("pId", "date", "phaseId"))
-    # The phase is no equality, so it stays out of the shuffle key and all sides of a day meet.
+    """Repeat each day for the distinct ``cells`` of its surveys, counted in a column ``copies``."""
+    keys = (F.expr(f"{key} AS survey_{key}") for key in PHASE_DAY)
+    # With ``=`` the phase would join the shuffle key, and the days would be shuffled once more.
     is_match = F.expr(
         "pId = survey_pId AND date = survey_date AND startswith(phaseId, survey_phaseId)"
     )
@@ -91,9 +92,10 @@ def presence_flag(count: str) -> Column:
 
 
 def _phase_entries(study: Study, phase_id: str, output: str | None) -> DataFrame:
-    list_failures(study.phases, [phase_id], output)
-    days = join_on_day(answered_days(study, [phase_id]), valid_wear_days(study.readings))
-    return join_on_day(diary_entries(study, days, [phase_id]), activity_lists(study, [phase_id]))
+    phase_ids = [phase_id]
+    with listing_failures(study.phases, phase_ids, output):
+        days = join_on_day(answered_days(study, phase_ids), valid_wear_days(study.readings))
+        return join_on_day(diary_entries(study, days, phase_ids), activity_lists(study, phase_ids))
 
 
 def phase1_diary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

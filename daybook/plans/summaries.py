@@ -26,7 +26,7 @@ from daybook.operators.surveys import (
     survey_keys,
 )
 from daybook.plans.diaries import PHASE_2_SEPARATOR, activity_lists, diary_days
-from daybook.plans.failures import list_failures
+from daybook.plans.failures import listing_failures
 from daybook.protocol import PARTICIPANT_PHASE, PHASE_1, PHASE_2, UNANSWERED, phase_ids_of
 from daybook.sources.study import Source, Study, read_study
 
@@ -212,8 +212,8 @@ def chosen_names(study: Study) -> DataFrame:
 
 
 def _phase_summary(study: Study, phase_id: str, output: str | None) -> DataFrame:
-    list_failures(study.phases, [phase_id], output)
-    return summaries(study, [phase_id]).select("pId", *METRICS[phase_id])
+    with listing_failures(study.phases, [phase_id], output):
+        return summaries(study, [phase_id]).select("pId", *METRICS[phase_id])
 
 
 def phase1_summary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -231,9 +231,9 @@ def phase1_activity_stats(
 ) -> DataFrame:
     """How many activities each roster participant logged in phase 1, and how they rated them."""
     study = read_study(spark, source)
-    list_failures(study.phases, [PHASE_1], output)
-    metrics = activity_metrics(phase1_ticks(study)).drop("score_count", "score_total")
-    return with_metrics(roster_phases(study, [PHASE_1]), metrics).drop("phaseId")
+    with listing_failures(study.phases, [PHASE_1], output):
+        metrics = activity_metrics(phase1_ticks(study)).drop("score_count", "score_total")
+        return with_metrics(roster_phases(study, [PHASE_1]), metrics).drop("phaseId")
 
 
 def selected_activities(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -90,6 +91,17 @@ def run_concurrently(
         return [future.result() for future in running]
 
 
+@contextmanager
+def in_background(
+    spark: SparkSession, action: Callable[..., Result], *arguments: object
+) -> Iterator[Future[Result]]:
+    """Run a side action while the block runs. The block's end waits for it, and may raise."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action), *arguments)
+        yield running
+        running.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with tasks, so executors needn't install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -7,13 +7,12 @@ was and can simply be run again. An output folder has one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_MARKER = "_COMPLETE"
-
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, on any Hadoop file system."""
@@ -36,6 +35,12 @@ def _number(edition: str) -> int:
     return int(edition.rpartition("=")[2])
 
 
+def _marker(label: str | None) -> str:
+    if label and not re.fullmatch(r"[\w.-]+", label):
+        raise ValueError(f"a label holds only letters, digits, dots and dashes, got {label!r}")
+    return f"_COMPLETE-{label}" if label else "_COMPLETE"
+
+
 class Editions:
     """The editions inside one output folder."""
 
@@ -45,7 +50,7 @@ class Editions:
 
     def complete(self, label: str | None = None) -> list[str]:
         """The folders of the complete editions, oldest first; with a label, only those with it."""
-        pattern = f"edition=*/{_MARKER}-{label}" if label else f"edition=*/{_MARKER}*"
+        pattern = f"edition=*/{_marker(label)}{'' if label else '*'}"
         markers = list_paths(self.spark, self.folder, pattern)
         return sorted((marker.rpartition("/")[0] for marker in markers), key=_number)
 
@@ -59,6 +64,5 @@ class Editions:
         started = list_paths(self.spark, self.folder, "edition=*")
         edition = f"{self.folder}/edition={max(map(_number, started), default=0) + 1}"
         yield edition
-        marker = f"{_MARKER}-{label}" if label else _MARKER
-        file_system, path = _locate(self.spark, f"{edition}/{marker}")
+        file_system, path = _locate(self.spark, f"{edition}/{_marker(label)}")
         file_system.create(path, False).close()

@@ -47,8 +47,8 @@ class CurrentSurveys:
     def merge(self, responses: DataFrame, batch_name: str) -> None:
         """Merge a batch; rows without an id are set aside, once per ``batch_name``."""
         has_id = F.col("surveyId").isNotNull()
-        self.set_aside.append(responses.where(~has_id), batch_name)
-        self.table.merge(responses.where(has_id), latest_surveys)
+        with self.set_aside.appending(responses.where(~has_id), batch_name):
+            self.table.merge(responses.where(has_id), latest_surveys)
 
 
 class CurrentReadings:
@@ -62,8 +62,8 @@ class CurrentReadings:
     def merge(self, readings: DataFrame, batch_name: str) -> None:
         """Merge a sync. Rows with a null key or value are set aside, so they never wipe a value."""
         is_whole = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*READING_KEY, "value")))
-        self.set_aside.append(readings.where(~is_whole), batch_name)
         arrivals = readings.where(is_whole).selectExpr(
             *READING_KEY, "value", "receivedAt AS first_received", "receivedAt AS last_received"
         )
-        self.table.merge(arrivals, latest_readings, month_number("date"))
+        with self.set_aside.appending(readings.where(~is_whole), batch_name):
+            self.table.merge(arrivals, latest_readings, month_number("date"))

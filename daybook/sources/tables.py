@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from daybook.session import materialize
+from daybook.operators.skew import splittable_join
+from daybook.session import in_background, materialize
 from daybook.sources.editions import Editions
 
 _COMPACTED = "compacted"
@@ -61,6 +63,10 @@ class AppendTable:
         with self.editions.create(label) as edition:
             rows.select(self.schema.names).write.parquet(edition)
 
+    def appending(self, rows: DataFrame, label: str) -> AbstractContextManager:
+        """Append while the block runs."""
+        return in_background(self.spark, self.append, rows, label)
+
     def read(self) -> DataFrame:
         """All rows appended so far."""
         editions = self.editions.complete()
@@ -155,4 +161,5 @@ class KeyedTable:
             return rows
         later = self._scan(editions[1:]).where(wanted)
         newest = later.groupBy(self.keys).agg(F.max("edition").alias("newest"))
-        return rows.join(newest, self.keys, "left").where("newest IS NULL OR newest = edition")
+        versions = splittable_join(rows, newest, self.keys, "left")
+        return versions.where("newest IS NULL OR newest = edition")

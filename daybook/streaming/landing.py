@@ -34,9 +34,8 @@ def stream_survey_landing(
     quarantine = AppendTable(spark, f"{folder}/quarantine", responses.schema)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        quarantine.append(batch.where(lacks_key()), label)
-        landed.append(_not_yet_landed(batch.where(~lacks_key()), landed), label)
+        with quarantine.appending(batch.where(lacks_key()), f"batch-{batch_id}"):
+            landed.append(_not_yet_landed(batch.where(~lacks_key()), landed))
 
     run_batches(responses, folder, pace, land)
     return landed.read()

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from daybook.catalog import jobs
 from daybook.cli import main
 from daybook.plain_sql import statement
+from daybook.registry import jobs
 from daybook.sources.delimited import export_study
 from daybook.sources.study import read_study
 from daybook.sources.tables import read_table

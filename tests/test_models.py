@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.models.effects import (
@@ -22,9 +23,22 @@ from daybook.models.peers import participant_segments, similar_participants
 from daybook.models.predictions import dropout_risk, goodness_forecast, plan_completion_model
 from daybook.models.recommendations import activity_recommendations
 from daybook.models.tastes import adjusted_activity_ratings
+from daybook.operators.phases import phase_windows
 from daybook.operators.surveys import is_planned
+from daybook.plain_sql import statement
+from daybook.protocol import PHASE_1
 from daybook.sources.study import read_study
-from tests.helpers import day, expected, in_order, make_study, reading, rows_of, run_sql, survey
+from tests.helpers import (
+    assert_matches_sql,
+    day,
+    expected,
+    in_order,
+    make_study,
+    reading,
+    rows_of,
+    run_sql,
+    survey,
+)
 
 CUTOFF = date(2024, 8, 1)
 
@@ -305,6 +319,38 @@ def test_forecast_beats_repeating_the_previous_rating(spark, cohort):
     assert rmse(result.rating, result.forecast) <= 0.92 * baseline
 
 
+@pytest.mark.parametrize("cutoff", [day(-1), day(3)], ids=["nothing to learn", "little to learn"])
+@pytest.mark.parametrize(
+    ("job", "cases", "dated_by", "highest"),
+    [
+        (dropout_risk, "dropout_cases", "startDate", 1),
+        (plan_completion_model, "plan_cases", "date", 1),
+        (note_rating_model, "evening_notes", "date", 10),
+    ],
+)
+def test_every_odd_case_gets_a_prediction(spark, awkward, cutoff, job, cases, dated_by, highest):
+    result = job(spark, awkward, cutoff=cutoff)
+    *given, predicted = result.columns
+    sql = f"SELECT {', '.join(given)} FROM ({statement(cases)}) WHERE {dated_by} >= '{cutoff}'"
+    assert_matches_sql(result.select(given), awkward, sql)
+    assert all(0 <= row[predicted] <= highest for row in result.collect())
+
+
+def test_dropout_risk_ignores_what_comes_after_two_weeks(spark, cohort):
+    study = read_study(spark, cohort)
+    scored = phase_windows(study.phases, [PHASE_1]).where("startDate >= '2024-06-01'")
+
+    def first_weeks(rows: DataFrame) -> DataFrame:
+        kept = rows.join(scored, "pId", "left").where("nvl(datediff(date, startDate), 0) < 14")
+        return kept.select(rows.columns)
+
+    cut = study.replace(
+        survey_responses=first_weeks(study.responses), fitbit_data=first_weeks(study.readings)
+    )
+    usual, early = (dict(dropout_risk(spark, s).drop("dropped").collect()) for s in (study, cut))
+    assert early == pytest.approx(usual)
+
+
 def test_predictions_do_not_look_ahead(spark, awkward):
     study, today = read_study(spark, awkward), day(20)
     future = F.col("date") >= today

@@ -2,8 +2,8 @@
 
 import pytest
 
-from daybook.catalog import jobs
 from daybook.plain_sql import statement, statement_names
+from daybook.registry import jobs
 from tests.helpers import assert_matches_sql
 
 JOBS = jobs()

@@ -1,11 +1,13 @@
 """Streams give the batch result whatever the arrival order, batch borders and restarts."""
 
+import time
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook.plain_sql import statement
+from daybook.session import in_background
 from daybook.sources.editions import Editions
 from daybook.sources.schemas import SCHEMAS
 from daybook.sources.tables import AppendTable
@@ -78,3 +80,23 @@ def test_a_late_survey_joins_the_runs_around_it(spark, tmp_path):
         write_rows(tmp_path / "survey_responses.parquet" / name, "survey_responses", rows)
         results += stream_streak_tracker(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert results == [("p", "PHASE_1", 6, day(9), 1, 3), ("p", "PHASE_1", 7, day(9), 1, 6)]
+
+
+def test_a_stream_with_an_interval_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    def arrive(number: int) -> None:
+        folder = tmp_path / "survey_responses.parquet"
+        write_rows(folder / "_draft", "survey_responses", [survey("p", "DAILY", number)])
+        (folder / "_draft").rename(folder / f"{number}.parquet")
+
+    arrive(1)
+    pace = Pace(interval="100 milliseconds")
+    with in_background(spark, stream_daily_monitor, spark, str(tmp_path), None, pace) as running:
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        arrive(2)
+        while query.isActive and sum(batch.numInputRows > 0 for batch in query.recentProgress) < 2:
+            time.sleep(0.1)
+        query.stop()
+    assert [row[0] for row in rows_of(running.result())] == [day(1), day(2)]
