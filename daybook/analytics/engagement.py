@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import month_label
+from daybook.functions.formulas import named
 from daybook.functions.ratings import on_scale
 from daybook.functions.text import has_text
 from daybook.operators.activities import phase_preferences
@@ -17,13 +18,13 @@ from daybook.operators.phases import IS_PHASE_1, in_phase, phase_day, phase_leng
 from daybook.operators.runs import collapse_runs, mark_runs
 from daybook.operators.surveys import (
     answered_days,
+    due_surveys,
     filter_survey_kind,
     join_on_day,
-    survey_days,
     with_day,
 )
 from daybook.operators.wearables import reading_days
-from daybook.protocol import PARTICIPANT_PHASE, PHASE_DAY, SURVEY_KINDS, UNANSWERED
+from daybook.protocol import DAY, PARTICIPANT_PHASE, SURVEY_KINDS, UNANSWERED
 from daybook.sources.study import Source, Study, read_study
 
 ALL = "ALL"
@@ -138,15 +139,16 @@ def wear_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Device wear per participant and phase, with the worn days that lack a survey or sleep."""
     study = read_study(spark, source)
     windows = phase_windows(study.phases)
-    surveyed = survey_days(study.responses).select(*PHASE_DAY, F.lit(True).alias("surveyed"))
+    due = named(has_daily=f"bool_or({IS_PHASE_1})", has_other=f"bool_or(NOT {IS_PHASE_1})")
+    surveyed = due_surveys(study.responses).groupBy(DAY).agg(*due)
     conditions = {
         "n_worn": "n_worn > 0",
-        "n_worn_unsurveyed": "n_worn > 0 AND surveyed IS NULL",
+        "n_worn_unsurveyed": f"n_worn > 0 AND if({IS_PHASE_1}, has_daily, has_other) IS NOT TRUE",
         "n_worn_without_sleep": "n_worn > 0 AND sleep_count = 0",
         "n_unworn_with_steps": "n_worn = 0 AND steps_max > 0",
     }
     counts = (
-        join_on_day(in_phase(reading_days(study.readings), windows), surveyed)
+        in_phase(join_on_day(reading_days(study.readings), surveyed), windows)
         .groupBy(PARTICIPANT_PHASE)
         .agg(*(F.expr(f"int(count_if({test})) AS {name}") for name, test in conditions.items()))
     )

@@ -17,8 +17,8 @@ from daybook.functions.numbers import clamp
 from daybook.functions.ratings import on_scale
 from daybook.functions.text import has_text, normalized_name, words
 from daybook.models.linear import constant_prediction
-from daybook.operators.phases import IS_PHASE_DAY, phase_windows
-from daybook.operators.skew import COPIES, splittable_join, spread, tally
+from daybook.operators.phases import in_phase, phase_windows
+from daybook.operators.skew import COPIES, spread, tally
 from daybook.operators.surveys import due_surveys, filter_survey_kind
 from daybook.protocol import EVENING_KINDS, MAX_RATING, MID_RATING, MIN_RATING, PARTICIPANT_PHASE
 from daybook.session import materialize
@@ -103,8 +103,7 @@ def note_topics(
     """
     study = read_study(spark, source)
     surveys = due_surveys(study.responses).where(has_text("note"))
-    in_phases = splittable_join(surveys, phase_windows(study.phases), PARTICIPANT_PHASE)
-    texts = tally(in_phases.where(IS_PHASE_DAY).select(*PARTICIPANT_PHASE, "note"))
+    texts = tally(in_phase(surveys, phase_windows(study.phases)).select(*PARTICIPANT_PHASE, "note"))
     notes = materialize(
         StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
         .transform(spread(texts, "pId", "note").withColumn("all_words", words("note")))

@@ -22,7 +22,7 @@ from daybook.operators.surveys import (
     on_days,
     survey_keys,
 )
-from daybook.protocol import DAY, EVENING_KINDS, PHASE_1, PHASE_2, PHASE_DAY
+from daybook.protocol import DAY, EVENING_KINDS, PHASE_1, PHASE_2
 from daybook.session import materialize
 from daybook.sources.study import Study
 
@@ -101,7 +101,7 @@ def daily_activity_lists(rows: DataFrame, *facts: Column) -> DataFrame:
 
     ``logged`` names an activity as often as it occurs. ``planned`` and ``completed`` name it once
     whatever its case; they and their counts are null on a day without such details. Further
-    ``facts`` see each detail's ``copies`` once, however many names it has.
+    ``facts`` see the ``copies`` of each logged detail once, however many names it has.
     """
     roles = ("planned", "completed")
     repeats = f"if(logged, int({COPIES} * nvl(name_copies, 1)), 1)"
@@ -111,8 +111,8 @@ def daily_activity_lists(rows: DataFrame, *facts: Column) -> DataFrame:
     )
     return (
         rows.selectExpr("*", f"explode(sequence(1, {repeats})) AS repeat_no")
-        .withColumn(COPIES, F.expr(f"if(repeat_no > 1 OR name_no > 1, 0, {COPIES})"))
-        .groupBy(PHASE_DAY)
+        .withColumn(COPIES, F.expr(f"if(NOT logged OR repeat_no > 1 OR name_no > 1, 0, {COPIES})"))
+        .groupBy(DAY)
         .agg(*lists, *facts)
         .withColumns({name: sorted_names(name) for name in LISTS})
         .withColumns({role: one_spelling_each(role) for role in roles})

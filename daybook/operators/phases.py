@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.formulas import literals, named
+from daybook.operators.skew import splittable_join
 from daybook.protocol import PARTICIPANT_PHASE, PHASE_1, PHASES
 
 IS_PHASE_1 = f"(phaseId = '{PHASE_1}')"
@@ -16,14 +17,9 @@ PHASE_NUMBER = f"if({IS_PHASE_1}, 1, 2)"
 IS_PHASE_DAY = "(startDate <= date AND date < endDate)"
 
 
-def phase_column(formula: str, phase_ids: Sequence[str]) -> str:
-    """``phaseId`` by a formula, or for a single phase as a constant, which drops out of keys."""
-    return f"{literals(phase_ids) if len(phase_ids) == 1 else formula} AS phaseId"
-
-
-def each_phase(participants: DataFrame, phase_ids: Sequence[str]) -> DataFrame:
-    """One row per participant and phase."""
-    return participants.selectExpr("pId", f"explode(array({literals(phase_ids)})) AS phaseId")
+def each_phase(rows: DataFrame, phase_ids: Sequence[str]) -> DataFrame:
+    """Repeat every row for each ``phaseId``."""
+    return rows.selectExpr("*", f"explode(array({literals(phase_ids)})) AS phaseId")
 
 
 def phase_schedule(phases: DataFrame, phase_ids: Sequence[str] = PHASES) -> DataFrame:
@@ -37,8 +33,8 @@ def phase_schedule(phases: DataFrame, phase_ids: Sequence[str] = PHASES) -> Data
 
 def phase_windows(phases: DataFrame, phase_ids: Sequence[str] = PHASES) -> DataFrame:
     """The phases that have days: listed once, with both dates, and ending after they start."""
-    usable = phase_schedule(phases, phase_ids).where("n_rows = 1 AND startDate < endDate")
-    return usable.selectExpr("pId", phase_column("phaseId", phase_ids), "startDate", "endDate")
+    schedule = phase_schedule(phases, phase_ids)
+    return schedule.where("n_rows = 1 AND startDate < endDate").drop("n_rows")
 
 
 def repeated_phases(phases: DataFrame, phase_ids: Sequence[str] = PHASES) -> DataFrame:
@@ -63,7 +59,7 @@ def in_phase(rows: DataFrame, windows: DataFrame) -> DataFrame:
     phase that covers them.
     """
     keys = PARTICIPANT_PHASE if "phaseId" in rows.columns else ["pId"]
-    return rows.join(windows, keys).where(IS_PHASE_DAY)
+    return splittable_join(rows, windows, keys).where(IS_PHASE_DAY)
 
 
 def phase_calendar(windows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from daybook.functions.formulas import named
 from daybook.functions.ratings import is_on_scale, last_rating
 from daybook.functions.text import holds_inside
-from daybook.operators.phases import IS_PHASE_1, in_phase, phase_column, phase_windows
+from daybook.operators.phases import IS_PHASE_1, each_phase, in_phase, phase_windows
 from daybook.operators.skew import splittable_join, tally
 from daybook.protocol import (
     DAILY,
@@ -32,6 +32,14 @@ IS_MORNING = f"(sId = '{MORNING}')"
 # The phase that asks for a response's kind of survey.
 DUE_PHASE = f"if(sId = '{DAILY}', '{PHASE_1}', '{PHASE_2}')"
 
+_SURVEY_TOTALS = {
+    "n_mornings": f"count_if({IS_MORNING})",
+    "n_evenings": f"count_if(NOT {IS_MORNING})",
+    "n_unanswered": f"count_if(goodness = {UNANSWERED})",
+    "goodness_count": "count(goodness)",
+    "goodness_total": "sum(goodness)",
+}
+
 
 def with_day(rows: DataFrame) -> DataFrame:
     """The rows that name both a participant and a date."""
@@ -52,7 +60,7 @@ def due_surveys(responses: DataFrame, phase_ids: Sequence[str] = PHASES) -> Data
     kinds = [kind for phase_id in phase_ids for kind in DUE_KINDS[phase_id]]
     is_shown = f"sId = '{DAILY}' OR (sId = '{EVENING}' AND goodnessScore != {UNANSWERED})"
     return filter_survey_kind(with_day(responses), kinds).selectExpr(
-        "*", phase_column(DUE_PHASE, phase_ids), f"if({is_shown}, goodnessScore, NULL) AS goodness"
+        "*", f"{DUE_PHASE} AS phaseId", f"if({is_shown}, goodnessScore, NULL) AS goodness"
     )
 
 
@@ -62,15 +70,19 @@ def survey_days(responses: DataFrame, phase_ids: Sequence[str] = PHASES) -> Data
     The one survey of a phase 1 day counts as its evening. A day is ``complete`` when it has every
     survey that its phase asks for.
     """
-    facts = named(
-        n_mornings=f"count_if({IS_MORNING})",
-        n_evenings=f"count_if(NOT {IS_MORNING})",
-        n_unanswered=f"count_if(goodness = {UNANSWERED})",
-        goodness_count="count(goodness)",
-        goodness_total="sum(goodness)",
+    # Both phases are counted side by side, so the rows are shuffled by day like all other parts.
+    totals, own = {}, {}
+    for name, total in _SURVEY_TOTALS.items():
+        totals |= {f"{name}_{p}": f"{total} FILTER (WHERE phaseId = '{p}')" for p in phase_ids}
+        cases = " ".join(f"WHEN '{p}' THEN {name}_{p}" for p in phase_ids)
+        own[name] = f"CASE phaseId {cases} END"
+    days = due_surveys(responses, phase_ids).groupBy(DAY).agg(*named(**totals))
+    return (
+        each_phase(days, phase_ids)
+        .select(*PHASE_DAY, *named(**own))
+        .where("n_mornings + n_evenings > 0")
+        .selectExpr("*", f"n_evenings > 0 AND ({IS_PHASE_1} OR n_mornings > 0) AS complete")
     )
-    days = due_surveys(responses, phase_ids).groupBy(PHASE_DAY).agg(*facts)
-    return days.selectExpr("*", f"n_evenings > 0 AND ({IS_PHASE_1} OR n_mornings > 0) AS complete")
 
 
 def answered_days(study: Study, phase_ids: Sequence[str] = PHASES) -> DataFrame:
@@ -120,8 +132,7 @@ def attach_survey(details: DataFrame, surveys: DataFrame, how: str = "inner") ->
 
 
 def join_on_day(spine: DataFrame, *parts: DataFrame) -> DataFrame:
-    """Attach parts to the days of ``spine``, matching the phase too where a part names one."""
+    """Attach parts to the days of ``spine``. They all share one partitioning, by day."""
     for part in parts:
-        keys = PHASE_DAY if "phaseId" in part.columns else DAY
-        spine = spine.join(part.hint("merge"), keys, "left")
+        spine = spine.join(part.hint("merge"), DAY, "left")
     return spine

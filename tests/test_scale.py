@@ -12,7 +12,7 @@ from daybook.analytics.names import custom_activity_matches
 from daybook.analytics.outcomes import phase_change
 from daybook.analytics.together import activity_pairs
 from daybook.operators.activities import MAX_BROADCAST_NAMES
-from daybook.operators.participants import study_of
+from daybook.operators.participants import MAX_BROADCAST_SURVEYS, excerpt, study_of
 from daybook.operators.ranking import number_rows
 from daybook.plain_sql import statement
 from daybook.plans.diaries import phase1_diary
@@ -94,6 +94,18 @@ def test_one_participant_is_filtered_in_the_scans(spark, small_cohort, configure
     assert scans and all("EqualTo(pId,101)" in scan and "note" not in scan for scan in scans)
 
 
+@pytest.mark.parametrize(("limit", "is_filtered"), [(MAX_BROADCAST_SURVEYS, True), (0, False)])
+def test_an_excerpt_filters_the_details_only_for_few_surveys(
+    spark, awkward, monkeypatch, limit, is_filtered
+):
+    monkeypatch.setattr("daybook.operators.participants.MAX_BROADCAST_SURVEYS", limit)
+    study = read_study(spark, awkward)
+    own = excerpt(study, ["101", "0103"])
+    assert (own.details.count() < study.details.count() / 2) == is_filtered
+    sql = f"SELECT * FROM ({statement('phase1_diary')}) WHERE pId IN ('101', '0103')"
+    assert_matches_sql(phase1_diary(spark, own), awkward, sql)
+
+
 @pytest.mark.parametrize(
     "job",
     [phase2_diary_table, diary_heat_colors, value_boxes, custom_activity_matches, activity_pairs],
