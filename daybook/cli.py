@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,7 @@ PASSWORD_VARIABLE = "DAYBOOK_DB_PASSWORD"
 def _publish(spark: SparkSession, args: argparse.Namespace, roster: Participants | None) -> int:
     records = publish_reports(spark, args.source, args.output, roster)
     if args.html:
-        style = PageStyle(args.font, args.font_size, args.dashed, args.scrollable)
+        style = PageStyle(args.font, args.font_size, args.dashed, args.scrollable, args.byline)
         write_pages(records, args.output, style)
     return records.where("page = 0").count()
 
@@ -81,7 +84,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the study tables from a database into a snapshot."""
-    database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections)
+    if args.credentials:
+        database = Database.mysql(**json.loads(args.credentials.read_text()))
+    else:
+        database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
+    database = replace(database, connections_per_table=args.connections)
     extract_database(spark, database, args.output).show(50, truncate=False)
 
 
@@ -117,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("participant")
     for options in (reports, report):
         options.add_argument("--html", action="store_true", help="also write HTML pages")
+        options.add_argument("--byline", default="", help="author and date, shown under the title")
         options.add_argument("--font", default=PageStyle.font)
         options.add_argument("--font-size", type=int, default=PageStyle.font_size)
         options.add_argument("--dashed", action="store_true", help="dashed lines between rows")
@@ -130,7 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, reads_study=False)
 
     extract = command(_extract, reads_study=False)
-    extract.add_argument("--url", required=True, help="JDBC URL")
+    address = extract.add_mutually_exclusive_group(required=True)
+    address.add_argument("--url", help="JDBC URL")
+    address.add_argument(
+        "--credentials", type=Path, help="JSON with a MySQL host, port, database, user and password"
+    )
     extract.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
     extract.add_argument("--connections", type=int, default=Database.connections_per_table)
     load = command(_load, reads_study=False)

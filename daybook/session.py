@@ -72,10 +72,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for loops: a written table has its true size.
+    """Like :func:`materialize`, as a Parquet table with its true size and separate columns.
 
-    A checkpoint inherits the size estimate of its plan. Joins multiply those estimates, so their
-    digits would double with every pass until planning stalls.
+    Loops need this. A checkpoint inherits the size estimate of its plan, and joins multiply those
+    estimates, so their digits would double with every pass until planning stalls.
     """
     folder = output_folder(rows.sparkSession)
     rows.write.parquet(folder)

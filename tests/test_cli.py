@@ -1,12 +1,15 @@
 """The command line, from raw exports to pages."""
 
 import json
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from daybook.cli import main
 from daybook.plain_sql import statement
 from daybook.registry import jobs
+from daybook.sources.database import Database
 from daybook.sources.delimited import export_study
 from daybook.sources.study import read_study
 from daybook.sources.tables import read_table
@@ -43,6 +46,28 @@ def test_a_job_runs_on_loaded_exports(spark, hand_worked, tmp_path):
     assert_matches_sql(stored, hand_worked, statement("phase1_diary"))
 
 
+def test_a_resumed_store_can_be_refreshed_and_compacted(hand_worked, tmp_path, capsys):
+    source, output = ["--source", hand_worked], ["--output", str(tmp_path)]
+    assert main(["resume", *source, *output, "--batch-size", "1", "--max-batches", "1"]) == 0
+    assert main(["fetch", "101", *output]) == 1
+    assert main(["refresh", *source, *output]) == 0
+    capsys.readouterr()
+    assert main(["compact", *output]) == 0
+    superseded = [Path(line).name for line in capsys.readouterr().out.splitlines()]
+    assert superseded == ["edition=1", "edition=2"]
+    assert main(["fetch", "007", *output]) == main(["fetch", "101", *output]) == 0
+
+
+def test_a_credentials_file_gives_the_database_address(tmp_path, monkeypatch):
+    # The login is made up for the test, and no connection is opened.
+    login = {"host": "db.invalid", "port": 3307, "database": "study", "user": "u", "password": "p"}
+    (tmp_path / "login.json").write_text(json.dumps(login))
+    extract = Mock()
+    monkeypatch.setattr("daybook.cli.extract_database", extract)
+    assert main(["extract", "--credentials", f"{tmp_path}/login.json", "--output", "out"]) == 0
+    assert extract.call_args.args[1] == Database("jdbc:mysql://db.invalid:3307/study", "u", "p")
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     lines = capsys.readouterr().out.splitlines()
