@@ -25,7 +25,9 @@ from daybook.reports.store import ReportStore
 from daybook.session import build_session
 from daybook.sources.database import Database, extract_database
 from daybook.sources.delimited import load_exports
+from daybook.sources.merges import CurrentReadings, CurrentSurveys
 from daybook.sources.schemas import SourceError
+from daybook.sources.study import read_study
 from daybook.sources.tables import replace_table
 
 PASSWORD_VARIABLE = "DAYBOOK_DB_PASSWORD"
@@ -97,6 +99,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_exports(spark, args.exports, args.output, args.delimiter).show(truncate=False)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a batch of surveys and readings into the stored tables of current ones."""
+    batch = read_study(spark, args.source)
+    CurrentSurveys(spark, args.output).merge(batch.responses, args.batch)
+    CurrentReadings(spark, args.output).merge(batch.readings, args.batch)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job by name and store its result in <output>/<job>."""
     job, folder = jobs()[args.job], f"{args.output}/{args.job}"
@@ -148,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, reads_study=False)
     load.add_argument("--exports", required=True, help="folder of <table>.csv exports")
     load.add_argument("--delimiter", default=",")
+    command(_merge).add_argument("batch", help="a name that stays the same when a batch is rerun")
     command(_run).add_argument("job", choices=jobs(), metavar="JOB")
     return parser
 

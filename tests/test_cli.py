@@ -11,9 +11,11 @@ from daybook.plain_sql import statement
 from daybook.registry import jobs
 from daybook.sources.database import Database
 from daybook.sources.delimited import export_study
+from daybook.sources.merges import CurrentReadings, CurrentSurveys
 from daybook.sources.study import read_study
 from daybook.sources.tables import read_table
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, in_order, rows_of
+from tests.studies import HAND_WORKED
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -68,6 +70,14 @@ def test_a_credentials_file_gives_the_database_address(tmp_path, monkeypatch):
     assert extract.call_args.args[1] == Database("jdbc:mysql://db.invalid:3307/study", "u", "p")
 
 
+def test_a_batch_is_merged(spark, hand_worked, tmp_path):
+    assert main(["merge", "2024-01", "--source", hand_worked, "--output", str(tmp_path)]) == 0
+    surveys = CurrentSurveys(spark, str(tmp_path)).table.read()
+    assert rows_of(surveys) == in_order(HAND_WORKED["survey_responses"])
+    readings = CurrentReadings(spark, str(tmp_path)).table.read()
+    assert readings.count() == len(HAND_WORKED["fitbit_data"])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -94,9 +94,11 @@ def test_a_stream_with_an_interval_takes_in_new_files_until_it_is_stopped(spark,
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active
-        query.processAllAvailable()
-        arrive(2)
-        while query.isActive and sum(batch.numInputRows > 0 for batch in query.recentProgress) < 2:
-            time.sleep(0.1)
-        query.stop()
+        try:
+            query.processAllAvailable()
+            arrive(2)
+            while query.isActive and sum(bool(b.numInputRows) for b in query.recentProgress) < 2:
+                time.sleep(0.1)
+        finally:
+            query.stop()
     assert [row[0] for row in rows_of(running.result())] == [day(1), day(2)]
