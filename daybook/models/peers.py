@@ -69,6 +69,7 @@ def similar_participants(
         "signature", F.expr("sort_array(transform(activities, id -> hash(ordering, id)))")
     )
     placed, _ = number_rows(signed, ["ordering", "signature", "pId"])
+    # Each order fills n positions, so no block spans two. A decimal product can't overflow.
     blocks = placed.selectExpr("pId", "activities", f"position * {n_blocks}BD div {n} AS block")
     columns = "pId string, peer_id string, similarity double"
     candidates = (

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES = "copies"
-COPIES_PER_BLOCK = 1_000
+# Beyond a million copies, blocks grow as fast in size as in number, so that both stay small.
+_BLOCK_SIZE = f"greatest(1000, ceil(sqrt({COPIES})))"
 
 
 def tally(rows: DataFrame, name: str = COPIES) -> DataFrame:
@@ -26,7 +27,7 @@ def combinations(*counts: str) -> Column:
     return F.expr(" * ".join(f"greatest({count}, 1)" for count in counts))
 
 
-def split_copies(rows: DataFrame, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
+def split_copies(rows: DataFrame, block_size: int | str = _BLOCK_SIZE) -> DataFrame:
     """Cut each row's ``copies`` into numbered blocks of at most ``block_size``."""
     blocks = F.expr(f"explode(sequence(0, ({COPIES} - 1) div {block_size}))")
     return rows.withColumn("block", blocks).withColumn(
