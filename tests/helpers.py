@@ -86,12 +86,12 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     """Require the statement's columns, types and rows, repeats included."""
     found, wanted = result.toArrow(), run_sql(source, sql)
     assert (found.column_names, found.schema.types) == (wanted.column_names, wanted.schema.types)
-    assert found.num_rows == wanted.num_rows
+    assert found.num_rows == wanted.num_rows, source
     for row, wanted_row in zip(rows_of(found), rows_of(wanted)):
         assert row == wanted_row or row == tuple(
             pytest.approx(cell, rel=1e-9, abs=1e-9) if isinstance(cell, float) else cell
             for cell in wanted_row
-        )
+        ), source
 
 
 def final_plan(result: DataFrame) -> str:

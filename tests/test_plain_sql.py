@@ -1,24 +1,30 @@
 """Every job that has a plain SQL statement returns exactly what the statement does."""
 
+import pyarrow as pa
 import pytest
 
 from daybook.plain_sql import statement, statement_names
 from daybook.registry import jobs
+from daybook.session import run_concurrently
 from tests.helpers import assert_matches_sql
 
 JOBS = jobs()
-STATED = sorted(JOBS.keys() & statement_names())
 
 
-@pytest.mark.parametrize("study", ["awkward", "small_cohort", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, request, name, study):
-    source = request.getfixturevalue(study)
-    assert_matches_sql(JOBS[name](spark, source), source, statement(name))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & statement_names()))
+def test_job_matches_its_statement(spark, awkward, small_cohort, empty, name):
+    def check(source: str) -> None:
+        assert_matches_sql(JOBS[name](spark, source), source, statement(name))
+
+    run_concurrently(spark, check, [awkward, small_cohort, empty])
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - statement_names()))
 def test_job_keeps_its_columns_without_any_data(spark, awkward, empty, name):
-    usual, without_data = JOBS[name](spark, awkward), JOBS[name](spark, empty)
-    assert without_data.dtypes == usual.dtypes
-    assert len(without_data.collect()) <= len(usual.collect())
+    def run(source: str) -> pa.Table:
+        return JOBS[name](spark, source).toArrow()
+
+    usual, without_data = run_concurrently(spark, run, [awkward, empty])
+    assert without_data.column_names == usual.column_names
+    assert without_data.schema.types == usual.schema.types
+    assert without_data.num_rows <= usual.num_rows
