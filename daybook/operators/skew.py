@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 COPIES = "copies"
 # Beyond a million copies, blocks grow as fast in size as in number, so that both stay small.
 _BLOCK_SIZE = f"greatest(1000, ceil(sqrt({COPIES})))"
+_SALTED_KEYS = 10_000
+_ROWS_PER_SALT = 50
 
 
 def tally(rows: DataFrame, name: str = COPIES) -> DataFrame:
@@ -64,6 +66,41 @@ def splittable_join(
     return rows.join(rekeyed, list(keys), how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows in which one key may hold any share of all to a table with few rows per key.
+
+    The rows of the 10,000 most frequent keys are dealt out by the integer ``salt``, and the
+    table's rows for those keys are repeated to meet them. No other key can hold more than a
+    10,000th of the rows. Only the hashes of those keys are broadcast. ``rows`` is read twice,
+    the first time for its keys alone, and ``how`` is an inner or a left kind of join.
+    """
+    key = F.xxhash64(*keys)
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows)))
+    frequent = F.broadcast(
+        rows.groupBy(key.alias("_key"))
+        .count()
+        .where(F.col("count") > _ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_key")
+        .limit(_SALTED_KEYS)
+        .select("_key", salts.alias("_salts"))
+    )
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        counted = side.withColumn("_key", key).join(frequent, "_key", "left")
+        return counted.withColumn("_salt", value).drop("_key", "_salts")
+
+    n_salts = F.coalesce("_salts", F.lit(1))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted(rows, F.pmod(salt, n_salts)).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session deals a shuffle to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a table's size. No data is read."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
