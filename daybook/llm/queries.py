@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.bpe import Tokenizer, encode
 from daybook.llm.decontamination import contamination
+from daybook.llm.extraction import extract_main_text
 from daybook.llm.jaccard import similarity_classes
+from daybook.llm.language_model import score_texts, train_language_model
 from daybook.llm.licenses import scan_licenses
+from daybook.llm.quality import fit_line_model, judge_quality
+from daybook.llm.samples import in_fold
 from daybook.llm.substrings import remove_repeats
+from daybook.llm.toxicity import learn_lexicon, score_toxicity
+from daybook.llm.warc import archive_pages, page_index, read_warc, write_warc
+from daybook.session import output_folder
+
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -16,6 +30,19 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learnt without the labels of a held-out fifth."""
+    docs, labels = read_table(spark, source, "documents"), read_table(spark, source, "labels")
+    return score_toxicity(docs, learn_lexicon(docs, labels.where(~in_fold(0)))).select(
+        "doc_id",
+        in_fold(0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "n_clauses",
+        "worst_clause",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many of each document's words lie in ten-word benchmark passages, and of which items."""
     found = contamination(
@@ -32,6 +59,21 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's word and repetition counts, its share of content, and whether it stays."""
+    docs = read_table(spark, source, "documents")
+    model = fit_line_model(docs, read_table(spark, source, "labels"))
+    return judge_quality(docs, model).drop("boilerplate_lines")
+
+
+def archived_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Archive the pages by content, export them as WARC files, and index what those hold."""
+    folder = output_folder(spark, output)
+    archive = archive_pages(read_table(spark, source, "pages")).write(folder)
+    write_warc(archive.records(), f"{folder}/warc")
+    return page_index(read_warc(spark, f"{folder}/warc"))
+
+
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
     """Each document's class under links of five-word shingles at a similarity of 0.8 or more."""
     return similarity_classes(read_table(spark, source, "documents"))
@@ -52,3 +94,43 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     """The licences that each document states, and the legal sentences that they rest on."""
     lists = {name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")}
     return scan_licenses(read_table(spark, source, "documents")).withColumns(lists)
+
+
+def round_trip_digests(
+    docs: DataFrame, tokenizer_file: str | None = None, more: Sequence[str] = ()
+) -> DataFrame:
+    """Encode and decode; by default with :data:`TOKENIZER_FILE` in the folder ``TOKENIZER_DIR``."""
+    tokenizer = Tokenizer(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return encode(docs, tokenizer, ["n_tokens", "token_bytes", "decoded", *more]).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
+    )
+
+
+def token_digests(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    return round_trip_digests(read_table(spark, source, "documents"), tokenizer_file)
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Each page's main text and its length."""
+    texts = extract_main_text(read_table(spark, source, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability, by models learnt without a held-out fifth."""
+    docs = read_table(spark, source, "documents")
+    model = train_language_model(docs.where(~in_fold(1)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
