@@ -14,8 +14,9 @@ from tests.studies import HAND_WORKED, awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -39,13 +40,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], Non
 
 
 @pytest.fixture(scope="session")
-def small_cohort() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def cohort() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_cohort(samples) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def cohort(samples) -> str:
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
