@@ -121,9 +121,8 @@ def activity_goodness_lift(spark: SparkSession, source: Source, min_days: int =
 def top_enjoyed_activities(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """Each participant's best-rated phase 1 activities, and whether they chose them for phase 2."""
     study = read_study(spark, source)
-    dailies = in_phase(
-        filter_survey_kind(study.responses, [DAILY]), phase_windows(study.phases, [PHASE_1])
-    )
+    surveys = survey_keys(filter_survey_kind(study.responses, [DAILY]))
+    dailies = in_phase(surveys, phase_windows(study.phases, [PHASE_1]))
     best_first = Window.partitionBy("pId").orderBy(
         F.desc("mean_score"), F.desc("n_ratings"), "activityId"
     )

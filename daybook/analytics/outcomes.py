@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.formulas import named
+from daybook.functions.numbers import ABSURD, UNITS, exact_units
 from daybook.operators.phases import in_phase, phase_windows
 from daybook.operators.ranking import histogram, value_at_rank
 from daybook.operators.skew import COPIES, splittable_join, tally
@@ -32,19 +34,28 @@ def _phase_measures(study: Study) -> DataFrame:
 
 
 def phase_change(spark: SparkSession, source: Source) -> DataFrame:
-    """Each participant's mean rating, steps and sleep in both phases, and the change."""
+    """Each participant's mean rating, steps and sleep in both phases, and the change.
+
+    Means come from exact sums, so equal means have a change of exactly 0. Only a mean with an
+    absurd reading in it is left to floating point.
+    """
     values = measure_rows(_phase_measures(read_study(spark, source)), PARTICIPANT_PHASE)
-    before, after = (F.when(F.col("phaseId") == phase, F.col("value")) for phase in PHASES)
+    facts, means = {}, {}
+    for n, phase_id in enumerate(PHASES, start=1):
+        value = f"if(phaseId = '{phase_id}', value, NULL)"
+        units = f"try_divide(try_sum({exact_units(value)}), count({value}))"
+        facts |= {
+            f"n_phase{n}": f"count({value})",
+            f"units{n}": f"if(max(abs({value})) < {ABSURD:e}, {units}, NULL)",
+            f"rough{n}": f"avg({value})",
+        }
+        means[f"mean_phase{n}"] = f"nvl(double(units{n}) / {UNITS}, rough{n})"
+    change = f"nvl(double(try_subtract(units2, units1)) / {UNITS}, rough2 - rough1)"
     return (
         values.groupBy("pId", "measure")
-        .agg(
-            F.count(before).alias("n_phase1"),
-            F.count(after).alias("n_phase2"),
-            F.avg(before).alias("mean_phase1"),
-            F.avg(after).alias("mean_phase2"),
-        )
+        .agg(*named(**facts))
         .where("n_phase1 > 0 AND n_phase2 > 0")
-        .withColumn("change", F.col("mean_phase2") - F.col("mean_phase1"))
+        .select("pId", "measure", "n_phase1", "n_phase2", *named(**means, change=change))
     )
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.activities import done_activities
-from daybook.operators.itemsets import frequent_itemsets
-from daybook.operators.skew import splittable_join, tally
+from daybook.operators.skew import shuffle_partitions, splittable_join, tally
 from daybook.operators.surveys import day_ratings, join_on_day
 from daybook.protocol import DAY
 from daybook.session import materialize
@@ -39,11 +39,9 @@ def _per_participant(hits: DataFrame) -> DataFrame:
 
 
 def _short_day_hits(baskets: DataFrame) -> DataFrame:
-    """Co-occurrences on days of a bounded size, laid out to be counted before any shuffle."""
-    return (
-        baskets.repartition("pId")
-        .selectExpr("pId", "rating", "activities", "posexplode(activities) AS (i, activity_b)")
-        .selectExpr("pId", "rating", "explode(slice(activities, 1, i)) AS activity_a", "activity_b")
+    """Co-occurrences on days of a bounded size, listed where the baskets lie, spread by day."""
+    return baskets.selectExpr("*", "posexplode(activities) AS (i, activity_b)").selectExpr(
+        "pId", "rating", "explode(slice(activities, 1, i)) AS activity_a", "activity_b"
     )
 
 
@@ -120,11 +118,14 @@ def activity_pairs(
 def activity_routines(
     spark: SparkSession, source: Source, min_days: int = 20, min_share: float = 0.01
 ) -> DataFrame:
-    """Every set of two or more activities that is often done within one day."""
+    """Every set of two or more activities that is often done within one day, by parallel FP-growth."""
     baskets = materialize(_baskets(read_study(spark, source)).selectExpr("activities AS items"))
     n_days = baskets.count()
     needed = max(min_days, math.ceil(Fraction(str(min_share)) * n_days))
-    return frequent_itemsets(baskets, needed).select(
+    # Half a day less keeps floating-point error from raising the miner's count by one.
+    share = min((needed - 0.5) / max(n_days, 1), 1.0)
+    mined = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets)).fit(baskets)
+    return mined.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), "|").alias("activity_ids"),
         F.size("items").alias("n_activities"),
         F.col("freq").alias("n_days"),

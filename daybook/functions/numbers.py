@@ -8,6 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MISSING_METRIC = "N/A"
+# Readings are added up as whole numbers of this many units to 1.
+UNITS = f"{10**18}BD"
+# A reading of this size has no exact units. No device measures one.
+ABSURD = 1e14
+
+
+def exact_units(value: str) -> str:
+    """The formula for a double, taken as the decimal that it prints as, in :data:`UNITS`.
+
+    Sums of these are exact in any order, and multiplying them never costs decimals. The result
+    is null from :data:`ABSURD` on.
+    """
+    return f"CAST(try_multiply(try_cast({value} AS DECIMAL(38, 18)), {UNITS}) AS DECIMAL(38, 0))"
 
 
 def rounded_mean(

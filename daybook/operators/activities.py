@@ -63,7 +63,7 @@ def resolve_activity_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A small catalogue is broadcast whole. A large one is mostly user-defined activities, while most
     rows, and the hot ids, are shared ones. These are then named from a broadcast of their few
-    entries, and only the other rows are shuffled.
+    entries, and pass through the join with the rest under a key that is spread and never matches.
     """
     names = tally(catalog.select("activityId", "name"), "name_copies").selectExpr(
         "*", "row_number() OVER (PARTITION BY activityId ORDER BY name) AS name_no"
@@ -75,9 +75,21 @@ def resolve_activity_names(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     shared = materialize(names.join(shared_ids, "activityId", "left_semi"))
     if shared.count() > MAX_BROADCAST_NAMES:
         return splittable_join(rows, names, ["activityId"], "left")
-    others = rows.join(F.broadcast(shared), "activityId", "left_anti")
-    return rows.join(F.broadcast(shared), "activityId").unionByName(
-        splittable_join(others, names, ["activityId"], "left")
+    entry = "struct(name, name_copies, name_no)"
+    keyed = rows.join(
+        F.broadcast(shared.selectExpr("activityId", f"{entry} AS shared")), "activityId", "left"
+    ).withColumn(
+        "name_key",
+        F.coalesce(
+            F.expr("if(shared IS NULL, '=' || activityId, NULL)"),
+            F.hash(rows.columns[0], "activityId").cast("string"),
+        ),
+    )
+    others = names.selectExpr("'=' || activityId AS name_key", f"{entry} AS own")
+    return (
+        keyed.join(others, "name_key", "left")
+        .withColumn("entry", F.coalesce("shared", "own"))
+        .select("activityId", *rows.drop("activityId").columns, "entry.*")
     )
 
 
@@ -104,14 +116,15 @@ def daily_activity_lists(rows: DataFrame, *facts: Column) -> DataFrame:
     ``facts`` see the ``copies`` of each logged detail once, however many names it has.
     """
     roles = ("planned", "completed")
-    repeats = f"if(logged, int({COPIES} * nvl(name_copies, 1)), 1)"
+    # A name travels with its number of repeats, and is written out only once its day is gathered.
+    counted = f"struct(name, int({COPIES} * name_copies) AS n)"
     lists = named(
-        logged="collect_list(name) FILTER (WHERE logged)",
+        logged="flatten(transform(collect_list(counted), c -> array_repeat(c.name, c.n)))",
         **{r: f"if(bool_or({r}), collect_set(name) FILTER (WHERE {r}), NULL)" for r in roles},
     )
     return (
-        rows.selectExpr("*", f"explode(sequence(1, {repeats})) AS repeat_no")
-        .withColumn(COPIES, F.expr(f"if(NOT logged OR repeat_no > 1 OR name_no > 1, 0, {COPIES})"))
+        rows.selectExpr("*", f"if(logged AND name IS NOT NULL, {counted}, NULL) AS counted")
+        .withColumn(COPIES, F.expr(f"if(NOT logged OR name_no > 1, 0, {COPIES})"))
         .groupBy(DAY)
         .agg(*lists, *facts)
         .withColumns({name: sorted_names(name) for name in LISTS})

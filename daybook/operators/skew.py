@@ -29,23 +29,15 @@ def combinations(*counts: str) -> Column:
     return F.expr(" * ".join(f"greatest({count}, 1)" for count in counts))
 
 
-def split_copies(rows: DataFrame, block_size: int | str = _BLOCK_SIZE) -> DataFrame:
-    """Cut each row's ``copies`` into numbered blocks of at most ``block_size``."""
-    blocks = F.expr(f"explode(sequence(0, ({COPIES} - 1) div {block_size}))")
-    return rows.withColumn("block", blocks).withColumn(
-        COPIES, F.expr(f"int(least({COPIES} - block * {block_size}, {block_size}))")
-    )
-
-
-def expand_copies(blocks: DataFrame) -> DataFrame:
-    """Write out the copies of each block from :func:`split_copies`."""
-    repeated = blocks.withColumn("copy", F.expr(f"explode(array_repeat(0, {COPIES}))"))
-    return repeated.drop(COPIES, "block", "copy")
-
-
 def repeat_rows(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Undo :func:`tally`. A row's copies are dealt out in blocks, so no task makes all of them."""
-    return expand_copies(split_copies(rows).hint("rebalance", *spread_by, "block"))
+    in_block = f"int(least({COPIES} - block * {_BLOCK_SIZE}, {_BLOCK_SIZE}))"
+    return (
+        rows.withColumn("block", F.expr(f"explode(sequence(0, ({COPIES} - 1) div {_BLOCK_SIZE}))"))
+        .hint("rebalance", *spread_by, "block")
+        .withColumn("copy", F.expr(f"explode(array_repeat(0, {in_block}))"))
+        .drop(COPIES, "block", "copy")
+    )
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -96,6 +88,19 @@ def salted_join(
     return salted(rows, F.pmod(salt, n_salts)).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_raw_rows(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows as read from files, among which one key may have a flood of exact copies.
+
+    A small table is broadcast. Otherwise the salt is a row's place in its file, which tells even
+    copies apart and is the same when a lost task reads the file again.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, F.xxhash64(F.monotonically_increasing_id()), how)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session deals a shuffle to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.formulas import literals, named
-from daybook.operators.skew import combinations, tally
+from daybook.functions.numbers import ABSURD, exact_units
+from daybook.operators.products import DayProduct
+from daybook.operators.skew import tally
 from daybook.operators.surveys import day_ratings, with_day
 from daybook.protocol import DAILY_MEASURES, DAY, HEART_RATE, WEARABLE_MEASURES
 from daybook.sources.study import Study
@@ -29,14 +31,16 @@ def reading_days(readings: DataFrame) -> DataFrame:
     """One row per participant and day with readings, worn or not, from one pass over them.
 
     ``n_worn`` counts the readings that show wear. Steps and sleep each get their ``rows``, and the
-    ``count``, ``total``, ``min`` and ``max`` of their values. Spark computes only those in use.
+    ``count``, ``total`` (in exact units), ``min`` and ``max`` of their values. ``size`` is the sum
+    of their magnitudes, infinite with an absurd one. Spark computes only those in use.
     """
     facts = {"n_worn": "count_if(worn)"}
     for name in WEARABLE_MEASURES:
         facts |= {
             f"{name}_rows": f"count_if(fitbitDataType = '{name}')",
             f"{name}_count": f"count({name})",
-            f"{name}_total": f"sum({name})",
+            f"{name}_total": f"try_sum({exact_units(name)})",
+            f"{name}_size": f"sum(if(abs({name}) >= {ABSURD:e}, double('inf'), abs({name})))",
             f"{name}_min": f"min({name})",
             f"{name}_max": f"max({name})",
         }
@@ -48,21 +52,16 @@ def valid_wear_days(readings: DataFrame) -> DataFrame:
     return tally(with_day(readings).where(SHOWS_WEAR).select(DAY), "n_worn")
 
 
-def with_wearable_values(days: DataFrame, readings: DataFrame) -> DataFrame:
-    """Repeat days, given with ``n_worn``, for each distinct pairing of ``steps`` and ``sleep``.
+def wearable_product(readings: DataFrame) -> DayProduct:
+    """A day's ``heartrate`` readings that show wear, times its ``steps`` and ``sleep`` if it has any.
 
-    ``wear_copies`` is the number of combinations of heart rate, step and sleep rows behind a
-    pairing. Either value may be null, and on a day without wear both are.
+    Each cell has a ``value``, and a null ``note`` so that it can stand beside surveys.
     """
-    for name in WEARABLE_MEASURES:
-        values = readings.where(f"fitbitDataType = '{name}'").selectExpr(
-            "pId AS wearer", "date AS worn_on", f"value AS {name}"
-        )
-        is_match = F.expr("pId = wearer AND date = worn_on AND n_worn > 0")
-        days = days.join(tally(values, f"{name}_copies").hint("merge"), is_match, "left").drop(
-            "wearer", "worn_on"
-        )
-    return days.withColumn("wear_copies", combinations("n_worn", "steps_copies", "sleep_copies"))
+    counted = f"{SHOWS_WEAR} OR fitbitDataType IN ({literals(WEARABLE_MEASURES)})"
+    cell = "struct(value, string(NULL) AS note) AS cell"
+    cells = with_day(readings).where(counted).selectExpr(*DAY, "fitbitDataType AS part", cell)
+    needs = dict.fromkeys(WEARABLE_MEASURES, HEART_RATE)
+    return DayProduct(cells, (HEART_RATE, *WEARABLE_MEASURES), needs)
 
 
 def day_readings(readings: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """The day-by-day diaries of both phases.
 
 A diary has one row for every combination of a day's surveys and device readings, so repeated
-input rows multiply. It is built in two layers: *days* hold what is known once per day, and
-*entries* hold each distinct row of a day with its number of copies. Notes and readings are
-shuffled by day, so a participant with a large share of them is spread over their calendar.
+input rows multiply. It is built in two layers: *days* hold what is known once per day, and are
+then repeated into *entries*. Notes and readings are shuffled once, by day, so a participant with
+a large share of them is spread over their calendar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from daybook.operators.activities import (
     tidy_catalog,
 )
 from daybook.operators.phases import in_phase, phase_windows
-from daybook.operators.skew import COPIES, combinations, repeat_rows, tally
+from daybook.operators.skew import combinations
 from daybook.operators.surveys import (
     IS_MORNING,
     answered_days,
@@ -31,9 +33,9 @@ from daybook.operators.surveys import (
     join_on_day,
     survey_days,
 )
-from daybook.operators.wearables import reading_days, valid_wear_days, with_wearable_values
+from daybook.operators.wearables import reading_days, wearable_product
 from daybook.plans.failures import listing_failures
-from daybook.protocol import DAY, PHASE_1, PHASE_2, PHASE_DAY
+from daybook.protocol import DAY, PHASE_1, PHASE_2
 from daybook.sources.study import Source, Study, read_study
 
 # What separates the names in a diary's activity list.
@@ -61,29 +63,31 @@ def activity_lists(study: Study, phase_ids: Sequence[str], *facts: Column) -> Da
     return daily_activity_lists(details, *facts)
 
 
-def _with_surveys(days: DataFrame, surveys: DataFrame, copies: str, *cells: Column) -> DataFrame:
-    """Repeat each day for the distinct ``cells`` of its surveys, counted in a column ``copies``."""
-    keys = (F.expr(f"{key} AS survey_{key}") for key in PHASE_DAY)
-    # With ``=`` the phase would join the shuffle key, and the days would be shuffled once more.
-    is_match = F.expr(
-        "pId = survey_pId AND date = survey_date AND startswith(phaseId, survey_phaseId)"
-    )
-    distinct = tally(surveys.select(*keys, *cells), copies)
-    return days.join(distinct.hint("merge"), is_match, "left").drop(*distinct.columns[:3])
-
-
-def diary_entries(study: Study, days: DataFrame, phase_ids: Sequence[str]) -> DataFrame:
-    """Each distinct diary row of ``days``, with its notes, rating, readings and ``copies``."""
-    surveys, note = due_surveys(study.responses, phase_ids), sentence_case("note")
-    mornings, evenings = surveys.where(IS_MORNING), surveys.where(f"NOT {IS_MORNING}")
-    entries = with_wearable_values(days, study.readings)
-    entries = _with_surveys(entries, mornings, "morning_copies", note.alias("morning_plan"))
-    entries = _with_surveys(
-        entries, evenings, "evening_copies", F.col("goodness"), note.alias("evening_note")
-    )
-    return entries.withColumn(
-        COPIES, combinations("morning_copies", "evening_copies", "wear_copies")
+@contextmanager
+def diary_entries(study: Study, phase_id: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield the function that repeats a phase's diary days into diary rows, copies included.
+
+    A row gets its notes, rating and readings, and the flags of :func:`presence_flag`.
+    """
+    surveys = due_surveys(study.responses, [phase_id]).select(
+        *DAY,
+        F.expr(f"if({IS_MORNING}, 'morning', 'evening') AS part"),
+        F.struct(F.expr("double(goodness) AS value"), sentence_case("note").alias("note")),
     )
+    readings = wearable_product(study.readings)
+    parts = (*readings.parts, "morning", "evening")
+    with replace(readings, cells=readings.cells.union(surveys), parts=parts).prepared() as multiply:
+        yield lambda days: multiply(days).selectExpr(
+            f"* EXCEPT ({', '.join(parts)})",
+            "int(evening.value) AS goodness",
+            "morning.note AS morning_plan",
+            "evening.note AS evening_note",
+            "steps.value AS steps",
+            "sleep.value AS sleep",
+            "nvl2(morning, 1, NULL) AS has_morning",
+            "nvl2(evening, 1, NULL) AS has_evening",
+            "nvl2(heartrate, 1, NULL) AS has_fitbit",
+        )
 
 
 def presence_flag(count: str) -> Column:
@@ -93,14 +97,13 @@ def presence_flag(count: str) -> Column:
 
 def _phase_entries(study: Study, phase_id: str, output: str | None) -> DataFrame:
     phase_ids = [phase_id]
-    with listing_failures(study.phases, phase_ids, output):
-        days = join_on_day(answered_days(study, phase_ids), valid_wear_days(study.readings))
-        return join_on_day(diary_entries(study, days, phase_ids), activity_lists(study, phase_ids))
+    with listing_failures(study.phases, phase_ids, output), diary_entries(study, phase_id) as rows:
+        return rows(join_on_day(answered_days(study, phase_ids), activity_lists(study, phase_ids)))
 
 
 def phase1_diary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every participant's phase 1 diary: day rating, activities, note, steps and sleep."""
-    entries = _phase_entries(read_study(spark, source), PHASE_1, output).select(
+    return _phase_entries(read_study(spark, source), PHASE_1, output).select(
         "pId",
         day_name("date").alias("day_of_week"),
         "date",
@@ -109,15 +112,13 @@ def phase1_diary(spark: SparkSession, source: Source, output: str | None = None)
         F.col("evening_note").alias("note"),
         "steps",
         "sleep",
-        presence_flag("n_worn").alias("has_fitbit"),
-        COPIES,
+        "has_fitbit",
     )
-    return repeat_rows(entries, DAY)
 
 
 def phase2_diary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every participant's phase 2 diary: plan, evening report, activities, steps and sleep."""
-    entries = _phase_entries(read_study(spark, source), PHASE_2, output).select(
+    return _phase_entries(read_study(spark, source), PHASE_2, output).select(
         "pId",
         day_name("date").alias("day_of_week"),
         "date",
@@ -128,11 +129,9 @@ def phase2_diary(spark: SparkSession, source: Source, output: str | None = None)
         "evening_note",
         "steps",
         "sleep",
-        presence_flag("morning_copies").alias("has_morning"),
-        presence_flag("evening_copies").alias("has_evening"),
+        "has_morning",
+        "has_evening",
         F.expr("bigint(n_planned) AS n_planned_activities"),
         F.expr("bigint(n_completed) AS n_completed_activities"),
-        presence_flag("n_worn").alias("has_fitbit"),
-        COPIES,
+        "has_fitbit",
     )
-    return repeat_rows(entries, DAY)

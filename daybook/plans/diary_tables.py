@@ -15,9 +15,7 @@ from daybook.functions.text import Replacements
 from daybook.operators.activities import LISTS, corrected_names, replacement_rules
 from daybook.operators.phases import PHASE_NUMBER
 from daybook.operators.runs import by_date
-from daybook.operators.skew import COPIES, repeat_rows
 from daybook.operators.surveys import IS_MORNING, answered_days, due_surveys, join_on_day
-from daybook.operators.wearables import valid_wear_days
 from daybook.plans.diaries import activity_lists, diary_days, diary_entries
 from daybook.protocol import (
     DAY,
@@ -106,16 +104,22 @@ def with_heat_colors(entries: DataFrame, palettes: HeatPalettes) -> DataFrame:
 
 
 def with_activity_cells(lists: DataFrame, rules: Replacements) -> DataFrame:
-    """Turn each day's activity lists into the bullet cells of both tables."""
+    """Turn each day's activity lists into the bullet cells of both tables.
+
+    A phase 1 column whose only name is empty stays blank, without a bullet.
+    """
     cells = {
         **dict(zip(ACTIVITY_COLUMNS, split_into_columns("logged", len(ACTIVITY_COLUMNS)))),
         "planned_activities": F.col("planned"),
         "completed_activities": F.col("completed"),
     }
+    bullets = {name: bullet_list(name) for name in cells}
+    for name in ACTIVITY_COLUMNS:
+        bullets[name] = F.when(F.expr(f"{name} = array('')"), "").otherwise(bullets[name])
     return (
         lists.withColumns({name: corrected_names(null_if_empty(name), rules) for name in LISTS})
         .withColumns(cells)
-        .withColumns({name: bullet_list(name) for name in cells})
+        .withColumns(bullets)
         .drop(*LISTS)
     )
 
@@ -133,11 +137,11 @@ def display_columns(phase_id: str) -> list[Column]:
 
 
 def _diary_table(study: Study, phase_id: str) -> DataFrame:
-    numbered = number_days(answered_days(study, [phase_id]))
-    days = join_on_day(numbered, valid_wear_days(study.readings))
-    cells = with_activity_cells(activity_lists(study, [phase_id]), replacement_rules(study))
-    entries = with_shown_values(join_on_day(diary_entries(study, days, [phase_id]), cells))
-    return repeat_rows(entries.select("pId", "day_no", *display_columns(phase_id), COPIES), DAY)
+    with diary_entries(study, phase_id) as rows:
+        days = number_days(answered_days(study, [phase_id]))
+        cells = with_activity_cells(activity_lists(study, [phase_id]), replacement_rules(study))
+        entries = with_shown_values(rows(join_on_day(days, cells)))
+    return entries.select("pId", "day_no", *display_columns(phase_id))
 
 
 def phase1_diary_table(spark: SparkSession, source: Source) -> DataFrame:

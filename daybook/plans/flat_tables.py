@@ -21,7 +21,7 @@ from daybook.operators.phases import (
     phase_day,
     phase_windows,
 )
-from daybook.operators.skew import COPIES, combinations, repeat_rows, splittable_join, tally
+from daybook.operators.skew import COPIES, combinations, join_raw_rows, repeat_rows, tally
 from daybook.operators.surveys import (
     DUE_PHASE,
     attach_survey,
@@ -32,7 +32,7 @@ from daybook.operators.surveys import (
     join_on_day,
     survey_keys,
 )
-from daybook.operators.wearables import day_readings, valid_wear_days, with_wearable_values
+from daybook.operators.wearables import day_readings, valid_wear_days, wearable_product
 from daybook.protocol import DAY, PARTICIPANT_PHASE, PHASE_DAY, SURVEY_KINDS
 from daybook.session import output_folder
 from daybook.sources.study import Source, read_study
@@ -45,7 +45,7 @@ def survey_phase_assignment(spark: SparkSession, source: Source) -> DataFrame:
     surveys = filter_survey_kind(study.responses, SURVEY_KINDS).withColumn(
         "phaseId", F.expr(DUE_PHASE)
     )
-    return splittable_join(surveys, phase_windows(study.phases), PARTICIPANT_PHASE, "left").select(
+    return join_raw_rows(surveys, phase_windows(study.phases), PARTICIPANT_PHASE, "left").select(
         "surveyId",
         "pId",
         "sId",
@@ -92,10 +92,9 @@ def wearable_daily(spark: SparkSession, source: Source) -> DataFrame:
     Repeated readings multiply, as they do in the diaries.
     """
     study = read_study(spark, source)
-    values = with_wearable_values(valid_wear_days(study.readings), study.readings)
-    days = in_phase(values, phase_windows(study.phases))
-    rows = days.select(*PHASE_DAY, "steps", "sleep", F.col("wear_copies").alias(COPIES))
-    return repeat_rows(rows, DAY)
+    with wearable_product(study.readings).prepared() as multiply:
+        rows = multiply(in_phase(valid_wear_days(study.readings), phase_windows(study.phases)))
+    return rows.selectExpr(*PHASE_DAY, "steps.value AS steps", "sleep.value AS sleep")
 
 
 def participant_day_panel(

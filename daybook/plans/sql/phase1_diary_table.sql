@@ -12,9 +12,12 @@ SELECT
     (dense_rank() OVER (PARTITION BY pId ORDER BY date))::INT AS day_no,
     ['Mon', 'Tues', 'Weds', 'Thurs', 'Fri', 'Sat', 'Sun'][isodow(date)] AS day,
     date, goodness,
-    array_to_string(bullets[:first_end], '<br>') AS activities_1,
-    array_to_string(bullets[first_end + 1:second_end], '<br>') AS activities_2,
-    array_to_string(bullets[second_end + 1:], '<br>') AS activities_3,
+    regexp_replace(array_to_string(bullets[:first_end], '<br>'), '^-&nbsp;$', '')
+        AS activities_1,
+    regexp_replace(array_to_string(bullets[first_end + 1:second_end], '<br>'), '^-&nbsp;$', '')
+        AS activities_2,
+    regexp_replace(array_to_string(bullets[second_end + 1:], '<br>'), '^-&nbsp;$', '')
+        AS activities_3,
     note,
     format('{:,}', round_even(steps, 0)::BIGINT) AS steps,
     format('{:,}', round_even(sleep, 0)::BIGINT) AS sleep

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.formulas import named
 from daybook.functions.lists import null_if_empty, one_spelling_each, sorted_names
-from daybook.functions.numbers import format_metric, rounded_mean
+from daybook.functions.numbers import UNITS, format_metric, rounded_mean
 from daybook.operators.activities import phase_preferences, resolve_activity_names, tidy_catalog
 from daybook.operators.phases import PHASE_NUMBER, each_phase, repeated_phases
 from daybook.operators.runs import collapse_runs, mark_runs
@@ -27,7 +27,14 @@ from daybook.operators.surveys import (
 )
 from daybook.plans.diaries import PHASE_2_SEPARATOR, activity_lists, diary_days
 from daybook.plans.failures import listing_failures
-from daybook.protocol import PARTICIPANT_PHASE, PHASE_1, PHASE_2, UNANSWERED, phase_ids_of
+from daybook.protocol import (
+    PARTICIPANT_PHASE,
+    PHASE_1,
+    PHASE_2,
+    UNANSWERED,
+    WEARABLE_MEASURES,
+    phase_ids_of,
+)
 from daybook.sources.study import Source, Study, read_study
 
 # Each phase's metrics in report order, with the captions of their boxes.
@@ -81,14 +88,24 @@ _SOURCE_ROWS = {"goodness": "n_evenings", "steps": "steps_rows", "sleep": "sleep
 def diary_totals(measure: str) -> dict[str, str]:
     """Sums over diary days: the ``total`` and the ``count`` of a measure's values in the diary.
 
-    Each of a day's k source rows shows in ``n_rows / k`` diary rows. The total is a decimal, so
-    the order in which days are added can't tip a mean over a rounding border.
+    Each of a day's k source rows shows in ``n_rows / k`` diary rows. The total is a whole number,
+    so the order in which days are added can't tip a mean over a rounding border.
     """
     appearances = f"(n_rows div greatest({_SOURCE_ROWS[measure]}, 1))"
-    return {
-        f"{measure}_total": f"sum(CAST({measure}_total AS DECIMAL(30, 9)) * {appearances})",
+    total = f"try_multiply(CAST({measure}_total AS DECIMAL(38, 0)), {appearances})"
+    sums = {
+        f"{measure}_total": f"try_sum({total})",
         f"{measure}_count": f"sum({measure}_count * {appearances})",
     }
+    if measure in WEARABLE_MEASURES:
+        sums[f"{measure}_size"] = f"sum({measure}_size * {appearances})"
+    return sums
+
+
+def _whole_mean(measure: str) -> Column:
+    """The exact mean of a reading, halves to even; null if absurd values overflow its total."""
+    count = f"(CAST({measure}_count AS DECIMAL(19, 0)) * {UNITS})"
+    return F.when(F.col(f"{measure}_size") < 1e19, rounded_mean(f"{measure}_total", count, 0, "to_even"))
 
 
 def with_streaks(days: DataFrame) -> DataFrame:
@@ -112,7 +129,7 @@ def diary_metrics(days: DataFrame) -> DataFrame:
         sums["n_completed_activities"] = "sum(n_completed * n_rows)"
     for measure in _SOURCE_ROWS:
         sums |= diary_totals(measure)
-    over_runs = {name: f"sum({name})" for name in sums}
+    over_runs = {name: f"try_sum({name})" for name in sums}
     return (
         collapse_runs(days, PARTICIPANT_PHASE, *named(**sums))
         .groupBy(PARTICIPANT_PHASE)
@@ -120,8 +137,8 @@ def diary_metrics(days: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "avg_goodness": rounded_mean("goodness_total", "goodness_count", 1, "to_even"),
-                "average_steps": rounded_mean("steps_total", "steps_count", 0, "to_even"),
-                "average_sleep": rounded_mean("sleep_total", "sleep_count", 0, "to_even"),
+                "average_steps": _whole_mean("steps"),
+                "average_sleep": _whole_mean("sleep"),
             }
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.ratings import is_impossible
 from daybook.functions.text import holds_inside
 from daybook.operators.phases import IS_PHASE_DAY, phase_length, phase_schedule
-from daybook.operators.skew import splittable_join
+from daybook.operators.skew import join_raw_rows
 from daybook.operators.surveys import DUE_PHASE
 from daybook.protocol import PARTICIPANT_PHASE, PHASES, SURVEY_KINDS
 from daybook.session import output_folder
@@ -31,7 +31,7 @@ def with_rejection_reason(study: Study) -> DataFrame:
         .when(F.col("startDate").isNull(), "no_phase")
         .when(~F.expr(IS_PHASE_DAY), "outside_phase")
     )
-    return splittable_join(responses, dated_phases, PARTICIPANT_PHASE, "left").select(
+    return join_raw_rows(responses, dated_phases, PARTICIPANT_PHASE, "left").select(
         *study.responses.columns, reason.alias("reason")
     )
 

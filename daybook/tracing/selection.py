@@ -9,7 +9,8 @@ from daybook.functions.lists import null_if_empty
 from daybook.functions.ratings import null_sentinel
 from daybook.operators.activities import phase_preferences, resolve_activity_names, tidy_catalog
 from daybook.operators.participants import select_participants
-from daybook.operators.phases import in_phase, phase_windows
+from daybook.operators.phases import IS_PHASE_DAY, phase_windows
+from daybook.operators.skew import join_raw_rows
 from daybook.operators.surveys import (
     answered_days,
     attach_survey,
@@ -84,7 +85,7 @@ def named_preferences(spark: SparkSession, source: Source) -> DataFrame:
 def phase_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The device readings that lie inside a phase, once for each phase that covers them."""
     study = read_study(spark, source)
-    return in_phase(study.readings, phase_windows(study.phases))
+    return join_raw_rows(study.readings, phase_windows(study.phases), ["pId"]).where(IS_PHASE_DAY)
 
 
 def worn_days(spark: SparkSession, source: Source) -> DataFrame:

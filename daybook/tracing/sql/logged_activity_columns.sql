@@ -12,7 +12,9 @@ cells AS (
         concat(string_agg(bullet, '<br>' ORDER BY place) FILTER (chunk = 1)) AS activities_1,
         concat(string_agg(bullet, '<br>' ORDER BY place) FILTER (chunk = 2)) AS activities_2,
         concat(string_agg(bullet, '<br>' ORDER BY place) FILTER (chunk = 3)) AS activities_3
-    FROM placed
+    FROM (
+        FROM placed QUALIFY bullet != '-&nbsp;' OR count(*) OVER (PARTITION BY pId, date, chunk) > 1
+    )
     GROUP BY pId, date
 )
 SELECT * EXCLUDE (logged) FROM logged_activities LEFT JOIN cells USING (pId, date)

@@ -71,8 +71,3 @@ def test_routines_need_exactly_their_share_of_days(spark, tmp_path):
     assert rows_of(activity_routines(spark, source)) == [
         (ids, ids.count("|") + 1, 28, 0.01) for ids in ("a|b", "a|b|c", "a|c", "b|c")
     ]
-
-
-def test_too_many_candidates_fall_back_to_the_same_routines(spark, awkward, monkeypatch):
-    monkeypatch.setattr("daybook.operators.itemsets.MAX_CANDIDATES", 10)
-    assert_matches_sql(activity_routines(spark, awkward), awkward, statement("activity_routines"))

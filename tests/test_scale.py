@@ -11,13 +11,13 @@ from daybook.analytics.activities import activity_popularity
 from daybook.analytics.names import custom_activity_matches
 from daybook.analytics.outcomes import phase_change
 from daybook.analytics.together import activity_pairs
-from daybook.operators.activities import MAX_BROADCAST_NAMES
+from daybook.operators.activities import MAX_BROADCAST_NAMES, resolve_activity_names, tidy_catalog
 from daybook.operators.participants import MAX_BROADCAST_SURVEYS, excerpt, study_of
 from daybook.operators.ranking import number_rows
 from daybook.plain_sql import statement
-from daybook.plans.diaries import phase1_diary
+from daybook.plans.diaries import phase1_diary, phase2_diary
 from daybook.plans.diary_tables import diary_heat_colors, phase2_diary_table
-from daybook.plans.flat_tables import activity_log, survey_phase_assignment
+from daybook.plans.flat_tables import activity_log, survey_phase_assignment, wearable_daily
 from daybook.plans.summaries import phase1_summary, value_boxes
 from daybook.quality.arrivals import arrival_lag_profile
 from daybook.reports.jobs import cohort_reports
@@ -27,12 +27,7 @@ from daybook.tracing.selection import roster_surveys
 from tests.helpers import assert_matches_sql, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-SMALL_PARTITIONS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def copies_of(rows: DataFrame, n: int) -> DataFrame:
@@ -58,7 +53,7 @@ def test_a_flood_of_copies_is_summarised_without_writing_it_out(spark, hand_work
 
 
 def test_a_flood_of_copies_is_written_out_by_many_tasks(spark, hand_worked, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(NO_COALESCING)
     study = read_study(spark, hand_worked)
     flood = copies_of(study.readings.where("fitbitDataType = 'sleep'"), 300_000)
     diary = phase1_diary(spark, study.replace(fitbit_data=study.readings.union(flood)))
@@ -68,12 +63,38 @@ def test_a_flood_of_copies_is_written_out_by_many_tasks(spark, hand_worked, conf
 
 @pytest.mark.parametrize("job", [survey_phase_assignment, roster_surveys])
 def test_a_hot_participant_is_split_across_tasks(spark, small_cohort, configure, job):
-    configure(NO_BROADCAST | SMALL_PARTITIONS)
+    configure(NO_BROADCAST | NO_COALESCING)
     study = read_study(spark, small_cohort)
-    flood = copies_of(study.responses.where("sId = 'DAILY'"), 20_000)
-    flood = flood.withColumn("note", F.rand(0).cast("string"))
+    flood = copies_of(study.responses.where("sId = 'DAILY' AND pId = '101'"), 20_000)
     responses = materialize(study.responses.union(flood))
-    assert "skew=true" in final_plan(job(spark, study.replace(survey_responses=responses)))
+    assert largest_task_share(job(spark, study.replace(survey_responses=responses))) < 0.3
+
+
+def test_the_pairings_of_one_day_are_made_by_many_tasks(spark, hand_worked):
+    study = read_study(spark, hand_worked)
+    flood = spark.range(2_000).selectExpr(
+        "'101'", "DATE'2024-01-01'", "explode(array('steps', 'sleep'))", "id + 0.5D", "NULL"
+    )
+    diary = phase1_diary(spark, study.replace(fitbit_data=study.readings.union(flood)))
+    assert diary.count() == 2_001**2 + 3 and largest_task_share(diary) < 0.2
+
+
+@pytest.mark.parametrize("job", [phase2_diary, wearable_daily])
+def test_days_cut_into_tiles_give_the_same_rows(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr("daybook.operators.products.TILE_ROWS", 2)
+    assert_matches_sql(job(spark, awkward), awkward, statement(job.__name__))
+
+
+def test_a_large_catalogue_names_details_in_one_spread_pass(spark, small_cohort, configure):
+    configure(NO_BROADCAST | NO_COALESCING | {"spark.sql.maxMetadataStringLength": "1000"})
+    study = read_study(spark, small_cohort)
+    plan = phase2_diary(spark, study)._jdf.queryExecution().executedPlan().toString()
+    tables = ("survey_response_details", "fitbit_data", "survey_responses")
+    assert [len(re.findall(f"FileScan.*{table}", plan)) for table in tables] == [1, 1, 3]
+    assert len(re.findall(r"Join \[surveyId", plan)) == 1
+    assert plan.count("Exchange hashpartitioning") <= 16
+    flood = study.details.withColumn("activityId", F.lit("act_001"))
+    assert largest_task_share(resolve_activity_names(flood, tidy_catalog(study))) < 0.25
 
 
 @pytest.mark.parametrize("shared_limit", [MAX_BROADCAST_NAMES, 0])
@@ -130,7 +151,7 @@ def test_results_do_not_depend_on_session_settings(spark, awkward, configure, jo
 
 
 def test_rows_are_numbered_across_partitions(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(NO_COALESCING)
     numbered, n = number_rows(spark.range(1_000).selectExpr("id * 7 % 1000 AS value"), ["value"])
     assert n == 1_000 and largest_task_share(numbered) < 0.25
     assert all(value == position for value, position in numbered.collect())
