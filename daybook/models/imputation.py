@@ -94,8 +94,8 @@ def _fit(patterns: list[_Pattern]) -> _Normal | None:
         mean_step = np.abs(model.mean - earlier.mean) / spread
         covariance_step = np.abs(model.covariance - earlier.covariance) / np.outer(spread, spread)
         if max(mean_step.max(), covariance_step.max()) < _TOLERANCE:
-            break
-    return model
+            return model
+    raise RuntimeError(f"the distribution did not settle within {_MAX_STEPS} steps")
 
 
 def _expected_value(model: _Normal, known: np.ndarray, index: int) -> Column:

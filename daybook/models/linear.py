@@ -10,6 +10,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_ITERATIONS = 2_000
+
+
+def require_settled(iterations: int) -> None:
+    """Fail if an MLlib fit stopped for having used :data:`MAX_ITERATIONS`, not for converging."""
+    if iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit did not settle within {MAX_ITERATIONS} iterations")
+
 
 def constant_prediction(training: DataFrame, label: Column, prior: float) -> float | None:
     """What to predict if there is nothing to learn: ``prior``, or the only label. Else ``None``."""
@@ -27,6 +35,7 @@ def _linear_score(
 ) -> Column:
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     model = estimator.fit(training.select(vector.alias("features"), label.alias("label")))
+    require_settled(model.summary.totalIterations)
     terms = [f"{weight:.17e} * {name}" for name, weight in zip(features, model.coefficients)]
     return F.expr(" + ".join([f"{model.intercept:.17e}", *terms]))
 
@@ -39,7 +48,7 @@ def fit_probability(
     constant = constant_prediction(training, label, prior=0.5)
     if constant is not None:
         return F.lit(constant)
-    estimator = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4)
+    estimator = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4)
     return 1 / (1 + F.exp(-_linear_score(estimator, training, features, label)))
 
 

@@ -1,37 +1,26 @@
-"""Models of participants' notes: the rating that a note suggests, and recurring themes."""
+"""The day rating that a participant's note suggests."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook.functions.numbers import clamp
 from daybook.functions.ratings import on_scale
 from daybook.functions.text import has_text, normalized_name, words
-from daybook.models.linear import constant_prediction
-from daybook.operators.phases import in_phase, phase_windows
-from daybook.operators.skew import COPIES, spread, tally
-from daybook.operators.surveys import due_surveys, filter_survey_kind
-from daybook.protocol import EVENING_KINDS, MAX_RATING, MID_RATING, MIN_RATING, PARTICIPANT_PHASE
+from daybook.models.linear import MAX_ITERATIONS, constant_prediction, require_settled
+from daybook.operators.surveys import filter_survey_kind
+from daybook.protocol import EVENING_KINDS, MAX_RATING, MID_RATING, MIN_RATING
 from daybook.session import materialize
 from daybook.sources.study import Source, read_study
-from daybook.sources.tables import empty_table
 
-_TOPIC_COLUMNS = (
-    "pId string, phaseId string, topic int, top_words string, n_notes bigint, share double"
-)
-_WORDS_PER_TOPIC = 8
 # The penalty is fixed in total, not per note, so it matters less the more notes there are.
 _TERM_PENALTY = 1.5
-_NOTES_PER_MINI_BATCH = 2_000
 
 
 def _with_terms(notes: DataFrame) -> DataFrame:
@@ -73,67 +62,17 @@ def note_rating_model(
             HashingTF(inputCol="terms", outputCol="counts", numFeatures=1 << 16, binary=True),
             Normalizer(inputCol="counts", outputCol="features"),
             LinearRegression(
-                weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+                weightCol="weight",
+                regParam=penalty,
+                standardization=False,
+                maxIter=MAX_ITERATIONS,
+                tol=1e-4,
             ),
         ]
-        scored = Pipeline(stages=stages).fit(examples).transform(_with_terms(scored))
+        model = Pipeline(stages=stages).fit(examples)
+        require_settled(model.stages[-1].summary.totalIterations)
+        scored = model.transform(_with_terms(scored))
     else:
         scored = scored.withColumn("prediction", F.lit(constant))
     predicted = clamp(F.col("prediction"), MIN_RATING, MAX_RATING)
     return scored.select("surveyId", "pId", "date", "goodness", predicted.alias("predicted"))
-
-
-def _vocabulary(notes: DataFrame, size: int) -> list[str]:
-    counts = tally(notes.select(F.explode(F.array_distinct("words")).alias("word")))
-    return [row.word for row in counts.orderBy(F.desc(COPIES), "word").limit(size).collect()]
-
-
-def note_topics(
-    spark: SparkSession,
-    source: Source,
-    n_topics: int = 8,
-    vocabulary_size: int = 20_000,
-    iterations: int = 20,
-    seed: int = 0,
-) -> DataFrame:
-    """Themes in morning plans and evening notes, and each participant's mix of them by phase.
-
-    Latent Dirichlet allocation gives every note inside a phase a mix of topics, which is averaged
-    per participant and phase. A topic is described by its likeliest words.
-    """
-    study = read_study(spark, source)
-    surveys = due_surveys(study.responses).where(has_text("note"))
-    texts = tally(in_phase(surveys, phase_windows(study.phases)).select(*PARTICIPANT_PHASE, "note"))
-    notes = materialize(
-        StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-        .transform(spread(texts, "pId", "note").withColumn("all_words", words("note")))
-        .select(*PARTICIPANT_PHASE, "words", COPIES)
-    ).where(F.size("words") > 0)
-    vocabulary = _vocabulary(notes, vocabulary_size)
-    if not vocabulary:
-        return empty_table(spark, StructType.fromDDL(_TOPIC_COLUMNS))
-
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(notes)
-    # The mini-batches add up to at least one pass over all notes.
-    batch_share = min(1.0, max(1 / iterations, _NOTES_PER_MINI_BATCH / notes.count()))
-    model = LDA(
-        k=n_topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-    ).fit(counted)
-    likeliest = model.topicsMatrix().toArray().T.argsort(axis=1)[:, ::-1][:, :_WORDS_PER_TOPIC]
-    top_words = [" ".join(vocabulary[index] for index in topic) for topic in likeliest]
-
-    mixes = model.transform(counted).select(
-        *PARTICIPANT_PHASE,
-        COPIES,
-        F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"),
-    )
-    # A note without a word of the vocabulary has no share in any topic.
-    return (
-        mixes.where("share > 0")
-        .groupBy(*PARTICIPANT_PHASE, "topic")
-        .agg(
-            F.get(F.lit(top_words), "topic").alias("top_words"),
-            F.sum(COPIES).alias("n_notes"),
-            (F.sum(F.col("share") * F.col(COPIES)) / F.sum(COPIES)).alias("share"),
-        )
-    )

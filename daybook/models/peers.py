@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.models.linear import MAX_ITERATIONS, require_settled
 from daybook.operators.activities import shared_details, with_participant
 from daybook.operators.ranking import number_rows
 from daybook.operators.skew import spread
@@ -107,7 +108,10 @@ def participant_segments(spark: SparkSession, source: Source, n_segments: int =
     points = means.withColumn("features", array_to_vector(F.array(*standardised)))
 
     def fit(steps: int) -> KMeansModel:
-        return KMeans(k=k, seed=steps, initSteps=steps, maxIter=100, tol=2e-3).fit(points)
+        search = KMeans(k=k, seed=steps, initSteps=steps, maxIter=MAX_ITERATIONS, tol=2e-3)
+        model = search.fit(points)
+        require_settled(model.summary.numIter)
+        return model
 
     best = min(run_concurrently(spark, fit, _SEEDING_STEPS), key=lambda m: m.summary.trainingCost)
     return best.transform(points).select(*means.columns, F.col("prediction").alias("segment"))

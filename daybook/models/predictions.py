@@ -22,8 +22,9 @@ from daybook.protocol import DAY, EVENING, MAX_RATING, MID_RATING, MIN_RATING, P
 from daybook.session import materialize
 from daybook.sources.study import Source, read_study
 
-# Readings are cut off here, so that an impossible one can't swamp a forecast.
-_PLAUSIBLE = {"steps": 40_000, "sleep": 14}
+# Readings are squashed to between -1 and 1, so that an impossible one can't swamp a forecast.
+# These ordinary values map to a half.
+_TYPICAL = {"steps": 10_000, "sleep": 8}
 
 
 def _earlier_days(*keys: str) -> WindowSpec:
@@ -119,8 +120,8 @@ def goodness_forecast(
         "weekend": is_weekend("date").cast("int"),
         "after_weekend": is_weekend(F.date_sub("date", 1)).cast("int"),
     }
-    for measure, limit in _PLAUSIBLE.items():
-        value = F.when(F.col(measure).between(0, limit), F.col(measure))
+    for measure, typical in _TYPICAL.items():
+        value = F.col(measure) / (F.abs(measure) + typical)
         unusual = F.last(value, ignorenulls=True).over(history) - F.avg(value).over(history)
         features[f"unusual_{measure}"] = F.coalesce(unusual, F.lit(0.0))
     cases = materialize(

@@ -1,8 +1,9 @@
 """Suggesting shared activities that a participant hasn't rated but is likely to enjoy.
 
-A rating is predicted as the activity's level, plus the participant's own generosity, plus a ridge
-regression on how much more or less than expected they liked their other activities (Steck, 2019).
-The model's size depends on the shared catalogue alone, and two passes over the cohort fit it.
+A rating is predicted as the activity's level, plus the participant's own generosity, plus the match
+of their tastes with the activity's traits. Alternating least squares finds the traits of every
+activity from what levels and generosity leave unexplained. The model's size follows the shared
+catalogue alone, which is checked before it goes to the tasks.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.activities import activity_scores, shared_details
+from daybook.operators.ranking import number_rows
+from daybook.operators.skew import shuffle_partitions
 from daybook.protocol import MAX_RATING, MID_RATING, MIN_RATING
 from daybook.session import materialize, ship_with_tasks
 from daybook.sources.study import Source, Study, read_study
@@ -23,9 +27,8 @@ from daybook.sources.study import Source, Study, read_study
 ship_with_tasks(__name__)
 
 MAX_SHARED_ACTIVITIES = 100_000
-# Tastes are related among this many of the most rated activities; the rest rely on their level.
-MAX_RELATED_ACTIVITIES = 500
-_ACTIVITY_PENALTY, _PARTICIPANT_PENALTY, _TASTE_PENALTY = 5, 1, 100
+_ACTIVITY_PENALTY, _PARTICIPANT_PENALTY, _TASTE_PENALTY = 5, 1, 0.1
+_TRAITS, _SWEEPS = 8, 10
 _CELLS_PER_CHUNK = 2_000_000
 
 
@@ -33,24 +36,22 @@ _CELLS_PER_CHUNK = 2_000_000
 class _Recommender:
     activities: pd.Index
     levels: np.ndarray
-    related: np.ndarray
     top: int
-    weights: np.ndarray | None = None
+    traits: np.ndarray | None = None
 
-    def taste_products(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One task's share of the Gram matrix of the participants' tastes."""
-        total = np.zeros((len(self.related), len(self.related)))
+    def residuals(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """What level and generosity leave over of each known rating."""
         for people in self._chunks(batches):
-            tastes = self._profiles(people)[2][:, self.related]
-            total += tastes.T @ tastes
-        yield pd.DataFrame({"cell": np.arange(total.size), "product": total.ravel()})
+            rated, _, left_over = self._profiles(people)
+            person, activity = np.nonzero(rated)
+            numbers = people["position"].to_numpy()[person]
+            yield pd.DataFrame({"user": numbers, "item": activity, "rating": left_over[rated]})
 
     def recommend(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each participant's hidden activity at rank 0, and then their best unrated ones."""
         for people in self._chunks(batches):
-            rated, generosity, tastes = self._profiles(people)
-            predicted = self.levels + generosity
-            predicted[:, self.related] += tastes[:, self.related] @ self.weights
+            rated, generosity, left_over = self._profiles(people)
+            predicted = self.levels + generosity + self._tastes(rated, left_over) @ self.traits.T
             predicted = predicted.clip(MIN_RATING, MAX_RATING)
             hidden = self.activities.get_indexer(people["hidden"])
             rated[hidden >= 0, hidden[hidden >= 0]] = True
@@ -68,6 +69,12 @@ class _Recommender:
                 }
             )
 
+    def _tastes(self, rated: np.ndarray, left_over: np.ndarray) -> np.ndarray:
+        """Each participant's ridge regression of what is left over on their activities' traits."""
+        products = np.tensordot(rated, self.traits[:, :, None] * self.traits[:, None, :], 1)
+        penalties = _TASTE_PENALTY * rated.sum(axis=1).clip(1)[:, None, None] * np.eye(_TRAITS)
+        return np.linalg.solve(products + penalties, (left_over @ self.traits)[..., None])[..., 0]
+
     def _chunks(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             step = _CELLS_PER_CHUNK // len(self.activities)
@@ -112,15 +119,14 @@ def _fit(people: DataFrame, activities: pd.Index, top: int) -> _Recommender:
         counts[activities.get_loc(name)], totals[activities.get_loc(name)] = n, total
     mean = totals.sum() / counts.sum() if counts.any() else MID_RATING
     levels = (totals + _ACTIVITY_PENALTY * mean) / (counts + _ACTIVITY_PENALTY)
-    related = np.argsort(-counts, kind="stable")[:MAX_RELATED_ACTIVITIES]
-    model = _Recommender(activities, levels, related, top)
-
-    shares = people.mapInPandas(model.taste_products, "cell int, product double")
-    gram = _TASTE_PENALTY * np.eye(len(related))
-    for cell, product in shares.groupBy("cell").sum("product").collect():
-        gram.flat[cell] += product
-    precision = np.linalg.inv(gram)
-    return replace(model, weights=np.eye(len(related)) - precision / np.diag(precision))
+    model, traits = _Recommender(activities, levels, top), np.zeros((len(activities), _TRAITS))
+    if counts.any():
+        residuals = people.mapInPandas(model.residuals, "user int, item int, rating float")
+        factoriser = ALS(rank=_TRAITS, maxIter=_SWEEPS, regParam=_TASTE_PENALTY, seed=0)
+        fitted = factoriser.setNumBlocks(shuffle_partitions(people)).fit(materialize(residuals))
+        for activity, features in fitted.itemFactors.collect():
+            traits[activity] = features
+    return replace(model, traits=traits)
 
 
 def activity_recommendations(
@@ -135,7 +141,7 @@ def activity_recommendations(
     activities = pd.Index(sorted(row[0] for row in ids.take(MAX_SHARED_ACTIVITIES + 1)))
     if len(activities) > MAX_SHARED_ACTIVITIES:
         raise ValueError(f"the shared catalogue has more than {MAX_SHARED_ACTIVITIES} activities")
-    people = materialize(_with_one_hidden(study, min_ratings_to_hide))
+    people, _ = number_rows(_with_one_hidden(study, min_ratings_to_hide), ["pId"])
     return people.mapInPandas(
         _fit(people, activities, top).recommend,
         "pId string, rank int, activityId string, actual double, predicted double",

@@ -4,7 +4,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import date
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -18,11 +18,12 @@ from daybook.models.effects import (
     within_person_regression,
 )
 from daybook.models.imputation import missing_measure_imputation
-from daybook.models.notes import note_rating_model, note_topics
+from daybook.models.notes import note_rating_model
 from daybook.models.peers import participant_segments, similar_participants
 from daybook.models.predictions import dropout_risk, goodness_forecast, plan_completion_model
 from daybook.models.recommendations import activity_recommendations
 from daybook.models.tastes import adjusted_activity_ratings
+from daybook.models.topics import note_topics
 from daybook.operators.phases import phase_windows
 from daybook.operators.surveys import is_planned
 from daybook.plain_sql import statement
@@ -403,3 +404,42 @@ def test_topics_recover_two_planted_themes(spark, tmp_path):
         main = mix.iloc[-1]
         assert main.share > 0.75
         assert set(main.top_words.split()[:4]) == set(themes[int(participant) % 2])
+
+
+def test_topics_keep_every_note_however_rare_its_words(spark, tmp_path):
+    many_words = " ".join(map("".join, product("bcdfgh", repeat=6)))
+    notes = [("a", many_words), ("a", many_words), ("b", "zyx"), ("c", "123"), ("c", "zzz")]
+    source = make_study(
+        tmp_path,
+        user_study_phases=[(p, "PHASE_1", day(0), day(9)) for p in "abc"],
+        survey_responses=[survey(p, "DAILY", 1, 5, note) for p, note in notes],
+    )
+    result = note_topics(spark, source, n_topics=2).groupBy("pId", "n_notes").sum("share")
+    assert rows_of(result) == [(p, n, pytest.approx(1)) for p, n in (("a", 2), ("b", 1), ("c", 2))]
+
+
+def test_rarely_rated_activities_share_the_taste_model(spark, tmp_path):
+    ratings = [(p, f"common{a}", 5) for p in range(12) for a in range(510)]
+    ratings += [(p, f"rare{a}", 10 * ((p + a) % 2)) for p in range(10) for a in range(10 * (p < 2), 90)]
+    source = make_study(
+        tmp_path,
+        activities={(activity, None) for _, activity, _ in ratings},
+        survey_responses=[survey(str(p), "DAILY", 1) for p in range(12)],
+        survey_response_details=[(f"{p}_DAILY_1", activity, score) for p, activity, score in ratings],
+    )
+    picks = activity_recommendations(spark, source).where("rank > 0 AND pId IN ('0', '1')").collect()
+    assert {(row.pId, row.activityId) for row in picks} == {(f"{a % 2}", f"rare{a}") for a in range(10)}
+
+
+@pytest.mark.parametrize(
+    ("job", "limit"),
+    [
+        (dropout_risk, "linear.MAX_ITERATIONS"),
+        (missing_measure_imputation, "imputation._MAX_STEPS"),
+        (note_topics, "topics.MAX_PASSES"),
+    ],
+)
+def test_an_unsettled_fit_is_an_error(spark, small_cohort, monkeypatch, job, limit):
+    monkeypatch.setattr(f"daybook.models.{limit}", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        job(spark, small_cohort)
