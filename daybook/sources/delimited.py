@@ -1,7 +1,8 @@
 """Exchanging the study tables as CSV files without losing anything.
 
-An export has a header and ends its records with a line feed. A null is an empty field and the
-empty string is ``""``. Quotes inside a quoted field are doubled, and a backslash is plain text.
+An export has a header, whose line end (LF or CRLF) is that of all its records. A null is an empty
+field and the empty string is ``""``. Quotes inside a quoted field are doubled, and a backslash is
+plain text.
 """
 
 from __future__ import annotations
@@ -63,6 +64,9 @@ def read_export(spark: SparkSession, folder: str, table: str, delimiter: str = "
     # Spark reads a quoted empty string as null unless null has a spelling that never occurs.
     options = {**_FORMAT, "sep": delimiter, "multiLine": True, "nullValue": uuid.uuid4().hex}
     try:
+        first_line = spark.read.text(path, lineSep="\n").first()
+        if first_line and first_line.value.endswith("\r"):
+            options["lineSep"] = "\r\n"
         header = spark.read.options(**options).csv(path).columns
     except AnalysisException as error:
         raise SourceError(f"no export of table {table} at {path}") from error

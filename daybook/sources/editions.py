@@ -7,12 +7,15 @@ was and can simply be run again. An output folder has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_COMPLETE, _NOTES = "_COMPLETE", "_NOTES"
+
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, on any Hadoop file system."""
@@ -31,38 +34,63 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _number(edition: str) -> int:
+def edition_number(edition: str) -> int:
+    """The number in an edition's folder name."""
     return int(edition.rpartition("=")[2])
 
 
-def _marker(label: str | None) -> str:
-    if label and not re.fullmatch(r"[\w.-]+", label):
+def _label_file(label: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", label):
         raise ValueError(f"a label holds only letters, digits, dots and dashes, got {label!r}")
-    return f"_COMPLETE-{label}" if label else "_COMPLETE"
+    return f"_LABEL-{label}"
 
 
 class Editions:
-    """The editions inside one output folder."""
+    """The editions inside one output folder. Finding them never lists what they hold."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def started(self) -> list[str]:
+        """The folders of all editions, oldest first, also of those that were never completed."""
+        return sorted(list_paths(self.spark, self.folder, "edition=*"), key=edition_number)
+
     def complete(self, label: str | None = None) -> list[str]:
         """The folders of the complete editions, oldest first; with a label, only those with it."""
-        pattern = f"edition=*/{_marker(label)}{'' if label else '*'}"
-        markers = list_paths(self.spark, self.folder, pattern)
-        return sorted((marker.rpartition("/")[0] for marker in markers), key=_number)
+        found = self._holding(_COMPLETE)
+        if label:
+            found &= self._holding(_label_file(label))
+        return sorted(found, key=edition_number)
 
     def latest(self, label: str | None = None) -> str | None:
         """The folder of the newest complete edition, if there is one."""
         return next(reversed(self.complete(label)), None)
 
+    def notes(self, edition: str) -> dict:
+        """What the writer of an edition noted about it."""
+        file_system, path = _locate(self.spark, f"{edition}/{_NOTES}")
+        with closing(file_system.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def note(self, edition: str, **notes: int | None) -> None:
+        """Leave notes in an edition that is being created."""
+        self._put(f"{edition}/{_NOTES}", json.dumps(notes).encode())
+
     @contextmanager
     def create(self, label: str | None = None) -> Iterator[str]:
         """Yield an unused edition folder, and mark it complete if the block ends normally."""
-        started = list_paths(self.spark, self.folder, "edition=*")
-        edition = f"{self.folder}/edition={max(map(_number, started), default=0) + 1}"
+        markers = [_label_file(label), _COMPLETE] if label else [_COMPLETE]
+        edition = f"{self.folder}/edition={max(map(edition_number, self.started()), default=0) + 1}"
         yield edition
-        file_system, path = _locate(self.spark, f"{edition}/{_marker(label)}")
-        file_system.create(path, False).close()
+        for marker in markers:
+            self._put(f"{edition}/{marker}", b"")
+
+    def _holding(self, name: str) -> set[str]:
+        files = list_paths(self.spark, self.folder, f"edition=*/{name}")
+        return {file.rpartition("/")[0] for file in files}
+
+    def _put(self, location: str, content: bytes) -> None:
+        file_system, path = _locate(self.spark, location)
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)

@@ -12,6 +12,7 @@ from daybook.sources.tables import AppendTable, KeyedTable
 
 # Among the rows of one survey the greatest in this order wins; nulls are lowest.
 SURVEY_PRECEDENCE = ("receivedAt", "goodnessScore", "note", "pId", "sId", "date")
+MAX_LIVE_EDITIONS = 16
 READING_KEY = ("pId", "date", "fitbitDataType")
 
 _READING_COLUMNS = """
@@ -37,7 +38,10 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 
 class CurrentSurveys:
-    """One row per survey, however often and in whatever order it was edited and resent."""
+    """One row per survey, however often and in whatever order it was edited and resent.
+
+    Surveys are filed by a hash of their id, so a small batch reads few of them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = SCHEMAS["survey_responses"]
@@ -49,6 +53,7 @@ class CurrentSurveys:
         has_id = F.col("surveyId").isNotNull()
         with self.set_aside.appending(responses.where(~has_id), batch_name):
             self.table.merge(responses.where(has_id), latest_surveys)
+        self.table.compact(MAX_LIVE_EDITIONS)
 
 
 class CurrentReadings:
@@ -56,7 +61,8 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType.fromDDL(_READING_COLUMNS)
-        self.table = KeyedTable(spark, f"{folder}/readings", schema, READING_KEY)
+        month = month_number("date")
+        self.table = KeyedTable(spark, f"{folder}/readings", schema, READING_KEY, month)
         self.set_aside = AppendTable(spark, f"{folder}/readings_set_aside", SCHEMAS["fitbit_data"])
 
     def merge(self, readings: DataFrame, batch_name: str) -> None:
@@ -66,4 +72,5 @@ class CurrentReadings:
             *READING_KEY, "value", "receivedAt AS first_received", "receivedAt AS last_received"
         )
         with self.set_aside.appending(readings.where(~is_whole), batch_name):
-            self.table.merge(arrivals, latest_readings, month_number("date"))
+            self.table.merge(arrivals, latest_readings)
+        self.table.compact(MAX_LIVE_EDITIONS)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -60,6 +61,7 @@ STUDY_TABLES = {
 REPORT_TABLES = {
     "report_roster": _schema(pId=_TEXT),
     "activity_replacements": _schema(ruleId=LongType(), oldText=_TEXT, newText=_TEXT),
+    "consent_withdrawals": _schema(requestId=LongType(), pId=_TEXT, receivedAt=TimestampNTZType()),
 }
 
 SCHEMAS = {**STUDY_TABLES, **REPORT_TABLES}
@@ -76,3 +78,15 @@ def require_columns(table: str, found: Iterable[str]) -> None:
 def declared_columns(table: str) -> list[Column]:
     """The columns of ``table`` in their declared order, spelling and types."""
     return [F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[table]]
+
+
+def arrival_time(moment: datetime) -> Column:
+    """A time in UTC without a zone as a ``receivedAt`` value, whatever the session's zone is."""
+    return F.lit(moment.isoformat()).cast(TimestampNTZType())
+
+
+def stamped(rows: DataFrame, moment: datetime | None) -> DataFrame:
+    """With a ``moment``, give it as ``receivedAt`` to the rows of a source that has no such column."""
+    if moment is None or "receivedat" in map(str.lower, rows.columns):
+        return rows
+    return rows.withColumn("receivedAt", arrival_time(moment))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import cache
 
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import run_concurrently
 from daybook.sources.editions import Editions
-from daybook.sources.schemas import SCHEMAS, STUDY_TABLES, SourceError
+from daybook.sources.schemas import SCHEMAS, STUDY_TABLES, SourceError, require_columns, stamped
 
 
 def _table(name: str) -> property:
@@ -29,6 +30,7 @@ class Study:
     preferences = _table("user_activity_preferences")
     roster = _table("report_roster")
     replacements = _table("activity_replacements")
+    withdrawals = _table("consent_withdrawals")
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self.table = cache(open_table)
@@ -46,11 +48,23 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
-def read_study(spark: SparkSession, source: Source) -> Study:
+def _stored_columns(rows: DataFrame) -> list[str]:
+    """The columns in a table's first file. Reading its footer here spares a job per table."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return rows.columns
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return [schema.getFieldName(i) for i in range(schema.getFieldCount())]
+
+
+def read_study(spark: SparkSession, source: Source, stamp: datetime | None = None) -> Study:
     """Open a folder of ``<table>.parquet`` tables.
 
     If snapshots were written into the folder, the study tables come from the newest one. The
-    hand-kept roster and corrections always lie in the folder itself.
+    hand-kept roster and corrections always lie in the folder itself. A missing table or column is
+    an error that names it; only with a ``stamp`` may ``receivedAt`` be missing, and is set to that.
     """
     if isinstance(source, Study):
         return source
@@ -59,9 +73,14 @@ def read_study(spark: SparkSession, source: Source) -> Study:
     def open_table(name: str) -> DataFrame:
         folder = snapshot if snapshot and name in STUDY_TABLES else source
         try:
-            return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+            rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
         except AnalysisException as error:
             raise SourceError(f"cannot read table {name} in {folder}") from error
+        present = {column.lower() for column in _stored_columns(rows)}
+        if missing := [column for column in SCHEMAS[name].names if column.lower() not in present]:
+            rows = stamped(rows.drop(*missing), stamp)
+            require_columns(name, rows.columns)
+        return rows
 
     return Study(open_table)
 

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from daybook.operators.skew import splittable_join
 from daybook.session import in_background, materialize
-from daybook.sources.editions import Editions
+from daybook.sources.editions import Editions, edition_number, list_paths
 
-_COMPACTED = "compacted"
-_FOLDER_COLUMNS = [StructField("edition", IntegerType()), StructField("part", IntegerType())]
+# A row with this flag is a tombstone: it ends its key's earlier rows and has no values.
+DELETED = "deleted"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,118 +50,187 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(edition)
 
 
-class AppendTable:
-    """A table that only grows. Its content is all of its complete editions."""
+class _Edition(NamedTuple):
+    """A live edition: its rows, its ``2**bits`` hashed parts, and the oldest one that it replaces."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
-        self.spark = spark
-        self.schema = schema
+    folder: str
+    n_rows: int
+    bits: int
+    replaces_from: int | None
+
+
+class _EditionTable:
+    """A table that grows by editions, whose rows are filed in ``part=N`` folders.
+
+    The part is an integer column of the caller's, such as the month, or else a hash of ``keys``,
+    of as many bits as suit the edition's size. A lookup opens only the folders that it needs.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str] | None = None,
+        part: Column | None = None,
+        rows_per_part: int = 500_000,
+    ) -> None:
+        self.spark, self.schema, self.keys = spark, schema, list(keys or schema.names)
+        self.part, self.rows_per_part = part, rows_per_part
         self.editions = Editions(spark, folder)
 
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of the parts in which the rows of ``near`` would lie."""
+        rows = self._resolve(self._live(), near)
+        return rows.where(F.col(DELETED).isNull()).select(self.schema.names)
+
+    def compact(self, beyond_editions: int = 1) -> None:
+        """Gather the newest editions in one, if more than ``beyond_editions`` are live.
+
+        An older edition is drawn in only while it is no larger than the newer ones together. A row
+        is thus rewritten a logarithmic number of times, and a small batch leaves the bulk alone.
+        """
+        live = self._live()
+        if len(live) <= beyond_editions:
+            return
+        first = beyond_editions - 1
+        while first and live[first - 1].n_rows <= sum(edition.n_rows for edition in live[first:]):
+            first -= 1
+        rows = self._resolve(live[first:], None)
+        self._rewrite(rows if first else rows.where(F.col(DELETED).isNull()), live[first:])
+
+    def purge(self, unwanted: DataFrame) -> None:
+        """Gather the table in one edition that has no trace of the rows that match ``unwanted``."""
+        if live := self._live():
+            self._rewrite(self.read().join(unwanted, unwanted.columns, "left_anti"), live)
+
+    def superseded(self) -> list[str]:
+        """The replaced and the unfinished editions, for the operator's retention policy."""
+        live = {edition.folder for edition in self._live()}
+        return [folder for folder in self.editions.started() if folder not in live]
+
+    def bits_for(self, n_rows: int) -> int:
+        """How many bits of the hash name a part in an edition of this size."""
+        return math.ceil(math.log2(max(n_rows / self.rows_per_part, 1)))
+
+    def hashed(self, bits: int) -> Column:
+        """The keys' hash, of some bits. Rows that agree in more bits also share a part."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(2**bits)).cast("int")
+
+    def _part(self, bits: int) -> Column:
+        return self.hashed(bits) if self.part is None else self.part
+
+    def _live(self) -> list[_Edition]:
+        live, replaced_from = [], math.inf
+        for folder in reversed(self.editions.complete()):
+            if edition_number(folder) < replaced_from:
+                live.insert(0, _Edition(folder, **self.editions.notes(folder)))
+                replaced_from = live[0].replaces_from or replaced_from
+        return live
+
+    def _grouped(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Rows dealt out by part. The hash splits a part that holds most of them, as today's does."""
+        bits = self.bits_for(n_rows)
+        return rows.repartition(self._part(bits), self.hashed(bits))
+
+    def _rewrite(self, rows: DataFrame, replaced: Sequence[_Edition]) -> None:
+        n_rows, oldest = sum(edition.n_rows for edition in replaced), replaced[0]
+        replaces_from = oldest.replaces_from or edition_number(oldest.folder)
+        with self.editions.create() as folder:
+            self._write(self._grouped(rows, n_rows), folder, n_rows, replaces_from)
+
+    def _write(
+        self, rows: DataFrame, folder: str, n_rows: int, replaces_from: int | None = None
+    ) -> None:
+        bits, flags = self.bits_for(n_rows), [DELETED] * (DELETED in rows.columns)
+        filed = rows.select(*self.schema.names, *flags, self._part(bits).alias("part"))
+        filed.sortWithinPartitions("part", *self.keys).write.partitionBy("part").parquet(folder)
+        self.editions.note(folder, n_rows=n_rows, bits=bits, replaces_from=replaces_from)
+
+    def _folders(self, editions: Sequence[_Edition], near: DataFrame | None) -> list[str]:
+        if near is None or not editions:
+            return [edition.folder for edition in editions]
+        finest = self._part(max(edition.bits for edition in editions))
+        touched, folders = [row[0] for row in near.select(finest).distinct().collect()], []
+        for edition in editions:
+            parts = {n % 2**edition.bits for n in touched} if self.part is None else touched
+            names = ",".join(f"part={part}/." for part in parts)
+            folders += list_paths(self.spark, edition.folder, f"{{{names}}}") if parts else []
+        return folders
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        stored = StructType([*self.schema, *StructType.fromDDL(f"{DELETED} boolean, edition int")])
+        if not folders:
+            return empty_table(self.spark, stored)
+        reader = self.spark.read.schema(stored).option("basePath", self.editions.folder)
+        return reader.parquet(*folders).select(stored.names)
+
+    def _resolve(self, editions: Sequence[_Edition], near: DataFrame | None) -> DataFrame:
+        return self._scan(self._folders(editions, near))
+
+
+class AppendTable(_EditionTable):
+    """A table whose content is all of its editions."""
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless a batch with the same ``label`` was added before."""
         if label and self.editions.latest(label):
             return
-        with self.editions.create(label) as edition:
-            rows.select(self.schema.names).write.parquet(edition)
+        rows = materialize(rows.select(self.schema.names))
+        if n_rows := rows.count():
+            with self.editions.create(label) as folder:
+                self._write(self._grouped(rows, n_rows), folder, n_rows)
 
     def appending(self, rows: DataFrame, label: str) -> AbstractContextManager:
         """Append while the block runs."""
         return in_background(self.spark, self.append, rows, label)
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        editions = self.editions.complete()
-        if not editions:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*editions)
-
 
-class KeyedTable:
+class KeyedTable(_EditionTable):
     """A table in which a key's rows are those of the newest edition that holds the key.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Rows may
-    be filed under an integer ``part``, such as their month, which lets lookups skip the others.
-    Keys are never null.
+    An upsert writes only its own rows, so its cost follows the batch and not the table. Keys are
+    never null, and a caller's ``part`` must follow from them.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]
-    ) -> None:
-        self.spark = spark
-        self.schema = schema
-        self.keys = list(keys)
-        self.editions = Editions(spark, folder)
-
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace the stored rows of the keys in ``rows``, and return the new ones as read back.
 
-        Each task writes a file per ``part`` that it holds, so rows with one should come grouped.
+        ``rows`` may have the column :data:`DELETED`, which is true or null.
         """
-        return self._scan([self._write(rows)]).select(self.schema.names)
+        rows = materialize(rows)
+        n_rows = rows.count()
+        with self.upserting(self._grouped(rows, n_rows), n_rows) as written:
+            return written.where(F.col(DELETED).isNull()).select(self.schema.names)
 
-    def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        part: Column | None = None,
-    ) -> None:
+    @contextmanager
+    def upserting(self, rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+        """Write about ``n_rows`` rows that come grouped by part, and yield them with their flags.
+
+        They take effect, all at once, when the block ends normally.
+        """
+        with self.editions.create() as folder:
+            self._write(rows, folder, n_rows)
+            yield self._scan([folder]).drop("edition")
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of a batch and the stored rows of its keys.
 
         ``combine`` reduces rows to one per key and must ignore their order and repeats. Batches
         can then come in any order, and a batch that was cut short can be applied again.
         """
-        rows, editions = combine(batch), self._live_editions()
-        if editions:
-            rows, stored = materialize(rows), self._scan(editions)
-            if part is not None:
-                touched = [row[0] for row in rows.select(part).distinct().collect()]
-                stored = stored.where(F.col("part").isin(touched))
-            earlier = stored.join(rows, self.keys, "left_semi").select(self.schema.names)
-            rows = combine(earlier.unionByName(rows))
-        if part is not None:
-            rows = rows.withColumn("part", part).hint("rebalance", "part")
-        self._write(rows)
-
-    def read(self, parts: Sequence[Column | int] | None = None) -> DataFrame:
-        """The current rows, of all parts or of some."""
-        return self._current(parts).select(self.schema.names)
-
-    def compact(self, beyond_editions: int = 1) -> None:
-        """Gather the current rows in one edition, so that reads can skip all earlier ones."""
-        if len(self._live_editions()) > beyond_editions:
-            self._write(self._current(None).hint("rebalance", "part"), _COMPACTED)
-
-    def superseded(self) -> list[str]:
-        """The editions that compaction has replaced, for the operator's retention policy."""
-        live = self._live_editions()
-        return [edition for edition in self.editions.complete() if edition not in live]
-
-    def _live_editions(self) -> list[str]:
-        editions, base = self.editions.complete(), self.editions.latest(_COMPACTED)
-        return editions[editions.index(base) :] if base else editions
-
-    def _write(self, rows: DataFrame, label: str | None = None) -> str:
-        part = "part" if "part" in rows.columns else "0 AS part"
-        filed = rows.selectExpr(*self.schema.names, part).sortWithinPartitions("part", *self.keys)
-        with self.editions.create(label) as edition:
-            filed.write.partitionBy("part").parquet(edition)
-        return edition
-
-    def _scan(self, editions: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, *_FOLDER_COLUMNS])
-        if not editions:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.editions.folder)
-        return reader.parquet(*editions)
-
-    def _current(self, parts: Sequence[Column | int] | None) -> DataFrame:
-        editions = self._live_editions()
-        wanted = F.lit(True) if parts is None else F.col("part").isin(*parts)
-        rows = self._scan(editions).where(wanted)
+        rows = materialize(combine(batch))
+        if n_rows := rows.count():
+            earlier = self.read(near=rows).join(rows, self.keys, "left_semi")
+            with self.editions.create() as folder:
+                merged = combine(earlier.select(rows.columns).union(rows))
+                self._write(self._grouped(merged, n_rows), folder, n_rows)
+
+    def _resolve(self, editions: Sequence[_Edition], near: DataFrame | None) -> DataFrame:
+        rows = super()._resolve(editions, near)
         if len(editions) < 2:
             return rows
-        later = self._scan(editions[1:]).where(wanted)
+        later = rows.where(F.col("edition") > edition_number(editions[0].folder))
         newest = later.groupBy(self.keys).agg(F.max("edition").alias("newest"))
         versions = splittable_join(rows, newest, self.keys, "left")
         return versions.where("newest IS NULL OR newest = edition")

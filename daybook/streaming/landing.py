@@ -13,12 +13,9 @@ from daybook.streaming.runner import Pace, read_stream, run_batches
 
 def _not_yet_landed(arrivals: DataFrame, landed: AppendTable) -> DataFrame:
     """The distinct rows among ``arrivals`` that the table doesn't hold."""
-    if not landed.editions.latest():
-        return arrivals.distinct()
-    # A copy has its original's arrival time, so Parquet statistics rule out most stored files.
-    span = arrivals.selectExpr("string(min(receivedAt))", "string(max(receivedAt))").first()
-    is_near = F.col("receivedAt").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-    return arrivals.distinct().exceptAll(landed.read().where(is_near))
+    stored = landed.read(near=arrivals)
+    is_copy = [arrivals[name].eqNullSafe(stored[name]) for name in arrivals.columns]
+    return arrivals.distinct().join(stored, is_copy, "left_anti")
 
 
 def stream_survey_landing(
@@ -27,15 +24,19 @@ def stream_survey_landing(
     """Append each distinct survey row once, and quarantine the rows that lack a key.
 
     Resent copies are dropped even if they come in a later batch. Edits of a survey all land.
+    A copy has its original's arrival time, so rows are filed by arrival day, and a batch reads
+    only its own days.
     """
     folder = output_folder(spark, output)
     responses = read_stream(spark, source, "survey_responses", pace)
-    landed = AppendTable(spark, f"{folder}/landed", responses.schema)
+    arrival_day = F.unix_date(F.to_date("receivedAt"))
+    landed = AppendTable(spark, f"{folder}/landed", responses.schema, ["surveyId"], arrival_day)
     quarantine = AppendTable(spark, f"{folder}/quarantine", responses.schema)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with quarantine.appending(batch.where(lacks_key()), f"batch-{batch_id}"):
             landed.append(_not_yet_landed(batch.where(~lacks_key()), landed))
+        landed.compact(pace.batches_per_compaction)
 
     run_batches(responses, folder, pace, land)
     return landed.read()

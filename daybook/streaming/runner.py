@@ -26,7 +26,7 @@ class Pace:
 
     interval: str | None = None
     files_per_batch: int = 1_000
-    batches_per_compaction: int = 100
+    batches_per_compaction: int = 16
 
 
 def read_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
@@ -81,10 +81,11 @@ def keep_totals(
 
 def keep_days(facts: DataFrame, combine: Step, folder: str, pace: Pace) -> DataFrame:
     """Merge a stream of facts into one stored row per participant and day, and return those."""
-    table = KeyedTable(facts.sparkSession, f"{folder}/result", facts.schema, DAY)
+    month = month_number("date")
+    table = KeyedTable(facts.sparkSession, f"{folder}/result", facts.schema, DAY, month)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(batch, combine, month_number("date"))
+        table.merge(batch, combine)
         table.compact(pace.batches_per_compaction)
 
     run_batches(facts, folder, pace, merge)

@@ -88,6 +88,7 @@ ODD_TEXTS = [
     "long " * 5_000,
 ]
 ODD_NAMES = ["walk", "Walk", " WALK ", "walks", "talks", "tea, jam", "élan", "<b>big</b>", "", None]
+WITHDRAWN = ["0103", "0103", "süd=7%", "twice 1", " 103", "unknown", None]
 ODD_RULES = [(3, "$1k", "[a+]"), (1, "al", "$1"), (7, "Tea,", ""), (9, ".", "?")]
 
 
@@ -170,4 +171,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "user_activity_preferences": _spoil(rng, preferences, 2),
         "report_roster": [(participant,) for participant in roster if participant != "x_PHASE_2"],
         "activity_replacements": ODD_RULES,
+        "consent_withdrawals": [(n, participant, at(20)) for n, participant in enumerate(WITHDRAWN)],
     }

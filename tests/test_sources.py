@@ -5,17 +5,19 @@ from contextlib import closing
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from daybook.plain_sql import statement
 from daybook.plans.roster_extract import roster_study_extract
 from daybook.quality.validation import ACCEPTED, QUARANTINED, survey_validation
 from daybook.reports.jobs import cohort_reports
+from daybook.sources.capture import capture_changes
 from daybook.sources.database import Database, extract_database, range_predicates, read_database
 from daybook.sources.delimited import export_study, load_exports
 from daybook.sources.schemas import REPORT_TABLES, STUDY_TABLES, SourceError
 from daybook.sources.study import Study, read_study
-from tests.helpers import assert_matches_sql, make_study, rows_of, write_rows
+from tests.helpers import assert_matches_sql, at, make_study, rows_of, survey, write_rows
 from tests.studies import awkward_tables
 
 
@@ -51,6 +53,46 @@ def test_a_missing_parquet_table_is_named_only_when_needed(spark, tmp_path):
         study.readings.count()
 
 
+def drop_column(source: str, table: str, column: str) -> None:
+    path = f"{source}/{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+
+
+def test_a_missing_parquet_column_is_named(spark, tmp_path):
+    source = make_study(tmp_path / "with space", survey_responses=[survey("p", "DAILY", 1)])
+    drop_column(source, "survey_responses", "sId")
+    with pytest.raises(SourceError, match="survey_responses has no column sId"):
+        read_study(spark, source, stamp=at(1)).responses.count()
+
+
+def test_pulls_stamp_new_rows_and_drop_vanished_ones(spark, tmp_path):
+    first, second, output = survey("p", "DAILY", 1), survey("q", "DAILY", 2), f"{tmp_path}/out"
+
+    def pull(number: int, responses: list[tuple]) -> list[tuple]:
+        tables = {"survey_responses": responses, "survey_response_details": [(first[0], None, 5)]}
+        source = make_study(tmp_path / str(number), **tables)
+        drop_column(source, "survey_responses", "receivedAt")
+        return [row[1:] for row in rows_of(capture_changes(spark, source, at(number), output))]
+
+    assert pull(10, [first] * 3) == [("p", 1, 0, 0), ("p", 3, 0, 0)]
+    assert pull(20, [first, second]) == [("p", 0, 0, 1), ("p", 0, 2, 1), ("q", 1, 0, 0)]
+    assert pull(30, [first, second]) == [("p", 0, 0, 1), ("p", 0, 0, 1), ("q", 0, 0, 1)]
+    stored = rows_of(read_study(spark, output).responses)
+    assert stored == [(*first[:-1], at(10)), (*second[:-1], at(20))]
+
+
+def test_a_database_with_similar_ids_and_no_arrival_times(spark, database):
+    prefixed = "'site 12/study-of-2024:' || CAST(\"surveyId\" AS VARCHAR(500))"
+    execute(spark, database, f'UPDATE survey_response_details SET "surveyId" = {prefixed}')
+    execute(spark, database, 'ALTER TABLE fitbit_data DROP COLUMN "receivedAt"')
+    with pytest.raises(SourceError, match="fitbit_data has no column receivedAt"):
+        read_database(spark, database).readings.count()
+    study = read_database(spark, database, stamp=at(3))
+    assert rows_of(study.readings.select("receivedAt").distinct()) == [(at(3),)]
+    assert study.details.rdd.getNumPartitions() >= 7
+    assert study.details.count() == len(awkward_tables()["survey_response_details"])
+
+
 def test_database_extract_is_exact_and_a_rerun_replaces_it(spark, awkward, database, tmp_path):
     live = read_database(spark, database)
     assert live.responses.rdd.getNumPartitions() > 4 and live.details.rdd.getNumPartitions() > 2
@@ -128,6 +170,13 @@ def test_records_that_do_not_fit_are_set_aside(spark, tmp_path):
     assert texts == {"many,x,s2,a1", "3,x", "1,x,s4,a1,surplus"}
 
 
+def test_exports_with_crlf_line_ends_load_row_for_row(spark, tmp_path):
+    names = 'activityId,name\r\na1,walk\r\na2,"one\r\ntwo\rthree\n"\r\na3,\r\na4,""\r\n'
+    load_exports(spark, write_exports(tmp_path, activities=names), f"{tmp_path}/out")
+    loaded = dict(read_study(spark, f"{tmp_path}/out").activities.collect())
+    assert loaded == {"a1": "walk", "a2": "one\r\ntwo\rthree\n", "a3": None, "a4": ""}
+
+
 def test_a_missing_export_or_column_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="no export of table survey_responses"):
         load_exports(spark, str(tmp_path))

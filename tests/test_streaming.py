@@ -71,6 +71,17 @@ def test_stream_survives_a_crash_after_a_write(spark, awkward, tmp_path, monkeyp
         assert rows_of(quarantine) == in_order(row for row in tables[table] if None in row[:4])
 
 
+def test_an_old_resent_row_leaves_other_days_unread(spark, tmp_path):
+    rows, arrivals = [survey("p", "DAILY", n) for n in (1, 50, 99)], tmp_path / "survey_responses.parquet"
+    write_rows(arrivals / "first", "survey_responses", rows[:2])
+    stream_survey_landing(spark, str(tmp_path), f"{tmp_path}/out")
+    # The damage to the day in between is made up for the test.
+    max(tmp_path.glob("out/landed/*/*/*.parquet")).write_bytes(b"unreadable")
+    write_rows(arrivals / "second", "survey_responses", rows[::2])
+    stream_survey_landing(spark, str(tmp_path), f"{tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/landed/edition=2").drop("part")) == rows[2:]
+
+
 def test_a_late_survey_joins_the_runs_around_it(spark, tmp_path):
     phases = [("p", "PHASE_1", day(1), day(20))]
     write_rows(tmp_path / "user_study_phases.parquet", "user_study_phases", phases)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from daybook.sources.merges import CurrentReadings, CurrentSurveys
 from daybook.sources.study import read_study
-from daybook.sources.tables import KeyedTable, small_table
+from daybook.sources.tables import DELETED, KeyedTable, small_table
 from tests.helpers import at, in_order, make_study, reading, rows_of
 from tests.studies import awkward_tables
 
@@ -52,6 +52,19 @@ def test_compaction_keeps_the_rows_and_frees_older_editions(spark, table):
     assert [Path(folder).name for folder in table.superseded()] == ["edition=1", "edition=2"]
 
 
+def test_small_batches_leave_the_bulk_alone_and_editions_stay_few(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["key"], rows_per_part=10)
+    table.upsert(small_table(spark, [(str(n), 0) for n in range(80)], COLUMNS))
+    table.upsert(small_table(spark, [("0", None, True)], f"{COLUMNS}, {DELETED} boolean"))
+    for value in range(1, 5):
+        batch = small_table(spark, [("7", value)], COLUMNS)
+        table.merge(batch, lambda rows: rows.groupBy("key").agg(F.max("value").alias("value")))
+        table.compact(beyond_editions=3)
+        assert len(table.editions.complete()) - len(table.superseded()) <= 3
+    assert sum("edition=1/" in file for file in table.read(near=batch).inputFiles()) == 1
+    assert dict(table.read().collect()) == {str(n): 4 * (n == 7) for n in range(1, 80)}
+
+
 def merge_in_odd_order(current, rows: DataFrame) -> None:
     for batch in (2, 0, 2, 1, 0):
         current.merge(rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == batch), f"n{batch}")
