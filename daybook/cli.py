@@ -10,19 +10,22 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date, datetime, timezone
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from daybook.operators.participants import Participants
+from daybook.privacy.withdrawal import erase_participants, obsolete_paths, store_snapshot
 from daybook.registry import jobs
-from daybook.reports.delivery import write_pages
 from daybook.reports.jobs import publish_reports, refresh_reports
 from daybook.reports.ledger import DEFAULT_BATCH_SIZE, open_ledger, run_roster
 from daybook.reports.pages import PageStyle
+from daybook.reports.records import ReportSettings
 from daybook.reports.store import ReportStore
 from daybook.session import build_session
+from daybook.sources.capture import capture_changes
 from daybook.sources.database import Database, extract_database
 from daybook.sources.delimited import load_exports
 from daybook.sources.merges import CurrentReadings, CurrentSurveys
@@ -33,12 +36,32 @@ from daybook.sources.tables import replace_table
 PASSWORD_VARIABLE = "DAYBOOK_DB_PASSWORD"
 
 
+def _looks(args: argparse.Namespace) -> tuple[ReportSettings, PageStyle | None]:
+    """The reports' settings, and the style of their pages if any are asked for."""
+    style = PageStyle(args.font, args.font_size, args.dashed, args.scrollable, args.byline, args.date)
+    return ReportSettings(args.title, args.file_name), style if args.html else None
+
+
+def _database(args: argparse.Namespace) -> Database:
+    if args.credentials:
+        database = Database.mysql(**json.loads(args.credentials.read_text()))
+    else:
+        database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
+    return replace(database, connections_per_table=args.connections)
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def _print_obsolete(spark: SparkSession, output: str) -> None:
+    for row in obsolete_paths(spark, output).toLocalIterator():
+        print(row.path)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace, roster: Participants | None) -> int:
-    records = publish_reports(spark, args.source, args.output, roster)
-    if args.html:
-        style = PageStyle(args.font, args.font_size, args.dashed, args.scrollable, args.byline)
-        write_pages(records, args.output, style)
-    return records.where("page = 0").count()
+    records = publish_reports(spark, args.source, args.output, roster, *_looks(args))
+    return records.where("chunk = 0").count()
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,40 +81,52 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the roster in batches, carrying on where an earlier run stopped."""
-    run_roster(spark, args.source, args.output, args.batch_size, args.max_batches)
+    run_roster(spark, args.source, args.output, args.batch_size, args.max_batches, *_looks(args))
     open_ledger(spark, args.output).read().groupBy("run_no", "status").count().show()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the reports of participants with new or late rows."""
-    refresh_reports(spark, args.source, args.output).groupBy("revision").count().show()
+    overview = refresh_reports(spark, args.source, args.output, *_looks(args))
+    overview.groupBy("revision").count().show()
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one participant's stored report as JSON."""
-    records = ReportStore(spark, args.output).fetch(args.participant)
-    if records.isEmpty():
+    pieces = ReportStore(spark, args.output).fetch(args.participant)
+    opening = next(pieces, None)
+    if opening is None:
         raise SourceError(f"no report of {args.participant!r} in {args.output}")
-    for page in records.orderBy("page").select(F.to_json(F.struct("*"))).toLocalIterator():
-        print(page[0])
+    sys.stdout.writelines(chain([opening], pieces, ["\n"]))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Gather the current reports in one edition, and print the folders no longer needed."""
-    table = ReportStore(spark, args.output).table
-    table.compact()
-    for folder in table.superseded():
-        print(folder)
+    """Gather the current reports in one edition, and print the paths no longer needed."""
+    ReportStore(spark, args.output).table.compact()
+    _print_obsolete(spark, args.output)
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a copy of the study beside the reports, without anyone erased from there."""
+    store_snapshot(spark, args.source, args.output)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take out everyone who withdrew consent, and print the paths that must now be deleted."""
+    erase_participants(spark, read_study(spark, args.source).withdrawals, args.output)
+    _print_obsolete(spark, args.output)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the study tables from a database into a snapshot."""
-    if args.credentials:
-        database = Database.mysql(**json.loads(args.credentials.read_text()))
-    else:
-        database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
-    database = replace(database, connections_per_table=args.connections)
-    extract_database(spark, database, args.output).show(50, truncate=False)
+    stamp = _now() if args.stamp else None
+    extract_database(spark, _database(args), args.output, stamp).show(50, truncate=False)
+
+
+def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a snapshot current from a source without arrival times, stamping its new rows."""
+    changes = capture_changes(spark, args.files or _database(args), args.at or _now(), args.output)
+    changes.groupBy("table_name").sum().show(truncate=False)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,32 +163,38 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--master", help="Spark master, unless spark-submit supplies it")
         return options
 
-    reports, report = command(_reports), command(_report)
+    reports, report, resume = command(_reports), command(_report), command(_resume)
     reports.add_argument("--roster", help="text file with one id per line")
     report.add_argument("participant")
-    for options in (reports, report):
+    resume.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    resume.add_argument("--max-batches", type=int, help="stop after this many batches")
+    for options in (reports, report, resume, command(_refresh)):
+        options.add_argument("--title", default=ReportSettings.title, help="%%s is the participant")
+        options.add_argument("--file-name", default=ReportSettings.output_name, help="likewise")
         options.add_argument("--html", action="store_true", help="also write HTML pages")
-        options.add_argument("--byline", default="", help="author and date, shown under the title")
+        options.add_argument("--byline", default="", help="the author, shown under the title")
+        options.add_argument("--date", type=date.fromisoformat, default=date.today())
         options.add_argument("--font", default=PageStyle.font)
         options.add_argument("--font-size", type=int, default=PageStyle.font_size)
         options.add_argument("--dashed", action="store_true", help="dashed lines between rows")
         options.add_argument("--scrollable", action="store_true", help="tables of fixed height")
 
-    resume = command(_resume)
-    resume.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
-    resume.add_argument("--max-batches", type=int, help="stop after this many batches")
-    command(_refresh)
     command(_fetch, reads_study=False).add_argument("participant")
     command(_compact, reads_study=False)
-
-    extract = command(_extract, reads_study=False)
-    address = extract.add_mutually_exclusive_group(required=True)
-    address.add_argument("--url", help="JDBC URL")
-    address.add_argument(
-        "--credentials", type=Path, help="JSON with a MySQL host, port, database, user and password"
-    )
-    extract.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
-    extract.add_argument("--connections", type=int, default=Database.connections_per_table)
+    command(_snapshot)
+    command(_erase)
+
+    extract, capture = command(_extract, reads_study=False), command(_capture, reads_study=False)
+    for options in (extract, capture):
+        address = options.add_mutually_exclusive_group(required=True)
+        address.add_argument("--url", help="JDBC URL")
+        address.add_argument("--credentials", type=Path, help="JSON with a MySQL address and login")
+        if options is capture:
+            address.add_argument("--files", help="folder of Parquet tables")
+        options.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+        options.add_argument("--connections", type=int, default=Database.connections_per_table)
+    extract.add_argument("--stamp", action="store_true", help="set a missing receivedAt to now")
+    capture.add_argument("--at", type=datetime.fromisoformat, help="the pull's time in UTC")
     load = command(_load, reads_study=False)
     load.add_argument("--exports", required=True, help="folder of <table>.csv exports")
     load.add_argument("--delimiter", default=",")

@@ -9,7 +9,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_JOB_PACKAGES = ("plans", "reports", "quality", "analytics", "models", "streaming", "tracing")
+_JOB_PACKAGES = (
+    "plans",
+    "reports",
+    "privacy",
+    "quality",
+    "analytics",
+    "models",
+    "streaming",
+    "tracing",
+)
 
 Job = Callable[..., DataFrame]
 

@@ -50,9 +50,14 @@ def test_a_job_runs_on_loaded_exports(spark, hand_worked, tmp_path):
 
 def test_a_resumed_store_can_be_refreshed_and_compacted(hand_worked, tmp_path, capsys):
     source, output = ["--source", hand_worked], ["--output", str(tmp_path)]
-    assert main(["resume", *source, *output, "--batch-size", "1", "--max-batches", "1"]) == 0
+    pages = ["--html", "--title", "Dear %s", "--file-name", "for_%s.html", "--date"]
+    one_batch = ["--batch-size", "1", "--max-batches", "1"]
+    assert main(["resume", *source, *output, *one_batch, *pages, "2024-07-01"]) == 0
     assert main(["fetch", "101", *output]) == 1
-    assert main(["refresh", *source, *output]) == 0
+    assert main(["refresh", *source, *output, *pages, "2025-03-01"]) == 0
+    for participant, written in (("007", "2024-07-01"), ("101", "2025-03-01")):
+        (page,) = tmp_path.rglob(f"for_{participant}.html")
+        assert f"<h1>Dear {participant}</h1>" in page.read_text() and written in page.read_text()
     capsys.readouterr()
     assert main(["compact", *output]) == 0
     superseded = [Path(line).name for line in capsys.readouterr().out.splitlines()]
