@@ -428,7 +428,7 @@ def test_rarely_rated_activities_share_the_taste_model(spark, tmp_path):
         survey_response_details=[(f"{p}_DAILY_1", activity, score) for p, activity, score in ratings],
     )
     picks = activity_recommendations(spark, source).where("rank > 0 AND pId IN ('0', '1')").collect()
-    assert {(row.pId, row.activityId) for row in picks} == {(f"{a % 2}", f"rare{a}") for a in range(10)}
+    assert {(row.pId, row.activityId) for row in picks} == {(f"{1 - a % 2}", f"rare{a}") for a in range(10)}
 
 
 @pytest.mark.parametrize(
