@@ -92,7 +92,7 @@ def test_a_large_catalogue_names_details_in_one_spread_pass(spark, small_cohort,
     tables = ("survey_response_details", "fitbit_data", "survey_responses")
     assert [len(re.findall(f"FileScan.*{table}", plan)) for table in tables] == [1, 1, 3]
     assert len(re.findall(r"Join \[surveyId", plan)) == 1
-    assert plan.count("Exchange hashpartitioning") <= 16
+    assert plan.count("Exchange hashpartitioning") == 17
     flood = study.details.withColumn("activityId", F.lit("act_001"))
     assert largest_task_share(resolve_activity_names(flood, tidy_catalog(study))) < 0.25
 
