@@ -38,7 +38,9 @@ PASSWORD_VARIABLE = "DAYBOOK_DB_PASSWORD"
 
 def _looks(args: argparse.Namespace) -> tuple[ReportSettings, PageStyle | None]:
     """The reports' settings, and the style of their pages if any are asked for."""
-    style = PageStyle(args.font, args.font_size, args.dashed, args.scrollable, args.byline, args.date)
+    style = PageStyle(
+        args.font, args.font_size, args.dashed, args.scrollable, args.byline, args.date
+    )
     return ReportSettings(args.title, args.file_name), style if args.html else None
 
 

@@ -42,7 +42,7 @@ class _Topics:
     chances: np.ndarray
 
     def _infer(self, notes: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Each note's mix of topics; and each word's slot, note and joint chance with each topic."""
+        """Each note's mix; and each word's slot, note and joint chance with each topic."""
         slots = notes["slots"].flatten().to_numpy()
         owners = pc.list_parent_indices(notes["slots"]).to_numpy()
         worded, firsts = np.unique(owners, return_index=True)
@@ -75,7 +75,9 @@ def _slot(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(_SLOTS))
 
 
-def _fit(notes: DataFrame, n_topics: int, tolerance: float, seed: int) -> tuple[_Topics, np.ndarray]:
+def _fit(
+    notes: DataFrame, n_topics: int, tolerance: float, seed: int
+) -> tuple[_Topics, np.ndarray]:
     """The topics and their expected counts, once a pass no longer moves the likelihood."""
     counts, likelihood = np.random.default_rng(seed).gamma(10, size=(_SLOTS, n_topics)), -np.inf
     names = [f"sum{i}" for i in range(n_topics + 1)]
@@ -108,7 +110,8 @@ def _top_words(notes: DataFrame, counts: np.ndarray) -> list[str]:
         .where(F.col("rank") <= _WORDS_PER_TOPIC)
     )
     ranked = sorted(best.collect())
-    return [" ".join(r.word for r in ranked if r.topic == topic) for topic in range(counts.shape[1])]
+    topics = range(counts.shape[1])
+    return [" ".join(row.word for row in ranked if row.topic == topic) for topic in topics]
 
 
 def note_topics(

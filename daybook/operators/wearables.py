@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.functions.formulas import literals, named
 from daybook.functions.numbers import ABSURD, exact_units
@@ -53,7 +52,7 @@ def valid_wear_days(readings: DataFrame) -> DataFrame:
 
 
 def wearable_product(readings: DataFrame) -> DayProduct:
-    """A day's ``heartrate`` readings that show wear, times its ``steps`` and ``sleep`` if it has any.
+    """A day's ``heartrate`` readings that show wear and, if it has any, ``steps`` and ``sleep``.
 
     Each cell has a ``value``, and a null ``note`` so that it can stand beside surveys.
     """

@@ -82,6 +82,8 @@ TICK_TOTALS = {
     "score_total": f"sum(nullif(score, {UNANSWERED}) * {COPIES})",
 }
 
+# Up to here a total of readings has room in a decimal, together with its 18 digits of units.
+_LARGEST_TOTAL = 1e19
 _SOURCE_ROWS = {"goodness": "n_evenings", "steps": "steps_rows", "sleep": "sleep_rows"}
 
 
@@ -105,7 +107,8 @@ def diary_totals(measure: str) -> dict[str, str]:
 def _whole_mean(measure: str) -> Column:
     """The exact mean of a reading, halves to even; null if absurd values overflow its total."""
     count = f"(CAST({measure}_count AS DECIMAL(19, 0)) * {UNITS})"
-    return F.when(F.col(f"{measure}_size") < 1e19, rounded_mean(f"{measure}_total", count, 0, "to_even"))
+    mean = rounded_mean(f"{measure}_total", count, 0, "to_even")
+    return F.when(F.col(f"{measure}_size") < _LARGEST_TOTAL, mean)
 
 
 def with_streaks(days: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def _observations(study: Study, windows: DataFrame) -> DataFrame:
 
     def released(rows: DataFrame, source: str, kind: str, value: str, activity: str) -> DataFrame:
         cells = f"'{source}' AS source", f"{kind} AS kind", f"string({activity}) AS activity"
-        return rows.selectExpr("subject", "phaseId", "phase_day", *cells, f"double({value}) AS value")
+        day = "subject", "phaseId", "phase_day"
+        return rows.selectExpr(*day, *cells, f"double({value}) AS value")
 
     surveys = placed(study.responses.select("surveyId", *DAY, "sId")).distinct()
     shared = study.activities.selectExpr("activityId", "activityId AS shared_id").distinct()

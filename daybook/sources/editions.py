@@ -19,17 +19,18 @@ _COMPLETE, _NOTES = "_COMPLETE", "_NOTES"
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, on any Hadoop file system."""
-    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    file_system, path = locate(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The full URI of a location, with the scheme that Spark would give it."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
@@ -69,7 +70,7 @@ class Editions:
 
     def notes(self, edition: str) -> dict:
         """What the writer of an edition noted about it."""
-        file_system, path = _locate(self.spark, f"{edition}/{_NOTES}")
+        file_system, path = locate(self.spark, f"{edition}/{_NOTES}")
         with closing(file_system.open(path)) as stream:
             return json.loads(stream.readAllBytes())
 
@@ -91,6 +92,6 @@ class Editions:
         return {file.rpartition("/")[0] for file in files}
 
     def _put(self, location: str, content: bytes) -> None:
-        file_system, path = _locate(self.spark, location)
+        file_system, path = locate(self.spark, location)
         with closing(file_system.create(path, False)) as stream:
             stream.write(content)

@@ -86,7 +86,7 @@ def arrival_time(moment: datetime) -> Column:
 
 
 def stamped(rows: DataFrame, moment: datetime | None) -> DataFrame:
-    """With a ``moment``, give it as ``receivedAt`` to the rows of a source that has no such column."""
+    """Give a ``moment``, if there is one, as ``receivedAt`` to rows that lack that column."""
     if moment is None or "receivedat" in map(str.lower, rows.columns):
         return rows
     return rows.withColumn("receivedAt", arrival_time(moment))

@@ -51,7 +51,7 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Edition(NamedTuple):
-    """A live edition: its rows, its ``2**bits`` hashed parts, and the oldest one that it replaces."""
+    """A live edition: its rows, its ``2**bits`` hashed parts, and the first that it replaces."""
 
     folder: str
     n_rows: int
@@ -129,7 +129,7 @@ class _EditionTable:
         return live
 
     def _grouped(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        """Rows dealt out by part. The hash splits a part that holds most of them, as today's does."""
+        """Rows dealt out by part. The hash splits one that holds most of them, such as today."""
         bits = self.bits_for(n_rows)
         return rows.repartition(self._part(bits), self.hashed(bits))
 

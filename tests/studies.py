@@ -171,5 +171,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "user_activity_preferences": _spoil(rng, preferences, 2),
         "report_roster": [(participant,) for participant in roster if participant != "x_PHASE_2"],
         "activity_replacements": ODD_RULES,
-        "consent_withdrawals": [(n, participant, at(20)) for n, participant in enumerate(WITHDRAWN)],
+        "consent_withdrawals": [(*request, at(20)) for request in enumerate(WITHDRAWN)],
     }

@@ -95,7 +95,8 @@ def test_each_step_of_the_funnel_needs_all_earlier_ones(spark, tmp_path):
             (f"{p}_PHASE_2", None if p == "no choice" else "a1") for p in last_answers
         ],
     )
-    assert rows_of(study_funnel(spark, source)) == [(day(1), 5, 4, 3, 2, 1), (day(32), 1, 0, 0, 0, 0)]
+    months = rows_of(study_funnel(spark, source))
+    assert months == [(day(1), 5, 4, 3, 2, 1), (day(32), 1, 0, 0, 0, 0)]
 
 
 def test_equal_metrics_share_their_standing(spark, tmp_path):

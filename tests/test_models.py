@@ -420,15 +420,17 @@ def test_topics_keep_every_note_however_rare_its_words(spark, tmp_path):
 
 def test_rarely_rated_activities_share_the_taste_model(spark, tmp_path):
     ratings = [(p, f"common{a}", 5) for p in range(12) for a in range(510)]
-    ratings += [(p, f"rare{a}", 10 * ((p + a) % 2)) for p in range(10) for a in range(10 * (p < 2), 90)]
+    for p in range(10):
+        ratings += [(p, f"rare{a}", 10 * ((p + a) % 2)) for a in range(10 * (p < 2), 90)]
     source = make_study(
         tmp_path,
         activities={(activity, None) for _, activity, _ in ratings},
         survey_responses=[survey(str(p), "DAILY", 1) for p in range(12)],
-        survey_response_details=[(f"{p}_DAILY_1", activity, score) for p, activity, score in ratings],
+        survey_response_details=[(f"{p}_DAILY_1", *rating) for p, *rating in ratings],
     )
-    picks = activity_recommendations(spark, source).where("rank > 0 AND pId IN ('0', '1')").collect()
-    assert {(row.pId, row.activityId) for row in picks} == {(f"{1 - a % 2}", f"rare{a}") for a in range(10)}
+    picks = activity_recommendations(spark, source).where("rank > 0 AND pId IN ('0', '1')")
+    liked = [(str(1 - a % 2), f"rare{a}") for a in range(10)]
+    assert rows_of(picks.select("pId", "activityId")) == in_order(liked)
 
 
 @pytest.mark.parametrize(

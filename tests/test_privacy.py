@@ -39,7 +39,8 @@ def test_a_release_holds_every_observation_under_its_pseudonym(spark, awkward, t
 
 def test_shared_surveys_and_activities_outlast_a_withdrawal(spark, tmp_path):
     owners = [("w", "own"), (None, "own"), ("w", "shared"), ("k", "shared"), ("k", "w_DAILY_1")]
-    ticks = [("own", "u1"), ("own", "u2"), ("shared", "u2"), ("w_DAILY_1", "u3"), ("w_DAILY_2", "u4")]
+    ticks = [("own", "u1"), ("own", "u2"), ("shared", "u2")]
+    ticks += [("w_DAILY_1", "u3"), ("w_DAILY_2", "u4")]
     source = make_study(
         tmp_path,
         survey_responses=[survey(p, "DAILY", 1, survey_id=survey_id) for p, survey_id in owners],
@@ -78,7 +79,8 @@ def test_erasure_survives_a_stop_and_leaves_traces_only_in_obsolete_paths(
     refresh_reports(spark, study, store.folder, pages=PageStyle())
     assert rows_of(store.read()) == others and page.stat().st_mtime_ns == written_at
 
-    obsolete = {Path(row.path.removeprefix("file:")) for row in obsolete_paths(spark, store.folder).collect()}
+    listed = obsolete_paths(spark, store.folder).collect()
+    obsolete = {Path(row.path.removeprefix("file:")) for row in listed}
     skipped = obsolete | {tmp_path / "withdrawals"}
     kept = [file for file in tmp_path.rglob("*") if skipped.isdisjoint([file, *file.parents])]
     assert sum(file.suffix == ".html" for file in kept) == len(others)

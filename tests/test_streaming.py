@@ -72,7 +72,8 @@ def test_stream_survives_a_crash_after_a_write(spark, awkward, tmp_path, monkeyp
 
 
 def test_an_old_resent_row_leaves_other_days_unread(spark, tmp_path):
-    rows, arrivals = [survey("p", "DAILY", n) for n in (1, 50, 99)], tmp_path / "survey_responses.parquet"
+    rows = [survey("p", "DAILY", number) for number in (1, 50, 99)]
+    arrivals = tmp_path / "survey_responses.parquet"
     write_rows(arrivals / "first", "survey_responses", rows[:2])
     stream_survey_landing(spark, str(tmp_path), f"{tmp_path}/out")
     # The damage to the day in between is made up for the test.
