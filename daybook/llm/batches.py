@@ -17,7 +17,7 @@ _SLICE_BYTES = 2 << 20
 
 
 def id_and_text(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``doc_id`` and ``text`` in the types that the operators work on, then the ``keep`` columns."""
+    """``doc_id`` and ``text`` in the types that operators work on, then the ``keep`` columns."""
     others = [name for name in keep if name not in ("doc_id", "text")]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
@@ -44,7 +44,7 @@ def map_rows(
     inputs: Sequence[str] = ("text",),
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The ``keep`` columns of every row, then the ``columns`` that ``function`` makes of ``inputs``.
+    """Every row's ``keep`` columns, then the ``columns`` that ``function`` makes of ``inputs``.
 
     ``function`` gets one Arrow array per input. A new column replaces a kept one of the same name.
     """

@@ -33,7 +33,7 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 
 def _byte_letters() -> list[str]:
-    """The letter that stands for each byte in tokens: itself if visible, else one from U+0100 on."""
+    """The letter that stands for each byte in tokens: itself if visible, else a spare one."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(0x100, 0x200))
     return [chr(byte if byte in visible else next(spare)) for byte in range(256)]
@@ -98,7 +98,8 @@ class Tokenizer:
         names = {number: token for token, number in ids.items()}
         self._tokens = pa.array([names.get(number) for number in range(max(names) + 1)])
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs], len(self._tokens))
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self.merges = MergeTable(merges, len(self._tokens))
         self._inner_ids = np.array([ids[letter] for letter in _byte_letters()], np.int32)
         self._final_ids = np.array([ids[letter + suffix] for letter in _byte_letters()], np.int32)
 
@@ -172,7 +173,8 @@ def encode(
         token_ids = tokenizer.encode(texts)
         return {name: derive[name](token_ids) for name in outputs}
 
-    return map_rows(id_and_text(docs), run, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs))
+    columns = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
+    return map_rows(id_and_text(docs), run, columns)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -69,7 +69,7 @@ def _shingle(words: str, position: str, width: int) -> Column:
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each item's distinct windows, with their shingles' ``width``, number and ``needed`` number."""
+    """Each item's distinct windows, with the ``width``, number and ``needed`` of its shingles."""
     items = benchmark.select("item_id", _words(F.col("text").cast("string")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - overlap.window_words + 1, F.lit(1)))
     return (

@@ -27,8 +27,9 @@ _UNSHOWN = set("audio button canvas iframe noscript object select svg template v
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _REGIONS = _FURNITURE | set("article center div main section".split())
 _LAYOUT = set("dl ol table td ul".split())
-_FLOW = "address blockquote caption dd details dt figcaption figure h1 h2 h3 h4 h5 h6 li p pre th tr"
-_BLOCKS = _REGIONS | _LAYOUT | {"summary", *_FLOW.split()}
+_FLOW = set("address blockquote caption dd details dt figcaption figure li p pre th tr".split())
+_HEADINGS = {"summary", *(f"h{level}" for level in range(1, 7))}
+_BLOCKS = _REGIONS | _LAYOUT | _FLOW | _HEADINGS
 # The open elements that a start tag ends.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}}
 _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"})
@@ -80,7 +81,7 @@ class Page:
     def __init__(self, markup: str | None, site: str) -> None:
         self.regions, self.blocks = [Region(-1, "body", key=fingerprint(site))], []
         self._open, self._depths, self._pieces = [_Open("body", 0, 0, False)], defaultdict(list), []
-        markup, position = (markup or "").removeprefix("﻿"), 0
+        markup, position = (markup or "").removeprefix("\ufeff"), 0
         for token in _MARKUP.finditer(markup):
             self._text(markup[position : token.start()])
             position, tag = token.end(), (token["tag"] or "").lower()
@@ -97,7 +98,7 @@ class Page:
     def _text(self, text: str) -> None:
         if text and not self._open[-1].hidden:
             # Python refuses to read integers of thousands of digits; they are no character anyway.
-            text = html.unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+            text = html.unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text
             self._pieces.append(text)
             if self._depths["a"]:
                 self.regions[self._open[-1].region].link_chars += len(" ".join(text.split()))
@@ -119,7 +120,8 @@ class Page:
         outer, depth = self._open[-1], len(self._open)
         hidden = outer.hidden or tag in _UNSHOWN or bool(_CONCEALED.match(attributes))
         region = self._enter(tag, attributes) if tag in _BLOCKS and not hidden else outer.region
-        self._open.append(_Open(tag, region, depth if tag in _BLOCKS else outer.block_depth, hidden))
+        block_depth = depth if tag in _BLOCKS else outer.block_depth
+        self._open.append(_Open(tag, region, block_depth, hidden))
         self._depths[tag].append(depth)
 
     def _enter(self, tag: str, attributes: str) -> int:

@@ -33,7 +33,7 @@ Step = Callable[[int, int], tuple[int, int, float]]
 
 @dataclass(frozen=True)
 class Transducer:
-    """A deterministic weighted transducer: tables by state and input symbol, starting in state 0."""
+    """A deterministic weighted transducer: tables by state and input symbol. It starts in 0."""
 
     target: np.ndarray
     output: np.ndarray
@@ -43,7 +43,8 @@ class Transducer:
     @classmethod
     def tabulate(cls, step: Step, final_weights: Sequence[float]) -> Transducer:
         """Build the tables from a function that gives an arc's target, output and weight."""
-        arcs = np.array([[step(s, symbol) for symbol in SYMBOLS] for s in range(len(final_weights))])
+        states = range(len(final_weights))
+        arcs = np.array([[step(state, symbol) for symbol in SYMBOLS] for state in states])
         target, output, weight = np.moveaxis(arcs, -1, 0)
         return cls(target.astype(int), output.astype(int), weight, np.array(final_weights))
 

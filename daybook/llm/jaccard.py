@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from daybook.functions.formulas import named
 from daybook.llm.batches import arrow_schema, id_and_text, look_up, offsets_of
 from daybook.llm.components import component_labels, smallest_members
 from daybook.llm.scratch import Store, scratch, stored
@@ -184,7 +185,7 @@ def _sets(docs: DataFrame, join: JaccardJoin, store: Store) -> DataFrame:
 
 
 def _representatives(sets: DataFrame) -> DataFrame:
-    """For each described ``doc_id``, the smallest one with the same set, as ``representative_id``."""
+    """Each described ``doc_id`` with its ``representative_id``, the smallest with its set."""
     keyed = sets.where("set_key IS NOT NULL").select("doc_id", "set_key")
     firsts = keyed.groupBy("set_key").agg(F.min("doc_id").alias("representative_id"))
     return salted_join(keyed, firsts, ["set_key"], F.xxhash64("doc_id")).drop("set_key")
@@ -200,7 +201,7 @@ def _meetings(sets: DataFrame, representatives: DataFrame) -> DataFrame:
     )
     pivots = (
         postings.groupBy("shingle")
-        .agg(F.expr("max(struct(centrality, doc_id)).doc_id AS pivot"), F.count("*").alias("n_sets"))
+        .agg(*named(pivot="max(struct(centrality, doc_id)).doc_id", n_sets="count(*)"))
         .where("n_sets > 1")
     )
     met = salted_join(postings, pivots, ["shingle"], F.xxhash64("doc_id"))
@@ -289,7 +290,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     with scratch(docs.sparkSession) as store:
         sets, representatives, meetings = _prepare(docs, join, store)
         stars = meetings.selectExpr(
-            "pivot AS arena", "doc_id", "doc_id AS label", "n_shingles", "doc_id = pivot AS is_probe"
+            "*", "pivot AS arena", "doc_id AS label", "doc_id = pivot AS is_probe"
         )
         classes = component_labels(store(_compare(stars, sets, join).drop("similarity")), store)
 

@@ -6,7 +6,7 @@ others by their spelling. Within its class a word is as likely as its smoothed c
 probabilities of all known words, and of one unknown word per class, add up to 1.
 
 The counts cover every training token and stay a table, which is joined and never collected. The
-network has a fixed size. In each round the tasks train copies of it on a fresh share of the
+network has a fixed size. In each turn the tasks train copies of it on a fresh share of the
 documents and the copies are averaged, so every training token is learnt from once.
 """
 
@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.formulas import named
 from daybook.llm.batches import id_and_text, look_up, map_rows, positions_in, slices
 from daybook.llm.log_bilinear import LogBilinear
 from daybook.llm.scratch import stored
@@ -73,7 +74,7 @@ def _trigrams(symbols: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A table of ``token`` and ``n`` with its totals, each symbol's smoothed count, and the network."""
+    """A table of ``token`` and ``n``, its totals, each symbol's smoothed count and the network."""
 
     counts: DataFrame
     n_tokens: int
@@ -89,7 +90,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens.vocabulary, "n": np.bincount(tokens.codes)})
 
 
-def _train_round(texts: DataFrame, alphabet: Alphabet, network: LogBilinear, seed: int) -> LogBilinear:
+def _train_turn(
+    texts: DataFrame, alphabet: Alphabet, network: LogBilinear, seed: int
+) -> LogBilinear:
     """Train a copy of the network in every task, and average them by their numbers of tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +107,7 @@ def _train_round(texts: DataFrame, alphabet: Alphabet, network: LogBilinear, see
             columns = [places, np.full_like(places, seen), copy.weights, copy.squares]
             yield pa.record_batch(columns, names=["place", "n", "weights", "squares"])
 
-    means = [F.expr(f"float(sum(n * {name}) / sum(n)) AS {name}") for name in ("weights", "squares")]
+    means = named(**{name: f"float(sum(n * {name}) / sum(n))" for name in ("weights", "squares")})
     copies = texts.mapInArrow(train, "place long, n long, weights float, squares float")
     averaged = copies.groupBy("place").agg(*means).toArrow().sort_by("place")
     if not len(averaged):
@@ -113,7 +116,7 @@ def _train_round(texts: DataFrame, alphabet: Alphabet, network: LogBilinear, see
 
 
 def train_language_model(
-    docs: DataFrame, shortlist: int = 1536, classes: int = 512, dimension: int = 16, rounds: int = 3
+    docs: DataFrame, shortlist: int = 1536, classes: int = 512, dimension: int = 16, turns: int = 3
 ) -> LanguageModel:
     """Count and learn from all of ``docs``, with a network of ``shortlist + classes`` symbols.
 
@@ -123,8 +126,8 @@ def train_language_model(
     texts = id_and_text(docs)
     partial = texts.select("text").mapInArrow(_count_tokens, "token string, n long")
     counts = stored(partial.groupBy("token").agg(F.sum("n").alias("n")))
-    frequent = counts.where(F.col("token") != END).orderBy(F.desc("n"), "token").limit(shortlist - 1)
-    alphabet = Alphabet([END, *(row.token for row in frequent.collect())], classes)
+    frequent = counts.where(F.col("token") != END).orderBy(F.desc("n"), "token")
+    alphabet = Alphabet([END, *(row.token for row in frequent.take(shortlist - 1))], classes)
 
     classed = map_rows(
         counts, lambda tokens: {"symbol": alphabet.symbols(tokens)}, "symbol int", ["token"], ["n"]
@@ -137,10 +140,11 @@ def train_language_model(
     masses = n_tokens + SMOOTHING * np.maximum(n_distinct + has_unknown, 1)
 
     network = LogBilinear.initial(masses / masses.sum(), dimension)
-    for turn in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), rounds) == turn)
-        network = _train_round(share.select("text"), alphabet, network, turn)
-    return LanguageModel(counts, int(n_tokens.sum()), int(n_distinct.sum()), alphabet, masses, network)
+    for turn in range(turns):
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), turns) == turn)
+        network = _train_turn(share.select("text"), alphabet, network, turn)
+    sizes = int(n_tokens.sum()), int(n_distinct.sum())
+    return LanguageModel(counts, *sizes, alphabet, masses, network)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, shard_bytes: int = SHARD_BYTES) -> DataFrame:

@@ -8,8 +8,6 @@ mentions a licence, or denies one, therefore gets none.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +48,7 @@ _OR_LATER = " (?:0 )?(?:of the license )?or (?:at your option )?(?:any )?later"
 _GNU_VERSIONS = (("AGPL", "3.0"), ("LGPL", "3.0"), ("LGPL", "2.1"), ("GPL", "3.0"), ("GPL", "2.0"))
 _CC_TERMS = ("BY-NC-ND", "BY-NC-SA", "BY-NC", "BY-ND", "BY-SA", "BY")
 
-# Licences that one sentence can grant: SPDX identifier and normalised name, the more specific first.
+# Licences that one sentence can grant: SPDX identifier and normalised name, specific ones first.
 _NAMES = {
     "MIT OR Apache-2.0": "(?:mit (?:license )?or (?:the )?apache 2|apache 2 0 or (?:the )?mit)",
     "Apache-2.0": "apache 2",
@@ -101,7 +99,7 @@ SENTENCES = {
     "COPYRIGHT": r"\bcopyright (?:c )?\d{4}\b",
 }
 
-# Ordered rules: a licence and the consecutive legal sentences that state it; "?" marks an optional one.
+# Ordered rules: a licence and the consecutive legal sentences that state it, optional with a "?".
 _BSD = ("RIGHTS_RESERVED?", "BSD_PERMISSION", "BSD_SOURCE", "BSD_BINARY")
 RULES = (
     ("BSD-4-Clause", (*_BSD, "BSD_ADVERTISING", "BSD_ENDORSEMENT", "AS_IS?")),
@@ -120,7 +118,10 @@ def _is_legal(text: Column) -> Column:
 
 
 def _normalise(sentence: Column) -> Column:
-    return F.trim(reduce(lambda s, rule: F.regexp_replace(s, *rule), _NORMALISATIONS, F.lower(sentence)))
+    normalised = F.lower(sentence)
+    for pattern, replacement in _NORMALISATIONS:
+        normalised = F.regexp_replace(normalised, pattern, replacement)
+    return F.trim(normalised)
 
 
 def _identify(sentence: Column) -> Column:

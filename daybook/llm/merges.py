@@ -22,7 +22,7 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class MergeTable:
-    """Ranked merges, each ``(left id, right id, merged id)``, over tokens with ids below ``size``."""
+    """Ranked merges, each ``(left id, right id, merged id)``, of token ids below ``size``."""
 
     def __init__(self, merges: Sequence[tuple[int, int, int]], size: int) -> None:
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
@@ -113,11 +113,12 @@ class MergeTable:
         return passed
 
     def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of the non-empty words between ``offsets``, with the offsets of their tokens."""
+        """The tokens of the non-empty words between ``offsets``, and the words' new offsets."""
         tokens, owners = self.propose(symbols, offsets)
         inner = np.flatnonzero(owners[1:] == owners[:-1])
         failed = np.unique(owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
-        merged = [self.merge(symbols[offsets[w] : offsets[w + 1]].tolist()) for w in failed.tolist()]
+        words = zip(offsets[failed].tolist(), offsets[failed + 1].tolist())
+        merged = [self.merge(symbols[start:stop].tolist()) for start, stop in words]
 
         verified = ~np.isin(owners, failed)
         tokens = np.append(tokens[verified], np.fromiter(chain.from_iterable(merged), np.int32))

@@ -9,7 +9,7 @@ from daybook.llm.batches import id_and_text
 
 
 def in_fold(fold: int, folds: int = 5) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in every fold."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id always does."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     return F.coalesce(remainder == fold, F.lit(True))
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import output_folder
+from daybook.sources.editions import list_paths, locate
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -38,5 +39,13 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     try:
         yield lambda rows: stored(rows, f"{folder}/{next(numbers)}")
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)
+
+
+def rename_parts(spark: SparkSession, folder: str, extension: str) -> None:
+    """Give the files that Spark has just written into a folder another extension."""
+    for name in list_paths(spark, folder, "part-*"):
+        file_system, path = locate(spark, name)
+        if not file_system.rename(path, locate(spark, name.rpartition(".")[0] + extension)[1]):
+            raise OSError(f"cannot rename {name}")

@@ -72,7 +72,8 @@ class _Shard:
         kept = np.cumsum(marks, dtype=np.int8) == 0
         kept[text_ends] = False
         lengths = np.add.reduceat(kept, words.text_offsets[:-1], dtype=np.int32)
-        return pc.if_else(self.texts.is_valid(), strings(words.data[kept], offsets_of(lengths)), None)
+        remaining = strings(words.data[kept], offsets_of(lengths))
+        return pc.if_else(self.texts.is_valid(), remaining, None)
 
 
 @dataclass(frozen=True)
@@ -145,7 +146,8 @@ class _Search:
         words = shard.words
         sites, source_ids, source_sites = self.later_windows(shard, sources)
         gaps = sites - np.arange(len(sites))
-        heads = np.flatnonzero(run_starts(words.rows[sites], gaps, source_ids, source_sites - sites))
+        diagonals = source_sites - sites
+        heads = np.flatnonzero(run_starts(words.rows[sites], gaps, source_ids, diagonals))
         repeats = pa.StructArray.from_arrays(
             [
                 shard.positions(sites[heads]),
@@ -213,12 +215,11 @@ def remove_repeats(
     layout = Layout.of(texts, shard_bytes)
     search = _Search(layout, window)
     with scratch(docs.sparkSession) as store:
-        probes = layout.group(texts).applyInArrow(lambda rows: search.index_and_probe(rows), _PROBES)
+        shards = layout.group(texts)
+        probes = shards.applyInArrow(lambda rows: search.index_and_probe(rows), _PROBES)
         hits = store(probes.groupBy("bucket").applyInArrow(_find_hits, _HITS))
-        extensions = (
-            layout.group(texts)
-            .cogroup(hits.groupBy("shard"))
-            .applyInArrow(lambda rows, found: search.extend(rows, found), _EXTENSIONS)
+        extensions = shards.cogroup(hits.groupBy("shard")).applyInArrow(
+            lambda rows, found: search.extend(rows, found), _EXTENSIONS
         )
         sources = stored(extensions.groupBy("bucket").applyInArrow(_find_sources, _SOURCES))
 

@@ -36,7 +36,7 @@ _SEED_INSULTS = (
 SEED_LEXICON: Lexicon = {f"{word} ": -math.log(1 - _SEED_CHANCE) for word in _SEED_INSULTS.split()}
 
 _STEM_LENGTHS = range(3, 8)
-_WORD_BYTES = byte_class(f"{string.ascii_letters}{string.digits}'".encode() + bytes(range(128, 256)))
+_WORD_BYTES = ~byte_class((string.punctuation.replace("'", "") + string.whitespace).encode())
 _CLAUSE_ENDS = byte_class(b".!?;\n")
 _EDGE_MARKS = "'‘’“”„«»¡¿…–—"
 _LEAST_SUPPORT, _LEAST_PRECISION = 4, 0.8
@@ -84,7 +84,7 @@ def _occurrences(examples: DataFrame, known: list[str]) -> dict[str, set[tuple[i
     def find(texts: pa.Array) -> dict[str, pa.Array]:
         words, vocabulary = _tokenise(texts)
         rows, codes = _distinct_pairs(words.rows, positions_in(vocabulary, vocabulary)[words.codes])
-        places = np.column_stack([positions_in(terms, known)[codes] for terms in _terms(vocabulary)])
+        places = np.column_stack([positions_in(t, known) for t in _terms(vocabulary)])[codes]
         pairs, _ = np.nonzero(places >= 0)
         matches = pa.StructArray.from_arrays([places[places >= 0], codes[pairs]], ["place", "word"])
         offsets = offsets_of(np.bincount(rows[pairs], minlength=len(texts)))
@@ -153,7 +153,7 @@ def score_toxicity(
     def score(texts: pa.Array) -> dict[str, np.ndarray | list]:
         words, vocabulary = _tokenise(texts)
         known, table = pa.array(list(lexicon), pa.string()), list(lexicon.values())
-        weights = np.max([look_up(terms, known, table, 0.0) for terms in _terms(vocabulary)], axis=0)
+        weights = np.max([look_up(t, known, table, 0.0) for t in _terms(vocabulary)], axis=0)
         symbols = look_up(vocabulary, list(classes), list(classes.values()), WORD)
         symbols[(symbols == WORD) & (weights > 0)] = INSULT
 
@@ -164,13 +164,15 @@ def score_toxicity(
                     yield PAUSE, 0.0
 
         # Only a clause with an insult or a word of harm can reach an arc that matches.
-        borders = np.append(0, np.searchsorted(words.starts, np.flatnonzero(_CLAUSE_ENDS[words.data])))
+        clause_ends = np.flatnonzero(_CLAUSE_ENDS[words.data])
+        borders = np.append(0, np.searchsorted(words.starts, clause_ends))
         triggers = np.flatnonzero(np.isin(symbols, (INSULT, HARM))[words.codes])
         totals, peaks, worst = np.zeros(len(texts)), np.zeros(len(texts)), [None] * len(texts)
         n_clauses = np.zeros(len(texts), int)
         for clause in np.unique(np.searchsorted(borders, triggers, "right")):
             first, stop = borders[clause - 1], borders[clause]
-            row, weight = words.rows[first], grammar.weigh(clause_symbols(first, stop), _THREAT_WEIGHT)
+            row = words.rows[first]
+            weight = grammar.weigh(clause_symbols(first, stop), _THREAT_WEIGHT)
             totals[row] += weight
             n_clauses[row] += weight > 0
             if weight > peaks[row]:

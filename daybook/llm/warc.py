@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import map_rows
-from daybook.llm.scratch import stored
+from daybook.llm.scratch import rename_parts, stored
 from daybook.operators.skew import salted_join
 
 _HEADERS = "header binary, digest string"
 _PAYLOADS = "digest string, payload binary"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _BATCH_BYTES = 4 << 20
 
 
@@ -97,7 +98,7 @@ def archive_pages(
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     url = F.regexp_replace(F.trim(F.col("url").cast("string")), r"\p{Cntrl}", "")
-    uri = F.coalesce(F.nullif(F.replace(url, F.lit(" "), F.lit("%20")), F.lit("")), F.lit("about:blank"))
+    uri = F.when(url != "", F.replace(url, F.lit(" "), F.lit("%20"))).otherwise("about:blank")
     captures = stored(
         pages.select(
             F.col("page_id").cast("long"),
@@ -143,27 +144,29 @@ def archive_pages(
         http,
     )
     headers = salted_join(captures, originals, ["digest"], F.xxhash64("record_id"), "left").select(
-        header.cast("binary").alias("header"), F.when(stored_bytes > 0, F.col("digest")).alias("digest")
+        header.cast("binary").alias("header"),
+        F.when(stored_bytes > 0, F.col("digest")).alias("digest"),
     )
     return Archive(headers, _distinct_payloads(pages.select(payload.alias("payload"))))
 
 
 def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> None:
-    """Write records to a new folder as WARC files, one per task, with a gzip member per record.
+    """Write records to a new folder as ``*.warc.gz`` files, with a gzip member per record.
 
     Spark's text writer does the writing, so any file system works and only finished tasks count.
-    It names the files ``*.txt`` and ends each row with a separator. That is set to the zero byte
-    with which a gzip member of under 16 MB ends; a larger one is followed by an empty member.
+    It ends each row with a separator. That is set to the zero byte with which the gzip member of
+    a record under 16 MB ends; a larger one is followed by an empty member.
     """
 
     def compress(contents: pa.Array) -> dict[str, list[bytes]]:
         members = (gzip.compress(data, compression_level, mtime=0) for data in contents.to_pylist())
-        ended = (member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members)
+        ended = (member + _EMPTY_MEMBER if member[-1] else member for member in members)
         return {"member": [member[:-1] for member in ended]}
 
     whole = records.select(F.concat("header", "payload", F.lit(_BLANK_LINE)).alias("record"))
     members = map_rows(whole, compress, "member binary", inputs=("record",), keep=())
     members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
+    rename_parts(records.sparkSession, folder, ".warc.gz")
 
 
 def _parse(content: bytes) -> Iterator[dict[str, bytes]]:
@@ -187,7 +190,7 @@ def _parse(content: bytes) -> Iterator[dict[str, bytes]]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files. A task holds a file; a damaged one fails the job."""
+    """The records of plain or gzipped WARC files. A task holds a file, and damage is an error."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -214,7 +217,7 @@ def page_index(records: DataFrame) -> DataFrame:
         records.select(
             field_value("Page-ID").cast("long").alias("page_id"),
             field_value("WARC-Type").alias("record_type"),
-            F.coalesce(field_value("WARC-Refers-To"), field_value("WARC-Record-ID")).alias("holder"),
+            F.coalesce(*map(field_value, ("WARC-Refers-To", "WARC-Record-ID"))).alias("holder"),
             F.length("payload").cast("long").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"),
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "Élan ÉLAN x 雪 🙂 \x00\x1c y", "same " * 45]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "Élan ÉLAN\u00a0x 雪 🙂 \x00\x1c y", "same " * 45]
 # Names that the operators use for their own columns.
 CLASHING = ["shard", "bucket", "label", "score", "kept", "words", "n_words", "row_key", "digest"]
 

@@ -16,8 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_rows
 
 AWKWARD = [
     "It's WE'LL they'd've 12345 3.14 ½ Ⅷ",
-    "ΟΔΟΣ İstanbul ẞ é Å ﬁ",
-    "a\x85b c d\x1ce​f　g﻿h᠎i",
+    "ΟΔΟΣ İstanbul ẞ e\u0301 \u212b ﬁ",
+    "a\x85b\u00a0c\u2028d\x1ce\u200bf\u3000g\ufeffh\u180ei",
     "x<|endoftext|>y <|ENDOFTEXT|> <|startoftext|><|endoftext|> </w>",
     "a" * 10_001 + " " + "!" * 777 + "  \n\n end ",
 ]
@@ -69,5 +69,7 @@ def test_query_digests(spark, small_cohort):
     found = by_id(token_digests(spark, small_cohort))
     for row in sample_rows(small_cohort, "documents"):
         ids = theirs.encode(row["text"], add_special_tokens=False).ids
-        forms = np.array(ids, "<u4").tobytes(), theirs.decode(ids, skip_special_tokens=False).encode()
-        assert found[row["doc_id"]][1:] == (len(ids), *(hashlib.sha256(f).hexdigest() for f in forms))
+        decoded = theirs.decode(ids, skip_special_tokens=False)
+        forms = np.array(ids, "<u4").tobytes(), decoded.encode()
+        digests = (hashlib.sha256(form).hexdigest() for form in forms)
+        assert found[row["doc_id"]][1:] == (len(ids), *digests)

@@ -49,7 +49,8 @@ def test_matches_brute_force_in_several_blocks(spark):
     texts = [rng.choice([" ", ", ", "_\n"]).join(words).title() for words in texts]
     rows = [*enumerate([*texts, *ODD_TEXTS, "élan"]), (None, "No id!"), (0, "one"), (0, "one")]
 
-    found = contamination(documents(spark, rows), benchmark(spark, items), Overlap(block_bytes=15_000))
+    overlap = Overlap(block_bytes=15_000)
+    found = contamination(documents(spark, rows), benchmark(spark, items), overlap)
     assert in_order(found.collect()) == in_order(by_brute_force(*row, items) for row in rows)
 
 

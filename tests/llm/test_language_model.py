@@ -55,14 +55,16 @@ def test_gradient_matches_differences_of_the_contrastive_likelihood(network):
         return -real - sum(math.log1p(odds(trigram)) for trigram in fakes)
 
     steps = 1e-6 * np.eye(len(network.weights))
-    slopes = [(likelihood(network.weights + s) - likelihood(network.weights - s)) / 2e-6 for s in steps]
+    weights = network.weights
+    slopes = [(likelihood(weights + step) - likelihood(weights - step)) / 2e-6 for step in steps]
     assert network.gradient(batch, noise) == pytest.approx(slopes, abs=1e-5)
 
 
 def test_learns_word_order_and_scores_odd_rows(spark):
-    training = [(1, "one two three four " * 40_000), (None, "x"), (None, "x"), *enumerate(ODD_TEXTS)]
+    training = [(1, "one two three four " * 40_000), *[(None, "x")] * 2, *enumerate(ODD_TEXTS)]
     model = train_language_model(documents(spark, training), shortlist=6, classes=4)
-    rows = [*enumerate(["ONE two three four", "one three two four", "new", *ODD_TEXTS]), (None, "x")]
+    texts = ["ONE two three four", "one three two four", "new", *ODD_TEXTS]
+    rows = [*enumerate(texts), (None, "x")]
     scored = score_texts(documents(spark, rows * 2), model).collect()
     found, counts = {row.doc_id: row for row in scored}, count_tokens(t for _, t in training)
     assert len(scored) == 2 * len(rows)
@@ -75,7 +77,8 @@ def test_learns_word_order_and_scores_odd_rows(spark):
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), classes=9)
     assert score_texts(documents(spark, []), model).collect() == []
-    assert score_texts(documents(spark, [(1, "a")]), model).first() == (1, 2, 0, 0, pytest.approx(-2))
+    scored = score_texts(documents(spark, [(1, "a")]), model)
+    assert scored.collect() == [(1, 2, 0, 0, pytest.approx(-2))]
 
 
 def test_query_beats_the_counts_on_held_out_texts(spark, cohort):

@@ -30,7 +30,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rng = random.Random(0)
 
     def sentence(size):
-        return " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(size)) + "."
+        words = ("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(size))
+        return " ".join(words) + "."
 
     original, passage, rest, item = sentence(200), sentence(60), sentence(90), sentence(30)
     host, nameless = f"{sentence(50_000)}\n{passage}", sentence(40)
@@ -47,7 +48,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         survivors.append(sorted(row.doc_id or 0 for row in docs.collect()))
     assert survivors == [[0, 1, 1, 2, 3, 4, 5], [0, 1, 3, 4, 5], [0, 1, 3, 4, 5], [0, 1, 3, 4]]
     kept = {1: original, 3: host, 4: rest, None: nameless}
-    assert in_order(docs.collect()) == [(i, text, None, "web", len(text)) for i, text in kept.items()]
+    rows = [(doc_id, text, None, "web", len(text)) for doc_id, text in kept.items()]
+    assert in_order(docs.collect()) == rows
 
     theirs = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
     encoded = STAGES[-1][1](spark, with_clashing_columns(docs), source)

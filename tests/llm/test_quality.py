@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -19,7 +19,8 @@ def counts_by_brute_force(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(8)})
+    starts = [i for i, window in enumerate(windows) if times[window] > 1]
+    repeated = len({start + step for start in starts for step in range(8)})
     return (
         len(words),
         sum(map(len, words)),
@@ -33,14 +34,14 @@ def counts_by_brute_force(text):
 def path_scores(model, features):
     emitted = features @ model.emission
     return {
-        path: emitted[range(len(path)), path].sum() + sum(model.transition[p] for p in pairwise(path))
+        path: emitted[range(len(path)), path].sum() + model.transition[path[:-1], path[1:]].sum()
         for path in product(range(3), repeat=len(features))
     }
 
 
 def test_counts_match_brute_force(spark):
     rng = random.Random(3)
-    pieces = ["a", "a", "é#", "<b>", " ", " ", "\n", "\r\n", "\t", " "]
+    pieces = ["a", "a", "é#", "<b>", " ", " ", "\n", "\r\n", "\t", "\u00a0"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(600))) for _ in range(60)]
     texts += [" ".join(prose(rng, size, 3)) for size in (19, 20, 200, 100_000)]
     texts += [" ".join(prose(rng, 15) * 2 + prose(rng, rest)) for rest in (69, 70)]
@@ -80,7 +81,8 @@ def test_a_line_is_judged_with_its_neighbours(spark):
 
 
 def test_empty_tables_and_unusable_labels(spark):
-    labels = spark.createDataFrame([(None, 1), (1, None), (2, 1), (2, 1)], "doc_id long, quality int")
+    odd = [(None, 1), (1, None), (2, 1), (2, 1)]
+    labels = spark.createDataFrame(odd, "doc_id long, quality int")
     assert fit_line_model(documents(spark, [(1, "a"), (2, None)]), labels) is UNTRAINED
     assert fit_line_model(documents(spark, []), labels.limit(0)) is UNTRAINED
     assert judge_quality(documents(spark, [])).collect() == []

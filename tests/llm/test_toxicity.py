@@ -1,7 +1,6 @@
 """The grammar on hand-worked clauses, and the learnt lexicon on held-out labels."""
 
 import math
-import os
 from itertools import product
 
 import pytest
@@ -66,8 +65,8 @@ def test_odd_rows_and_empty_tables(spark):
         assert learn_lexicon(docs, labels(spark, given)) == pytest.approx(SEED_LEXICON)
 
 
-def test_held_out_accuracy(spark):
-    source = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def test_held_out_accuracy(spark, samples):
+    source = f"{samples}/sf0.1"
     found = by_id(toxicity_scores(spark, source))
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows(source, "labels")}
     pairs = [(found[key].predicted, toxic) for key, toxic in truth.items() if found[key].held_out]

@@ -56,7 +56,7 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     archive = Archive.read(spark, str(tmp_path / "archive"))
     write_warc(archive.records().orderBy("header").coalesce(1), str(tmp_path / "out"))
 
-    (written,) = (tmp_path / "out").glob("part-*")
+    (written,) = (tmp_path / "out").glob("part-*.warc.gz")
     assert gzip.decompress(written.read_bytes()) == b"".join(sorted(originals))
     assert archive.payloads.count() == 2
 
