@@ -19,6 +19,8 @@ from daybook.sources.editions import Editions, edition_number, list_paths
 
 # A row with this flag is a tombstone: it ends its key's earlier rows and has no values.
 DELETED = "deleted"
+# For more parts than this, Spark's parallel listing of a whole edition beats looking each one up.
+_MOST_NAMED_PARTS = 5_000
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -80,7 +82,11 @@ class _EditionTable:
         self.editions = Editions(spark, folder)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of the parts in which the rows of ``near`` would lie."""
+        """The current rows.
+
+        With ``near``, only the parts in which its rows would lie are opened. The result is then
+        right for their keys alone, and is meant to be joined with them.
+        """
         rows = self._resolve(self._live(), near)
         return rows.where(F.col(DELETED).isNull()).select(self.schema.names)
 
@@ -154,8 +160,12 @@ class _EditionTable:
         touched, folders = [row[0] for row in near.select(finest).distinct().collect()], []
         for edition in editions:
             parts = {n % 2**edition.bits for n in touched} if self.part is None else touched
-            names = ",".join(f"part={part}/." for part in parts)
-            folders += list_paths(self.spark, edition.folder, f"{{{names}}}") if parts else []
+            if len(parts) > _MOST_NAMED_PARTS:
+                folders.append(edition.folder)
+            elif parts:
+                # Alternatives with a slash are looked up one by one, without listing their folder.
+                names = ",".join(f"part={part}/." for part in parts)
+                folders += list_paths(self.spark, edition.folder, f"{{{names}}}")
         return folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
