@@ -1,6 +1,7 @@
 """The command line, from raw exports to pages."""
 
 import json
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -60,8 +61,8 @@ def test_a_resumed_store_can_be_refreshed_and_compacted(hand_worked, tmp_path, c
         assert f"<h1>Dear {participant}</h1>" in page.read_text() and written in page.read_text()
     capsys.readouterr()
     assert main(["compact", *output]) == 0
-    superseded = [Path(line).name for line in capsys.readouterr().out.splitlines()]
-    assert superseded == ["edition=1", "edition=2"]
+    obsolete = [Path(line).parts[-2:] for line in capsys.readouterr().out.splitlines()]
+    assert obsolete == list(product(("reports", "failed_participants"), ("edition=1", "edition=2")))
     assert main(["fetch", "007", *output]) == main(["fetch", "101", *output]) == 0
 
 
