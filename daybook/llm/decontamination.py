@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from daybook.llm.batches import id_and_text
 from daybook.llm.scratch import scratch, stored
 
-# Digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of digits, ASCII letters and anything beyond ASCII. The separators are listed one by one,
+# because Java looks those up in a table, while it tests ranges in turn and is several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 # What a word of a window takes in a broadcast row besides its own bytes.
 _WORD_OVERHEAD = 24
 
