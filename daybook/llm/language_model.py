@@ -96,7 +96,7 @@ def _train_turn(
     """Train a copy of the network in every task, and average them by their numbers of tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy = replace(network, weights=network.weights.copy(), squares=network.squares.copy())
+        copy = network.copy()
         rng, seen = np.random.default_rng([seed, TaskContext.get().partitionId()]), 0
         for part in slices(batches):
             tokens = _Tokens(part["text"])

@@ -34,6 +34,11 @@ class LogBilinear:
         mixers[:] = np.tile(np.eye(dimension), (2, 1))
         return model
 
+    def copy(self) -> LogBilinear:
+        """A copy to train. Unpickled arrays are recast, as ``add.at`` is much slower on them."""
+        vectors = (vector.astype(np.float32) for vector in (self.weights, self.squares))
+        return LogBilinear(self.frequencies, self.dimension, *vectors)
+
     def _views(self, vector: np.ndarray) -> tuple[np.ndarray, ...]:
         """Input embeddings, output embeddings, the two stacked mixing matrices and the biases."""
         symbols = len(self.frequencies)
@@ -46,7 +51,7 @@ class LogBilinear:
         order = rng.permutation(len(trigrams))
         order = np.resize(order, (-(-len(order) // _GROUP_SIZE), _GROUP_SIZE))
         for start in range(0, len(order), _GROUPS):
-            batch = trigrams[order[start : start + _GROUPS]]
+            batch = trigrams.take(order[start : start + _GROUPS], axis=0)
             noise = np.searchsorted(noise_bounds, rng.random((len(batch), _NOISE_SYMBOLS)))
             gradient = self.gradient(batch, noise)
             self.squares += gradient * gradient
