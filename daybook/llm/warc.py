@@ -150,7 +150,7 @@ def archive_pages(
     return Archive(headers, _distinct_payloads(pages.select(payload.alias("payload"))))
 
 
-def write_warc(records: DataFrame, folder: str, compression_level: int = 1) -> None:
+def write_warc(records: DataFrame, folder: str, compression_level: int = 6) -> None:
     """Write records to a new folder as ``*.warc.gz`` files, with a gzip member per record.
 
     Spark's text writer does the writing, so any file system works and only finished tasks count.
