@@ -15,7 +15,7 @@ from daybook.sources.delimited import export_study
 from daybook.sources.merges import CurrentReadings, CurrentSurveys
 from daybook.sources.study import read_study
 from daybook.sources.tables import read_table
-from tests.helpers import assert_matches_sql, in_order, rows_of
+from tests.helpers import assert_matches_sql, at, in_order, make_study, rows_of
 from tests.studies import HAND_WORKED
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -66,6 +66,18 @@ def test_a_resumed_store_can_be_refreshed_and_compacted(hand_worked, tmp_path, c
     assert main(["fetch", "007", *output]) == main(["fetch", "101", *output]) == 0
 
 
+def test_a_captured_study_is_copied_and_erased(spark, hand_worked, tmp_path, capsys):
+    study = make_study(tmp_path / "study", consent_withdrawals=[(1, "101", at(30))])
+    folders = ["--source", study, "--output", f"{tmp_path}/out"]
+    assert main(["capture", "--files", hand_worked, "--at", "2024-02-01", "--output", study]) == 0
+    assert main(["snapshot", *folders]) == 0
+    capsys.readouterr()
+    assert main(["erase", *folders]) == 0
+    assert capsys.readouterr().out == f"file:{tmp_path}/out/study/edition=1\n"
+    (left,) = read_study(spark, f"{tmp_path}/out/study").responses.collect()
+    assert (left.pId, str(left.receivedAt)) == ("007", "2024-02-01 00:00:00")
+
+
 def test_a_credentials_file_gives_the_database_address(tmp_path, monkeypatch):
     # The login is made up for the test, and no connection is opened.
     login = {"host": "db.invalid", "port": 3307, "database": "study", "user": "u", "password": "p"}

@@ -418,6 +418,17 @@ def test_topics_keep_every_note_however_rare_its_words(spark, tmp_path):
     assert rows_of(result) == [(p, n, pytest.approx(1)) for p, n in (("a", 2), ("b", 1), ("c", 2))]
 
 
+def test_very_high_step_counts_still_inform_the_forecast(spark, small_cohort):
+    study = read_study(spark, small_cohort)
+
+    def forecasts(steps: str) -> list[float]:
+        value = F.expr(f"if(fitbitDataType = 'steps', {steps}, value)")
+        changed = study.replace(fitbit_data=study.readings.withColumn("value", value))
+        return [row[-1] for row in rows_of(goodness_forecast(spark, changed))]
+
+    assert forecasts("abs(value) + 50000") != pytest.approx(forecasts("NULL"))
+
+
 def test_rarely_rated_activities_share_the_taste_model(spark, tmp_path):
     ratings = [(p, f"common{a}", 5) for p in range(12) for a in range(510)]
     for p in range(10):

@@ -2,6 +2,7 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -20,11 +21,12 @@ from daybook.plans.diary_tables import diary_heat_colors, phase2_diary_table
 from daybook.plans.flat_tables import activity_log, survey_phase_assignment, wearable_daily
 from daybook.plans.summaries import phase1_summary, value_boxes
 from daybook.quality.arrivals import arrival_lag_profile
+from daybook.reports.delivery import report_html_pages
 from daybook.reports.jobs import cohort_reports
-from daybook.session import materialize, shared_folder
+from daybook.session import LOCAL_FOLDER_VARIABLE, materialize, shared_folder
 from daybook.sources.study import read_study
 from daybook.tracing.selection import roster_surveys
-from tests.helpers import assert_matches_sql, final_plan
+from tests.helpers import assert_matches_sql, final_plan, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -70,6 +72,15 @@ def test_a_hot_participant_is_split_across_tasks(spark, small_cohort, configure,
     assert largest_task_share(job(spark, study.replace(survey_responses=responses))) < 0.3
 
 
+def test_a_flooded_diary_still_makes_one_page(spark, hand_worked, tmp_path):
+    study = read_study(spark, hand_worked)
+    flood = copies_of(study.readings.where("fitbitDataType = 'sleep'"), 11_000)
+    flooded = study.replace(fitbit_data=study.readings.union(flood))
+    pages = report_html_pages(spark, flooded, str(tmp_path)).select("pId", "n_diary_rows")
+    assert rows_of(pages) == [("007", 0), ("101", 11_008)]
+    assert len(list(tmp_path.rglob("*.html"))) == 2
+
+
 def test_the_pairings_of_one_day_are_made_by_many_tasks(spark, hand_worked):
     study = read_study(spark, hand_worked)
     flood = spark.range(2_000).selectExpr(
@@ -161,3 +172,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse(monkeypatch):
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    context = Mock(master="local", getCheckpointDir=lambda: None)
+    shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "store"}))
+    context.setCheckpointDir.assert_called_once_with("store/daybook")
