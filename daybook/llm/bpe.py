@@ -1,7 +1,7 @@
 """Encoding and decoding a corpus with a byte-level BPE tokenizer file, without a shuffle.
 
 The file has the JSON format of the ``tokenizers`` library. Its tables, a few megabytes, go to the
-tasks, which encode each distinct word of a slice once (:mod:`daybook.llm.merges`).
+tasks, which encode distinct words (:mod:`daybook.llm.merges`) and remember a bounded number.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ OUTPUTS = {
     "token_bytes": "binary",
     "decoded": "string",
 }
+_REMEMBERED_WORDS = 400_000
 
 # How a byte-level pre-tokenizer splits text unless it is given a pattern.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -54,6 +55,10 @@ def _normaliser(step: dict) -> Callable[[str], str]:
         case {"type": "Lowercase"}:
             # The format lower-cases letter by letter, so it has no final sigma.
             return lambda text: text.replace("Σ", "σ").lower()
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            # Nearly every run is one space already, and passing over those is much faster.
+            irregular = regex.compile(r"[^\S ]\s*| \s+")
+            return lambda text: irregular.sub(" ", text)
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
             compiled, literal = regex.compile(pattern), content.replace("\\", r"\\")
             return lambda text: compiled.sub(literal, text)
@@ -102,6 +107,8 @@ class Tokenizer:
         self.merges = MergeTable(merges, len(self._tokens))
         self._inner_ids = np.array([ids[letter] for letter in _byte_letters()], np.int32)
         self._final_ids = np.array([ids[letter + suffix] for letter in _byte_letters()], np.int32)
+        self._known_words = pa.array(list(self._specials), pa.string())
+        self._known_ids = pa.array([[n] for n in self._specials.values()], pa.list_(pa.int32()))
 
     def _split(self, text: str | None) -> list[str]:
         """The text's words. Special tokens are found first, and each is a word of its own."""
@@ -112,25 +119,29 @@ class Tokenizer:
                 continue
             for normalise in self._normalisers:
                 part = normalise(part)
-            words += self._word.findall(part)
+            words += self._word.findall(part, concurrent=False)
         return words
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        split = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
-        coded = split.flatten().dictionary_encode()
-        words, codes = coded.dictionary, coded.indices.to_numpy()
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         offsets = offsets_of(pc.binary_length(words).to_numpy())
         data = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])
         symbols = self._inner_ids[data]
         symbols[offsets[1:] - 1] = self._final_ids[data[offsets[1:] - 1]]
         tokens, token_offsets = self.merges.encode(symbols, offsets)
+        return pa.ListArray.from_arrays(token_offsets, tokens)
 
-        encodings = pa.ListArray.from_arrays(token_offsets, tokens)
-        specials = pa.array([[number] for number in self._specials.values()], encodings.type)
-        special = positions_in(words, list(self._specials))
-        places = np.where(special < 0, np.arange(len(words)), len(words) + special)
-        by_word = pa.concat_arrays([encodings, specials]).take(places[codes])
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        split = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        places = positions_in(coded.dictionary, self._known_words)
+        new_words = coded.dictionary.filter(places < 0)
+        places = np.where(places < 0, len(self._known_words) + np.cumsum(places < 0) - 1, places)
+        encodings = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        # Frequent words turn up early, so the first ones are those worth remembering.
+        self._known_words = pa.concat_arrays([self._known_words, new_words])[:_REMEMBERED_WORDS]
+        self._known_ids = encodings[:_REMEMBERED_WORDS]
+        by_word = encodings.take(places[coded.indices.to_numpy()])
         return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:

@@ -7,14 +7,17 @@ with array operations. The guess here is the greedy longest match.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
-from daybook.llm.batches import offsets_of
+from daybook.llm.batches import offsets_of, run_starts
+
+# Merging in step takes quadratic time, so longer words than this are merged one by one.
+_LONG_WORD = 64
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -70,6 +73,22 @@ class MergeTable:
                     heappush(heap, (rank, left))
         return [token for token in tokens if token is not None]
 
+    def merge_in_step(self, tokens: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
+        """:meth:`merge` for many words at once. Yields tokens and owners as words finish."""
+        made, no_merge = np.array(self._made, np.int32), len(self._made)
+        while size := len(tokens):
+            starts = np.flatnonzero(run_starts(owners))
+            ranks = self._pairs.get_indexer(_pair_keys(tokens, np.roll(tokens, -1)))
+            ranks[ranks < 0] = ranks[starts - 1] = no_merge
+            priorities = ranks * size + np.arange(size)
+            best, places = np.divmod(np.minimum.reduceat(priorities, starts), size)
+            merging = best < no_merge
+            remaining = np.repeat(merging, np.diff(starts, append=size))
+            yield np.stack([tokens[~remaining], owners[~remaining]])
+            tokens[places[merging]] = made[best[merging]]
+            remaining[places[merging] + 1] = False
+            tokens, owners = tokens[remaining], owners[remaining]
+
     def propose(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The greedy longest matches of all words: the tokens, and the word that each is in."""
         owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -116,11 +135,16 @@ class MergeTable:
         """The tokens of the non-empty words between ``offsets``, and the words' new offsets."""
         tokens, owners = self.propose(symbols, offsets)
         inner = np.flatnonzero(owners[1:] == owners[:-1])
-        failed = np.unique(owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
-        words = zip(offsets[failed].tolist(), offsets[failed + 1].tolist())
-        merged = [self.merge(symbols[start:stop].tolist()) for start, stop in words]
-
-        verified = ~np.isin(owners, failed)
-        tokens = np.append(tokens[verified], np.fromiter(chain.from_iterable(merged), np.int32))
-        owners = np.append(owners[verified], np.repeat(failed, list(map(len, merged))))
-        return tokens[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners))
+        failed = np.zeros(len(offsets) - 1, bool)
+        failed[owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
+        parts, lengths = [np.stack([tokens, owners])[:, ~failed[owners]]], np.diff(offsets)
+
+        symbol_owners = np.repeat(np.arange(len(lengths)), lengths)
+        in_step = (failed & (lengths <= _LONG_WORD))[symbol_owners]
+        parts += self.merge_in_step(symbols[in_step], symbol_owners[in_step])
+        for word in np.flatnonzero(failed & (lengths > _LONG_WORD)):
+            merged = self.merge(symbols[offsets[word] : offsets[word + 1]].tolist())
+            parts.append(np.stack([merged, np.full(len(merged), word)]))
+        tokens, owners = np.hstack(parts)
+        in_order = tokens[np.argsort(owners, kind="stable")].astype(np.int32)
+        return in_order, offsets_of(np.bincount(owners))
