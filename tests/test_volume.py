@@ -1,10 +1,15 @@
 """How much the jobs shuffle, write and hold in one task. All participants here are made up."""
 
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.privacy import withdrawal
 from daybook.reports.documents import Layout
 from daybook.reports.files import ReportFiles
-from tests.helpers import day
+from daybook.sources.study import read_study
+from tests.helpers import at, day, make_study, survey
 
 
 def test_files_are_read_back_on_every_core(spark, tmp_path):
@@ -14,3 +19,56 @@ def test_files_are_read_back_on_every_core(spark, tmp_path):
     found = files.read_back(lambda lines: {"text": "".join(lines)}, "text string")
     assert found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sorted(int(row.text) for row in found.collect()) == list(range(40))
+
+
+def watch(monkeypatch, module, name: str) -> list[DataFrame]:
+    """The tables that a module will hand to one of its functions."""
+    seen, function = [], getattr(module, name)
+
+    def recording(rows: DataFrame, *arguments):
+        seen.append(rows)
+        return function(rows, *arguments)
+
+    monkeypatch.setattr(module, name, recording)
+    return seen
+
+
+def shuffles(result: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a query, and return the columns and the number of rows of each shuffle that it wrote."""
+
+    def below(node) -> Iterator[tuple[list[str], int]]:
+        if node.nodeName() == "Exchange":
+            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+            yield list(node.schema().fieldNames()), n_rows
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for i in range(node.children().size()):
+            yield from below(node.children().apply(i))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
+def busy_study(folder) -> str:
+    """Twenty participants who tick the same 20 shared activities on five days: 2,000 details."""
+    ids = [str(number) for number in range(20)]
+    responses = [survey(p, "DAILY", number, 5) for p in ids for number in range(1, 6)]
+    return make_study(
+        folder,
+        report_roster=[(p,) for p in ids],
+        user_study_phases=[(p, "PHASE_1", day(1), day(6)) for p in ids],
+        activities=[(f"a{n}", f"walk {n}") for n in range(20)],
+        user_activities=[("u1", "knit")],
+        survey_responses=responses,
+        survey_response_details=[(row[0], f"a{n}", 5) for row in responses for n in range(20)],
+        consent_withdrawals=[(1, "7", at(9))],
+    )
+
+
+def test_erasure_groups_only_the_surveys_of_those_who_withdraw(spark, tmp_path, monkeypatch):
+    stored = watch(monkeypatch, withdrawal, "materialize_as_table")
+    study = read_study(spark, busy_study(tmp_path))
+    assert withdrawal.without_participants(study, study.withdrawals).details.count() == 1_900
+    assert max(n_rows for table in stored for _, n_rows in shuffles(table)) < 20
