@@ -1,15 +1,18 @@
 """How much the jobs shuffle, write and hold in one task. All participants here are made up."""
 
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.skew import repeat_rows
 from daybook.privacy import withdrawal
 from daybook.reports.documents import Layout
 from daybook.reports.files import ReportFiles
-from daybook.sources.study import read_study
-from tests.helpers import at, day, make_study, survey
+from daybook.sources.capture import capture_changes
+from daybook.sources.study import read_study, write_study
+from tests.helpers import at, day, make_study, rows_of, survey
 
 
 def test_files_are_read_back_on_every_core(spark, tmp_path):
@@ -72,3 +75,22 @@ def test_erasure_groups_only_the_surveys_of_those_who_withdraw(spark, tmp_path,
     study = read_study(spark, busy_study(tmp_path))
     assert withdrawal.without_participants(study, study.withdrawals).details.count() == 1_900
     assert max(n_rows for table in stored for _, n_rows in shuffles(table)) < 20
+
+
+def test_only_rows_with_many_copies_are_shuffled_to_be_repeated(spark):
+    rows = repeat_rows(spark.range(500).selectExpr("id", "if(id = 0, 2500, 2L) AS copies"), ["id"])
+    assert [n_rows for _, n_rows in shuffles(rows)] == [3]
+    assert Counter(row.id for row in rows.collect()) == dict.fromkeys(range(500), 2) | {0: 2_500}
+
+
+def test_pulls_carry_on_from_a_snapshot_that_no_pull_wrote(spark, tmp_path):
+    early, late = (survey("p", "DAILY", 1, received=at(number)) for number in (1, 2))
+    output = f"{tmp_path}/out"
+    first = make_study(tmp_path / "first", survey_responses=[early, late, late])
+    write_study(spark, read_study(spark, first), output)
+    for number, kept in ((10, [early, late]), (20, [early])):
+        source = make_study(tmp_path / str(number), survey_responses=kept)
+        assert rows_of(capture_changes(spark, source, at(number), output)) == [
+            ("survey_responses", "p", 0, 1, len(kept))
+        ]
+        assert rows_of(read_study(spark, output).responses) == kept
