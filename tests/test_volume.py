@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import repeat_rows
+from daybook.plain_sql import statement
 from daybook.privacy import withdrawal
+from daybook.reports import records
 from daybook.reports.documents import Layout
 from daybook.reports.files import ReportFiles
+from daybook.reports.jobs import cohort_reports
 from daybook.sources.capture import capture_changes
 from daybook.sources.study import read_study, write_study
-from tests.helpers import at, day, make_study, rows_of, survey
+from tests.helpers import assert_matches_sql, at, day, make_study, rows_of, survey
 
 
 def test_files_are_read_back_on_every_core(spark, tmp_path):
@@ -94,3 +97,10 @@ def test_pulls_carry_on_from_a_snapshot_that_no_pull_wrote(spark, tmp_path):
             ("survey_responses", "p", 0, 1, len(kept))
         ]
         assert rows_of(read_study(spark, output).responses) == kept
+
+
+def test_reports_shuffle_shared_activities_once(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, source = watch(monkeypatch, records, "materialize"), busy_study(tmp_path)
+    assert_matches_sql(cohort_reports(spark, source), source, statement("cohort_reports"))
+    assert [n for table in stored for _, n in shuffles(table) if n > 1_000] == [2_000]
