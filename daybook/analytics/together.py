@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.formulas import named
 from daybook.operators.activities import done_activities
-from daybook.operators.skew import shuffle_partitions, splittable_join, tally
+from daybook.operators.skew import COPIES, join_raw_rows, shuffle_partitions, splittable_join, tally
 from daybook.operators.surveys import day_ratings, join_on_day
 from daybook.protocol import DAY
-from daybook.session import materialize
+from daybook.session import materialize, materialize_as_table
 from daybook.sources.study import Source, Study, read_study
 
 PAIR = ["activity_a", "activity_b"]
@@ -115,17 +116,47 @@ def activity_pairs(
     return pairs.select(*PAIR, "n_days", "n_participants", lift.alias("lift"), "mean_rating")
 
 
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """Each set of ``items`` that lies in ``needed`` baskets or more, with their number ``freq``.
+
+    This is FP-growth with its conditional pattern bases as a table instead of trees, which are
+    slow to send between tasks. A row of it says that ``copies`` baskets hold both ``items`` and
+    ``rest``. Each pass counts the sets that are one item larger, and keeps of ``rest`` only what
+    was frequent, commonest first, so that ever more rows are equal and collapse.
+    """
+    start = "CAST(array() AS array<string>) AS items", "activities AS rest", f"1L AS {COPIES}"
+    bases, grown, found = baskets.selectExpr(*start), "array_append(items, item) AS items", []
+    while True:
+        counted = (
+            bases.selectExpr("items", "explode(rest) AS item", COPIES)
+            .groupBy("items", "item")
+            .agg(F.sum(COPIES).alias("freq"))
+        )
+        frequent = materialize_as_table(counted.where(F.col("freq") >= needed))
+        found.append(frequent.selectExpr(grown, "freq"))
+        if frequent.isEmpty():
+            return reduce(DataFrame.union, found)
+        usable = named(usable="sort_array(collect_list(struct(freq, item)), false).item")
+        bases = materialize_as_table(
+            join_raw_rows(bases, frequent.groupBy("items").agg(*usable), ["items"])
+            .selectExpr("items", COPIES, "array_intersect(usable, rest) AS path")
+            .selectExpr("*", "posexplode_outer(path) AS (i, item)")
+            .where("i > 0")
+            .selectExpr(grown, "slice(path, 1, i) AS rest", COPIES)
+            .groupBy("items", "rest")
+            .agg(F.sum(COPIES).alias(COPIES))
+        )
+
+
 def activity_routines(
     spark: SparkSession, source: Source, min_days: int = 20, min_share: float = 0.01
 ) -> DataFrame:
     """Every set of two or more activities that is often done within one day, by FP-growth."""
-    baskets = materialize(_baskets(read_study(spark, source)).selectExpr("activities AS items"))
+    baskets = materialize_as_table(_baskets(read_study(spark, source)).select("activities"))
     n_days = baskets.count()
     needed = max(min_days, math.ceil(Fraction(str(min_share)) * n_days))
-    # Half a day less keeps floating-point error from raising the miner's count by one.
-    share = min((needed - 0.5) / max(n_days, 1), 1.0)
-    mined = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets)).fit(baskets)
-    return mined.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+    routines = _frequent_sets(baskets, needed).where(F.size("items") > 1)
+    return routines.select(
         F.array_join(F.sort_array("items"), "|").alias("activity_ids"),
         F.size("items").alias("n_activities"),
         F.col("freq").alias("n_days"),

@@ -2,10 +2,12 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.analytics.together import activity_routines
 from daybook.operators.skew import repeat_rows
 from daybook.plain_sql import statement
 from daybook.privacy import withdrawal
@@ -15,7 +17,7 @@ from daybook.reports.files import ReportFiles
 from daybook.reports.jobs import cohort_reports
 from daybook.sources.capture import capture_changes
 from daybook.sources.study import read_study, write_study
-from tests.helpers import assert_matches_sql, at, day, make_study, rows_of, survey
+from tests.helpers import assert_matches_sql, at, day, final_plan, make_study, rows_of, survey
 
 
 def test_files_are_read_back_on_every_core(spark, tmp_path):
@@ -104,3 +106,15 @@ def test_reports_shuffle_shared_activities_once(spark, tmp_path, configure, monk
     stored, source = watch(monkeypatch, records, "materialize"), busy_study(tmp_path)
     assert_matches_sql(cohort_reports(spark, source), source, statement("cohort_reports"))
     assert [n for table in stored for _, n in shuffles(table) if n > 1_000] == [2_000]
+
+
+def test_long_routines_are_mined_as_tables(spark, tmp_path):
+    baskets = ["abcdef"] * 3 + ["abcx", "abcy", "defx", "ax", "ax", "z"]
+    responses = [survey("p", "DAILY", number) for number in range(len(baskets))]
+    details = [(row[0], item, 5) for row, basket in zip(responses, baskets) for item in basket]
+    source = make_study(tmp_path, survey_responses=responses, survey_response_details=details)
+    sets = Counter(items for b in baskets for n in range(2, 7) for items in combinations(b, n))
+    wanted = [("|".join(items), len(items), n, n / 9) for items, n in sets.items() if n >= 3]
+    routines = activity_routines(spark, source, min_days=3)
+    assert sorted(rows_of(routines)) == sorted(wanted)
+    assert "ExistingRDD" not in final_plan(routines)
