@@ -72,8 +72,8 @@ def activity_log(spark: SparkSession, source: Source) -> DataFrame:
     """
     study = read_study(spark, source)
     surveys = tally(study.responses.select("surveyId", *DAY))
-    named = resolve_activity_names(study.details, tidy_catalog(study))
-    log = attach_survey(named, surveys, "left").select(
+    dated = attach_survey(study.details, surveys, "left")
+    log = resolve_activity_names(dated, tidy_catalog(study), read_twice=True).select(
         "surveyId",
         "activityId",
         *DAY,

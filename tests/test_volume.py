@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.analytics.together import activity_routines
 from daybook.operators.skew import repeat_rows
 from daybook.plain_sql import statement
+from daybook.plans.flat_tables import activity_log
 from daybook.privacy import withdrawal
 from daybook.reports import records
 from daybook.reports.documents import Layout
@@ -118,3 +119,9 @@ def test_long_routines_are_mined_as_tables(spark, tmp_path):
     routines = activity_routines(spark, source, min_days=3)
     assert sorted(rows_of(routines)) == sorted(wanted)
     assert "ExistingRDD" not in final_plan(routines)
+
+
+def test_the_activity_log_shuffles_its_details_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = activity_log(spark, busy_study(tmp_path))
+    assert [n_rows for _, n_rows in shuffles(log) if n_rows > 1_000] == [2_000]
