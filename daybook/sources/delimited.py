@@ -45,12 +45,17 @@ def export_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def export_study(spark: SparkSession, study: Study, folder: str, delimiter: str = ",") -> None:
-    """Export the study tables into a folder that holds no exports yet."""
+def export_study(
+    spark: SparkSession, study: Study, folder: str, delimiter: str = ",", compression: str = "none"
+) -> None:
+    """Export the study tables into a folder that holds no exports yet.
+
+    With a ``compression`` such as ``gzip`` the files are far smaller, and load just the same.
+    """
 
     def export(table: str) -> None:
         writer = study.table(table).write.options(**_FORMAT, **_WRITING)
-        writer.csv(export_path(folder, table), sep=delimiter)
+        writer.csv(export_path(folder, table), sep=delimiter, compression=compression)
 
     run_concurrently(spark, export, STUDY_TABLES)
 

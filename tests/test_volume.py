@@ -17,6 +17,8 @@ from daybook.reports.documents import Layout
 from daybook.reports.files import ReportFiles
 from daybook.reports.jobs import cohort_reports
 from daybook.sources.capture import capture_changes
+from daybook.sources.delimited import export_study, load_exports
+from daybook.sources.schemas import STUDY_TABLES
 from daybook.sources.study import read_study, write_study
 from tests.helpers import assert_matches_sql, at, day, final_plan, make_study, rows_of, survey
 
@@ -125,3 +127,12 @@ def test_the_activity_log_shuffles_its_details_once(spark, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     log = activity_log(spark, busy_study(tmp_path))
     assert [n_rows for _, n_rows in shuffles(log) if n_rows > 1_000] == [2_000]
+
+
+def test_compressed_exports_load_row_for_row(spark, awkward, tmp_path):
+    study, exports, output = read_study(spark, awkward), tmp_path / "csv", f"{tmp_path}/out"
+    export_study(spark, study, str(exports), compression="gzip")
+    assert {file.suffix for file in exports.glob("*/part-*")} == {".gz"}
+    load_exports(spark, str(exports), output)
+    for table in STUDY_TABLES:
+        assert rows_of(read_study(spark, output).table(table)) == rows_of(study.table(table))
