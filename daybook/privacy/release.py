@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.phases import IS_PHASE_DAY, phase_day, phase_windows
+from daybook.operators.ranking import number_rows
 from daybook.operators.skew import join_raw_rows
 from daybook.operators.surveys import attach_survey
 from daybook.protocol import DAY
@@ -36,6 +37,7 @@ def pseudonym(participant: Column, secret: str) -> Column:
 
 def _observations(study: Study, windows: DataFrame) -> DataFrame:
     """Every response, reading and detail, once for each of the ``windows`` that covers it."""
+    day = "position", "phaseId", "phase_day"
 
     def placed(rows: DataFrame) -> DataFrame:
         covered = join_raw_rows(rows, windows, ["pId"]).where(IS_PHASE_DAY)
@@ -43,10 +45,10 @@ def _observations(study: Study, windows: DataFrame) -> DataFrame:
 
     def released(rows: DataFrame, source: str, kind: str, value: str, activity: str) -> DataFrame:
         cells = f"'{source}' AS source", f"{kind} AS kind", f"string({activity}) AS activity"
-        day = "subject", "phaseId", "phase_day"
         return rows.selectExpr(*day, *cells, f"double({value}) AS value")
 
-    surveys = placed(study.responses.select("surveyId", *DAY, "sId")).distinct()
+    surveys = placed(study.responses.select("surveyId", *DAY, "sId"))
+    surveys = surveys.select("surveyId", *day, "sId").distinct()
     shared = study.activities.selectExpr("activityId", "activityId AS shared_id").distinct()
     details = attach_survey(join_raw_rows(study.details, shared, ["activityId"], "left"), surveys)
     return (
@@ -74,7 +76,11 @@ def pseudonymous_study_release(
     consenting = study.roster.distinct().join(study.withdrawals, "pId", "left_anti")
     subjects = consenting.select(pseudonym(F.col("pId"), secret).alias("subject"), "pId")
     key = replace_table(subjects, f"{folder}/key")
-    windows = materialize_as_table(phase_windows(study.phases).join(key, "pId"))
+    # Pseudonyms are long and don't compress, so rows travel under their subject's position.
+    numbered, _ = number_rows(key, ["subject"])
+    windows = phase_windows(study.phases).join(numbered.drop("subject"), "pId")
+    observed = _observations(study, materialize_as_table(windows))
+    rows = observed.join(numbered.drop("pId").hint("shuffle_hash"), "position")
+    rows = rows.select("subject", *observed.drop("position").columns)
     # Sorting keeps the order of the source's rows, which often follows the ids, out of the files.
-    rows = _observations(study, windows).hint("rebalance", "subject", "phase_day")
     return replace_table(rows.sortWithinPartitions(rows.columns), f"{folder}/release")

@@ -11,7 +11,7 @@ from daybook.analytics.together import activity_routines
 from daybook.operators.skew import repeat_rows
 from daybook.plain_sql import statement
 from daybook.plans.flat_tables import activity_log
-from daybook.privacy import withdrawal
+from daybook.privacy import release, withdrawal
 from daybook.reports import records
 from daybook.reports.documents import Layout
 from daybook.reports.files import ReportFiles
@@ -136,3 +136,9 @@ def test_compressed_exports_load_row_for_row(spark, awkward, tmp_path):
     load_exports(spark, str(exports), output)
     for table in STUDY_TABLES:
         assert rows_of(read_study(spark, output).table(table)) == rows_of(study.table(table))
+
+
+def test_observations_are_shuffled_without_their_pseudonyms(spark, tmp_path, monkeypatch):
+    written = watch(monkeypatch, release, "replace_table")
+    assert release.pseudonymous_study_release(spark, busy_study(tmp_path)).count() == 19 * 105
+    assert [n_rows for columns, n_rows in shuffles(written[-1]) if "subject" in columns] == [19]
