@@ -40,7 +40,7 @@ def _per_participant(hits: DataFrame) -> DataFrame:
 
 
 def _short_day_hits(baskets: DataFrame) -> DataFrame:
-    """Co-occurrences on days of a bounded size, listed where the baskets lie, spread by day."""
+    """Co-occurrences on days of a bounded size, listed where the baskets lie."""
     return baskets.selectExpr("*", "posexplode(activities) AS (i, activity_b)").selectExpr(
         "pId", "rating", "explode(slice(activities, 1, i)) AS activity_a", "activity_b"
     )
@@ -95,13 +95,23 @@ def activity_pairs(
     crowded = F.size("activities") > crowded_above
     n_days, n_crowded = baskets.agg(F.count("*"), F.count_if(crowded)).first()
 
-    hits = _short_day_hits(baskets.where(~crowded))
+    # The calendar bounds a participant's short days. Gathering those, and not their far more
+    # numerous pairs, lets each participant's pairs be counted without a shuffle.
+    short = baskets.where(~crowded).repartition(shuffle_partitions(baskets), "pId")
     if n_crowded:
-        known_pairs = hits.select(PAIR).distinct()
-        hits = hits.union(_crowded_day_hits(baskets.where(crowded), known_pairs, min_days))
+        known_pairs = _short_day_hits(baskets.where(~crowded)).select(PAIR)
+        ids = materialize_as_table(_ticks(baskets.where(crowded)).select("activityId").distinct())
+        for side in PAIR:
+            known_pairs = known_pairs.join(ids.toDF(side), side, "left_semi")
+        hits = _crowded_day_hits(baskets.where(crowded), known_pairs.distinct(), min_days)
+        busy = materialize_as_table(baskets.where(crowded).select("pId").distinct())
+        hits = _short_day_hits(short.join(busy, "pId", "left_semi")).union(hits)
+        others = _short_day_hits(short.join(busy, "pId", "left_anti"))
+        counted = _per_participant(others).union(_per_participant(hits))
+    else:
+        counted = _per_participant(_short_day_hits(short))
     pairs = (
-        _per_participant(hits)
-        .groupBy(PAIR)
+        counted.groupBy(PAIR)
         .agg(
             F.sum("n_days").alias("n_days"),
             F.count("*").alias("n_participants"),

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.analytics.together import activity_routines
+from daybook.analytics.together import activity_pairs, activity_routines
 from daybook.operators.skew import repeat_rows
 from daybook.plain_sql import statement
 from daybook.plans.flat_tables import activity_log
@@ -142,3 +142,9 @@ def test_observations_are_shuffled_without_their_pseudonyms(spark, tmp_path, mon
     written = watch(monkeypatch, release, "replace_table")
     assert release.pseudonymous_study_release(spark, busy_study(tmp_path)).count() == 19 * 105
     assert [n_rows for columns, n_rows in shuffles(written[-1]) if "subject" in columns] == [19]
+
+
+def test_a_participants_pairs_are_counted_without_a_shuffle(spark, tmp_path):
+    pairs = activity_pairs(spark, busy_study(tmp_path))
+    assert max(n_rows for columns, n_rows in shuffles(pairs) if "pId" in columns) == 100
+    assert [row[2:] for row in rows_of(pairs)] == [(100, 20, 1.0, 5.0)] * 190
