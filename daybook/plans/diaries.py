@@ -43,10 +43,13 @@ PHASE_1_SEPARATOR = ",  "
 PHASE_2_SEPARATOR = ", "
 
 
-def diary_days(study: Study, phase_ids: Sequence[str]) -> DataFrame:
-    """One row per diary day, with its survey and reading totals and its ``n_rows`` diary rows."""
+def diary_days(study: Study, phase_ids: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """One row per diary day, with its survey and reading totals and its ``n_rows`` diary rows.
+
+    Further ``parts``, of one row per day, are attached while the rows still lie by day.
+    """
     worn = reading_days(study.readings).where("n_worn > 0")
-    days = join_on_day(survey_days(study.responses, phase_ids), worn).withColumns(
+    days = join_on_day(survey_days(study.responses, phase_ids), worn, *parts).withColumns(
         {
             "survey_factor": combinations("n_mornings", "n_evenings"),
             "wearable_factor": combinations("n_worn", "steps_rows", "sleep_rows"),

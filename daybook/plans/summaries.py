@@ -18,13 +18,7 @@ from daybook.operators.activities import phase_preferences, resolve_activity_nam
 from daybook.operators.phases import PHASE_NUMBER, each_phase, repeated_phases
 from daybook.operators.runs import collapse_runs, mark_runs
 from daybook.operators.skew import COPIES, combinations
-from daybook.operators.surveys import (
-    answered_days,
-    attach_survey,
-    join_on_day,
-    on_days,
-    survey_keys,
-)
+from daybook.operators.surveys import answered_days, attach_survey, on_days, survey_keys
 from daybook.plans.diaries import PHASE_2_SEPARATOR, activity_lists, diary_days
 from daybook.plans.failures import listing_failures
 from daybook.protocol import (
@@ -190,10 +184,8 @@ def roster_phases(study: Study, phase_ids: Sequence[str]) -> DataFrame:
 
 def summaries(study: Study, phase_ids: Sequence[str]) -> DataFrame:
     """The headline metrics of some phases for every roster participant, also without data."""
-    days = with_streaks(diary_days(study, phase_ids))
-    if PHASE_2 in phase_ids:
-        days = join_on_day(days, activity_lists(study, [PHASE_2]))
-    metrics = [diary_metrics(days)]
+    lists = [activity_lists(study, [PHASE_2], read_twice=True)] if PHASE_2 in phase_ids else []
+    metrics = [diary_metrics(with_streaks(diary_days(study, phase_ids, *lists)))]
     if PHASE_1 in phase_ids:
         metrics.append(activity_metrics(phase1_ticks(study)))
     return with_metrics(roster_phases(study, phase_ids), *metrics)

@@ -11,6 +11,7 @@ from daybook.analytics.together import activity_pairs, activity_routines
 from daybook.operators.skew import repeat_rows
 from daybook.plain_sql import statement
 from daybook.plans.flat_tables import activity_log
+from daybook.plans.summaries import value_boxes
 from daybook.privacy import release, withdrawal
 from daybook.reports import records
 from daybook.reports.documents import Layout
@@ -148,3 +149,9 @@ def test_a_participants_pairs_are_counted_without_a_shuffle(spark, tmp_path):
     pairs = activity_pairs(spark, busy_study(tmp_path))
     assert max(n_rows for columns, n_rows in shuffles(pairs) if "pId" in columns) == 100
     assert [row[2:] for row in rows_of(pairs)] == [(100, 20, 1.0, 5.0)] * 190
+
+
+def test_summaries_gather_a_participants_days_once(spark, hand_worked):
+    carried = [set(columns) for columns, _ in shuffles(value_boxes(spark, hand_worked))]
+    assert not any("run" in columns for columns in carried)
+    assert any({"complete", "n_planned"} <= columns for columns in carried)
