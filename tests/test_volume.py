@@ -19,6 +19,7 @@ from daybook.reports.files import ReportFiles
 from daybook.reports.jobs import cohort_reports
 from daybook.sources.capture import capture_changes
 from daybook.sources.delimited import export_study, load_exports
+from daybook.sources.profiles import table_profile
 from daybook.sources.schemas import STUDY_TABLES
 from daybook.sources.study import read_study, write_study
 from tests.helpers import assert_matches_sql, at, day, final_plan, make_study, rows_of, survey
@@ -155,3 +156,13 @@ def test_summaries_gather_a_participants_days_once(spark, hand_worked):
     carried = [set(columns) for columns, _ in shuffles(value_boxes(spark, hand_worked))]
     assert not any("run" in columns for columns in carried)
     assert any({"complete", "n_planned"} <= columns for columns in carried)
+
+
+def test_a_profile_counts_in_bounded_shares_and_collapses_floods(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("daybook.operators.skew.ROWS_PER_TALLY", 100)
+    details = [(f"s{n}", "", n) for n in range(1_000, 2_000)] + [(None, None, None)] * 2_000
+    source = make_study(tmp_path, survey_response_details=details)
+    profile = table_profile(read_study(spark, source))
+    assert ("survey_response_details", 3_000, 1_001, 6_000, 1_000, 5_000) in rows_of(profile)
+    assert sum(n_rows for columns, n_rows in shuffles(profile) if "score" in columns) == 1_001
+    assert ", 30), REPARTITION_BY_NUM" in final_plan(profile)
