@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +17,14 @@ from daybook.privacy import release, withdrawal
 from daybook.reports import records
 from daybook.reports.documents import Layout
 from daybook.reports.files import ReportFiles
-from daybook.reports.jobs import cohort_reports
+from daybook.reports.jobs import cohort_reports, publish_reports
+from daybook.reports.views import report_items
 from daybook.sources.capture import capture_changes
 from daybook.sources.delimited import export_study, load_exports
 from daybook.sources.profiles import table_profile
 from daybook.sources.schemas import STUDY_TABLES
 from daybook.sources.study import read_study, write_study
+from daybook.sources.tables import KeyedTable
 from tests.helpers import assert_matches_sql, at, day, final_plan, make_study, rows_of, survey
 
 
@@ -166,3 +169,34 @@ def test_a_profile_counts_in_bounded_shares_and_collapses_floods(spark, tmp_path
     assert ("survey_response_details", 3_000, 1_001, 6_000, 1_000, 5_000) in rows_of(profile)
     assert sum(n_rows for columns, n_rows in shuffles(profile) if "score" in columns) == 1_001
     assert ", 30), REPARTITION_BY_NUM" in final_plan(profile)
+
+
+def test_a_report_is_built_where_its_rows_were_dealt(spark, hand_worked, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    carried, upserting = Counter(), KeyedTable.upserting
+
+    def recording(table, rows, n_rows):
+        carried.update(name for columns, _ in shuffles(rows) for name in columns)
+        return upserting(table, rows, n_rows)
+
+    monkeypatch.setattr(KeyedTable, "upserting", recording)
+    assert_matches_sql(cohort_reports(spark, hand_worked), hand_worked, statement("cohort_reports"))
+    wanted = {"note": 1, "fitbitDataType": 1, "score": 1, "date": 3, "chunk": 0}
+    assert {name: carried[name] for name in wanted} == wanted
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
+@pytest.mark.parametrize(("limit", "rows"), [("skew.SWELLING_ROWS", 4), ("products.TILE_ROWS", 8)])
+def test_heavy_participants_get_the_same_reports(spark, awkward, monkeypatch, limit, rows):
+    monkeypatch.setattr(f"daybook.operators.{limit}", rows)
+    items = report_items(publish_reports(spark, awkward))
+    assert_matches_sql(items, awkward, statement("report_items"))
+
+
+def test_editions_filed_by_another_hash_are_still_found(spark, tmp_path):
+    rows = spark.range(16).selectExpr("string(id) AS pId", "1 AS version")
+    KeyedTable(spark, str(tmp_path), rows.schema, ["pId"], rows_per_part=1).upsert(rows)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["pId"], rows_per_part=1, hashing="hash")
+    table.upsert(rows.where("pId < '3'").withColumn("version", F.lit(2)))
+    wanted = rows.where("pId IN ('2', '3', '4')").select("pId")
+    assert rows_of(table.read(near=wanted).join(wanted, "pId")) == [("2", 2), ("3", 1), ("4", 1)]
