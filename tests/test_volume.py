@@ -18,6 +18,7 @@ from daybook.reports import records
 from daybook.reports.documents import Layout
 from daybook.reports.files import ReportFiles
 from daybook.reports.jobs import cohort_reports, publish_reports
+from daybook.reports.store import ReportStore
 from daybook.reports.views import report_items
 from daybook.sources.capture import capture_changes
 from daybook.sources.delimited import export_study, load_exports
@@ -200,3 +201,13 @@ def test_editions_filed_by_another_hash_are_still_found(spark, tmp_path):
     table.upsert(rows.where("pId < '3'").withColumn("version", F.lit(2)))
     wanted = rows.where("pId IN ('2', '3', '4')").select("pId")
     assert rows_of(table.read(near=wanted).join(wanted, "pId")) == [("2", 2), ("3", 1), ("4", 1)]
+
+
+def test_stored_records_are_published_again_without_a_shuffle(spark, tmp_path, monkeypatch):
+    store = ReportStore(spark, str(tmp_path))
+    blank = spark.range(40).selectExpr("string(id) AS pId", "0 AS chunk")
+    stored = store.publish(blank.unionByName(store.read(), allowMissingColumns=True))
+    written = watch(monkeypatch, store.table, "upserting")
+    store.publish(stored)
+    assert [shuffles(rows) for rows in written] == [[]]
+    assert rows_of(store.read()) == rows_of(stored) and stored.count() == 40
