@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.analytics.together import activity_pairs, activity_routines
+from daybook.operators import participants
 from daybook.operators.skew import repeat_rows
 from daybook.plain_sql import statement
 from daybook.plans.flat_tables import activity_log
@@ -211,3 +212,11 @@ def test_stored_records_are_published_again_without_a_shuffle(spark, tmp_path, m
     store.publish(stored)
     assert [shuffles(rows) for rows in written] == [[]]
     assert rows_of(store.read()) == rows_of(stored) and stored.count() == 40
+
+
+def test_a_batch_is_copied_out_without_shuffling_its_rows(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    copied = watch(monkeypatch, participants, "materialize_as_table")
+    study = read_study(spark, busy_study(tmp_path))
+    assert participants.excerpt(study, study.roster.where("pId < '2'")).responses.count() == 60
+    assert {tuple(columns) for table in copied for columns, _ in shuffles(table)} == {("pId",)}
