@@ -220,3 +220,19 @@ def test_a_batch_is_copied_out_without_shuffling_its_rows(spark, tmp_path, confi
     study = read_study(spark, busy_study(tmp_path))
     assert participants.excerpt(study, study.roster.where("pId < '2'")).responses.count() == 60
     assert {tuple(columns) for table in copied for columns, _ in shuffles(table)} == {("pId",)}
+
+
+@pytest.mark.parametrize(("named", "n_shuffled"), [(1, 4), (0, 82)])
+def test_only_reports_of_several_chunks_are_shuffled_into_files(
+    spark, tmp_path, monkeypatch, named, n_shuffled
+):
+    monkeypatch.setattr("daybook.reports.files.MAX_NAMED_LONG_REPORTS", named)
+    chunks = "explode(if(id = 7, array(2, 0, 1), array(0))) AS chunk"
+    reports = spark.range(40).selectExpr("string(id) AS pId", "string(id) AS output_name", chunks)
+    files = ReportFiles(spark, str(tmp_path), "txt")
+    indexed = watch(monkeypatch, files.index, "upsert")
+    layout = Layout(F.lit("rows "), F.expr("string(chunk)"), *[F.lit("")] * 3, between_rows=",")
+    files.write(reports, layout, day(1))
+    texts = {file.stem: file.read_text() for file in tmp_path.rglob("*.txt")}
+    assert texts == {str(number): "rows 0" for number in range(40)} | {"7": "rows 0,1,2"}
+    assert [n_rows for _, n_rows in shuffles(indexed[0])] == [n_shuffled]
