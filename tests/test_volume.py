@@ -16,11 +16,13 @@ from daybook.plans.flat_tables import activity_log
 from daybook.plans.summaries import value_boxes
 from daybook.privacy import release, withdrawal
 from daybook.reports import records
+from daybook.reports.delivery import report_json_files
 from daybook.reports.documents import Layout
 from daybook.reports.files import ReportFiles
 from daybook.reports.jobs import cohort_reports, publish_reports
 from daybook.reports.store import ReportStore
 from daybook.reports.views import report_items
+from daybook.sources import tables
 from daybook.sources.capture import capture_changes
 from daybook.sources.delimited import export_study, load_exports
 from daybook.sources.profiles import table_profile
@@ -236,3 +238,9 @@ def test_only_reports_of_several_chunks_are_shuffled_into_files(
     texts = {file.stem: file.read_text() for file in tmp_path.rglob("*.txt")}
     assert texts == {str(number): "rows 0" for number in range(40)} | {"7": "rows 0,1,2"}
     assert [n_rows for _, n_rows in shuffles(indexed[0])] == [n_shuffled]
+
+
+def test_json_files_are_written_where_their_records_are_read(spark, hand_worked, monkeypatch):
+    indexed = watch(monkeypatch, tables, "materialize")
+    assert report_json_files(spark, hand_worked).count() == 2
+    assert [shuffles(entries) for entries in indexed] == [[]]
