@@ -62,12 +62,10 @@ def diary_days(study: Study, phase_ids: Sequence[str], *parts: DataFrame) -> Dat
     )
 
 
-def activity_lists(
-    study: Study, phase_ids: Sequence[str], *facts: Column, read_twice: bool = False
-) -> DataFrame:
+def activity_lists(study: Study, phase_ids: Sequence[str], *facts: Column) -> DataFrame:
     """Each phase day's ``logged``, ``planned`` and ``completed`` names, and any further facts."""
     details, catalog = phase_details(study, phase_ids), tidy_catalog(study)
-    return daily_activity_lists(resolve_activity_names(details, catalog, read_twice), *facts)
+    return daily_activity_lists(resolve_activity_names(details, catalog), *facts)
 
 
 def bundled_lists(

@@ -15,6 +15,7 @@ from daybook.functions.formulas import named
 from daybook.functions.lists import null_if_empty, one_spelling_each, sorted_names
 from daybook.functions.numbers import UNITS, format_metric, rounded_mean
 from daybook.operators.activities import (
+    detail_bundles,
     phase_preferences,
     resolve_activity_names,
     tidy_catalog,
@@ -22,9 +23,9 @@ from daybook.operators.activities import (
 )
 from daybook.operators.phases import PHASE_NUMBER, each_phase, repeated_phases
 from daybook.operators.runs import collapse_runs, mark_runs
-from daybook.operators.skew import COPIES, combinations
+from daybook.operators.skew import COPIES, combinations, deal
 from daybook.operators.surveys import answered_days, attach_survey, on_days, survey_keys
-from daybook.plans.diaries import PHASE_2_SEPARATOR, activity_lists, bundled_lists, diary_days
+from daybook.plans.diaries import PHASE_2_SEPARATOR, bundled_lists, diary_days
 from daybook.plans.failures import listing_failures
 from daybook.protocol import (
     DAY,
@@ -205,10 +206,8 @@ def roster_phases(study: Study, phase_ids: Sequence[str]) -> DataFrame:
 
 def summaries(study: Study, phase_ids: Sequence[str]) -> DataFrame:
     """The headline metrics of some phases for every roster participant, also without data."""
-    lists = [activity_lists(study, [PHASE_2], read_twice=True)] if PHASE_2 in phase_ids else []
-    metrics = [diary_metrics(with_streaks(diary_days(study, phase_ids, *lists)))]
-    if PHASE_1 in phase_ids:
-        metrics.append(activity_metrics(phase1_ticks(study)))
+    bundles = deal(detail_bundles(study, phase_ids), DAY)
+    metrics = phase_metrics(study, phase_ids, bundles, DAY)
     return with_metrics(roster_phases(study, phase_ids), *metrics)
 
 

@@ -244,3 +244,11 @@ def test_json_files_are_written_where_their_records_are_read(spark, hand_worked,
     indexed = watch(monkeypatch, tables, "materialize")
     assert report_json_files(spark, hand_worked).count() == 2
     assert [shuffles(entries) for entries in indexed] == [[]]
+
+
+@pytest.mark.parametrize("job", [value_boxes])
+def test_both_summaries_share_one_join_of_the_details(spark, hand_worked, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    carried = [set(columns) for columns, _ in shuffles(job(spark, hand_worked))]
+    assert sum("surveyId" in columns for columns in carried) == 2
+    assert sum("score" in columns for columns in carried) == 2
