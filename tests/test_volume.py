@@ -29,6 +29,7 @@ from daybook.sources.profiles import table_profile
 from daybook.sources.schemas import STUDY_TABLES
 from daybook.sources.study import read_study, write_study
 from daybook.sources.tables import KeyedTable
+from daybook.tracing.formatting import shown_metrics
 from daybook.tracing.metrics import metric_values
 from tests.helpers import assert_matches_sql, at, day, final_plan, make_study, rows_of, survey
 
@@ -247,7 +248,7 @@ def test_json_files_are_written_where_their_records_are_read(spark, hand_worked,
     assert [shuffles(entries) for entries in indexed] == [[]]
 
 
-@pytest.mark.parametrize("job", [value_boxes, metric_values])
+@pytest.mark.parametrize("job", [value_boxes, metric_values, shown_metrics])
 def test_both_summaries_share_one_join_of_the_details(spark, hand_worked, configure, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     carried = [set(columns) for columns, _ in shuffles(job(spark, hand_worked))]
