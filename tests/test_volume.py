@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.together import activity_pairs, activity_routines
 from daybook.operators import participants
+from daybook.operators.activities import detail_bundles, unbundle
 from daybook.operators.skew import repeat_rows
 from daybook.plain_sql import statement
+from daybook.plans.diaries import diary_product
 from daybook.plans.flat_tables import activity_log
 from daybook.plans.summaries import value_boxes
 from daybook.privacy import release, withdrawal
+from daybook.protocol import PHASES
 from daybook.reports import records
 from daybook.reports.delivery import report_json_files
 from daybook.reports.documents import Layout
@@ -22,6 +26,7 @@ from daybook.reports.files import ReportFiles
 from daybook.reports.jobs import cohort_reports, publish_reports
 from daybook.reports.store import ReportStore
 from daybook.reports.views import report_items
+from daybook.session import materialize
 from daybook.sources import tables
 from daybook.sources.capture import capture_changes
 from daybook.sources.delimited import export_study, load_exports
@@ -31,7 +36,16 @@ from daybook.sources.study import read_study, write_study
 from daybook.sources.tables import KeyedTable
 from daybook.tracing.formatting import shown_metrics
 from daybook.tracing.metrics import metric_values
-from tests.helpers import assert_matches_sql, at, day, final_plan, make_study, rows_of, survey
+from tests.helpers import (
+    assert_matches_sql,
+    at,
+    day,
+    final_plan,
+    make_study,
+    reading,
+    rows_of,
+    survey,
+)
 
 
 def test_files_are_read_back_on_every_core(spark, tmp_path):
@@ -55,13 +69,13 @@ def watch(monkeypatch, module, name: str) -> list[DataFrame]:
     return seen
 
 
-def shuffles(result: DataFrame) -> list[tuple[list[str], int]]:
-    """Run a query, and return the columns and the number of rows of each shuffle that it wrote."""
+def shuffles(result: DataFrame, unit: str = "Records") -> list[tuple[list[str], int]]:
+    """Run a query, and return the columns and the ``Records`` or ``Bytes`` of each shuffle."""
 
     def below(node) -> Iterator[tuple[list[str], int]]:
         if node.nodeName() == "Exchange":
-            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
-            yield list(node.schema().fieldNames()), n_rows
+            size = node.metrics().apply(f"shuffle{unit}Written").value()
+            yield list(node.schema().fieldNames()), size
         if node.nodeName() == "AdaptiveSparkPlan":
             yield from below(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
@@ -254,3 +268,47 @@ def test_both_summaries_share_one_join_of_the_details(spark, hand_worked, config
     carried = [set(columns) for columns, _ in shuffles(job(spark, hand_worked))]
     assert sum("surveyId" in columns for columns in carried) == 2
     assert sum("score" in columns for columns in carried) == 2
+
+
+def test_bundles_are_shuffled_in_fewer_bytes_than_arrays(spark, tmp_path):
+    random, responses = Random(0), [survey("p", "DAILY", number) for number in range(1_000)]
+    details = [
+        (row[0], f"act_{n:03d}", random.choice([None, n % 11]))
+        for row in responses
+        for n in random.sample(range(100), random.randint(1, 10))
+    ]
+    source = make_study(tmp_path, survey_responses=responses, survey_response_details=details)
+    bundles = detail_bundles(read_study(spark, source), PHASES)
+    surveys, ticks = bundles.drop("activityId", "score").columns, F.struct("activityId", "score")
+    gathered = unbundle(bundles).groupBy(surveys).agg(F.collect_list(ticks).alias("ticks"))
+    arrays = gathered.select(*surveys, "ticks.activityId", "ticks.score")
+    (_, packed), (_, plain) = (
+        shuffles(materialize(rows.coalesce(1)).repartition(8, "date"), "Bytes")[0]
+        for rows in (bundles, arrays)
+    )
+    assert packed < 0.95 * plain
+
+
+def test_bundles_keep_odd_ids_and_scores(spark, tmp_path):
+    # The odd ids are made up for the test.
+    ids = [None, "", "null", 'a","b', "[1]", "\\", " 007 ", "\x00\n", "é🙂", "1e3", "1e3"]
+    ticks = list(zip(ids, [None, -1, 2**31 - 1, -(2**31), 0, None, 1, 2, 3, 4, 4]))
+    response = survey("p", "DAILY", 1)
+    details = [(response[0], *tick) for tick in ticks]
+    source = make_study(tmp_path, survey_responses=[response], survey_response_details=details)
+    found = unbundle(detail_bundles(read_study(spark, source), PHASES))
+    assert Counter(rows_of(found.select("activityId", "score"))) == Counter(ticks)
+
+
+def test_crowded_days_are_found_without_shuffling_every_day(spark, tmp_path, monkeypatch):
+    kinds = ("heartrate", "steps", "sleep")
+    readings = [reading(p, n, kind, 1.0) for p in "abcde" for n in range(400) for kind in kinds]
+    for participant, number, n_steps in (("a", 7, 2_000), ("b", 7, 1_999), ("c", -30_000, 2_001)):
+        readings += [reading(participant, number, "steps", 2.0)] * n_steps
+    readings.append(reading("c", -30_000, "heartrate", 1.0))
+    product = diary_product(read_study(spark, make_study(tmp_path, fitbit_data=readings)), PHASES)
+    with monkeypatch.context() as patch:
+        asked = watch(patch, type(product.cells), "collect")
+        crowded = product.crowded_days().select("pId", "date", "steps_size")
+    assert rows_of(crowded) == [("a", day(7), 2_001), ("c", day(-30_000), 2_001)]
+    assert sum(n_rows for table in asked for _, n_rows in shuffles(table)) < 200
