@@ -15,16 +15,29 @@ from daybook.functions.formulas import named
 from daybook.functions.lists import null_if_empty, one_spelling_each, sorted_names
 from daybook.functions.numbers import UNITS, format_metric, rounded_mean
 from daybook.operators.activities import (
+    BUNDLED_IDS,
     detail_bundles,
     phase_preferences,
     resolve_activity_names,
     tidy_catalog,
     unbundle,
 )
-from daybook.operators.phases import PHASE_NUMBER, each_phase, repeated_phases
+from daybook.operators.phases import (
+    PHASE_NUMBER,
+    each_phase,
+    in_phase,
+    phase_windows,
+    repeated_phases,
+)
 from daybook.operators.runs import collapse_runs, mark_runs
 from daybook.operators.skew import COPIES, combinations, deal
-from daybook.operators.surveys import answered_days, attach_survey, on_days, survey_keys
+from daybook.operators.surveys import (
+    answered_days,
+    attach_survey,
+    on_days,
+    survey_days,
+    survey_keys,
+)
 from daybook.plans.diaries import PHASE_2_SEPARATOR, bundled_lists, diary_days
 from daybook.plans.failures import listing_failures
 from daybook.protocol import (
@@ -32,6 +45,7 @@ from daybook.protocol import (
     PARTICIPANT_PHASE,
     PHASE_1,
     PHASE_2,
+    PHASE_DAY,
     UNANSWERED,
     WEARABLE_MEASURES,
     phase_ids_of,
@@ -179,13 +193,38 @@ def phase1_ticks(study: Study, bundles: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _gathered_activity_metrics(study: Study, bundles: DataFrame) -> DataFrame:
+    """The metrics of :func:`phase1_ticks` for bundles that lie by day, in one shuffle of days.
+
+    A day goes to its participant as one row, with its totals and its distinct activities. There the
+    activities get a row each to be counted, and the totals a row without an activity.
+    """
+    surveyed = survey_days(study.responses, [PHASE_1])
+    days = (
+        unbundle(bundles.join(surveyed.hint("merge"), DAY))
+        .withColumn(COPIES, combinations(COPIES, "n_evenings"))
+        .groupBy(PHASE_DAY)
+        .agg(*named(activityId="to_json(collect_set(activityId))", **TICK_TOTALS))
+        .repartition(*PARTICIPANT_PHASE)
+    )
+    totals = {name: f"sum({name}) FILTER (WHERE activityId IS NULL)" for name in TICK_TOTALS}
+    return activity_metrics(
+        in_phase(days, phase_windows(study.phases, [PHASE_1]))
+        .withColumn("activityId", F.expr(f"explode(array_append({BUNDLED_IDS}, NULL))"))
+        .groupBy(*PARTICIPANT_PHASE, "activityId")
+        .agg(*named(**totals))
+    )
+
+
 def phase_metrics(
     study: Study, phase_ids: Sequence[str], bundles: DataFrame, lying_by: Sequence[str]
 ) -> list[DataFrame]:
     """The diary and the activity metrics of some phases, from a study and its bundled details."""
     lists = [bundled_lists(study, bundles, PHASE_2, lying_by)] if PHASE_2 in phase_ids else []
     metrics = [diary_metrics(with_streaks(diary_days(study, phase_ids, *lists)))]
-    if PHASE_1 in phase_ids:
+    if PHASE_1 in phase_ids and lying_by == DAY:
+        metrics.append(_gathered_activity_metrics(study, bundles))
+    elif PHASE_1 in phase_ids:
         metrics.append(activity_metrics(phase1_ticks(study, bundles)))
     return metrics
 

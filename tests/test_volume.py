@@ -312,3 +312,11 @@ def test_crowded_days_are_found_without_shuffling_every_day(spark, tmp_path, mon
         crowded = product.crowded_days().select("pId", "date", "steps_size")
     assert rows_of(crowded) == [("a", day(7), 2_001), ("c", day(-30_000), 2_001)]
     assert sum(n_rows for table in asked for _, n_rows in shuffles(table)) < 200
+
+
+def test_logged_activities_reach_their_participant_in_one_row_a_day(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = busy_study(tmp_path)
+    metrics = metric_values(spark, source)
+    assert [n_rows for _, n_rows in shuffles(metrics) if n_rows > 100] == [2_000]
+    assert_matches_sql(metrics, source, statement("metric_values"))
