@@ -19,6 +19,7 @@ from daybook.functions.dates import day_name
 from daybook.functions.lists import null_if_empty
 from daybook.functions.text import sentence_case
 from daybook.operators.activities import (
+    LISTS,
     bundled_details,
     daily_activity_lists,
     phase_details,
@@ -27,7 +28,7 @@ from daybook.operators.activities import (
 )
 from daybook.operators.phases import in_phase, phase_windows
 from daybook.operators.products import DayProduct
-from daybook.operators.skew import combinations
+from daybook.operators.skew import COPIES, combinations, fits_broadcast
 from daybook.operators.surveys import (
     IS_MORNING,
     answered_days,
@@ -73,6 +74,10 @@ def bundled_lists(
 ) -> DataFrame:
     """One phase's :func:`activity_lists` for the days of some bundles, made where these lie."""
     details, catalog = bundled_details(bundles, phase_id), tidy_catalog(study)
+    if phase_id == PHASE_2 and lying_by == DAY and not fits_broadcast(catalog):
+        # These lists name an activity once, so it leaves its day for its name once.
+        merged = (F.max(name).alias(name) for name in (*LISTS, COPIES))
+        details = details.groupBy(*DAY, "activityId").agg(*merged)
     return daily_activity_lists(resolve_activity_names(details, catalog, lying_by=lying_by))
 
 

@@ -320,3 +320,19 @@ def test_logged_activities_reach_their_participant_in_one_row_a_day(spark, tmp_p
     metrics = metric_values(spark, source)
     assert [n_rows for _, n_rows in shuffles(metrics) if n_rows > 100] == [2_000]
     assert_matches_sql(metrics, source, statement("metric_values"))
+
+
+def test_an_activity_planned_and_completed_fetches_its_name_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    responses = [survey("p", kind, n, 5) for kind in ("MORNING", "EVENING") for n in range(1, 6)]
+    source = make_study(
+        tmp_path,
+        report_roster=[("p",)],
+        user_study_phases=[("p", "PHASE_2", day(1), day(6))],
+        user_activities=[(f"u{n}", f"knit {n}") for n in range(20)],
+        survey_responses=responses,
+        survey_response_details=[(row[0], f"u{n}", 5) for row in responses for n in range(20)],
+    )
+    shown = shown_metrics(spark, source)
+    assert sorted(n for columns, n in shuffles(shown) if "planned" in columns) == [10, 100, 100]
+    assert_matches_sql(shown, source, statement("shown_metrics"))
